@@ -8,6 +8,8 @@ and forecast each have a rule of their own, and the rules differ at the edges on
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.literals import look_up
+
 INCOME = "Income"
 EXPENSE = "Expense"
 
@@ -25,8 +27,7 @@ RESERVED_SUBCATEGORIES = INCOME_SOURCES | ADJUSTMENTS
 
 def reserved_name(subcategory_id: Column) -> Column:
     """The name of a reserved subcategory; null for any other id."""
-    names = RESERVED_SUBCATEGORIES.items()
-    return F.coalesce(*(F.when(subcategory_id == number, name) for number, name in names))
+    return look_up(subcategory_id, RESERVED_SUBCATEGORIES)
 
 
 def reconciliation_kind(description: Column, subcategory_id: Column) -> Column:

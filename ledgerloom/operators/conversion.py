@@ -58,10 +58,15 @@ def transaction_day_rates(books: Books, rates: DataFrame) -> DataFrame:
     return priced.withColumn("age_days", F.datediff("txn_date", "rate_date"))
 
 
-def missing_rates(books: Books, rates: DataFrame) -> DataFrame:
-    """The currencies and days that have items but no rate."""
-    unrated = _with_first_rate_date(books.transactions, rates).where(_rate_problem().isNotNull())
-    return required_rates(Books(unrated, books.items))
+def missing_rates(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """The currencies and days that have no rate, with the `reason` and their transactions."""
+    return (
+        _with_first_rate_date(transactions, rates)
+        .withColumn("reason", _rate_problem())
+        .where(F.col("reason").isNotNull())
+        .groupBy("currency", "txn_date", "reason")
+        .agg(F.count("*").alias("transaction_count"))
+    )
 
 
 def price_items(books: Books, rates: DataFrame) -> DataFrame:

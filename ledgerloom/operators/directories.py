@@ -15,6 +15,7 @@ from ledgerloom.functions.kinds import (
     RESERVED_SUBCATEGORIES,
     UNRECORDED_EXPENSE_ID,
 )
+from ledgerloom.functions.literals import literal_map
 from ledgerloom.operators.keyed import earliest_rows, latest_rows, without_keys
 
 
@@ -48,8 +49,7 @@ def new_subcategories(subcategories: DataFrame, category_tree: DataFrame) -> Dat
 
 def new_reserved_categories(categories: DataFrame) -> DataFrame:
     """The category that typed income is filed under, unless its id is taken."""
-    row = {"category_id": INCOME_CATEGORY_ID, "category": INCOME}
-    reserved = _literal_rows(categories.sparkSession, [row]).to(categories.schema)
+    reserved = _named_ids(categories.sparkSession, "category", {INCOME_CATEGORY_ID: INCOME})
     return without_keys(reserved, categories, ["category_id"])
 
 
@@ -57,15 +57,10 @@ def new_reserved_subcategories(
     subcategories: DataFrame, ids: Iterable[int] = tuple(RESERVED_SUBCATEGORIES)
 ) -> DataFrame:
     """The reserved subcategories with the given ids, unless those ids are taken."""
-    rows = [
-        {
-            "subcategory_id": number,
-            "subcategory": RESERVED_SUBCATEGORIES[number],
-            "category_id": None if number == UNRECORDED_EXPENSE_ID else INCOME_CATEGORY_ID,
-        }
-        for number in ids
-    ]
-    reserved = _literal_rows(subcategories.sparkSession, rows).to(subcategories.schema)
+    names = {each: RESERVED_SUBCATEGORIES[each] for each in ids}
+    parent = F.when(F.col("subcategory_id") != UNRECORDED_EXPENSE_ID, INCOME_CATEGORY_ID)
+    named = _named_ids(subcategories.sparkSession, "subcategory", names)
+    reserved = named.withColumn("category_id", parent.cast("bigint"))
     return without_keys(reserved, subcategories, ["subcategory_id"])
 
 
@@ -91,6 +86,6 @@ def _first_unstored(stored: DataFrame, listed: DataFrame, key: list[str], *order
     return without_keys(earliest_rows(listed, key, *order), stored, key).select(*stored.columns)
 
 
-def _literal_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
-    return spark.tvf.inline(F.array(*structs))
+def _named_ids(spark: SparkSession, tier: str, names: dict[int, str]) -> DataFrame:
+    pairs = spark.tvf.explode(literal_map(names))
+    return pairs.selectExpr(f"bigint(key) AS {tier}_id", f"value AS {tier}")

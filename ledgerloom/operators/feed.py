@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import leading_date, utc_timestamp
 from ledgerloom.functions.money import TOTAL, or_zero, parse_money
-from ledgerloom.operators.books import ONE_TIME, TRANSACTION_KEY
+from ledgerloom.operators.books import ONE_TIME
 from ledgerloom.operators.hot_groups import SplitGroups, min_of, number_rows, row_count
 from ledgerloom.operators.keyed import latest_rows
 
@@ -76,9 +76,9 @@ def accepted_changes(feed: DataFrame) -> DataFrame:
 
 def explode_shares(expenses: DataFrame) -> DataFrame:
     """One row per person sharing a normalized expense, with `paid_share` read into `amount`."""
-    shares = expenses.select(*TRANSACTION_KEY, F.posexplode("users").alias("item_seq", "user"))
+    shares = expenses.select("*", F.posexplode("users").alias("item_seq", "user"))
     return shares.select(
-        *TRANSACTION_KEY,
+        *(name for name in expenses.columns if name != "users"),
         "item_seq",
         F.col("user.id").alias("user_id"),
         "user.paid_share",

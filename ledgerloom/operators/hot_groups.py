@@ -165,6 +165,6 @@ def _fold_by_range(
         )
     )
     earlier = _earlier_rows(piece, order)
-    return null_safe_join(ranged, F.broadcast(carried), piece, "inner").withColumns(
-        {name: _continue_fold(fold, F.col(name), earlier) for name, fold in folds.items()}
-    )
+    folded = {name: _continue_fold(fold, F.col(name), earlier) for name, fold in folds.items()}
+    with_carried = null_safe_join(ranged, F.broadcast(carried), piece, "inner")
+    return with_carried.withColumns(folded).drop("_range")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import last_day_of_period, month_of, report_month, typed_date
 from ledgerloom.functions.kinds import INCOME_SOURCES, is_income, reserved_name
+from ledgerloom.functions.literals import look_up
 from ledgerloom.functions.money import TOTAL, parse_money, total
 from ledgerloom.functions.text import trimmed
 from ledgerloom.operators.books import ONE_TIME, TRANSACTION_KEY
@@ -22,18 +23,14 @@ _TYPED_FIELDS = ["category", "amount", "entry_date", "repeat_interval"]
 def resolve_income_category(choice: Column) -> Column:
     """The id of the source of income chosen by its number, or by its name in any case."""
     text = F.lower(trimmed(choice))
-    number = F.ltrim(text, F.lit("0"))
-    matches = (
-        F.when((number == str(source_id)) | (text == name.lower()), source_id)
-        for source_id, name in INCOME_SOURCES.items()
-    )
-    return F.coalesce(*matches).cast("bigint")
+    by_number = look_up(F.ltrim(text, F.lit("0")), {str(each): each for each in INCOME_SOURCES})
+    by_name = look_up(text, {name.lower(): each for each, name in INCOME_SOURCES.items()})
+    return F.coalesce(by_number, by_name).cast("bigint")
 
 
 def resolve_interval(choice: Column) -> Column:
     """The stored label of an interval typed in any case."""
-    text = F.lower(choice)
-    return F.coalesce(*(F.when(text == label.lower(), label) for label in INTERVAL_LABELS))
+    return look_up(F.lower(choice), {label.lower(): label for label in INTERVAL_LABELS})
 
 
 def read_entries(entries: DataFrame) -> DataFrame:

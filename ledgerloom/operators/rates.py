@@ -16,30 +16,28 @@ from ledgerloom.session import materialize
 
 def rate_offers(documents: DataFrame) -> DataFrame:
     """One row for each nonzero JSON number among the `rates` of a well-formed document."""
-    members = documents.select(
-        "*", F.explode(_rate_members(F.col("body"))).alias("target_currency", "member")
+    is_number = F.schema_of_variant("member").rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    is_nonzero = F.try_variant_get("member", "$", "double") != 0
+    rate = F.bround(F.try_variant_get("member", "$", "decimal(38,28)"), 8).try_cast(RATE)
+    return (
+        _rate_members(documents)
+        .withColumn("rate", F.when(is_number & is_nonzero, rate))
+        .where(F.col("rate").isNotNull())
+        .select("currency", "target_currency", "rate_date", "rate", "doc_id")
     )
-    # Written back as JSON, text keeps its quotes, so only real numbers survive the casts.
-    number = F.to_json("member")
-    rate = F.bround(number.try_cast("decimal(38,28)"), 8).try_cast(RATE)
-    return members.select(
-        "currency",
-        "target_currency",
-        "rate_date",
-        F.when(number.try_cast("double") != 0, rate).alias("rate"),
-        "doc_id",
-    ).where(F.col("rate").isNotNull())
 
 
-def _rate_members(body: Column) -> Column:
-    """The `rates` object of a body as a map; null unless the body is exactly one JSON value.
+def _rate_members(documents: DataFrame) -> DataFrame:
+    """Each `member` of the `rates` object, for the bodies that are exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. Inside a list, before a closing
     marker, such a remainder becomes an error or displaces the marker.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    is_whole = F.try_variant_get(listed, "$[1]", "string") == "end"
-    return F.when(is_whole, F.try_variant_get(listed, "$[0].rates", "map<string,variant>"))
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
+    is_whole = F.try_variant_get("listed", "$[1]", "string") == "end"
+    members = F.when(is_whole, F.try_variant_get("listed", "$[0].rates", "map<string,variant>"))
+    parsed = documents.withColumn("listed", listed)
+    return parsed.select("*", F.explode(members).alias("target_currency", "member"))
 
 
 def unusable_documents(documents: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from ledgerloom.functions.kinds import (
 from ledgerloom.functions.money import MONEY, TOTAL, or_zero, total
 from ledgerloom.operators.books import ITEM_COLUMNS, ONE_TIME, TRANSACTION_KEY, Books
 from ledgerloom.operators.conversion import valued_items
+from ledgerloom.operators.debts import net_debt_total
 from ledgerloom.operators.posting import with_next_id
 
 
@@ -56,15 +57,16 @@ def book_net() -> Column:
     return (F.col("income") - F.col("expenses")).cast(TOTAL)
 
 
-def unrecorded_amounts(ledgers: DataFrame, totals: DataFrame, debts: DataFrame) -> DataFrame:
+def unrecorded_amounts(ledgers: DataFrame, items: DataFrame, balances: DataFrame) -> DataFrame:
     """The `gap` of each ledger whose real balance is known, with the terms that make it up.
 
-    A positive gap is money that the books show and the owner lacks: an unrecorded expense.
+    `items` come from `items_by_kind`, and `balances` from `operators.debts.valued_balances`. A
+    positive gap is money that the books show and the owner lacks: an unrecorded expense.
     """
     terms = (
         ledgers.where(F.col("fact_balance").isNotNull())
-        .join(totals, "ledger_id", "left")
-        .join(debts, "ledger_id", "left")
+        .join(income_expense_totals(items), "ledger_id", "left")
+        .join(net_debt_total(balances), "ledger_id", "left")
         .select(
             "ledger_id",
             *(or_zero(term).alias(term) for term in ("income", "expenses", "net_debt")),
@@ -76,22 +78,26 @@ def unrecorded_amounts(ledgers: DataFrame, totals: DataFrame, debts: DataFrame)
     return terms.withColumns({"gap": gap, "posted_subcategory_id": subcategory.cast("bigint")})
 
 
-def post_adjustments(gaps: DataFrame, books: Books, as_of: date) -> DataFrame:
-    """The posting that closes each nonzero gap.
+def with_adjustment_id(gaps: DataFrame, books: Books) -> DataFrame:
+    """Add the `transaction_id` under which each gap is to be posted.
 
     Ids that only items use count as taken too. An adjustment under such an id would adopt those
     items and so open a new gap.
     """
-    postings = gaps.where((F.col("gap") != 0) & _gap_size().isNotNull()).select(
-        "ledger_id",
+    taken = books.transactions.select(*TRANSACTION_KEY).union(books.items.select(*TRANSACTION_KEY))
+    return with_next_id(gaps, taken)
+
+
+def post_adjustments(gaps: DataFrame, as_of: date) -> DataFrame:
+    """The posting that closes each nonzero gap, given the ids of `with_adjustment_id`."""
+    return gaps.where((F.col("gap") != 0) & _gap_size().isNotNull()).select(
+        *TRANSACTION_KEY,
         F.lit(as_of).alias("txn_date"),
         F.col("posted_subcategory_id").alias("subcategory_id"),
         F.lit(ONE_TIME).alias("repeat_interval"),
         F.lit(None).cast("timestamp").alias("updated_at"),
         _gap_size().alias("amount"),
     )
-    taken = books.transactions.select(*TRANSACTION_KEY).union(books.items.select(*TRANSACTION_KEY))
-    return with_next_id(postings, taken)
 
 
 def unpostable_gaps(gaps: DataFrame) -> DataFrame:

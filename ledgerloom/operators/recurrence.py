@@ -11,14 +11,26 @@ The n-th due date has a closed form, so no operator walks through a schedule's p
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_index
-
-STEP_DAYS = {"weekly": 7, "fortnightly": 14}
-STEP_MONTHS = {"monthly": 1, "yearly": 12}
-RECURRING_INTERVALS = [*STEP_DAYS, *STEP_MONTHS]
-
-_SETTLED_DAY = 28
-_RHYTHM_COLUMNS = ["_step_days", "_step_months", "_settles_at"]
+RECURRING_INTERVALS = ["weekly", "fortnightly", "monthly", "yearly"]
+
+_MONTHS_TO_FEBRUARY = "(12 - pmod(month(anchor_date) - 2, 12))"
+
+# `_settles_at` is the first occurrence, counted from 0, that falls on the 28th instead. The 31st
+# is missing in the next month, except after July and December. The 30th is missing in the next
+# February, and so is the 29th, unless that one is a leap February.
+_RHYTHM = {
+    "_step_days": "CASE repeat_interval WHEN 'weekly' THEN 7 WHEN 'fortnightly' THEN 14 ELSE 0 END",
+    "_step_months": "CASE repeat_interval WHEN 'monthly' THEN 1 WHEN 'yearly' THEN 12 ELSE 0 END",
+    "_settles_at": f"""CASE
+        WHEN day(anchor_date) <= 28 THEN NULL
+        WHEN repeat_interval = 'yearly' AND month(anchor_date) = 2 THEN 0
+        WHEN repeat_interval = 'monthly' THEN CASE
+            WHEN day(anchor_date) = 31 THEN if(month(anchor_date) IN (7, 12), 2, 1)
+            WHEN day(add_months(anchor_date, {_MONTHS_TO_FEBRUARY})) < day(anchor_date)
+                THEN {_MONTHS_TO_FEBRUARY}
+            ELSE {_MONTHS_TO_FEBRUARY} + 12 END
+        END""",
+}
 
 
 def is_recurring(repeat_interval: Column | str) -> Column:
@@ -31,74 +43,42 @@ def with_next_due(schedules: DataFrame, day: Column) -> DataFrame:
 
     From there on, the schedule equals one that is anchored on `next_due`.
     """
-    counted = _with_count_before(_with_rhythm(schedules), day, "_past")
-    due = counted.withColumn("next_due", _due_date(F.col("_past")))
-    return due.drop("_past", *_RHYTHM_COLUMNS)
+    counted = _with_counts_before(schedules, _past=day)
+    return counted.selectExpr(*schedules.columns, f"{_due_date('_past')} AS next_due")
 
 
 def with_occurrence_count(schedules: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Add `occurrence_count`, the number of due dates from `first_day` through `last_day`."""
-    count = F.greatest(F.col("_stop") - F.col("_start"), F.lit(0))
-    ranged = _with_occurrence_range(schedules, first_day, last_day)
-    return ranged.select(*schedules.columns, count.alias("occurrence_count"))
+    counted = _with_counts_before(schedules, _start=first_day, _stop=F.date_add(last_day, 1))
+    return counted.selectExpr(*schedules.columns, "greatest(_stop - _start, 0) AS occurrence_count")
 
 
 def expand_schedules(schedules: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """One row per schedule and `due_date` from `first_day` through `last_day`."""
-    start, stop = F.col("_start"), F.col("_stop")
     return (
-        _with_occurrence_range(schedules, first_day, last_day)
-        .withColumn("_occurrence", F.explode(F.when(start < stop, F.sequence(start, stop - 1))))
-        .select(*schedules.columns, _due_date(F.col("_occurrence")).alias("due_date"))
+        _with_counts_before(schedules, _start=first_day, _stop=F.date_add(last_day, 1))
+        .selectExpr("*", "explode(if(_start < _stop, sequence(_start, _stop - 1), NULL)) AS _nth")
+        .selectExpr(*schedules.columns, f"{_due_date('_nth')} AS due_date")
     )
 
 
-def _with_rhythm(schedules: DataFrame) -> DataFrame:
-    anchor, interval = F.col("anchor_date"), F.col("repeat_interval")
-
-    def step(sizes: dict[str, int]) -> Column:
-        matches = (F.when(interval == name, size) for name, size in sizes.items())
-        return F.coalesce(*matches, F.lit(0))
+def _due_date(occurrence: str) -> str:
+    origin = f"if({occurrence} >= _settles_at, trunc(anchor_date, 'month') + 27, anchor_date)"
+    return f"add_months({origin}, {occurrence} * _step_months) + {occurrence} * _step_days"
 
-    is_leap_day = (F.month(anchor) == 2) & (F.day(anchor) == 29)
-    settles_at = F.when(interval == "monthly", _months_to_short_month(anchor)).when(
-        (interval == "yearly") & is_leap_day, 0
-    )
-    return schedules.withColumns(
-        dict(zip(_RHYTHM_COLUMNS, [step(STEP_DAYS), step(STEP_MONTHS), settles_at], strict=True))
-    )
 
-
-def _months_to_short_month(anchor: Column) -> Column:
-    """Months until the anchor's day is first missing; null for days that every month has.
-
-    The 31st is missing within two months, and the 29th and 30th in one of the next two Februaries.
-    """
-    to_february = 12 - F.pmod(F.month(anchor) - 2, F.lit(12))
-    candidates = [F.lit(1), F.lit(2), to_february, to_february + 12]
-    too_short = (F.when(F.day(F.add_months(anchor, n)) < F.day(anchor), n) for n in candidates)
-    return F.when(F.day(anchor) > _SETTLED_DAY, F.least(*too_short))
-
-
-def _due_date(occurrence: Column) -> Column:
-    """The date of a schedule's occurrence, counted from 0."""
-    anchor = F.col("anchor_date")
-    settled_anchor = F.date_add(F.trunc(anchor, "month"), _SETTLED_DAY - 1)
-    origin = F.when(occurrence >= F.col("_settles_at"), settled_anchor).otherwise(anchor)
-    months_on = F.add_months(origin, occurrence * F.col("_step_months"))
-    return F.date_add(months_on, occurrence * F.col("_step_days"))
-
-
-def _with_count_before(schedules: DataFrame, day: Column, name: str) -> DataFrame:
-    """Add `name`, the number of due dates before `day`."""
-    anchor, step_days = F.col("anchor_date"), F.col("_step_days")
-    steps = F.when(step_days > 0, F.datediff(day, anchor) / step_days).otherwise(
-        F.try_divide(month_index(day) - month_index(anchor), F.col("_step_months"))
-    )
-    nearest = schedules.withColumn(name, F.greatest(F.floor(steps).cast("int"), F.lit(0)))
-    return nearest.withColumn(name, F.col(name) + (_due_date(F.col(name)) < day).cast("int"))
+def _steps_until(day: str) -> str:
+    """The last occurrence that is not after `day`, or for steps of months not after its month."""
+    months = f"12 * (year({day}) - year(anchor_date)) + month({day}) - month(anchor_date)"
+    return f"""greatest(0, int(CASE
+        WHEN _step_days > 0 THEN datediff({day}, anchor_date) div _step_days
+        WHEN _step_months > 0 THEN ({months}) div _step_months END))"""
 
 
-def _with_occurrence_range(schedules: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    started = _with_count_before(_with_rhythm(schedules), first_day, "_start")
-    return _with_count_before(started, F.date_add(last_day, 1), "_stop")
+def _with_counts_before(schedules: DataFrame, **days: Column) -> DataFrame:
+    """For each of the `days`, add under its name the number of due dates before it."""
+    rhythm = {name: F.expr(rule) for name, rule in _RHYTHM.items()}
+    nearest = {name: F.expr(_steps_until(f"{name}_day")) for name in days}
+    counts = {name: F.expr(f"{name} + int({_due_date(name)} < {name}_day)") for name in days}
+    dated = schedules.withColumns(rhythm | {f"{name}_day": day for name, day in days.items()})
+    return dated.withColumns(nearest).withColumns(counts)

@@ -33,18 +33,18 @@ def classify_for_report(transactions: DataFrame, subcategories: DataFrame) -> Da
 def report_rows(
     books: Books, subcategories: DataFrame, rates: DataFrame | None = None
 ) -> DataFrame:
-    """The payments that reports count, each worth `amount_eur`, at fresh values if given `rates`.
-
-    A payment that has no value yet is worth 0, and shows in `unpriced_count`.
-    """
+    """The payments that reports count, at their stored values or, given `rates`, at fresh ones."""
     counted = Books(
         classify_for_report(books.transactions, subcategories), positive_items(books.items)
     )
-    return valued_items(counted, rates).withColumns(
-        {
-            "amount_eur": or_zero("base_amount"),
-            "unpriced_count": F.col("base_amount").isNull().cast("int"),
-        }
+    return with_worth(valued_items(counted, rates))
+
+
+def with_worth(payments: DataFrame) -> DataFrame:
+    """Add `amount_eur`. A payment that has no value yet is worth 0, with `unpriced_count` 1."""
+    is_unpriced = F.col("base_amount").isNull()
+    return payments.withColumns(
+        {"amount_eur": or_zero("base_amount"), "unpriced_count": is_unpriced.cast("int")}
     )
 
 
@@ -55,6 +55,13 @@ def condense(rows: DataFrame) -> DataFrame:
     )
 
 
+def fold_old_months(condensed: DataFrame, months: int = REPORT_MONTHS) -> DataFrame:
+    """Condense further: the months that only count in all-time totals become one null month."""
+    is_recent = F.col("recency") <= months
+    details = {name: F.when(is_recent, F.col(name)) for name in ("month", "subcategory")}
+    return condense(_with_recency(condensed).withColumns(details))
+
+
 def monthly_totals(rows: DataFrame) -> DataFrame:
     """`income` and `expenses` of each ledger in every `month` that has report rows."""
     return rows.groupBy("ledger_id", "month").agg(
@@ -92,9 +99,7 @@ def totals_by_kind(monthly: DataFrame) -> DataFrame:
 
 def last_n_months(aggregates: DataFrame, months: int = REPORT_MONTHS) -> DataFrame:
     """Keep each ledger's latest active months, consecutive or not; `recency` 1 is the latest."""
-    newest_first = Window.partitionBy("ledger_id").orderBy(F.desc("month"))
-    ranked = aggregates.withColumn("recency", F.dense_rank().over(newest_first))
-    return ranked.where(F.col("recency") <= months)
+    return _with_recency(aggregates).where(F.col("recency") <= months)
 
 
 def monthly_statement(monthly: DataFrame, months: int = REPORT_MONTHS) -> DataFrame:
@@ -189,5 +194,10 @@ def rows_newest_first(books: Books, subcategories: DataFrame) -> DataFrame:
     return with_month_text(numbered.select("ledger_id", "row_no", *shown))
 
 
+def _with_recency(aggregates: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("ledger_id").orderBy(F.desc_nulls_last("month"))
+    return aggregates.withColumn("recency", F.dense_rank().over(newest_first))
+
+
 def _month_total() -> Column:
     return F.sum("amount").over(Window.partitionBy("ledger_id", "month")).cast(TOTAL)

@@ -12,6 +12,7 @@ from ledgerloom.functions.money import MONEY
 from ledgerloom.operators.books import (
     FEED,
     ITEM_COLUMNS,
+    ITEM_KEY,
     TRANSACTION_KEY,
     Books,
     from_feed,
@@ -20,6 +21,7 @@ from ledgerloom.operators.books import (
 from ledgerloom.operators.directories import subcategory_name_index
 from ledgerloom.operators.feed import explode_shares, live_expenses, normalize_expenses, paid_total
 from ledgerloom.operators.keyed import latest_rows, without_keys
+from ledgerloom.session import materialize
 
 
 def listed_expenses(feed: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def as_items(expenses: DataFrame) -> DataFrame:
 
 def unreadable_shares(expenses: DataFrame) -> DataFrame:
     """The shares that become items without an amount, with the text that was sent for them."""
-    return explode_shares(expenses).where(F.col("amount").isNull()).drop("amount")
+    unreadable = explode_shares(expenses).where(F.col("amount").isNull())
+    return unreadable.select(*ITEM_KEY, "user_id", "paid_share")
 
 
 def deleted_transactions(
@@ -100,7 +103,7 @@ def sync_books(
     books: Books, listed: DataFrame, ledgers: DataFrame, category_tree: DataFrame
 ) -> Books:
     """Both fact tables after a sync with the result of `listed_expenses`."""
-    outdated = outdated_keys(books.transactions, listed, ledgers)
+    outdated = materialize(outdated_keys(books.transactions, listed, ledgers))
     return Books(
         upsert_transactions(books.transactions, listed, outdated, category_tree),
         replace_items(books.items, listed, outdated),

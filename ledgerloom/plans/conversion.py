@@ -17,6 +17,6 @@ def run_conversion(
     books, rates = ledger.books(), base_rates(TableFolder(spark, rate_folder)["rate_docs"])
     tables = {
         "ledger_items": convert_items(books, rates),
-        "missing_rates": missing_rates(books, rates),
+        "missing_rates": missing_rates(books.transactions, rates),
     }
     return ledger.publish(Changes(replace=tables), marks)

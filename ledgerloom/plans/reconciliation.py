@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.kinds import ADJUSTMENTS
@@ -34,25 +34,17 @@ def run_reconciliation(
     items = reconciliation.items_by_kind(books)
     rates = latest_rates(base_rates(TableFolder(spark, rate_folder)["rate_docs"]), as_of)
     balances = debts.valued_balances(TableFolder(spark, feed_folder)["friend_feed"], rates)
-    gaps = materialize(find_gaps(ledger["ledgers"], items, balances))
-    adjustments = as_books(
-        materialize(reconciliation.post_adjustments(gaps, books, as_of)), ADJUSTMENT
-    )
+    found = reconciliation.unrecorded_amounts(ledger["ledgers"], items, balances)
+    gaps = materialize(reconciliation.with_adjustment_id(found, books))
+    adjustments = as_books(reconciliation.post_adjustments(gaps, as_of), ADJUSTMENT)
     reserved = new_reserved_subcategories(ledger.or_empty("subcategories"), ADJUSTMENTS)
     changes = Changes(
         append=fact_tables(adjustments) | {"subcategories": reserved},
         replace={
-            "reconciliation": gaps,
-            "unpostable_gaps": reconciliation.unpostable_gaps(gaps),
-            "unvalued_items": items.where(F.col("base_amount").isNull()),
+            "reconciliation": gaps.select(*found.columns),
+            "unpostable_gaps": reconciliation.unpostable_gaps(gaps).select(*found.columns),
+            "unvalued_items": books.items.where(F.col("base_amount").isNull()),
             "unvalued_debts": balances.where(F.col("base_value").isNull()).drop("base_value"),
         },
     )
     return ledger.publish(changes, marks)
-
-
-def find_gaps(ledgers: DataFrame, items: DataFrame, balances: DataFrame) -> DataFrame:
-    """The gaps that classified items and valued balances leave against the real balances."""
-    return reconciliation.unrecorded_amounts(
-        ledgers, reconciliation.income_expense_totals(items), debts.net_debt_total(balances)
-    )

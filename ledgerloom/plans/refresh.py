@@ -4,8 +4,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import report
+from ledgerloom.operators.books import Books
+from ledgerloom.operators.conversion import convert_items
 from ledgerloom.operators.keyed import changed_rows
-from ledgerloom.plans.conversion import run_conversion
+from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.sync import new_tree_names, sync_expenses
 from ledgerloom.session import materialize
 from ledgerloom.sources.catalog import TABLES
@@ -15,16 +17,14 @@ from ledgerloom.sources.table_folder import REMOVED, Changes, TableFolder, fact_
 def run_refresh(
     spark: SparkSession, feed_folder: str, rate_folder: str, ledger_folder: str
 ) -> TableFolder:
-    """Sync the expenses, convert them, and bring `monthly_totals` up to date.
-
-    Given an empty ledger folder, this onboards the feed's ledgers from nothing.
-    """
+    """Sync and convert the expenses in one step, then bring `monthly_totals` up to date."""
     feeds, ledger = TableFolder(spark, feed_folder), TableFolder(spark, ledger_folder)
-    books, findings = sync_expenses(feeds, ledger)
+    synced, findings = sync_expenses(feeds, ledger)
+    rates = base_rates(TableFolder(spark, rate_folder)["rate_docs"])
+    books = Books(synced.transactions, convert_items(synced, rates))
     ledger.publish(
         Changes(replace=fact_tables(books) | findings, append=new_tree_names(feeds, ledger))
     )
-    run_conversion(spark, ledger_folder, rate_folder)
     return update_monthly_totals(spark, ledger_folder)
 
 

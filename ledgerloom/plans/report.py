@@ -28,7 +28,7 @@ def run_report(
     """
     ledger = TableFolder(spark, ledger_folder)
     rows = report.report_rows(ledger.books(), ledger["subcategories"])
-    condensed = materialize(report.condense(rows))
+    condensed = materialize(report.fold_old_months(report.condense(rows)))
     monthly = report.monthly_totals(condensed)
     statement = report.monthly_statement(monthly)
     spending = report.expenses_by_subcategory(condensed)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import directories, sync
 from ledgerloom.operators.books import Books
 from ledgerloom.operators.feed import undated_expenses
-from ledgerloom.session import materialize_as_table
+from ledgerloom.session import materialize
 from ledgerloom.sources.table_folder import Changes, TableFolder, fact_tables
 
 
@@ -34,7 +34,7 @@ def run_sync(
 def sync_expenses(feeds: TableFolder, ledger: TableFolder) -> tuple[Books, dict[str, DataFrame]]:
     """The books after mirroring the expense feed, and the tables of what could not be read."""
     feed = feeds["expense_feed"]
-    listed = materialize_as_table(sync.listed_expenses(feed))
+    listed = materialize(sync.listed_expenses(feed))
     stored = Books(ledger.or_empty("ledger_transactions"), ledger.or_empty("ledger_items"))
     findings = {
         "undated_expenses": undated_expenses(feed),

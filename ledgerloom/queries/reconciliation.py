@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import debts, reconciliation
 from ledgerloom.operators.rates import base_rates, latest_rates
-from ledgerloom.plans.reconciliation import find_gaps, run_reconciliation
+from ledgerloom.plans.reconciliation import run_reconciliation
 from ledgerloom.queries.defaults import AS_OF, working_copy
 from ledgerloom.sources.table_folder import TableFolder
 
@@ -23,7 +23,7 @@ def convert_then_reconcile(spark: SparkSession, folder: str, as_of: date = AS_OF
     rates = base_rates(tables["rate_docs"])
     items = reconciliation.items_by_kind(tables.books(), rates)
     balances = debts.valued_balances(tables["friend_feed"], latest_rates(rates, as_of))
-    return find_gaps(tables["ledgers"], items, balances).select(
+    return reconciliation.unrecorded_amounts(tables["ledgers"], items, balances).select(
         "ledger_id", reconciliation.book_net().alias("book_net"), "net_debt", "fact_balance", "gap"
     )
 

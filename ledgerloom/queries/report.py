@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import report
 from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.full_run import run_all, run_summary
+from ledgerloom.plans.onboarding import run_onboarding
 from ledgerloom.plans.refresh import run_refresh, update_monthly_totals
 from ledgerloom.plans.report import report_folder, run_report
 from ledgerloom.queries.defaults import AS_OF, RUN_TIME, working_copy
@@ -60,7 +61,7 @@ def convert_then_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_to_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Onboard ledgers from nothing but the feed and the rates, and list their monthly totals."""
-    return run_refresh(spark, folder, folder, scratch_folder(spark))["monthly_totals"]
+    return run_onboarding(spark, folder, folder, scratch_folder(spark))["monthly_totals"]
 
 
 def refresh_changed_reports(spark: SparkSession, folder: str) -> DataFrame:

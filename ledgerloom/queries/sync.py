@@ -11,7 +11,7 @@ from ledgerloom.operators.books import TRANSACTION_KEY
 from ledgerloom.plans.loading import copy_ledger
 from ledgerloom.plans.sync import new_tree_names, run_sync
 from ledgerloom.queries.defaults import working_copy
-from ledgerloom.session import materialize, materialize_as_table, scratch_folder
+from ledgerloom.session import materialize, scratch_folder
 from ledgerloom.sources.table_folder import Changes, TableFolder
 
 
@@ -26,7 +26,7 @@ def sync_ledgers(spark: SparkSession, folder: str) -> DataFrame:
 def replace_synced_items(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish the item table alone from the feed's lists of shares."""
     tables = working_copy(spark, folder)
-    listed = materialize_as_table(sync.listed_expenses(tables["expense_feed"]))
+    listed = materialize(sync.listed_expenses(tables["expense_feed"]))
     outdated = sync.outdated_keys(tables["ledger_transactions"], listed, tables["ledgers"])
     results = {
         "ledger_items": sync.replace_items(tables["ledger_items"], listed, outdated),

@@ -34,13 +34,15 @@ REMOVED = "removed"
 # A table that has grown to this many folders is rewritten as one by its next change.
 MAX_TABLE_FOLDERS = 32
 
-_CSV_OPTIONS = {
+_CSV = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# Unless the reader has another marker for null, it takes quoted empty text for null as well.
+_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\0"}}
 
 
 @dataclass(frozen=True)
@@ -162,7 +164,7 @@ class TableFolder:
 
     def _read(self, name: str, entry: dict, keys: DataFrame | None = None) -> DataFrame:
         def load(folders: list[str], schema: StructType) -> DataFrame:
-            options = _CSV_OPTIONS if entry["format"] == "csv" else {}
+            options = _READ_OPTIONS[entry["format"]]
             rows = self.spark.read.load(self._paths(folders), entry["format"], schema, **options)
             return rows if keys is None else null_safe_join(rows, keys, keys.columns, "left_semi")
 
@@ -177,8 +179,7 @@ class TableFolder:
 
     def _write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> str:
         folder = f"data/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        options = _CSV_OPTIONS if file_format == "csv" else {}
-        frame.write.save(self._files.path(folder), file_format, **options)
+        frame.write.save(self._files.path(folder), file_format, **_WRITE_OPTIONS[file_format])
         return folder
 
     def _replace(self, name: str, frame: DataFrame, file_format: str = "parquet") -> dict:

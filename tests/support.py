@@ -1,8 +1,9 @@
 """Building small tables, and comparing results with DuckDB's."""
 
+import importlib.util
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -70,14 +71,22 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_sql(query: Callable) -> str | None:
+    """The SQL that stands beside a query, if its result is fixed."""
+    module_name = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module_name) is None:
+        return None
+    return getattr(importlib.import_module(module_name), query.__name__.upper(), None)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a result, or of some of its columns, as sorted tuples with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
-def assert_same_rows(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Check that a result has the columns and, in any order, the rows that `sql` gives."""
+def assert_same_rows(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+    """Check that a result has the columns and, in any order, the rows of `sql`; count the rows."""
     actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     actual_rows, expected_rows = _counted_rows(actual), _counted_rows(expected)
@@ -85,6 +94,7 @@ def assert_same_rows(result: DataFrame, connection: duckdb.DuckDBPyConnection, s
     assert not surplus and not missing, (
         f"{len(surplus)} surplus, like {surplus[:3]}; {len(missing)} missing, like {missing[:3]}"
     )
+    return actual.num_rows
 
 
 def _counted_rows(table: pa.Table) -> Counter:

@@ -1,0 +1,44 @@
+"""Every query with a fixed result against the SQL that states it."""
+
+import pytest
+
+from ledgerloom.queries.listing import all_queries
+from tests.support import assert_same_rows, connect, stated_sql
+
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if stated_sql(query)]
+
+SPLITTING_HOT_GROUPS = [
+    "circular_debts",
+    "double_entered_expenses",
+    "expense_version_history",
+    "friend_circles",
+    "group_payer_totals",
+    "ingest_income",
+    "peer_spending_percentiles",
+    "report_rows_newest_first",
+    "shared_expense_conflicts",
+    "unusual_expenses",
+]
+
+
+def check(spark, name, folder):
+    query = QUERIES[name]
+    row_count = assert_same_rows(query(spark, folder), connect(folder), stated_sql(query))
+    assert row_count > 0
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows(spark, odd_folder, name):
+    check(spark, name, odd_folder)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_tables(spark, sample_folder, name):
+    check(spark, name, sample_folder)
+
+
+@pytest.mark.usefixtures("tiny_hot_groups")
+@pytest.mark.parametrize("name", SPLITTING_HOT_GROUPS)
+def test_splitting_hot_groups_changes_nothing(spark, odd_folder, name):
+    check(spark, name, odd_folder)
