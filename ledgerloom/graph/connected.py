@@ -47,9 +47,9 @@ def with_node_values(edges: DataFrame, nodes: DataFrame, value: str, *ends: str)
 
     Edges with an end that is not among the nodes are dropped.
     """
+    values = nodes.select(*NODE_KEY, value)
     for end in ends:
-        at_end = nodes.select("layer", F.col("node").alias(end), F.col(value).alias(f"{end}_{value}"))
-        edges = edges.join(at_end, ["layer", end])
+        edges = edges.join(values.toDF("layer", end, f"{end}_{value}"), ["layer", end])
     return edges
 
 

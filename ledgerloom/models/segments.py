@@ -34,7 +34,8 @@ def _profiles(expenses: DataFrame, category_ids: list[int | None]) -> DataFrame:
     """Fractions are taken of whole cents, so that equal proportions give identical numbers."""
     whole = total("amount_eur")
     parts = (total("amount_eur", F.col("category_id").eqNullSafe(each)) for each in category_ids)
-    shares = (F.try_divide((part * 100).cast("double"), (whole * 100).cast("double")) for part in parts)
+    whole_cents = (whole * 100).cast("double")
+    shares = (F.try_divide((part * 100).cast("double"), whole_cents) for part in parts)
     profile = F.array(*shares).cast("array<double>")
     return (
         expenses.groupBy("ledger_id")

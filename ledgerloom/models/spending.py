@@ -68,11 +68,12 @@ def _examples(expenses: DataFrame, start: date, months: int) -> DataFrame:
     offset = F.col("offset")
     before_history = F.lit(-_TRAINING_MONTHS - _HISTORY_MONTHS - 1)
     months_on = F.greatest(month_index("txn_date") - month_index(F.lit(start)), before_history)
+    sums = F.struct(total("amount_eur").alias("spent"), F.count("*").alias("count"))
     timelines = (
         expenses.withColumn("offset", months_on)
         .where(offset < months)
         .groupBy("ledger_id", offset)
-        .agg(F.struct(total("amount_eur").alias("spent"), F.count("*").alias("count")).alias("sums"))
+        .agg(sums.alias("sums"))
         .groupBy("ledger_id")
         .agg(F.map_from_entries(F.collect_list(F.struct(offset, "sums"))).alias("by_offset"))
         .where(F.array_min(F.map_keys("by_offset")) < 0)

@@ -30,7 +30,7 @@ def suggest_subcategories(
     """A `suggested_id` for every expense of the feed, learned from those before `train_before`.
 
     `data_split` tells the `train` rows from the later `test` rows, on which the model can be
-    judged, and from the `unlabelled` ones that it is meant for.
+    scored, and from the `unlabelled` ones that it is meant for.
     """
     label = F.col("listed_id")
     split = (

@@ -59,8 +59,11 @@ def valued_debt_by_currency(valued: DataFrame) -> DataFrame:
 
 
 def net_debt_total(valued: DataFrame) -> DataFrame:
-    """Each owner's net debt over all currencies. Balances without a value add nothing."""
-    return valued.groupBy("ledger_id").agg(or_zero(_net_debt_in_base()).alias("net_debt"))
+    """Each owner's net debt over all currencies, and how many balances had no value to add."""
+    return valued.groupBy("ledger_id").agg(
+        or_zero(_net_debt_in_base()).alias("net_debt"),
+        F.count_if(F.col("base_value").isNull()).alias("unvalued_count"),
+    )
 
 
 def _net_debt_in_base() -> Column:

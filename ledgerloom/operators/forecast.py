@@ -85,7 +85,7 @@ def recurring_schedules(
     """Every recurring transaction that has items, with the `amount` of one occurrence.
 
     That amount is the value of the first item alone, which understates an expense that several
-    people paid. `committed_spending` shows by how much.
+    people paid; `committed_spending` shows by how much. An item without a value counts as 0.
     """
     recurring = classify_for_forecast(books.transactions, subcategories)
     return valued_items(Books(recurring, first_item_per_transaction(books.items)), rates).select(
@@ -94,6 +94,7 @@ def recurring_schedules(
         "repeat_interval",
         "anchor_date",
         or_zero("base_amount").alias("amount"),
+        F.col("base_amount").isNull().alias("is_unpriced"),
     )
 
 
@@ -117,6 +118,7 @@ def daily_flows(schedules: DataFrame, ledgers: DataFrame, start: date) -> DataFr
         .agg(
             total("amount", where=is_income()).alias("incomes"),
             total("amount", where=is_expense()).alias("expenses"),
+            F.count_if("is_unpriced").alias("unpriced_count"),
         )
     )
     first_days = horizons.select("ledger_id", F.col("start_day").alias("anchor_date"))
@@ -124,7 +126,11 @@ def daily_flows(schedules: DataFrame, ledgers: DataFrame, start: date) -> DataFr
     return (
         expand_schedules(by_ledger.join(horizons, "ledger_id"), F.lit(start), F.col("end_day"))
         .groupBy(*horizons.columns, "due_date")
-        .agg(total("incomes").alias("incomes"), total("expenses").alias("expenses"))
+        .agg(
+            total("incomes").alias("incomes"),
+            total("expenses").alias("expenses"),
+            or_zero(F.sum("unpriced_count")).alias("unpriced_count"),
+        )
     )
 
 

@@ -82,9 +82,8 @@ def historical_rates(days: DataFrame, rates: DataFrame) -> DataFrame:
     The days and the rates are merged into one timeline per currency, along which each rate is
     carried forward. A timeline has at most two rows per calendar day.
     """
-    quotes = rates.select(
-        "currency", F.col("rate_date").alias("txn_date"), F.struct("rate", "rate_date").alias("quote")
-    )
+    quote = F.struct("rate", "rate_date").alias("quote")
+    quotes = rates.select("currency", F.col("rate_date").alias("txn_date"), quote)
     so_far = (
         Window.partitionBy("currency")
         .orderBy("txn_date", F.col("quote").isNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_label, month_of, report_month
 from ledgerloom.functions.kinds import is_expense, is_income, report_kind
-from ledgerloom.functions.money import TOTAL, money_text, or_zero, percent_of, total
+from ledgerloom.functions.money import TOTAL, or_zero, percent_of, total
 from ledgerloom.operators.books import Books, positive_items
 from ledgerloom.operators.conversion import valued_items
 from ledgerloom.operators.hot_groups import number_rows
@@ -90,10 +90,11 @@ def monthly_history(monthly: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_kind(monthly: DataFrame) -> DataFrame:
-    """The income and expenses of each ledger over all its months."""
-    return monthly.groupBy("ledger_id").agg(
-        total("income").alias("all_time_income"), total("expenses").alias("all_time_expenses")
+def totals_by_kind(rows: DataFrame) -> DataFrame:
+    """The income and expenses of each ledger over all its report rows."""
+    return rows.groupBy("ledger_id").agg(
+        total("amount_eur", where=is_income()).alias("all_time_income"),
+        total("amount_eur", where=is_expense()).alias("all_time_expenses"),
     )
 
 
@@ -119,20 +120,6 @@ def monthly_statement(monthly: DataFrame, months: int = REPORT_MONTHS) -> DataFr
     )
 
 
-def statement_lines(statement: DataFrame) -> DataFrame:
-    """The statement as numbered lines of text for its owner, oldest month first."""
-    oldest_first = Window.partitionBy("ledger_id").orderBy(F.desc("recency"))
-    text = F.format_string(
-        "%s: Income: %s, Expenses: %s",
-        "month_label",
-        money_text(F.col("income")),
-        money_text(F.col("expenses")),
-    )
-    return statement.select(
-        "ledger_id", F.row_number().over(oldest_first).alias("line_no"), text.alias("line_text")
-    )
-
-
 def expenses_by_subcategory(condensed: DataFrame, months: int = REPORT_MONTHS) -> DataFrame:
     """The `amount` spent under each subcategory name in the latest active months."""
     spent = last_n_months(condensed, months).where(is_expense())
@@ -159,14 +146,6 @@ def ranked_breakdown(spending: DataFrame) -> DataFrame:
     )
 
 
-def breakdown_for_display(breakdown: DataFrame) -> DataFrame:
-    """The breakdown with amounts like `135.00 EUR` and shares like `98.5%`."""
-    share = F.bround("percentage", 1).cast("decimal(38,1)").cast("string")
-    return breakdown.withColumns(
-        {"amount": money_text(F.col("amount")), "percentage": F.concat(share, F.lit("%"))}
-    )
-
-
 def fold_small_subcategories(spending: DataFrame, threshold: Decimal = SMALLEST_SLICE) -> DataFrame:
     """The slices of each month's chart, which add up to the month's expenses.
 

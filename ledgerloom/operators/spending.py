@@ -21,9 +21,9 @@ def expense_rows(books: Books, subcategories: DataFrame) -> DataFrame:
     return report_rows(books, subcategories).where(is_expense())
 
 
-def reported_transactions(books: Books, subcategories: DataFrame, *by: str) -> DataFrame:
-    """Report rows summed into `amount_eur` per transaction, and per the item columns `by`."""
-    paid = positive_items(books.items).groupBy(*TRANSACTION_KEY, *by)
+def reported_transactions(books: Books, subcategories: DataFrame) -> DataFrame:
+    """The transactions that have report rows, with the sum of those as `amount_eur`."""
+    paid = positive_items(books.items).groupBy(*TRANSACTION_KEY)
     amounts = paid.agg(total("base_amount").alias("amount_eur"))
     return classify_for_report(books.transactions, subcategories).join(amounts, TRANSACTION_KEY)
 

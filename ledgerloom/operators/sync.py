@@ -74,16 +74,15 @@ def unreadable_shares(expenses: DataFrame) -> DataFrame:
 def deleted_transactions(
     transactions: DataFrame, listed: DataFrame, ledgers: DataFrame
 ) -> DataFrame:
-    """The keys of stored expenses that a complete pull no longer lists as live."""
-    mirrored = transactions.where(from_feed()).select(*TRANSACTION_KEY)
-    unlisted = without_keys(mirrored, listed, TRANSACTION_KEY)
+    """The stored expenses that a complete pull no longer lists as live."""
+    unlisted = without_keys(transactions.where(from_feed()), listed, TRANSACTION_KEY)
     return unlisted.join(ledgers.where("synced"), "ledger_id", "left_semi")
 
 
 def outdated_keys(transactions: DataFrame, listed: DataFrame, ledgers: DataFrame) -> DataFrame:
     """The keys whose stored transaction and items a sync removes, to replace them or for good."""
-    replaced = bookable(listed).select(*TRANSACTION_KEY)
-    return replaced.unionByName(deleted_transactions(transactions, listed, ledgers))
+    deleted = deleted_transactions(transactions, listed, ledgers)
+    return bookable(listed).select(*TRANSACTION_KEY).union(deleted.select(*TRANSACTION_KEY))
 
 
 def upsert_transactions(

@@ -19,26 +19,35 @@ logger = logging.getLogger(__name__)
 
 
 def run_all(
-    spark: SparkSession, inputs: str, ledger: str, output: str, run_time: datetime
+    spark: SparkSession,
+    input_folder: str,
+    ledger_folder: str,
+    output_folder: str,
+    run_time: datetime,
 ) -> list[str]:
     """Run sync, income, conversion, reconciliation, forecast and report; return those that ran.
 
-    `inputs`, `ledger` and `output` are folders. `run_time` identifies the run, and each stage
-    publishes it as a mark together with its results. Called again with the same time, the run
-    therefore resumes at the first stage that has not published.
+    `run_time` identifies the run, and each stage publishes it as a mark together with its results.
+    Called again with the same time, the run resumes at the first stage that has not published.
     """
     day, run_id = run_time.date(), run_time.isoformat()
-    stages = [
-        ("sync", ledger, partial(run_sync, spark, inputs, ledger)),
-        ("income", ledger, partial(run_income, spark, inputs, ledger, run_time)),
-        ("conversion", ledger, partial(run_conversion, spark, ledger, inputs)),
-        ("reconciliation", ledger, partial(run_reconciliation, spark, ledger, inputs, inputs, day)),
-        ("forecast", forecast_folder(output, day), partial(run_forecast, spark, ledger, output, day)),
-        ("report", report_folder(output, day), partial(run_report, spark, ledger, output, day)),
-    ]
+    stages = {
+        "sync": partial(run_sync, spark, input_folder, ledger_folder),
+        "income": partial(run_income, spark, input_folder, ledger_folder, run_time),
+        "conversion": partial(run_conversion, spark, ledger_folder, input_folder),
+        "reconciliation": partial(
+            run_reconciliation, spark, ledger_folder, input_folder, input_folder, day
+        ),
+        "forecast": partial(run_forecast, spark, ledger_folder, output_folder, day),
+        "report": partial(run_report, spark, ledger_folder, output_folder, day),
+    }
+    dated_folders = {
+        "forecast": forecast_folder(output_folder, day),
+        "report": report_folder(output_folder, day),
+    }
     ran = []
-    for stage, publishes_to, job in stages:
-        if TableFolder(spark, publishes_to).mark(stage) == run_id:
+    for stage, job in stages.items():
+        if TableFolder(spark, dated_folders.get(stage, ledger_folder)).mark(stage) == run_id:
             logger.info("%s was already published by run %s", stage, run_id)
             continue
         logger.info("running %s", stage)
@@ -47,11 +56,13 @@ def run_all(
     return ran
 
 
-def run_summary(spark: SparkSession, ledger: str, output: str, run_time: datetime) -> DataFrame:
-    """Where each ledger stands after a run, from what the six jobs published."""
-    tables = TableFolder(spark, ledger)
-    checkpoints = TableFolder(spark, forecast_folder(output, run_time.date()))["checkpoints"]
-    totals = TableFolder(spark, report_folder(output, run_time.date()))["all_time_totals"]
+def run_summary(
+    spark: SparkSession, ledger_folder: str, output_folder: str, day: date
+) -> DataFrame:
+    """Where each ledger stands after the run of a day, from what the six jobs published."""
+    tables = TableFolder(spark, ledger_folder)
+    checkpoints = TableFolder(spark, forecast_folder(output_folder, day))["checkpoints"]
+    totals = TableFolder(spark, report_folder(output_folder, day))["all_time_totals"]
     counted = {
         "transaction_count": "ledger_transactions",
         "posted_income_count": "posted_income",

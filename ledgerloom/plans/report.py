@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from ledgerloom.operators import report
+from ledgerloom.operators import display, report
 from ledgerloom.session import materialize
 from ledgerloom.sources.table_folder import Changes, TableFolder
 
@@ -29,20 +29,19 @@ def run_report(
     ledger = TableFolder(spark, ledger_folder)
     rows = report.report_rows(ledger.books(), ledger["subcategories"])
     condensed = materialize(report.fold_old_months(report.condense(rows)))
-    monthly = report.monthly_totals(condensed)
-    statement = report.monthly_statement(monthly)
+    statement = report.monthly_statement(report.monthly_totals(condensed))
     spending = report.expenses_by_subcategory(condensed)
     breakdown = report.ranked_breakdown(spending)
     changes = Changes(
         replace={
             "statement": statement,
-            "all_time_totals": report.totals_by_kind(monthly),
+            "all_time_totals": report.totals_by_kind(condensed),
             "slices": report.fold_small_subcategories(spending),
             "breakdown": breakdown,
         },
         export={
-            "statement_lines": report.statement_lines(statement),
-            "breakdown_lines": report.breakdown_for_display(breakdown),
+            "statement_lines": display.statement_lines(statement),
+            "breakdown_lines": display.breakdown_lines(breakdown),
         },
     )
     return TableFolder(spark, report_folder(output_folder, report_date)).publish(changes, marks)

@@ -18,10 +18,9 @@ def cents(value: str) -> str:
 def money(text: str) -> str:
     """Text read as money, or null."""
     number = f"trim({text}, {WHITE_SPACE})"
-    return (
-        f"CASE WHEN regexp_full_match({number}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
-        f" THEN TRY_CAST({cents(f'TRY_CAST({number} AS DECIMAL(36,18))')} AS DECIMAL(18,2)) END"
-    )
+    pattern = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+    value = cents(f"TRY_CAST({number} AS DECIMAL(36,18))")
+    return f"if(regexp_full_match({number}, '{pattern}'), TRY_CAST({value} AS DECIMAL(18,2)), NULL)"
 
 
 def total(value: str, where: str = "true") -> str:

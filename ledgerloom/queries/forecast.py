@@ -21,7 +21,7 @@ def forecast_balances(spark: SparkSession, folder: str, start: date = AS_OF) ->
 
 def recurring_schedules(spark: SparkSession, folder: str, start: date = AS_OF) -> DataFrame:
     """Every standing income and expense, with its amount and the day it is next due."""
-    return with_next_due(_schedules(TableFolder(spark, folder)), F.lit(start))
+    return with_next_due(_schedules(TableFolder(spark, folder)), F.lit(start)).drop("is_unpriced")
 
 
 def payment_calendar(spark: SparkSession, folder: str, start: date = AS_OF) -> DataFrame:
@@ -30,6 +30,13 @@ def payment_calendar(spark: SparkSession, folder: str, start: date = AS_OF) -> D
     return forecast.payment_calendar(_schedules(tables), tables["ledgers"], start)
 
 
+def daily_flows(spark: SparkSession, folder: str, start: date = AS_OF) -> DataFrame:
+    """The days on which a forecast expects payments, and how many of those have no value yet."""
+    tables = TableFolder(spark, folder)
+    flows = forecast.daily_flows(_schedules(tables), tables["ledgers"], start)
+    return flows.select("ledger_id", "due_date", "incomes", "expenses", "unpriced_count")
+
+
 def forecast_checkpoints(spark: SparkSession, folder: str, start: date = AS_OF) -> DataFrame:
     """Export the balances of the first day, of every first of a month and of the last day."""
     checkpoints = forecast.forecast_checkpoints(_steps(TableFolder(spark, folder), start))

@@ -18,7 +18,7 @@ def _schedules(items: str = "ledger_items") -> str:
 schedules AS (
     SELECT ledger_id, transaction_id, subcategory_id, {FORECAST_KIND} AS kind,
            lower(repeat_interval) AS repeat_interval, txn_date AS anchor_date,
-           coalesce(base_amount, 0) AS amount
+           coalesce(base_amount, 0) AS amount, base_amount
     FROM ledger_transactions JOIN {items} USING (ledger_id, transaction_id)
     WHERE {IS_RECURRING}
     QUALIFY item_seq = min(item_seq) OVER (PARTITION BY ledger_id, transaction_id))"""
@@ -53,11 +53,19 @@ FORECAST_BALANCES = f"WITH RECURSIVE {_forecast()} SELECT * FROM forecast"
 
 RECURRING_SCHEDULES = f"""
 WITH RECURSIVE {_schedules()}, {recurrences("schedules", _START)}
-SELECT * EXCLUDE (subcategory_id, due_date), min(due_date) AS next_due
+SELECT * EXCLUDE (subcategory_id, base_amount, due_date), min(due_date) AS next_due
 FROM occurrences WHERE due_date >= {_START} GROUP BY ALL"""
 
 PAYMENT_CALENDAR = f"WITH RECURSIVE {_forecast()} SELECT * FROM payments"
 
+DAILY_FLOWS = f"""
+WITH RECURSIVE {_forecast()}
+SELECT ledger_id, due_date, {total("amount", "kind = 'Income'")} AS incomes,
+       {total("amount", "kind = 'Expense'")} AS expenses,
+       count(kind) FILTER (WHERE base_amount IS NULL) AS unpriced_count
+FROM days LEFT JOIN occurrences USING (ledger_id, due_date)
+GROUP BY ledger_id, due_date HAVING count(kind) > 0 OR due_date = {_START}"""
+
 FORECAST_CHECKPOINTS = f"""
 WITH RECURSIVE {_forecast()}
 SELECT ledger_id, "checkpoint", forecast_day, strftime(forecast_day, '%d.%m.%Y') AS day_text,

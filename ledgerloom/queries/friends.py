@@ -12,9 +12,12 @@ from ledgerloom.sources.table_folder import TableFolder
 
 def debts_by_currency(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """What each owner owes and is owed per currency, and the net debt at the latest rate."""
-    tables = TableFolder(spark, folder)
-    rates = latest_rates(base_rates(tables["rate_docs"]), as_of)
-    return debts.valued_debt_by_currency(debts.valued_balances(tables["friend_feed"], rates))
+    return debts.valued_debt_by_currency(_valued_balances(spark, folder, as_of))
+
+
+def net_debt_total(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each owner's net debt in the base currency, and how many balances it had to leave out."""
+    return debts.net_debt_total(_valued_balances(spark, folder, as_of))
 
 
 def friend_balance_mismatches(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +39,9 @@ def circular_debts(spark: SparkSession, folder: str) -> DataFrame:
 def settle_up_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """A short list of payments that clears all open debts."""
     return circles.settle_up(debts.pairwise_debts(TableFolder(spark, folder)["friend_feed"]))
+
+
+def _valued_balances(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    tables = TableFolder(spark, folder)
+    rates = latest_rates(base_rates(tables["rate_docs"]), as_of)
+    return debts.valued_balances(tables["friend_feed"], rates)

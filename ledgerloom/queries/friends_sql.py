@@ -20,6 +20,17 @@ WITH {RATES}, {BALANCES}
 SELECT debts.*, {cents("net_debt * rate")} AS net_debt_eur
 FROM debts LEFT JOIN newest_rates USING (currency)"""
 
+NET_DEBT_TOTAL = f"""
+WITH {RATES}, {BALANCES},
+listed AS (SELECT ledger_id, sum(len(balances)) AS listed_count FROM friends GROUP BY ALL),
+valued AS (
+    SELECT ledger_id, sum(-CAST(amount AS DECIMAL(28,2)) * rate) AS exact_debt,
+           count(*) AS valued_count
+    FROM balances JOIN newest_rates USING (currency) GROUP BY ALL)
+SELECT ledger_id, coalesce({cents("exact_debt")}, 0) AS net_debt,
+       CAST(listed_count - coalesce(valued_count, 0) AS BIGINT) AS unvalued_count
+FROM listed LEFT JOIN valued USING (ledger_id) WHERE listed_count > 0"""
+
 FRIEND_BALANCE_MISMATCHES = f"""
 WITH {BALANCES}
 SELECT least(ledger_id, friend_id) AS low_id, greatest(ledger_id, friend_id) AS high_id, currency,

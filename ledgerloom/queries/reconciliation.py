@@ -28,6 +28,12 @@ def convert_then_reconcile(spark: SparkSession, folder: str, as_of: date = AS_OF
     )
 
 
+def income_expense_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger's income and expenses as reconciliation counts them, and its unpriced items."""
+    items = reconciliation.items_by_kind(TableFolder(spark, folder).books())
+    return reconciliation.income_expense_totals(items)
+
+
 def reconcile_items_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     """The items behind reconciliation's totals, for tracing a gap to its rows."""
     return reconciliation.items_by_kind(TableFolder(spark, folder).books()).drop("txn_date")

@@ -47,6 +47,12 @@ WITH {converted()}, {_gaps("converted_items")}
 SELECT ledger_id, CAST(income - expenses AS DECIMAL(28,2)) AS book_net, net_debt, fact_balance, gap
 FROM gaps"""
 
+INCOME_EXPENSE_TOTALS = f"""
+WITH {_classified("ledger_items")}
+SELECT ledger_id, {_INCOME} AS income, {_EXPENSES} AS expenses,
+       count(*) - count(base_amount) AS unpriced_count
+FROM classified GROUP BY ALL"""
+
 RECONCILE_ITEMS_BY_KIND = f"""
 WITH {_classified("ledger_items")}
 SELECT * EXCLUDE (txn_date) FROM classified"""

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import report
+from ledgerloom.operators import display, report
 from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.full_run import run_all, run_summary
 from ledgerloom.plans.onboarding import run_onboarding
@@ -28,7 +28,7 @@ def monthly_income_expense(spark: SparkSession, folder: str) -> DataFrame:
 def expense_breakdown(spark: SparkSession, folder: str, report_date: date = AS_OF) -> DataFrame:
     """Rank and export the spending by subcategory in each ledger's last three active months."""
     breakdown = materialize(report.ranked_breakdown(_spending(spark, folder)))
-    _export(spark, report_date, "breakdown_lines", report.breakdown_for_display(breakdown))
+    _export(spark, report_date, "breakdown_lines", display.breakdown_lines(breakdown))
     return breakdown
 
 
@@ -46,7 +46,20 @@ def report_rows_newest_first(spark: SparkSession, folder: str) -> DataFrame:
 def export_report_lines(spark: SparkSession, folder: str, report_date: date = AS_OF) -> DataFrame:
     """Export each ledger's statement as lines of text that can be sent to its owner."""
     statement = report.monthly_statement(report.monthly_totals(_rows(spark, folder)))
-    return _export(spark, report_date, "statement_lines", report.statement_lines(statement))
+    return _export(spark, report_date, "statement_lines", display.statement_lines(statement))
+
+
+def report_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger's whole report as one text: statement, totals and every month's breakdown."""
+    condensed = materialize(report.fold_old_months(report.condense(_rows(spark, folder))))
+    statement = report.monthly_statement(report.monthly_totals(condensed))
+    breakdown = report.ranked_breakdown(report.expenses_by_subcategory(condensed))
+    return display.report_documents(statement, breakdown)
+
+
+def totals_by_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger's income and expenses of all time, as the report counts them."""
+    return report.totals_by_kind(_rows(spark, folder))
 
 
 def convert_then_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +88,7 @@ def run_all_jobs(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
     """Run all six jobs in order, and sum up where each ledger stands afterwards."""
     ledger_folder, output_folder = working_copy(spark, folder).path, scratch_folder(spark)
     run_all(spark, folder, ledger_folder, output_folder, run_time)
-    return run_summary(spark, ledger_folder, output_folder, run_time)
+    return run_summary(spark, ledger_folder, output_folder, run_time.date())
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:

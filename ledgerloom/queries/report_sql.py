@@ -74,6 +74,11 @@ SELECT ledger_id,
            AS line_text
 FROM monthly WHERE recency <= 3"""
 
+TOTALS_BY_KIND = f"""
+WITH {reported()}
+SELECT ledger_id, {total("income")} AS all_time_income, {total("expenses")} AS all_time_expenses
+FROM monthly GROUP BY ALL"""
+
 CONVERT_THEN_REPORT = f"""
 WITH {converted()}, {reported(items="converted_items")}
 SELECT ledger_id, report_month, income, expenses, unpriced_count FROM monthly WHERE recency <= 3"""

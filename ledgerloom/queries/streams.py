@@ -1,6 +1,7 @@
 """Queries that run a stream over everything that has landed, and show the table it keeps."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +13,15 @@ from ledgerloom.streaming import bookkeeping, monitors
 
 def stream_sync_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction table after merging the feed's inserts, edits and deletions."""
-    ledger = _catch_up(spark, folder, bookkeeping.start_sync)
+    ledger = _catch_up(spark, folder, partial(bookkeeping.start_sync, with_items=False))
     return ledger["ledger_transactions"].drop("updated_at")
 
 
+def stream_sync_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The item table after merging the feed, kept in step with the transactions in every batch."""
+    return _catch_up(spark, folder, bookkeeping.start_sync)["ledger_items"]
+
+
 def stream_post_income(spark: SparkSession, folder: str) -> DataFrame:
     """The posting of each valid income entry, made once however often the entry lands."""
     return _catch_up(spark, folder, bookkeeping.start_income)["posted_income"].drop("description")

@@ -28,6 +28,13 @@ SELECT ledger_id, transaction_id, txn_date, group_id, subcategory_id, descriptio
 FROM deciding LEFT JOIN names ON names.name = deciding.category.name
 WHERE deleted_at IS NULL"""
 
+STREAM_SYNC_ITEMS = f"""
+WITH {_DECIDING}
+SELECT * FROM ledger_items ANTI JOIN deciding USING (ledger_id, transaction_id)
+UNION ALL
+SELECT ledger_id, transaction_id, item_seq, user_id, amount, NULL
+FROM deciding JOIN shares USING (feed_pos) WHERE deleted_at IS NULL"""
+
 # The transaction ids are these as long as all entries land in one batch.
 STREAM_POST_INCOME = f"SELECT * EXCLUDE (description) FROM ({INGEST_INCOME})"
 

@@ -41,6 +41,20 @@ def sync_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return sync.change_log(tables.books(), tables["expense_feed"], tables["ledgers"])
 
 
+def incoming_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's live expenses as a sync would book them: dated, categorized and each once."""
+    tables = TableFolder(spark, folder)
+    expenses = sync.bookable(sync.listed_expenses(tables["expense_feed"]))
+    return sync.as_transactions(expenses, tables["category_tree"])
+
+
+def deleted_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored transactions that a sync would delete, in full, so that they can be archived."""
+    tables = TableFolder(spark, folder)
+    listed = feed.normalize_expenses(feed.live_expenses(tables["expense_feed"]))
+    return sync.deleted_transactions(tables["ledger_transactions"], listed, tables["ledgers"])
+
+
 def merge_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Add the newly listed groups to the group table, and show which rows are new."""
     tables = working_copy(spark, folder)

@@ -43,6 +43,21 @@ LEFT JOIN sent USING (ledger_id, transaction_id)
 LEFT JOIN listed USING (ledger_id, transaction_id)
 LEFT JOIN ledgers USING (ledger_id)"""
 
+INCOMING_TRANSACTIONS = f"""
+WITH {FEED}, {TREE}
+SELECT ledger_id, expense_id AS transaction_id, txn_date, group_id, subcategory_id, description,
+       currency_code AS currency,
+       coalesce(nullif(repeat_interval, ''), 'One-time') AS repeat_interval,
+       edited_at AS updated_at, 'feed' AS origin
+FROM incoming LEFT JOIN names ON names.name = incoming.category.name"""
+
+DELETED_TRANSACTIONS = """
+SELECT t.* REPLACE (timezone('UTC', updated_at) AS updated_at)
+FROM ledger_transactions t JOIN ledgers USING (ledger_id)
+WHERE synced AND origin = 'feed' AND NOT EXISTS (
+    FROM expense_feed f
+    WHERE f.ledger_id = t.ledger_id AND expense_id = transaction_id AND deleted_at IS NULL)"""
+
 MERGE_GROUPS = """
 SELECT ledger_id, group_id, group_name, is_new
 FROM (SELECT *, false AS is_new FROM ledger_groups

@@ -6,10 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.files import Files
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -60,8 +63,13 @@ def _local_folder(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path inside the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    """A new path inside the shared folder, which lasts until the application ends."""
+    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@lru_cache(maxsize=8)
+def _scratch_root(spark: SparkSession, parent: str) -> str:
+    return Files(spark, parent).create_temporary_folder()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(path)]
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among the files that match a glob pattern, if any does."""
+        system, path = self._locate(pattern)
+        matches = system.globStatus(path)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         system, path = self._locate(name)
@@ -52,6 +58,13 @@ class Files:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(path.toString())
 
+    def create_temporary_folder(self) -> str:
+        """Make a uniquely named subfolder that is removed when the application ends."""
+        system, path = self._locate(f"scratch-{uuid.uuid4().hex}")
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return path.toString()
+
     def _locate(self, name: str):
         path = self._path_class(self._root, name)
         return path.getFileSystem(self._configuration), path

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -55,6 +55,12 @@ class Changes:
     export: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
+def with_removals(rows: DataFrame, removed_keys: DataFrame) -> DataFrame:
+    """An upsert that writes `rows` and deletes the rows with the `removed_keys`."""
+    removals = removed_keys.withColumn(REMOVED, F.lit(True))
+    return rows.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
+
+
 def fact_tables(books: Books) -> dict[str, DataFrame]:
     """Transactions and items under the names they are stored by."""
     return {"ledger_transactions": books.transactions, "ledger_items": books.items}
@@ -67,8 +73,8 @@ class TableFolder:
         self.spark = spark
         self._files = Files(spark, path)
         self.path = self._files.path()
-        names = (name for name in self._files.names_in("snapshots") if name.endswith(".json"))
-        self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        newest = self._files.last_match("snapshots/*.json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         self._snapshot = {"plain_tables": ".", "tables": {}, "marks": {}}
         if self.version:
             self._snapshot = json.loads(self._files.read_text(_snapshot_name(self.version)))
@@ -90,15 +96,16 @@ class TableFolder:
         nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in TABLES[name].schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def lookup(self, name: str, rows: DataFrame) -> DataFrame:
-        """The part of a declared table that has the keys of `rows`, which should be materialized.
+    def lookup(self, name: str, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """The part of a declared table that matches `rows` on its key, or on the key columns `by`.
 
-        If the keys are few enough to broadcast, the table is scanned but not shuffled.
+        `rows` are counted first, so they should be cheap to read. If they are few enough to
+        broadcast, the table is scanned but not shuffled.
         """
         entry = self._entry(name)
         if entry is None:
             return self.or_empty(name)
-        return self._read(name, entry, broadcast_if_small(rows.select(*TABLES[name].key)))
+        return self._read(name, entry, broadcast_if_small(rows.select(*by or TABLES[name].key)))
 
     def books(self) -> Books:
         """The stored transactions and items."""
@@ -145,6 +152,20 @@ class TableFolder:
         }
         return copy._commit(self._files.path(self._snapshot["plain_tables"]), tables, {})
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this snapshot does not need, for an operator to retire.
+
+        Older snapshots, forks and jobs that are still running may be using some of them.
+        """
+        entries = self._snapshot["tables"].values()
+        used = {folder for entry in entries for folder in entry["parts"] + entry["upserts"]}
+        present = {
+            f"data/{name}/{folder}"
+            for name in self._files.names_in("data")
+            for folder in self._files.names_in(f"data/{name}")
+        }
+        return self._paths(sorted(present - used))
+
     def _commit(self, plain_tables: str, tables: dict, marks: dict) -> TableFolder:
         snapshot = {"plain_tables": plain_tables, "tables": tables, "marks": marks}
         self._files.create_text(_snapshot_name(self.version + 1), json.dumps(snapshot))

@@ -12,36 +12,40 @@ from ledgerloom.operators.keyed import without_keys
 from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.income import income_appends
 from ledgerloom.session import materialize
-from ledgerloom.sources.table_folder import REMOVED, Changes, TableFolder
+from ledgerloom.sources.table_folder import Changes, TableFolder, with_removals
 from ledgerloom.streaming.batches import CATCH_UP, Pace, publish_batches, read_stream
 from ledgerloom.streaming.increments import newer_rows
 
 
 def start_sync(
-    spark: SparkSession, feed_folder: str, ledger_folder: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    feed_folder: str,
+    ledger_folder: str,
+    pace: Pace = CATCH_UP,
+    with_items: bool = True,
 ) -> StreamingQuery:
-    """Merge inserts, edits and deletions of expenses into `ledger_transactions` as they land.
+    """Merge inserts, edits and deletions of expenses into the stored books as they land.
 
     `applied_positions` keeps the last `feed_pos` of every expense, deleted ones included, so that
     a late older row can neither overwrite nor revive anything. Live rows without a readable date
-    go to `undated_expenses`.
+    go to `undated_expenses`. Without `with_items`, only the transaction table is kept current.
     """
 
     def changes_for(batch: DataFrame, ledger: TableFolder) -> Changes:
-        newer = newer_rows(accepted_changes(batch).drop("users"), ledger, "applied_positions")
-        tree = TableFolder(spark, feed_folder)["category_tree"]
-        booked = sync.as_transactions(newer.where(~F.col("is_deleted")), tree)
-        deleted = newer.where("is_deleted").select(*TRANSACTION_KEY)
-        merged = booked.withColumn(REMOVED, F.lit(False)).unionByName(
-            deleted.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True
-        )
-        return Changes(
-            upsert={
-                "ledger_transactions": merged,
-                "applied_positions": newer.select(*TRANSACTION_KEY, "feed_pos"),
-            },
-            append=_quarantine(undated_expenses(batch), ledger, "undated_expenses", "feed_pos"),
-        )
+        accepted = accepted_changes(batch) if with_items else accepted_changes(batch).drop("users")
+        newer = newer_rows(accepted, ledger, "applied_positions")
+        live, deleted = newer.where(~F.col("is_deleted")), newer.where("is_deleted")
+        booked = sync.as_transactions(live, TableFolder(spark, feed_folder)["category_tree"])
+        upserts = {
+            "ledger_transactions": with_removals(booked, deleted.select(*TRANSACTION_KEY)),
+            "applied_positions": newer.select(*TRANSACTION_KEY, "feed_pos"),
+        }
+        if with_items:
+            items, old = sync.as_items(live), ledger.lookup("ledger_items", newer, TRANSACTION_KEY)
+            dropped = without_keys(old.select(*ITEM_KEY), items, ITEM_KEY)
+            upserts["ledger_items"] = with_removals(items, dropped)
+        undated = _quarantine(undated_expenses(batch), ledger, "undated_expenses", "feed_pos")
+        return Changes(upsert=upserts, append=undated)
 
     feed = read_stream(spark, feed_folder, "expense_feed", pace)
     return publish_batches(feed, "sync", ledger_folder, changes_for, pace)
@@ -74,16 +78,13 @@ def start_pricing(
 
     def changes_for(batch: DataFrame, _output: TableFolder) -> Changes:
         inputs = TableFolder(spark, input_folder)
-        transactions = inputs.lookup("ledger_transactions", batch)
-        items = materialize(price_items(Books(transactions, batch), base_rates(inputs["rate_docs"])))
-        is_priced = F.col("reason").isNull()
-        value = F.col("converted").alias("base_amount")
-        return Changes(
-            append={
-                "priced_items": items.where(is_priced).select(*ITEM_KEY, "amount", value, "rate_date"),
-                "unpriced_items": items.where(~is_priced).select(*ITEM_KEY, "amount", "reason"),
-            }
+        books = Books(inputs.lookup("ledger_transactions", batch), batch)
+        items = materialize(price_items(books, base_rates(inputs["rate_docs"])))
+        priced = items.where(F.col("reason").isNull()).select(
+            *ITEM_KEY, "amount", F.col("converted").alias("base_amount"), "rate_date"
         )
+        unpriced = items.where(F.col("reason").isNotNull()).select(*ITEM_KEY, "amount", "reason")
+        return Changes(append={"priced_items": priced, "unpriced_items": unpriced})
 
     items = read_stream(spark, input_folder, "ledger_items", pace)
     pending = items.where(F.col("base_amount").isNull())

@@ -54,4 +54,5 @@ def restate_totals(
     withdrawn = summarize(tables.lookup(versions, newer))
     negated = {name: -F.col(name) for name in withdrawn.columns if name not in TABLES[totals].key}
     increments = summarize(newer).unionByName(withdrawn.withColumns(negated))
-    return Changes(upsert={versions: newer, totals: add_to_totals(increments, tables, totals, count)})
+    restated = add_to_totals(increments, tables, totals, count)
+    return Changes(upsert={versions: newer, totals: restated})

@@ -115,9 +115,9 @@ def start_edit_activity(
             F.count_if("is_deleted").alias("deletion_count"),
             F.count_if("is_backdated").alias("backdated_count"),
         )
+        activity = add_to_totals(counts, output, "edit_activity", "change_count")
         return Changes(
-            append={"counted_positions": new.select("feed_pos")},
-            upsert={"edit_activity": add_to_totals(counts, output, "edit_activity", "change_count")},
+            append={"counted_positions": new.select("feed_pos")}, upsert={"edit_activity": activity}
         )
 
     feed = read_stream(spark, feed_folder, "expense_feed", pace)

@@ -44,7 +44,8 @@ def configure(spark):
 @pytest.fixture
 def tiny_hot_groups(configure):
     """Treat groups of two rows as hot, and keep their ranges from being merged into one."""
-    configure({HOT_GROUP_ROWS_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({HOT_GROUP_ROWS_SETTING: "2"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture(scope="session")

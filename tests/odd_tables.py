@@ -54,7 +54,13 @@ RATE_BODIES = [
     None,
 ]
 NAMES = ["Ada", "Ben", " Cy ", "", None]
+TYPED_INTERVALS = ["ONE-TIME", "weekly", "Fortnightly", "mONTHLY", "Yearly"]
 
+LEDGERS = [
+    *((-7, True, "-20", 1), (1, True, "1000", 9), (2, False, "0", 2), (3, True, None, 1)),
+    *((4, True, "55.55", 0), (5, False, "9000", None), (6, True, "3", 1), (40, True, "1", 1)),
+]
+USERS = [(1, 2, "Ben"), (1, 3, None), (2, 1, "Ada None"), (60, 60, ""), (61, 62, "")]
 SUBCATEGORIES = [
     *((0, "Zero", 1), (11, "Rent", 1), (12, "Other", 1), (13, "Other", 2), (14, "Others", 2)),
     *((15, None, None), (100, "Odd", 100), (101, "Salary", 100), (103, "Rent", 100)),
@@ -78,14 +84,11 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     random = Random(seed)
     transactions, items = _books(random)
     return {
-        "ledgers": [
-            *((-7, True, "-20", 1), (1, True, "1000", 9), (2, False, "0", 2), (3, True, None, 1)),
-            *((4, True, "55.55", 0), (5, False, "9000", None), (6, True, "3", 1), (40, True, "1", 1)),
-        ],
+        "ledgers": LEDGERS,
         "ledger_transactions": transactions,
         "ledger_items": items,
         "ledger_groups": [(owner, 1, random.choice(NAMES)) for owner in (1, 2, 3, 50)],
-        "ledger_users": [(1, 2, "Ben"), (1, 3, None), (2, 1, "Ada None"), (60, 60, ""), (61, 62, "")],
+        "ledger_users": USERS,
         "subcategories": SUBCATEGORIES,
         "category_tree": CATEGORY_TREE,
         "expense_feed": _landed(random, [_expense(random) for _ in range(500)]),
@@ -162,7 +165,9 @@ def _group(random: Random) -> tuple:
 
 def _friend(random: Random) -> tuple:
     pick = random.choice
-    balances = _some(random, lambda: {"currency_code": pick(CURRENCIES), "amount": pick(AMOUNT_TEXTS)})
+    balances = _some(
+        random, lambda: {"currency_code": pick(CURRENCIES), "amount": pick(AMOUNT_TEXTS)}
+    )
     return pick(OWNERS), pick(PEOPLE), pick(NAMES), pick(NAMES), balances
 
 
@@ -180,9 +185,10 @@ def _entry(random: Random) -> tuple:
             [f"{day:%d.%m.%Y}", f"{day.day}.{day.month}.{day.year}"],
             [None, "31.02.2025", "1.2.25", "01.01.2025 ", "01.01.2025\n", "2025-01-01", "1.1.0000"],
         ),
-        mostly(["ONE-TIME", "weekly", "Fortnightly", "mONTHLY", "Yearly"], [None, " weekly", "never"]),
+        mostly(TYPED_INTERVALS, [None, " weekly", "never"]),
     )
 
 
 def _rate_document(random: Random) -> tuple:
-    return random.choice(["USD", "USD", "IDR", "GBP", "EUR"]), _day(random), random.choice(RATE_BODIES)
+    currency = random.choice(["USD", "USD", "IDR", "GBP", "EUR"])
+    return currency, _day(random), random.choice(RATE_BODIES)

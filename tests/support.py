@@ -67,7 +67,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 

@@ -1,0 +1,22 @@
+"""Every query copes with tables that have no rows at all."""
+
+import pytest
+
+from ledgerloom.queries.listing import all_queries
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
+
+QUERIES = all_queries()
+
+# The base currency's own rate, and the reserved category and subcategories.
+BUILT_IN_ROWS = {"latest_rates": 1, "merge_categories": 8}
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(seed=0), ()))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_nothing_in_gives_nothing_out(spark, empty_folder, name):
+    assert len(QUERIES[name](spark, empty_folder).collect()) == BUILT_IN_ROWS.get(name, 0)

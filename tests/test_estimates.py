@@ -29,7 +29,8 @@ def crowded_folder(spark, tmp_path_factory):
     numbers = range(60_000)
 
     def description():
-        return random.choice([f"Shop {random.randrange(10**6)}", f"CAFÉ {random.paretovariate(1):.0f}"])
+        rare, common = f"Shop {random.randrange(10**6)}", f"CAFÉ {random.paretovariate(1):.0f}"
+        return random.choice([rare, common])
 
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
@@ -147,9 +148,10 @@ def test_predicted_spending_beats_the_recent_mean_and_any_constant(spark, sample
 
 def test_predictions_stand_beside_the_true_figures_and_never_see_the_future(spark, odd_folder):
     exact = connect(odd_folder).sql(
-        f"WITH {reported()} SELECT ledger_id, report_month, sum(worth) FROM expense_rows GROUP BY ALL"
-    )
-    spent = Counter({(ledger, pd.Period(month)): amount for ledger, month, amount in exact.fetchall()})
+        f"""WITH {reported()}
+        SELECT ledger_id, report_month, sum(worth) FROM expense_rows GROUP BY ALL"""
+    ).fetchall()
+    spent = Counter({(ledger, pd.Period(month)): amount for ledger, month, amount in exact})
     tables = TableFolder(spark, odd_folder)
     expenses = expense_rows(tables.books(), tables["subcategories"])
     found = predict_monthly_spending(expenses, HOLDOUT_START)
@@ -164,8 +166,8 @@ def test_predictions_stand_beside_the_true_figures_and_never_see_the_future(spar
         assert 0 <= predicted < np.inf
 
     blind = predict_monthly_spending(expenses.where("txn_date < '2024-11-01'"), HOLDOUT_START)
-    shown, until_november = ["ledger_id", "report_month", "predicted"], "report_month <= '2024-11'"
-    assert rows_of(blind.where(until_november), *shown) == rows_of(found.where(until_november), *shown)
+    shown, so_far = ["ledger_id", "report_month", "predicted"], "report_month <= '2024-11'"
+    assert rows_of(blind.where(so_far), *shown) == rows_of(found.where(so_far), *shown)
 
 
 def test_ledgers_lie_nearest_to_the_centre_of_their_own_segment(spark, modelled):
@@ -173,11 +175,12 @@ def test_ledgers_lie_nearest_to_the_centre_of_their_own_segment(spark, modelled)
         f"""WITH {reported()}
         SELECT ledger_id, coalesce(category_id, -1) AS category, CAST(sum(worth) AS DOUBLE) AS spent
         FROM expense_rows GROUP BY ALL"""
-    )
-    spent = exact.to_arrow_table().to_pandas().pivot(index="ledger_id", columns="category").fillna(0)
+    ).to_arrow_table()
+    spent = exact.to_pandas().pivot(index="ledger_id", columns="category").fillna(0)
     totals = spent.sum(axis=1)
     profiles = spent.div(totals, axis=0)[totals > 0]
-    found = estimates.spending_segments(spark, modelled).toPandas().set_index("ledger_id").sort_index()
+    segments = estimates.spending_segments(spark, modelled)
+    found = segments.toPandas().set_index("ledger_id").sort_index()
 
     assert list(found.index) == list(profiles.index)
     assert np.allclose(found.total_spending.astype(float), totals[totals > 0])

@@ -50,7 +50,7 @@ def resumed(spark, odd_folder, tmp_path_factory):
 def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, odd_folder, resumed):
     ledger, output, stages = resumed
     assert stages == ["reconciliation", "forecast", "report"]
-    summary = full_run.run_summary(spark, ledger, output, RUN_TIME)
+    summary = full_run.run_summary(spark, ledger, output, AS_OF)
     assert rows_of(summary) == rows_of(run_all_jobs(spark, odd_folder))
     assert full_run.run_all(spark, odd_folder, ledger, output, RUN_TIME) == []
 
@@ -112,7 +112,8 @@ def test_a_refresh_after_onboarding_finds_nothing_to_change(spark, odd_folder, t
 def test_months_that_became_empty_are_removed(spark, odd_folder):
     ledger = update_monthly_totals(spark, working_copy(spark, odd_folder).path)
     before = rows_of(ledger["monthly_totals"])
-    ledger.publish(Changes(replace={"ledger_items": ledger["ledger_items"].where("ledger_id <> 1")}))
+    remaining = ledger["ledger_items"].where("ledger_id <> 1")
+    ledger.publish(Changes(replace={"ledger_items": remaining}))
 
     after = update_monthly_totals(spark, ledger.path)
 

@@ -52,10 +52,11 @@ def test_money_at_the_edges(spark, configure, ansi):
         "0e999": "0",
         "1e-999999999": "0",
     }
-    unreadable = [None, "", ".", "-", "1e", "12,50", "1 2", "nan", "inf", "5d", "0x10", "٣", "\xa05"]
+    unreadable = [None, "", ".", "-", "1e", "12,50", "1 2", "nan", "inf", "5d", "0x10"]
+    not_ascii = ["٣", "\xa05"]
     too_big = ["1e16", "9999999999999999.995", "1e999999999", "9" * 60]
     expected = {text: Decimal(value) for text, value in readable.items()}
-    check(spark, parse_money, expected | dict.fromkeys(unreadable + too_big))
+    check(spark, parse_money, expected | dict.fromkeys(unreadable + not_ascii + too_big))
 
 
 def test_money_matches_exact_arithmetic_on_random_text(spark):

@@ -89,7 +89,7 @@ def test_conversion_is_exact_and_keeps_what_it_cannot_price(spark):
         [(1, 1, position, 1, amount, 9) for position, amount in enumerate(amounts)],
     )
     base = frame(spark, RATES, [("USD", "1.5", "2025-01-01")])
-    values = [str(value) for _, value in rows_of(convert_items(stored, base), "item_seq", "base_amount")]
+    values = [str(item[-1]) for item in rows_of(convert_items(stored, base))]
     assert values == ["0.02", "0.04", "-0.08", "1851851835185185.16", "9.00", "9.00"]
     reasons = rows_of(price_items(stored, base).where("reason IS NOT NULL"), "item_seq", "reason")
     assert reasons == [(4, "too_large"), (5, "no_amount")]

@@ -62,6 +62,7 @@ def check(odd_folder):
 def test_sync(run_roughly, check):
     ledger = run_roughly(bookkeeping.start_sync, "expense_feed")
     check(ledger["ledger_transactions"].drop("updated_at"), streams_sql.STREAM_SYNC_TRANSACTIONS)
+    check(ledger["ledger_items"], streams_sql.STREAM_SYNC_ITEMS)
     undated = rows_of(ledger["undated_expenses"], "feed_pos")
     assert undated and len(set(undated)) == len(undated)
 
@@ -82,7 +83,8 @@ def test_pricing(run_roughly, check):
     output = run_roughly(bookkeeping.start_pricing, "ledger_items")
     priced_count = check(output["priced_items"], streams_sql.STREAM_CONVERT_PENDING_ITEMS)
     pending_count = output["ledger_items"].where("base_amount IS NULL").count()
-    assert output["unpriced_items"].where("reason IS NOT NULL").count() == pending_count - priced_count
+    unpriced_count = output["unpriced_items"].where("reason IS NOT NULL").count()
+    assert priced_count + unpriced_count == pending_count
 
 
 def test_rates(run_roughly, check):

@@ -85,6 +85,13 @@ def test_a_fork_leaves_its_source_alone(spark, folder, tmp_path):
     assert sorted(Path(tmp_path, "a ledger").rglob("*")) == files_before
 
 
+def test_superseded_folders_are_listed_but_kept(spark, folder):
+    superseded = folder.publish(Changes(replace=groups(spark, (1, 2, "Old"))))["ledger_groups"]
+    folder.publish(Changes(replace=groups(spark, (1, 2, "New"))))
+    (unused,) = folder.unused_folders()
+    assert rows_of(spark.read.parquet(unused)) == rows_of(superseded) == [(1, 2, "Old")]
+
+
 def test_a_folder_can_be_copied_elsewhere(spark, folder, tmp_path):
     folder.publish(Changes(append=groups(spark, (1, 2, "Trip"))))
     copy = TableFolder(spark, str(shutil.copytree(tmp_path / "a ledger", tmp_path / "copy")))

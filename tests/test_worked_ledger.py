@@ -1,6 +1,7 @@
 """One made-up ledger, small enough that every figure was worked out by hand."""
 
 from decimal import Decimal
+from textwrap import dedent
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgerloom.plans.conversion import run_conversion
 from ledgerloom.plans.forecast import run_forecast
 from ledgerloom.plans.reconciliation import run_reconciliation
 from ledgerloom.plans.report import run_report
+from ledgerloom.queries.report import report_documents
 from tests.support import day, rows_of, write_tables
 
 OWNER = 7
@@ -25,6 +27,7 @@ ENTRIES = {
     6: ("2025-02-12", None, "Unknown", "EUR", "One-time", [40]),
     7: ("2024-02-29", 103, "Gifts", "EUR", "Yearly", [100]),
 }
+SUBCATEGORIES = [(3, "Rent"), (12, "Groceries"), (20, "Coffee"), (101, "Pay"), (103, "Gifts")]
 BALANCES = [("EUR", "-50"), ("EUR", "20"), ("USD", "-100"), ("XXX", "-10")]
 
 
@@ -42,7 +45,7 @@ def converted(spark, tmp_path_factory):
             for number, entry in ENTRIES.items()
             for position, paid in enumerate(entry[5])
         ],
-        subcategories=[(3, "Rent"), (12, "Groceries"), (20, "Coffee"), (101, "Pay"), (103, "Gifts")],
+        subcategories=SUBCATEGORIES,
         rate_docs=[
             (1, "USD", "2025-02-07", '{"rates":{"EUR":0.90}}'),
             (2, "USD", "2025-02-10", '{"rates":{"EUR":0.95}}'),
@@ -58,7 +61,8 @@ def converted(spark, tmp_path_factory):
 def test_conversion_uses_fridays_rate_on_saturday(converted):
     values = rows_of(converted["ledger_items"], "transaction_id", "item_seq", "base_amount")
     assert [value for _, _, value in values] == [800, 0, 2000, 90, 45, 2, None, 40, 100]
-    assert rows_of(converted["missing_rates"]) == [("XXX", day("2025-02-11"), "unknown_currency", 1)]
+    missing = rows_of(converted["missing_rates"])
+    assert missing == [("XXX", day("2025-02-11"), "unknown_currency", 1)]
 
 
 def test_reconciliation_posts_the_gap_as_an_unrecorded_expense(spark, converted, tmp_path):
@@ -106,6 +110,26 @@ def test_report(spark, converted, tmp_path):
     ]
 
 
+def test_report_document(spark, converted):
+    expected = """\
+        Financial report of ledger 7
+        December 2024: Income: 0.00 EUR, Expenses: 800.00 EUR
+        January 2025: Income: 2000.00 EUR, Expenses: 0.00 EUR
+        February 2025: Income: 0.00 EUR, Expenses: 137.00 EUR
+        All time: Income: 2100.00 EUR, Expenses: 937.00 EUR
+
+        Spending in December 2024
+        Rent: 800.00 EUR (100.0%)
+
+        Spending in January 2025
+        Nothing spent
+
+        Spending in February 2025
+        Groceries: 135.00 EUR (98.5%)
+        Coffee: 2.00 EUR (1.5%)"""
+    assert rows_of(report_documents(spark, converted.path)) == [(OWNER, dedent(expected))]
+
+
 def test_payment_calendar_counts_only_the_first_payer(converted):
     schedules = forecast.recurring_schedules(converted.books(), converted["subcategories"])
     payments = forecast.payment_calendar(schedules, converted["ledgers"], TODAY)
@@ -122,13 +146,14 @@ def test_forecast(spark, converted, tmp_path):
     output = run_forecast(spark, converted.path, str(tmp_path), TODAY)
     is_owners = F.col("ledger_id") == OWNER
 
-    days = {row.forecast_day: row[2:] for row in output["daily_forecast"].where(is_owners).collect()}
+    days = {row[1]: row[2:] for row in rows_of(output["daily_forecast"].where(is_owners))}
     assert len(days) == 366
     assert days[TODAY] == (0, 90, 1000)
     assert days[day("2025-04-01")] == (0, 0, 1840)
     assert days[day("2026-03-01")] == (0, 0, 10820)
 
-    checkpoints = rows_of(output["checkpoints"].where(is_owners), "checkpoint", "day_text", "balance")
+    shown = ["checkpoint", "day_text", "balance"]
+    checkpoints = rows_of(output["checkpoints"].where(is_owners), *shown)
     assert len(checkpoints) == 15
     assert checkpoints[0] == ("end", "01.03.2026", Decimal("10820.00"))
     assert rows_of(output["skipped_ledgers"]) == [(8, "no_balance"), (10, "no_years")]
