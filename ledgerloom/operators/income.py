@@ -42,10 +42,12 @@ def read_entries(entries: DataFrame) -> DataFrame:
         "interval": resolve_interval(F.col("repeat_interval")),
     }
     failures = (F.when(F.col(f"read_{check}").isNull(), check) for check in values)
+    # Filters are not pushed through `inline`, so they do not repeat the work of reading the fields.
+    read = F.struct(*(value.alias(f"read_{check}") for check, value in values.items()))
     return (
         entries.select("entry_id", "ledger_id", *_TYPED_FIELDS)
         .distinct()
-        .withColumns({f"read_{check}": value for check, value in values.items()})
+        .select("*", F.inline(F.array(read)))
         .withColumn("reason", F.coalesce(*failures))
     )
 

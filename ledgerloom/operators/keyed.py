@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Rows of a few numbers each: some tens of megabytes once broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# In the rows of an upsert, this column marks the keys to delete.
+REMOVED = "removed"
+
 
 def latest_rows(frame: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The row of each key that comes last by `order`, in which null comes before any value.
@@ -50,6 +53,18 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
+def with_removals(rows: DataFrame, removed_keys: DataFrame) -> DataFrame:
+    """An upsert that writes `rows` and deletes the rows with the `removed_keys`."""
+    removals = removed_keys.withColumn(REMOVED, F.lit(True))
+    return rows.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
+
+
+def apply_upserts(rows: DataFrame, upserts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows` after inserting, replacing or deleting each key that `upserts` has one row for."""
+    untouched = null_safe_join(rows, upserts.select(*key), key, "left_anti")
+    return untouched.unionByName(upserts.where(~F.col(REMOVED)).select(*rows.columns))
+
+
 def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys on which two tables differ, with the new values and the kind of `change`.
 

@@ -30,17 +30,24 @@ def load_rates(spark: SparkSession, rate_folder: str, output_folder: str) -> Tab
     return TableFolder(spark, output_folder).publish(Changes(replace=tables))
 
 
-def copy_ledger(spark: SparkSession, source_folder: str, ledger_folder: str) -> TableFolder:
-    """Publish the ledger tables that one folder has as a self-contained snapshot of another."""
+def copy_ledger(
+    spark: SparkSession, source_folder: str, ledger_folder: str, buckets: int = 0
+) -> TableFolder:
+    """Publish the ledger tables that one folder has as a self-contained snapshot of another.
+
+    With `buckets`, transactions and items are laid out so that they join without a shuffle. Later
+    jobs keep that layout. Choose the number so that a bucket of items is some hundred megabytes.
+    """
     source = TableFolder(spark, source_folder)
-    tables = {name: source[name] for name in LEDGER_TABLES if name in source}
-    return write_ledger(spark, tables, ledger_folder)
+    names = [name for name in LEDGER_TABLES if name in source]
+    tables = run_together(spark, (partial(source.as_written, name) for name in names))
+    return write_ledger(spark, dict(zip(names, tables, strict=True)), ledger_folder, buckets)
 
 
 def write_ledger(
-    spark: SparkSession, tables: Mapping[str, DataFrame], ledger_folder: str
+    spark: SparkSession, tables: Mapping[str, DataFrame], ledger_folder: str, buckets: int = 0
 ) -> TableFolder:
     """Publish tables from elsewhere as one snapshot, unless any breaks its schema or key."""
     checks = [partial(check_rows, name, conform(name, rows)) for name, rows in tables.items()]
     run_together(spark, checks)
-    return TableFolder(spark, ledger_folder).publish(Changes(replace=tables))
+    return TableFolder(spark, ledger_folder).publish(Changes(replace=tables, buckets=buckets))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import report
 from ledgerloom.operators.books import Books
 from ledgerloom.operators.conversion import convert_items
-from ledgerloom.operators.keyed import changed_rows
+from ledgerloom.operators.keyed import REMOVED, changed_rows
 from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.sync import new_tree_names, sync_expenses
 from ledgerloom.session import materialize
 from ledgerloom.sources.catalog import TABLES
-from ledgerloom.sources.table_folder import REMOVED, Changes, TableFolder, fact_tables
+from ledgerloom.sources.table_folder import Changes, TableFolder, fact_tables
 
 
 def run_refresh(

@@ -48,8 +48,8 @@ def shared_folder(spark: SparkSession) -> str:
     temporary folder, which is removed when the process ends.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
+    configured, current = spark.conf.get(CHECKPOINT_DIR_SETTING, None), context.getCheckpointDir()
+    if current is None or (configured and not current.startswith(Files(spark, configured).path())):
         context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 

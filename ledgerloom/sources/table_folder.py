@@ -11,10 +11,9 @@ is a valid starting point.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,48 +21,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.books import Books
-from ledgerloom.operators.keyed import broadcast_if_small, latest_rows, null_safe_join
+from ledgerloom.operators.keyed import (
+    REMOVED,
+    apply_upserts,
+    broadcast_if_small,
+    latest_rows,
+    null_safe_join,
+)
 from ledgerloom.session import run_together
+from ledgerloom.sources.buckets import read_bucketed, write_bucketed
 from ledgerloom.sources.catalog import TABLES
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.snapshots import Snapshot, StoredTable
 from ledgerloom.sources.validation import conform
 
-# In the rows of an upsert, this optional column marks the keys to delete.
-REMOVED = "removed"
+FACT_TABLES = ("ledger_transactions", "ledger_items")
 
 # A table that has grown to this many folders is rewritten as one by its next change.
 MAX_TABLE_FOLDERS = 32
 
-_CSV = {
+_CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-# Unless the reader has another marker for null, it takes quoted empty text for null as well.
-_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\0"}}
+# Unless it has another marker for null, the reader takes quoted empty text for null as well.
+_CSV_READ_OPTIONS = _CSV_OPTIONS | {"multiLine": True, "nullValue": "\0"}
 
 
 @dataclass(frozen=True)
 class Changes:
-    """What one snapshot changes, by table name. An export is a table replaced as CSV."""
+    """What one snapshot changes, by table name.
+
+    An upsert may mark keys to delete in a column `removed`. An export is a table replaced as CSV.
+    `buckets` gives the fact tables a new number of buckets as they are replaced, 0 for none.
+    """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     upsert: Mapping[str, DataFrame] = field(default_factory=dict)
     export: Mapping[str, DataFrame] = field(default_factory=dict)
-
-
-def with_removals(rows: DataFrame, removed_keys: DataFrame) -> DataFrame:
-    """An upsert that writes `rows` and deletes the rows with the `removed_keys`."""
-    removals = removed_keys.withColumn(REMOVED, F.lit(True))
-    return rows.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
+    buckets: int | None = None
 
 
 def fact_tables(books: Books) -> dict[str, DataFrame]:
     """Transactions and items under the names they are stored by."""
-    return {"ledger_transactions": books.transactions, "ledger_items": books.items}
+    return dict(zip(FACT_TABLES, books, strict=True))
 
 
 class TableFolder:
@@ -72,29 +76,38 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._files = Files(spark, path)
-        self.path = self._files.path()
-        newest = self._files.last_match("snapshots/*.json")
-        self.version = int(newest.removesuffix(".json")) if newest else 0
-        self._snapshot = {"plain_tables": ".", "tables": {}, "marks": {}}
-        if self.version:
-            self._snapshot = json.loads(self._files.read_text(_snapshot_name(self.version)))
+        self._snapshot = Snapshot.current(self._files)
+
+    @property
+    def path(self) -> str:
+        """The folder's full path."""
+        return self._files.path()
+
+    @property
+    def version(self) -> int:
+        """The number of the snapshot; 0 before anything is published."""
+        return self._snapshot.version
 
     def __contains__(self, name: str) -> bool:
-        return self._entry(name) is not None
+        return self._stored(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        entry = self._entry(name)
-        if entry is None:
+        stored = self._stored(name)
+        if stored is None:
             raise KeyError(f"there is no table {name} in {self.path}")
-        return self._read(name, entry)
+        return self._read(name, stored)
+
+    def books(self) -> Books:
+        """The stored transactions and items."""
+        return Books(*(self[name] for name in FACT_TABLES))
 
     def or_empty(self, name: str) -> DataFrame:
         """A declared table, taken as empty if it does not exist yet."""
-        entry = self._entry(name)
-        if entry is not None:
-            return self._read(name, entry)
-        nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in TABLES[name].schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        stored = self._stored(name)
+        if stored is not None:
+            return self._read(name, stored)
+        nulls = F.lit(None).cast(TABLES[name].schema).alias("row")
+        return self.spark.range(1).select(nulls).select("row.*").where("false")
 
     def lookup(self, name: str, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """The part of a declared table that matches `rows` on its key, or on the key columns `by`.
@@ -102,18 +115,20 @@ class TableFolder:
         `rows` are counted first, so they should be cheap to read. If they are few enough to
         broadcast, the table is scanned but not shuffled.
         """
-        entry = self._entry(name)
-        if entry is None:
+        stored = self._stored(name)
+        if stored is None:
             return self.or_empty(name)
-        return self._read(name, entry, broadcast_if_small(rows.select(*by or TABLES[name].key)))
+        return self._read(name, stored, broadcast_if_small(rows.select(*by or TABLES[name].key)))
 
-    def books(self) -> Books:
-        """The stored transactions and items."""
-        return Books(self["ledger_transactions"], self["ledger_items"])
+    def as_written(self, name: str) -> DataFrame:
+        """A table with the columns that its files really have, whatever is declared for it."""
+        if name in self._snapshot.tables:
+            return self[name]
+        return self.spark.read.parquet(self._files.path(self._plain_name(name)))
 
     def mark(self, name: str) -> object:
         """The value last published for a mark, or None."""
-        return self._snapshot["marks"].get(name)
+        return self._snapshot.marks.get(name)
 
     def publish(self, changes: Changes, marks: Mapping[str, object] | None = None) -> TableFolder:
         """Make all `changes` current together, and move on to that snapshot.
@@ -122,10 +137,10 @@ class TableFolder:
         published since this folder was opened, `FileExistsError` is raised and nothing changes.
         """
         modes = [
-            (self._replace, changes.replace),
+            (partial(self._replace, buckets=changes.buckets), changes.replace),
             (self._append, changes.append),
             (self._upsert, changes.upsert),
-            (partial(self._replace, file_format="csv"), changes.export),
+            (self._export, changes.export),
         ]
         writes = {
             name: partial(write, name, frame)
@@ -134,31 +149,29 @@ class TableFolder:
         }
         if len(writes) < sum(len(tables) for _, tables in modes):
             raise ValueError("a snapshot can change each table in one way only")
-        entries = dict(zip(writes, run_together(self.spark, writes.values()), strict=True))
-        return self._commit(
-            self._snapshot["plain_tables"],
-            self._snapshot["tables"] | entries,
-            self._snapshot["marks"] | dict(marks or {}),
+        written = dict(zip(writes, run_together(self.spark, writes.values()), strict=True))
+        snapshot = replace(
+            self._snapshot,
+            version=self.version + 1,
+            tables=self._snapshot.tables | written,
+            marks=self._snapshot.marks | dict(marks or {}),
         )
+        snapshot.commit(self._files)
+        self._snapshot = snapshot
+        return self
 
     def fork(self, path: str) -> TableFolder:
         """Start a new folder from this snapshot. It shares the files, and never changes them."""
-        copy = TableFolder(self.spark, path)
-        if copy.version:
-            raise FileExistsError(f"{copy.path} already has snapshots")
-        tables = {
-            name: entry | {role: self._paths(entry[role]) for role in ("parts", "upserts")}
-            for name, entry in self._snapshot["tables"].items()
-        }
-        return copy._commit(self._files.path(self._snapshot["plain_tables"]), tables, {})
+        first = replace(self._snapshot.with_full_paths(self._files), version=1, marks={})
+        first.commit(Files(self.spark, path))
+        return TableFolder(self.spark, path)
 
     def unused_folders(self) -> list[str]:
         """The data folders that this snapshot does not need, for an operator to retire.
 
         Older snapshots, forks and jobs that are still running may be using some of them.
         """
-        entries = self._snapshot["tables"].values()
-        used = {folder for entry in entries for folder in entry["parts"] + entry["upserts"]}
+        used = {folder for table in self._snapshot.tables.values() for folder in table.folders}
         present = {
             f"data/{name}/{folder}"
             for name in self._files.names_in("data")
@@ -166,78 +179,81 @@ class TableFolder:
         }
         return self._paths(sorted(present - used))
 
-    def _commit(self, plain_tables: str, tables: dict, marks: dict) -> TableFolder:
-        snapshot = {"plain_tables": plain_tables, "tables": tables, "marks": marks}
-        self._files.create_text(_snapshot_name(self.version + 1), json.dumps(snapshot))
-        self._snapshot, self.version = snapshot, self.version + 1
-        return self
+    def _plain_name(self, name: str) -> str:
+        return f"{self._snapshot.plain_folder}/{name}.parquet"
 
-    def _entry(self, name: str) -> dict | None:
-        if name in self._snapshot["tables"]:
-            return self._snapshot["tables"][name]
-        plain = f"{self._snapshot['plain_tables']}/{name}.parquet"
-        if name in TABLES and self._files.exists(plain):
-            return _new_entry(plain, TABLES[name].schema, "parquet")
-        return None
-
-    def _paths(self, folders: list[str]) -> list[str]:
+    def _paths(self, folders: Sequence[str]) -> list[str]:
         return [self._files.path(folder) for folder in folders]
 
-    def _read(self, name: str, entry: dict, keys: DataFrame | None = None) -> DataFrame:
-        def load(folders: list[str], schema: StructType) -> DataFrame:
-            options = _READ_OPTIONS[entry["format"]]
-            rows = self.spark.read.load(self._paths(folders), entry["format"], schema, **options)
+    def _stored(self, name: str) -> StoredTable | None:
+        if name in self._snapshot.tables:
+            return self._snapshot.tables[name]
+        if name in TABLES and self._files.exists(self._plain_name(name)):
+            return StoredTable(TABLES[name].schema.jsonValue(), [self._plain_name(name)])
+        return None
+
+    def _read(self, name: str, stored: StoredTable, keys: DataFrame | None = None) -> DataFrame:
+        def matching(rows: DataFrame) -> DataFrame:
             return rows if keys is None else null_safe_join(rows, keys, keys.columns, "left_semi")
 
-        schema = StructType.fromJson(entry["schema"])
-        rows = load(entry["parts"], schema)
-        if not entry["upserts"]:
+        rows = matching(self._read_parts(stored))
+        if not stored.upserts:
             return rows
-        upserts = load(entry["upserts"], schema.add(REMOVED, "boolean").add("version", "integer"))
-        if len(entry["upserts"]) > 1:
+        schema = StructType(list(rows.schema)).add(REMOVED, "boolean").add("version", "integer")
+        upserts = matching(self.spark.read.schema(schema).parquet(*self._paths(stored.upserts)))
+        if len(stored.upserts) > 1:
             upserts = latest_rows(upserts, TABLES[name].key, "version")
-        return _apply_upserts(name, rows, upserts)
-
-    def _write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> str:
-        folder = f"data/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        frame.write.save(self._files.path(folder), file_format, **_WRITE_OPTIONS[file_format])
+        return apply_upserts(rows, upserts, TABLES[name].key)
+
+    def _read_parts(self, stored: StoredTable) -> DataFrame:
+        schema, paths = StructType.fromJson(stored.schema), self._paths(stored.parts)
+        if stored.buckets:
+            return read_bucketed(self.spark, paths, schema, stored.buckets)
+        if stored.file_format == "csv":
+            return self.spark.read.csv(paths, schema, **_CSV_READ_OPTIONS)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _new_folder(self, name: str) -> str:
+        return f"data/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, name: str, frame: DataFrame, buckets: int = 0) -> str:
+        folder = self._new_folder(name)
+        if buckets:
+            write_bucketed(frame, self._files.path(folder), buckets)
+        else:
+            frame.write.parquet(self._files.path(folder))
         return folder
 
-    def _replace(self, name: str, frame: DataFrame, file_format: str = "parquet") -> dict:
+    def _export(self, name: str, frame: DataFrame) -> StoredTable:
+        folder = self._new_folder(name)
+        frame.write.csv(self._files.path(folder), **_CSV_OPTIONS)
+        return StoredTable(frame.schema.jsonValue(), [folder], file_format="csv")
+
+    def _replace(self, name: str, frame: DataFrame, buckets: int | None = None) -> StoredTable:
+        if buckets is None or name not in FACT_TABLES:
+            buckets = self._snapshot.tables[name].buckets if name in self._snapshot.tables else 0
         frame = conform(name, frame)
-        return _new_entry(self._write(name, frame, file_format), frame.schema, file_format)
+        folder = self._write(name, frame, buckets)
+        return StoredTable(frame.schema.jsonValue(), [folder], buckets=buckets)
 
-    def _append(self, name: str, frame: DataFrame) -> dict:
-        entry = self._entry(name)
-        if entry is None:
+    def _append(self, name: str, frame: DataFrame) -> StoredTable:
+        stored = self._stored(name)
+        if stored is None:
             return self._replace(name, frame)
-        if entry["upserts"]:
+        if stored.upserts:
             return self._upsert(name, frame)
-        if len(entry["parts"]) >= MAX_TABLE_FOLDERS:
+        if len(stored.folders) >= MAX_TABLE_FOLDERS:
             return self._replace(name, self[name].unionByName(frame))
-        return entry | {"parts": [*entry["parts"], self._write(name, conform(name, frame))]}
+        folder = self._write(name, conform(name, frame), stored.buckets)
+        return replace(stored, parts=[*stored.parts, folder])
 
-    def _upsert(self, name: str, frame: DataFrame) -> dict:
+    def _upsert(self, name: str, frame: DataFrame) -> StoredTable:
         """Write only the changed rows. Readers merge them in, until there are too many folders."""
         if REMOVED not in frame.columns:
             frame = frame.withColumn(REMOVED, F.lit(False))
-        entry = self._entry(name)
-        if entry is None or len(entry["parts"] + entry["upserts"]) >= MAX_TABLE_FOLDERS:
-            return self._replace(name, _apply_upserts(name, self.or_empty(name), frame))
         conform(name, frame.drop(REMOVED))
+        stored = self._stored(name)
+        if stored is None or len(stored.folders) >= MAX_TABLE_FOLDERS:
+            return self._replace(name, apply_upserts(self.or_empty(name), frame, TABLES[name].key))
         folder = self._write(name, frame.withColumn("version", F.lit(self.version + 1)))
-        return entry | {"upserts": [*entry["upserts"], folder]}
-
-
-def _apply_upserts(name: str, rows: DataFrame, upserts: DataFrame) -> DataFrame:
-    key = TABLES[name].key
-    untouched = null_safe_join(rows, upserts.select(*key), key, "left_anti")
-    return untouched.unionByName(upserts.where(~F.col(REMOVED)).select(*rows.columns))
-
-
-def _new_entry(folder: str, schema: StructType, file_format: str) -> dict:
-    return {"format": file_format, "schema": schema.jsonValue(), "parts": [folder], "upserts": []}
-
-
-def _snapshot_name(version: int) -> str:
-    return f"snapshots/{version:08d}.json"
+        return replace(stored, upserts=[*stored.upserts, folder])

@@ -23,7 +23,8 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
     """The Parquet files that land in `<folder>/<name>.parquet`, with their declared schema."""
-    reader = spark.readStream.schema(TABLES[name].schema)
+    # By default, a file that lands with a week-old modification time would be passed over.
+    reader = spark.readStream.schema(TABLES[name].schema).option("maxFileAge", "36500d")
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
     # Given as a pattern, the path may be a single file as well as a folder.

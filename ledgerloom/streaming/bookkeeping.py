@@ -8,11 +8,11 @@ from ledgerloom.operators import income, sync
 from ledgerloom.operators.books import ITEM_KEY, TRANSACTION_KEY, Books
 from ledgerloom.operators.conversion import price_items
 from ledgerloom.operators.feed import accepted_changes, undated_expenses
-from ledgerloom.operators.keyed import without_keys
+from ledgerloom.operators.keyed import with_removals, without_keys
 from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.income import income_appends
 from ledgerloom.session import materialize
-from ledgerloom.sources.table_folder import Changes, TableFolder, with_removals
+from ledgerloom.sources.table_folder import Changes, TableFolder
 from ledgerloom.streaming.batches import CATCH_UP, Pace, publish_batches, read_stream
 from ledgerloom.streaming.increments import newer_rows
 

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import latest_rows
+from ledgerloom.operators.keyed import REMOVED, latest_rows
 from ledgerloom.session import materialize
 from ledgerloom.sources.catalog import TABLES
-from ledgerloom.sources.table_folder import REMOVED, Changes, TableFolder
+from ledgerloom.sources.table_folder import Changes, TableFolder
 
 
 def newer_rows(batch: DataFrame, tables: TableFolder, name: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 import pytest
 
-from ledgerloom.operators.hot_groups import HOT_GROUP_ROWS_SETTING
 from ledgerloom.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import data_folder, write_tables
+from tests.support import TINY_HOT_GROUPS, data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -43,9 +43,7 @@ def configure(spark):
 
 @pytest.fixture
 def tiny_hot_groups(configure):
-    """Treat groups of two rows as hot, and keep their ranges from being merged into one."""
-    configure({HOT_GROUP_ROWS_SETTING: "2"})
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(TINY_HOT_GROUPS)
 
 
 @pytest.fixture(scope="session")

@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.hot_groups import HOT_GROUP_ROWS_SETTING
 from ledgerloom.sources.catalog import TABLES
 
+# Settings that treat groups of two rows as hot, and keep their ranges from being merged into one.
+TINY_HOT_GROUPS = {
+    HOT_GROUP_ROWS_SETTING: "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_folder(scale: str) -> str:
     """The folder of the generated tables at one scale, such as `sf0.001`."""

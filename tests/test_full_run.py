@@ -4,7 +4,9 @@ from datetime import timedelta
 
 import pytest
 
+from ledgerloom.operators.conversion import valued_items
 from ledgerloom.plans import full_run
+from ledgerloom.plans.loading import copy_ledger
 from ledgerloom.plans.onboarding import run_onboarding
 from ledgerloom.plans.refresh import run_refresh, update_monthly_totals
 from ledgerloom.plans.report import report_folder
@@ -88,6 +90,22 @@ def test_a_second_run_on_the_same_inputs_changes_no_books(spark, odd_folder, res
     assert rows_of(TableFolder(spark, report_folder(output, AS_OF))["statement"]) == statement
 
 
+def test_bucketed_books_give_the_same_run_and_join_without_a_shuffle(
+    spark, odd_folder, resumed, tmp_path, configure, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ledger = copy_ledger(spark, odd_folder, f"{tmp_path}/Ada's books", buckets=3).path
+    full_run.run_all(spark, odd_folder, ledger, str(tmp_path), RUN_TIME)
+
+    assert contents(spark, ledger) == contents(spark, resumed[0])
+    assert rows_of(full_run.run_summary(spark, ledger, str(tmp_path), AS_OF)) == rows_of(
+        full_run.run_summary(spark, *resumed[:2], AS_OF)
+    )
+    valued_items(TableFolder(spark, ledger).books()).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert spark.catalog.listTables() == []
+
+
 def test_a_first_sync_creates_all_tables(spark, odd_folder, tmp_path):
     ledger = run_sync(spark, odd_folder, str(tmp_path))
     assert all(contents(spark, ledger.path, SYNCED_TABLES).values())

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.loading import write_ledger
+from ledgerloom.operators.keyed import REMOVED
+from ledgerloom.plans.loading import copy_ledger, write_ledger
 from ledgerloom.sources import table_folder
-from ledgerloom.sources.table_folder import REMOVED, Changes, TableFolder
+from ledgerloom.sources.table_folder import Changes, TableFolder
 from ledgerloom.sources.validation import InvalidTableError
 from tests.support import frame, rows_of, write_tables
 
@@ -130,3 +131,9 @@ def test_tables_that_break_their_declaration_are_refused(spark, folder, columns,
     with pytest.raises(InvalidTableError):
         write_ledger(spark, {"ledger_groups": frame(spark, columns, rows)}, folder.path)
     assert reopened(folder).version == 0
+
+
+def test_a_file_that_lacks_a_column_is_not_copied_as_nulls(spark, folder, tmp_path):
+    folder["ledger_users"].drop("user_name").write.parquet(f"{tmp_path}/old/ledger_users.parquet")
+    with pytest.raises(InvalidTableError, match="user_name"):
+        copy_ledger(spark, f"{tmp_path}/old", f"{tmp_path}/new")
