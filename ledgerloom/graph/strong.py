@@ -45,9 +45,10 @@ def strong_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) ->
         oversized = sizes.where(F.col("count") > max_task_edges)
         small = pieces.join(oversized, _PIECE_KEY, "left_anti")
         found.append(_solve_in_tasks(small, edge_count / max_task_edges))
-        large = _trim(pieces.join(oversized, _PIECE_KEY, "left_semi").select(*EDGE_COLUMNS))
-        components, edges = _split(large, seed)
-        found.append(components)
+        edges = _trim(pieces.join(oversized, _PIECE_KEY, "left_semi").select(*EDGE_COLUMNS))
+        if edges.count() > max_task_edges:
+            components, edges = _split(edges, seed)
+            found.append(components)
 
 
 def _solve_in_tasks(pieces: DataFrame, task_loads: float) -> DataFrame:
@@ -106,8 +107,9 @@ def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 def _best_reachers(edges: DataFrame, seed: int) -> DataFrame:
     """For each node and direction, the `best` ranked of the nodes that reach it, itself included.
 
-    Besides its neighbours, a node listens to one `far` node that reaches it, and doubles the
-    distance to that node in every pass. A long chain thus takes logarithmically many passes.
+    Passing ranks along the edges takes as many passes as the graph is wide. So a node also listens
+    to one `far` node that reaches it, and doubles the distance to that node in every pass, which
+    brings long chains down to logarithmically many passes.
     """
 
     def best_ranked(node: Column | str) -> Column:

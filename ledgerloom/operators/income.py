@@ -23,7 +23,8 @@ _TYPED_FIELDS = ["category", "amount", "entry_date", "repeat_interval"]
 def resolve_income_category(choice: Column) -> Column:
     """The id of the source of income chosen by its number, or by its name in any case."""
     text = F.lower(trimmed(choice))
-    by_number = look_up(F.ltrim(text, F.lit("0")), {str(each): each for each in INCOME_SOURCES})
+    number = F.regexp_replace(text, "^0+", "")
+    by_number = look_up(number, {str(each): each for each in INCOME_SOURCES})
     by_name = look_up(text, {name.lower(): each for each, name in INCOME_SOURCES.items()})
     return F.coalesce(by_number, by_name).cast("bigint")
 

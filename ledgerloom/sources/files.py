@@ -1,9 +1,14 @@
 """Small files on whatever file system Spark is set up for: local, HDFS or an object store."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. On other file systems, this lock gives the same
+# guarantee among the writers of one application.
+_RENAMING = threading.Lock()
+
 
 class Files:
     """The files under one folder. Names are relative to it, unless they are absolute."""
@@ -55,8 +60,11 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(path) or not system.rename(draft, path):
-            raise FileExistsError(path.toString())
+        with _RENAMING:
+            is_created = not system.exists(path) and system.rename(draft, path)
+        if not is_created:
+            failure = FileExistsError if system.exists(path) else OSError
+            raise failure(f"could not create {path.toString()}")
 
     def create_temporary_folder(self) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""

@@ -1,6 +1,7 @@
 """Reading a landing folder as a stream, and publishing each of its batches exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,17 +42,18 @@ def publish_batches(
     """Start publishing `changes_for(batch, tables)` to `folder` for every batch of `stream`.
 
     Progress is saved under `progress/<name>` in that folder. Spark repeats a batch that was
-    interrupted; if it had been published by then, its mark shows that and it is skipped.
+    interrupted; if it had been published by then, its mark shows that and it is skipped. A batch
+    that another writer overtakes is worked out again from the newer snapshot.
     """
     spark = stream.sparkSession
     mark = f"stream {name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tables = TableFolder(spark, folder)
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         position = f"{query_id}/{batch_id}"
-        if tables.mark(mark) != position:
-            tables.publish(changes_for(batch, tables), {mark: position})
+        while (tables := TableFolder(spark, folder)).mark(mark) != position:
+            with suppress(FileExistsError):
+                tables.publish(changes_for(batch, tables), {mark: position})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)

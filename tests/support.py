@@ -2,6 +2,7 @@
 
 import importlib.util
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime
@@ -94,9 +95,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """Check that a result has the columns and, in any order, the rows of `sql`; count the rows."""
+    """Check that a result has the columns, types and rows of `sql`, and count the rows."""
     actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
-    assert actual.column_names == expected.column_names
+    actual_columns, expected_columns = _typed_columns(actual), _typed_columns(expected)
+    assert actual_columns == expected_columns, f"{actual_columns} instead of {expected_columns}"
     actual_rows, expected_rows = _counted_rows(actual), _counted_rows(expected)
     surplus, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
     assert not surplus and not missing, (
@@ -105,6 +107,11 @@ def assert_same_rows(result: DataFrame, connection: duckdb.DuckDBPyConnection, s
     return actual.num_rows
 
 
+def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:
+    """Names and types, without the time zones and inner field names that engines label freely."""
+    return [(field.name, re.split(r"[\[<]", str(field.type))[0]) for field in table.schema]
+
+
 def _counted_rows(table: pa.Table) -> Counter:
     return Counter(zip(*(map(_comparable, column.to_pylist()) for column in table.columns)))
 

@@ -1,8 +1,12 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from ledgerloom import cli
+from ledgerloom.queries.listing import all_queries
 from ledgerloom.sources.table_folder import TableFolder
 from tests.support import day, rows_of
 
@@ -38,3 +42,8 @@ def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "sync", "--feed-folder", "feeds"])
     assert "--ledger-folder" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_the_queries_that_exist():
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == sorted(all_queries())

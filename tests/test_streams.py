@@ -8,7 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom.operators.books import TRANSACTION_KEY
+from ledgerloom.operators.keyed import without_keys
 from ledgerloom.queries import income_sql, streams_sql
+from ledgerloom.queries.defaults import working_copy
 from ledgerloom.sources.table_folder import TableFolder
 from ledgerloom.sources.validation import check_rows
 from ledgerloom.streaming import bookkeeping, monitors
@@ -79,6 +82,21 @@ def test_income(spark, odd_folder, run_roughly, check):
         assert ledger[name].count() == TableFolder(spark, odd_folder)[name].count() + posted_count
 
 
+def test_two_streams_that_share_a_ledger_lose_nothing_of_each_other(spark, odd_folder, check):
+    folder = working_copy(spark, odd_folder).path
+    starts = (bookkeeping.start_sync, bookkeeping.start_income)
+    for stream in [start(spark, odd_folder, folder) for start in starts]:
+        stream.awaitTermination()
+
+    ledger = TableFolder(spark, folder)
+    transactions, posted = ledger["ledger_transactions"].drop("updated_at"), ledger["posted_income"]
+    posted_count = check(posted, income_sql.INGEST_INCOME)
+    mirrored = without_keys(transactions, posted, TRANSACTION_KEY)
+    mirrored_count = check(mirrored, streams_sql.STREAM_SYNC_TRANSACTIONS)
+    assert transactions.count() == mirrored_count + posted_count
+    assert ledger.mark("stream income") == f"{stream.id}/0"
+
+
 def test_pricing(run_roughly, check):
     output = run_roughly(bookkeeping.start_pricing, "ledger_items")
     priced_count = check(output["priced_items"], streams_sql.STREAM_CONVERT_PENDING_ITEMS)
