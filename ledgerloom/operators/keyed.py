@@ -48,9 +48,23 @@ def without_keys(frame: DataFrame, other: DataFrame, key: Sequence[str]) -> Data
     return frame.join(other.select(*key), list(key), "left_anti")
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow frame that is cheap to read again, and mark it for broadcast if it fits."""
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a large table that have one of the `keys`.
+
+    The keys are measured first. If they are few enough they are broadcast, so the table is not
+    shuffled. The range of their ids goes to the scan, which then skips the files of older ids.
+    """
+    ids = [name for name, data_type in keys.dtypes if data_type == "bigint"]
+    bounds = (F.struct(F.min(name), F.max(name)) for name in ids)
+    key_count, *ranges = keys.agg(F.count("*"), *bounds).first()
+    wanted = F.broadcast(keys) if key_count <= MAX_BROADCAST_ROWS else keys
+
+    def matching(table: DataFrame) -> DataFrame:
+        for name, (lowest, highest) in zip(ids, ranges, strict=True):
+            table = table.where(F.col(name).between(lowest, highest) | F.col(name).isNull())
+        return null_safe_join(table, wanted, keys.columns, "left_semi")
+
+    return matching
 
 
 def with_removals(rows: DataFrame, removed_keys: DataFrame) -> DataFrame:

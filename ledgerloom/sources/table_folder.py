@@ -12,7 +12,7 @@ is a valid starting point.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -21,13 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.books import Books
-from ledgerloom.operators.keyed import (
-    REMOVED,
-    apply_upserts,
-    broadcast_if_small,
-    latest_rows,
-    null_safe_join,
-)
+from ledgerloom.operators.keyed import REMOVED, apply_upserts, key_filter, latest_rows
 from ledgerloom.session import run_together
 from ledgerloom.sources.buckets import read_bucketed, write_bucketed
 from ledgerloom.sources.catalog import TABLES
@@ -37,8 +31,9 @@ from ledgerloom.sources.validation import conform
 
 FACT_TABLES = ("ledger_transactions", "ledger_items")
 
-# A table that has grown to this many folders is rewritten as one by its next change.
-MAX_TABLE_FOLDERS = 32
+# Once this many appends or upserts have piled up, the next one gathers them in a single folder.
+# The bulk of the table, as it was last replaced, is not rewritten for that.
+MAX_ADDED_FOLDERS = 32
 
 _CSV_OPTIONS = {
     "header": True,
@@ -112,13 +107,12 @@ class TableFolder:
     def lookup(self, name: str, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """The part of a declared table that matches `rows` on its key, or on the key columns `by`.
 
-        `rows` are counted first, so they should be cheap to read. If they are few enough to
-        broadcast, the table is scanned but not shuffled.
+        `rows` are read more than once, so they should be cheap to read.
         """
         stored = self._stored(name)
         if stored is None:
             return self.or_empty(name)
-        return self._read(name, stored, broadcast_if_small(rows.select(*by or TABLES[name].key)))
+        return self._read(name, stored, key_filter(rows.select(*(by or TABLES[name].key))))
 
     def as_written(self, name: str) -> DataFrame:
         """A table with the columns that its files really have, whatever is declared for it."""
@@ -192,19 +186,24 @@ class TableFolder:
             return StoredTable(TABLES[name].schema.jsonValue(), [self._plain_name(name)])
         return None
 
-    def _read(self, name: str, stored: StoredTable, keys: DataFrame | None = None) -> DataFrame:
-        def matching(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else null_safe_join(rows, keys, keys.columns, "left_semi")
-
-        rows = matching(self._read_parts(stored))
+    def _read(
+        self,
+        name: str,
+        stored: StoredTable,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        rows = narrow(self._read_parts(stored))
         if not stored.upserts:
             return rows
-        schema = StructType(list(rows.schema)).add(REMOVED, "boolean").add("version", "integer")
-        upserts = matching(self.spark.read.schema(schema).parquet(*self._paths(stored.upserts)))
+        upserts = narrow(self._read_upserts(stored))
         if len(stored.upserts) > 1:
             upserts = latest_rows(upserts, TABLES[name].key, "version")
         return apply_upserts(rows, upserts, TABLES[name].key)
 
+    def _read_upserts(self, stored: StoredTable) -> DataFrame:
+        schema = StructType.fromJson(stored.schema).add(REMOVED, "boolean").add("version", "long")
+        return self.spark.read.schema(schema).parquet(*self._paths(stored.upserts))
+
     def _read_parts(self, stored: StoredTable) -> DataFrame:
         schema, paths = StructType.fromJson(stored.schema), self._paths(stored.parts)
         if stored.buckets:
@@ -242,18 +241,23 @@ class TableFolder:
             return self._replace(name, frame)
         if stored.upserts:
             return self._upsert(name, frame)
-        if len(stored.folders) >= MAX_TABLE_FOLDERS:
-            return self._replace(name, self[name].unionByName(frame))
-        folder = self._write(name, conform(name, frame), stored.buckets)
-        return replace(stored, parts=[*stored.parts, folder])
+        frame, kept = conform(name, frame), stored.parts
+        if len(stored.parts) > MAX_ADDED_FOLDERS:
+            appended = self._read_parts(replace(stored, parts=stored.parts[1:]))
+            frame, kept = appended.unionByName(frame).hint("rebalance"), stored.parts[:1]
+        return replace(stored, parts=[*kept, self._write(name, frame, stored.buckets)])
 
     def _upsert(self, name: str, frame: DataFrame) -> StoredTable:
-        """Write only the changed rows. Readers merge them in, until there are too many folders."""
+        """Write only the changed rows, and leave it to readers to merge them in."""
         if REMOVED not in frame.columns:
             frame = frame.withColumn(REMOVED, F.lit(False))
-        conform(name, frame.drop(REMOVED))
+        written_rows = conform(name, frame.where(~F.col(REMOVED)).drop(REMOVED))
         stored = self._stored(name)
-        if stored is None or len(stored.folders) >= MAX_TABLE_FOLDERS:
-            return self._replace(name, apply_upserts(self.or_empty(name), frame, TABLES[name].key))
-        folder = self._write(name, frame.withColumn("version", F.lit(self.version + 1)))
-        return replace(stored, upserts=[*stored.upserts, folder])
+        if stored is None:
+            return self._replace(name, written_rows)
+        version = F.lit(self.version + 1).cast("long")
+        frame, kept = frame.withColumn("version", version), stored.upserts
+        if len(stored.upserts) >= MAX_ADDED_FOLDERS:
+            piled_up = self._read_upserts(stored).unionByName(frame)
+            frame, kept = latest_rows(piled_up, TABLES[name].key, "version"), []
+        return replace(stored, upserts=[*kept, self._write(name, frame)])

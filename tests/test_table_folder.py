@@ -56,9 +56,9 @@ def test_a_reader_keeps_its_snapshot_and_cannot_publish_over_a_newer_one(spark,
     assert rows_of(reopened(folder)["ledger_groups"]) == [(2, 2, "Winner")]
 
 
-@pytest.mark.parametrize("max_folders", [32, 2])
+@pytest.mark.parametrize("max_folders", [32, 2, 1])
 def test_upserts_and_appends_apply_in_order(spark, folder, monkeypatch, max_folders):
-    monkeypatch.setattr(table_folder, "MAX_TABLE_FOLDERS", max_folders)
+    monkeypatch.setattr(table_folder, "MAX_ADDED_FOLDERS", max_folders)
     removal = frame(spark, "ledger_groups", [(1, 1), (1, 2)]).withColumn(REMOVED, F.lit(True))
     folder.publish(Changes(append=groups(spark, (1, 2, "Trip"))))
     folder.publish(Changes(append=groups(spark, (1, 3, "Club"))))
@@ -68,6 +68,9 @@ def test_upserts_and_appends_apply_in_order(spark, folder, monkeypatch, max_fold
     assert rows_of(folder["ledger_groups"]) == [(1, 1, "Back"), (1, 3, "Choir"), (1, 4, "Work")]
     wanted = frame(spark, "ledger_groups", [(1, 2), (1, 3), (7, 7)])
     assert rows_of(folder.lookup("ledger_groups", wanted)) == [(1, 3, "Choir")]
+    assert rows_of(folder.lookup("ledger_groups", wanted.limit(0))) == []
+    added = {Path(name).parent for name in folder["ledger_groups"].inputFiles() if "/data/" in name}
+    assert len(added) <= 2 * max_folders
 
 
 def test_a_null_is_a_key_like_any_other(spark, folder):
