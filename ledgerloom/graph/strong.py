@@ -18,7 +18,7 @@ from ledgerloom.graph.connected import (
     with_node_values,
 )
 from ledgerloom.graph.in_task import find_rings
-from ledgerloom.session import materialize, materialize_as_table
+from ledgerloom.session import materialize, materialize_as_table, shuffle_partitions
 
 _PIECE_KEY = ["layer", "src_leader"]
 
@@ -53,8 +53,8 @@ def strong_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) ->
 
 def _solve_in_tasks(pieces: DataFrame, task_loads: float) -> DataFrame:
     """Pack the pieces into buckets, since most are far too small to be worth a call each."""
-    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(max(partitions, ceil(task_loads))))
+    bucket_count = max(shuffle_partitions(pieces.sparkSession), ceil(task_loads))
+    bucket = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(bucket_count))
     buckets = pieces.select(*EDGE_COLUMNS, bucket.alias("bucket")).groupBy("bucket")
     return buckets.applyInPandas(find_rings, "layer string, node bigint, leader bigint")
 

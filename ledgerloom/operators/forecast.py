@@ -21,6 +21,7 @@ from ledgerloom.operators.recurrence import (
     with_occurrence_count,
 )
 from ledgerloom.operators.report import report_rows
+from ledgerloom.session import shuffle_partitions
 
 MAX_FORECAST_YEARS = 5
 
@@ -121,6 +122,7 @@ def daily_flows(schedules: DataFrame, ledgers: DataFrame, start: date) -> DataFr
             F.count_if("is_unpriced").alias("unpriced_count"),
         )
     )
+    # A schedule without interval or amount gives every ledger a row on its first day.
     first_days = horizons.select("ledger_id", F.col("start_day").alias("anchor_date"))
     by_ledger = _spread(merged.unionByName(first_days, allowMissingColumns=True), "ledger_id")
     return (
@@ -273,5 +275,4 @@ def _counted(schedules: DataFrame) -> DataFrame:
 
 def _spread(frame: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are about to multiply, which Spark would pack by their present size."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *key)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
