@@ -15,10 +15,14 @@ from ledgerloom.functions.dates import month_index, report_month
 from ledgerloom.functions.money import or_zero, total
 from ledgerloom.session import materialize
 
-FEATURES = ["median_of_3", "median_of_6", "median_of_12", "recent_payments"]
+_MEDIAN_SPANS = (3, 6, 12)
+FEATURES = [*(f"median_of_{span}" for span in _MEDIAN_SPANS), "recent_payments"]
 
-_HISTORY_MONTHS = 12
+# Months are counted as offsets from the first predicted one.
 _TRAINING_MONTHS = 12
+_FIRST_OFFSET = -_TRAINING_MONTHS - max(_MEDIAN_SPANS)
+
+# Fitting starts from the median of six months alone.
 _FIRST_GUESS = [0.0, 1.0, 0.0, 0.0]
 _REWEIGHTINGS = 4
 
@@ -32,7 +36,7 @@ def predict_monthly_spending(expenses: DataFrame, start: date, months: int = 6)
     `expenses` are report rows. Every ledger that had any before `start` is covered. Beside the
     `predicted` spending stand the `actual` one and a `baseline`, the mean of three months before.
     """
-    examples = materialize(_examples(expenses, start, months))
+    examples = materialize(_examples(_timelines(expenses, start, months), months))
     weights = fit_weights(examples.where(F.col("offset") < 0))
     return examples.where(F.col("offset") >= 0).select(
         "ledger_id",
@@ -63,40 +67,49 @@ def _weighted_sum(weights: list[float]) -> Column:
     return sum(F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
 
 
-def _examples(expenses: DataFrame, start: date, months: int) -> DataFrame:
-    """One row per ledger and month `offset` from `start`, with features of earlier months only."""
-    offset = F.col("offset")
-    before_history = F.lit(-_TRAINING_MONTHS - _HISTORY_MONTHS - 1)
-    months_on = F.greatest(month_index("txn_date") - month_index(F.lit(start)), before_history)
-    sums = F.struct(total("amount_eur").alias("spent"), F.count("*").alias("count"))
-    timelines = (
-        expenses.withColumn("offset", months_on)
-        .where(offset < months)
-        .groupBy("ledger_id", offset)
+def _timelines(expenses: DataFrame, start: date, months: int) -> DataFrame:
+    """Each ledger's `spent` and `payments` as lists, one entry per month from `_FIRST_OFFSET` on.
+
+    Older months are lumped together. They only show that the ledger was active before `start`.
+    """
+    months_on = month_index("txn_date") - month_index(F.lit(start))
+    sums = F.struct(total("amount_eur").alias("spent"), F.count("*").alias("payments"))
+    offsets = F.sequence(F.lit(_FIRST_OFFSET), F.lit(months - 1))
+
+    def timeline(field: str) -> Column:
+        return F.transform(offsets, lambda offset: or_zero(F.try_element_at("sums", offset)[field]))
+
+    return (
+        expenses.where(months_on < months)
+        .groupBy("ledger_id", F.greatest(months_on, F.lit(_FIRST_OFFSET - 1)).alias("offset"))
         .agg(sums.alias("sums"))
         .groupBy("ledger_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct(offset, "sums"))).alias("by_offset"))
-        .where(F.array_min(F.map_keys("by_offset")) < 0)
+        .agg(F.map_from_entries(F.collect_list(F.struct("offset", "sums"))).alias("sums"))
+        .where(F.array_min(F.map_keys("sums")) < 0)
+        .select("ledger_id", *(timeline(field).alias(field) for field in ("spent", "payments")))
     )
 
-    def earlier(field: str, months_back: int) -> Column:
-        return or_zero(F.try_element_at("by_offset", offset - months_back)[field])
 
-    def median(count: int) -> Column:
-        ordered = F.sort_array(F.slice("history", 1, count))
+def _examples(timelines: DataFrame, months: int) -> DataFrame:
+    """One row per ledger and month `offset`, with features made of earlier months only."""
+    position = F.col("offset") - _FIRST_OFFSET + 1
+
+    def before(timeline: str, count: int) -> Column:
+        return F.slice(timeline, position - count, count).cast("array<double>")
+
+    def mean(timeline: str, count: int) -> Column:
+        return F.aggregate(before(timeline, count), F.lit(0.0), lambda a, b: a + b) / count
+
+    def median(timeline: str, count: int) -> Column:
+        ordered = F.sort_array(before(timeline, count))
         return (ordered[(count - 1) // 2] + ordered[count // 2]) / 2
 
-    history = [earlier("spent", back).cast("double") for back in range(1, _HISTORY_MONTHS + 1)]
-    every_offset = F.explode(F.sequence(F.lit(-_TRAINING_MONTHS), F.lit(months - 1)))
-    return (
-        timelines.withColumn("offset", every_offset)
-        .withColumn("history", F.array(*history))
-        .select(
-            "ledger_id",
-            offset,
-            earlier("spent", 0).alias("actual"),
-            (sum(F.col("history")[back] for back in range(3)) / 3).alias("baseline"),
-            *(median(count).alias(f"median_of_{count}") for count in (3, 6, 12)),
-            (sum(earlier("count", back) for back in (1, 2, 3)) / 3).alias("recent_payments"),
-        )
+    offsets = F.sequence(F.lit(-_TRAINING_MONTHS), F.lit(months - 1))
+    return timelines.withColumn("offset", F.explode(offsets)).select(
+        "ledger_id",
+        "offset",
+        F.element_at("spent", position).alias("actual"),
+        mean("spent", 3).alias("baseline"),
+        *(median("spent", count).alias(f"median_of_{count}") for count in _MEDIAN_SPANS),
+        mean("payments", 3).alias("recent_payments"),
     )

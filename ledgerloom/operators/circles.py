@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import TOTAL, total
 from ledgerloom.graph.connected import NODE_KEY, connected_components, with_node_values
 from ledgerloom.graph.strong import strong_components
-from ledgerloom.operators.hot_groups import Fold, SplitGroups, max_of, sum_of
+from ledgerloom.operators.hot_groups import SplitGroups, max_of, sum_of
 from ledgerloom.session import materialize
 
 _COMPONENT_KEY = ["layer", "leader"]
@@ -58,42 +58,41 @@ def settle_up(debts: DataFrame) -> DataFrame:
     """
     edges = _as_edges(debts)
     people = connected_components(edges)
+    circles = SplitGroups.of(_net_positions(edges).join(people, NODE_KEY), _COMPONENT_KEY, people)
     net = F.col("net")
-    positions = (
-        edges.select("layer", F.col("src").alias("node"), (-F.col("amount")).alias("amount"))
-        .union(edges.select("layer", "dst", "amount"))
-        .groupBy(*NODE_KEY)
-        .agg(total("amount").alias("net"))
-        .where(net != 0)
+    lined_up = circles.with_preceding(
+        [F.abs(net).desc(), "node"],
+        debts_before=sum_of(F.when(net < 0, -net)),
+        claims_before=sum_of(F.when(net > 0, net)),
     )
+
+    # An overlap begins wherever someone's stretch begins. It involves the debt and the claim that
+    # began last, and lasts until the first of the two ends.
     start = F.when(net < 0, F.col("debts_before")).otherwise(F.col("claims_before"))
     stretch = F.struct((start + F.abs(net)).alias("end"), "node")
-    debt, claim = max_of(F.when(net < 0, stretch)), max_of(F.when(net > 0, stretch))
-
-    def at_start(side: Fold, before: str) -> Column:
-        return side.combine(side.value, F.col(before))
-
+    debt, claim = F.when(net < 0, stretch), F.when(net > 0, stretch)
+    starts = lined_up.with_preceding([start, "node"], debt=max_of(debt), claim=max_of(claim)).rows()
     return (
-        SplitGroups.of(positions.join(people, NODE_KEY), _COMPONENT_KEY, census=people)
-        .with_preceding(
-            [F.abs(net).desc(), "node"],
-            debts_before=sum_of(F.when(net < 0, -net)),
-            claims_before=sum_of(F.when(net > 0, net)),
-        )
-        .with_preceding([start, "node"], last_debt=debt, last_claim=claim)
-        .rows()
-        .withColumns({"payer": at_start(debt, "last_debt"), "payee": at_start(claim, "last_claim")})
+        starts.withColumns({"debt": F.coalesce(debt, "debt"), "claim": F.coalesce(claim, "claim")})
         .select(
             F.col("layer").alias("currency"),
-            F.col("payer.node").alias("payer_id"),
-            F.col("payee.node").alias("payee_id"),
-            (F.least("payer.end", "payee.end") - start).cast(TOTAL).alias("amount"),
+            F.col("debt.node").alias("payer_id"),
+            F.col("claim.node").alias("payee_id"),
+            (F.least("debt.end", "claim.end") - start).cast(TOTAL).alias("amount"),
         )
         .dropna()
         .where(F.col("amount") > 0)
     )
 
 
+def _net_positions(edges: DataFrame) -> DataFrame:
+    """What each person is owed less what they owe, for those who do not come out even."""
+    owing = edges.select("layer", F.col("src").alias("node"), (-F.col("amount")).alias("amount"))
+    owed = edges.select("layer", F.col("dst").alias("node"), "amount")
+    nets = owing.union(owed).groupBy(*NODE_KEY).agg(total("amount").alias("net"))
+    return nets.where(F.col("net") != 0)
+
+
 def _as_edges(debts: DataFrame) -> DataFrame:
     renamed = {"currency": "layer", "debtor_id": "src", "creditor_id": "dst"}
     return materialize(debts.withColumnsRenamed(renamed))

@@ -6,12 +6,17 @@ from ledgerloom.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import TINY_HOT_GROUPS, data_folder, write_tables
 
+# The tests generate code for thousands of tiny jobs, which needs room.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
