@@ -75,13 +75,11 @@ WHERE date_differs OR description_differs OR currency_differs OR paid_difference
 
 DOUBLE_ENTERED_EXPENSES = f"""
 WITH {PAID_EXPENSES}
-SELECT ledger_id, later.transaction_id, earlier.transaction_id AS previous_transaction_id,
-       CAST(later.txn_date - earlier.txn_date AS INTEGER) AS days_apart, currency, paid
-FROM comparable later JOIN comparable earlier USING (ledger_id, wording, currency, paid)
-WHERE days_apart BETWEEN 1 AND 3
-   OR days_apart = 0 AND earlier.transaction_id < later.transaction_id
-QUALIFY row_number() OVER (PARTITION BY ledger_id, later.transaction_id
-                           ORDER BY earlier.txn_date DESC, earlier.transaction_id DESC) = 1"""
+SELECT ledger_id, transaction_id, lag(transaction_id) OVER alike AS previous_transaction_id,
+       CAST(txn_date - lag(txn_date) OVER alike AS INTEGER) AS days_apart, currency, paid
+FROM comparable
+WINDOW alike AS (PARTITION BY ledger_id, wording, currency, paid ORDER BY txn_date, transaction_id)
+QUALIFY days_apart <= 3"""
 
 UNUSUAL_EXPENSES = f"""
 WITH {reported()},

@@ -1,10 +1,11 @@
 """Rules and options of single operators that the ready-made queries do not reach."""
 
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
-from ledgerloom.operators import feed, forecast, rates, reconciliation, report, sync
+from ledgerloom.operators import feed, forecast, rates, reconciliation, repeats, report, sync
 from ledgerloom.operators.books import Books
 from ledgerloom.operators.conversion import convert_items, price_items
 from ledgerloom.sources.table_folder import TableFolder
@@ -74,6 +75,17 @@ def test_rates_are_the_same_when_their_calendar_is_too_large_to_broadcast(spark,
     assert any(rate for _, _, rate, _ in by_calendar)
 
 
+def test_double_entries_are_those_found_by_comparing_all_pairs(spark, odd_folder):
+    stored = TableFolder(spark, odd_folder).books()
+    expected = {}
+    for earlier, later in combinations(sorted(repeats.comparable_expenses(stored).collect()), 2):
+        days_apart = (later.txn_date - earlier.txn_date).days
+        if days_apart <= 3 and all(earlier[name] == later[name] for name in repeats.LOOK_ALIKE_KEY):
+            expected[later.ledger_id, later.transaction_id] = (earlier.transaction_id, days_apart)
+    found = {row[:2]: row[2:4] for row in rows_of(repeats.double_entries(stored))}
+    assert found and found == expected
+
+
 def test_documents_without_a_rate_are_set_aside_once(spark):
     failed = (2, "USD", "2025-01-02", '{"rates":{"EUR":0}}')
     usable = (1, "USD", "2025-01-02", '{"rates":{"EUR":"n/a","GBP":0.8}}')
