@@ -110,6 +110,16 @@ def test_rates(run_roughly, check):
     check(output["current_rates"], streams_sql.STREAM_LATEST_RATES)
 
 
+def test_a_stream_with_an_interval_keeps_waiting_for_more(spark, odd_folder, tmp_path, check):
+    stream = monitors.start_rates(spark, odd_folder, str(tmp_path), Pace(interval="1 second"))
+    try:
+        stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    check(TableFolder(spark, str(tmp_path))["current_rates"], streams_sql.STREAM_LATEST_RATES)
+
+
 def test_debts(run_roughly, check):
     output = run_roughly(monitors.start_debts, "friend_feed")
     check(output["friend_debts"].drop("balance_count"), streams_sql.STREAM_FRIEND_DEBTS)
