@@ -1,4 +1,4 @@
-"""Window computations that stay parallel when one group holds a large part of all rows.
+"""Windows and joins that stay parallel when one group holds a large part of all rows.
 
 A window sends each group to a single task. That is the cheapest plan for ordinary groups and
 ruinous for a hot one, so `SplitGroups` finds the hot groups in a sample and computes the same
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import or_zero
 from ledgerloom.operators.keyed import null_safe_join
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, shuffle_partitions
 
 HOT_GROUP_ROWS_SETTING = "spark.ledgerloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 250_000
@@ -122,6 +122,23 @@ def number_rows(
     return groups.rows().withColumn("row_no", F.col("row_no") + 1)
 
 
+def salted_lookup(
+    rows: DataFrame, values: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join `values` to `rows`, of which any share may have the same key.
+
+    The rows of each key are dealt over all partitions by the columns `spread_by`, and a value is
+    copied to just those where it is asked for. `rows` is read twice, so it should be stored.
+    """
+    salted = rows.withColumn("_salt", _salt(rows, spread_by))
+    asked_for = salted.select(*key, "_salt").distinct().join(values, list(key))
+    return salted.join(asked_for, [*key, "_salt"], "left").drop("_salt")
+
+
+def _salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+
+
 def _hot_group_hashes(census: DataFrame, key: Sequence[str]) -> list[int]:
     setting = census.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS))
     hot_rows = int(setting)
