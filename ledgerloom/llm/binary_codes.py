@@ -10,7 +10,7 @@ SIGNATURE_BITS = 128
 
 MAX_SUBSTRING_BITS = 30
 _MIN_TABLES, _MAX_TABLES = 4, 64
-_ITERATIONS = 20
+_TOLERANCE = 1e-4
 _TRIAL_PAIRS = 4096
 
 
@@ -47,13 +47,17 @@ def learn_rotation(centred: np.ndarray, random: np.random.Generator) -> np.ndarr
     """A rotation that brings the rows near corners of the cube, so that their signs are stable.
 
     From a random start, it alternates between taking the signs and rotating the rows onto them.
+    Both steps raise their agreement, and it ends when that has stopped rising.
     """
-    rotation = np.linalg.qr(random.standard_normal((centred.shape[1],) * 2))[0]
-    for _ in range(_ITERATIONS):
+    rotation, previous = np.linalg.qr(random.standard_normal((centred.shape[1],) * 2))[0], 0.0
+    while True:
         # The trace of the old rotation settles the directions in which the rows do not vary.
-        left, _, right = np.linalg.svd(centred.T @ np.sign(centred @ rotation) + 1e-6 * rotation)
+        aim = centred.T @ np.sign(centred @ rotation) + 1e-6 * rotation
+        left, agreement, right = np.linalg.svd(aim)
         rotation = left @ right
-    return rotation
+        if agreement.sum() <= previous * (1 + _TOLERANCE):
+            return rotation
+        previous = agreement.sum()
 
 
 def fit_quantiser(
