@@ -5,6 +5,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.arrays import offsets_of
@@ -12,13 +13,22 @@ from ledgerloom.llm.words import split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# The most words whose ids a worker remembers, which takes about 100 MB.
+# The most words whose ids a worker remembers, which takes about 120 MB.
 MAX_REMEMBERED_WORDS = 690_000
 
 _MAX_REMEMBERED_WORD_BYTES = 32
-_TEXTS_PER_CALL = 2048
+_TEXTS_PER_CALL = 64
 
-_PROBE = " It's  A\ttest,\nof 12\r\nÉtés\x0b́ΟΔΟΣ\x0c's \n\n!? 漢字 "
+# A plain word is made of these letters and then any of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, chain(range(0x80), range(0xC0, 0x100)))))
+_PUNCTUATION = "!#$%&*,.:;?"
+
+_PROBE = " ".join(
+    [
+        " It's  A\ttest,\nof 12\r\nÉtés\x0b\u0301ΟΔΟΣ\x0c's \n\n!? 漢字 ",
+        *(f"Word{mark} CAFÉ{mark * 3}" for mark in _PUNCTUATION),
+    ]
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,46 +43,66 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
-    Where the tokenizer drops white space, a text's ids are those of its words. Then each distinct
-    word is encoded once and kept in `remembered`, which is several times faster.
+    Where the tokenizer ignores white space and case and splits off punctuation, which is tried out
+    first, a text's ids are those of its plain words. Then each of these is encoded once and kept in
+    `remembered`, which is several times faster.
     """
 
     def __init__(self, definition: str, remembered: dict[bytes, bytes]):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered = remembered
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added])
-        self._is_wordwise = np.array_equal(self._encode([probe])[1], self._encode(probe.split())[1])
+        by_words = self._encode_words(pa.array([probe]), {})[1]
+        self._is_wordwise = np.array_equal(self._encode([probe])[1], by_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all the ids."""
-        if not self._is_wordwise:
-            return self._encode(texts.to_pylist())
-        words = split_words(texts)
-        packed = self._packed_ids(words.spellings().tolist())
+        if self._is_wordwise:
+            return self._encode_words(texts, self._remembered)
+        return self._encode(texts.to_pylist())
+
+    def _encode_words(
+        self, texts: pa.Array, remembered: dict[bytes, bytes]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        written = split_words(texts)
+        plain = split_words(_plainer(written.vocabulary))
+        packed = self._packed_ids(plain.spellings().tolist(), remembered)
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN_TYPE.itemsize
-        return words.substitute(lengths, np.frombuffer(b"".join(packed), TOKEN_TYPE))
+        ids = np.frombuffer(b"".join(packed), TOKEN_TYPE)
+        return written.substitute(*plain.substitute(lengths, ids))
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
+    def _packed_ids(self, words: list[bytes], remembered: dict[bytes, bytes]) -> list[bytes]:
+        packed = list(map(remembered.get, words))
         unknown = [position for position, ids in enumerate(packed) if ids is None]
         lengths, ids = self._encode([words[position].decode() for position in unknown])
         data, bounds = ids.tobytes(), (offsets_of(lengths) * TOKEN_TYPE.itemsize).tolist()
         for position, start, stop in zip(unknown, bounds, bounds[1:]):
             packed[position] = data[start:stop]
         short = (place for place in unknown if len(words[place]) <= _MAX_REMEMBERED_WORD_BYTES)
-        room = MAX_REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update((words[place], packed[place]) for place in islice(short, room))
+        room = MAX_REMEMBERED_WORDS - len(remembered)
+        remembered.update((words[place], packed[place]) for place in islice(short, room))
         return packed
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lengths, parts = [], [np.empty(0, TOKEN_TYPE)]
+        """Passed as the parts of one input, texts are still encoded apart, but at less cost."""
+        lengths, ids = [np.empty(0, np.int64)], [np.empty(0, TOKEN_TYPE)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            batch = texts[start : start + _TEXTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            lengths.extend(map(len, ids))
-            parts.append(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE))
-        return np.array(lengths, dtype=np.int64), np.concatenate(parts)
+            parts = texts[start : start + _TEXTS_PER_CALL]
+            encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts)))
+            ids.append(np.array(encoding.ids, TOKEN_TYPE))
+        return np.concatenate(lengths), np.concatenate(ids)
+
+
+def _plainer(words: pa.Array) -> pa.Array:
+    """Turn each plain word, like `End.`, into a text like `end .`, and leave the others."""
+    lowered = pc.ascii_lower(words.cast(pa.string()))
+    letters = pc.ascii_rtrim(lowered, _PUNCTUATION)
+    marks = pc.utf8_ltrim(lowered, _LETTERS)
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+    return pc.if_else(is_plain, pc.binary_join_element_wise(letters, marks, " "), words)
