@@ -18,7 +18,6 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -34,7 +33,7 @@ from ledgerloom.llm.arrays import (
     scramble,
     to_lists,
 )
-from ledgerloom.llm.words import split_words, text_chunks
+from ledgerloom.llm.words import shingle_hashes, text_chunks
 from ledgerloom.session import shuffle_partitions
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
@@ -91,19 +90,6 @@ def list_profiles(
     return answers.groupBy("chunk").applyInArrow(profile, from_arrow_schema(_PROFILE))
 
 
-def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of shingles, and all their hashes. A shorter text is one shingle."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = np.append(words.hashes()[words.codes], np.zeros(shingle_words, dtype=np.int64))
-    counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
-    starts = ranges(offsets_of(words.counts)[:-1], counts)
-    available = words.counts.repeat(counts)
-    shingles = np.zeros(len(starts), dtype=np.int64)
-    for step in range(shingle_words):
-        shingles = scramble(shingles + hashes[starts + step] * (step < available))
-    return counts, shingles
-
-
 def _questions(
     chunk: pa.RecordBatch, number: int, shingle_words: int, buckets: int
 ) -> pa.RecordBatch:

@@ -1,7 +1,7 @@
 """Finding terms in a task's texts.
 
-A term is a word, such as `idiot`, or the stem that words begin with, such as `idiot*`. Here words
-are runs of letters and digits, in lower case.
+A term is a word, such as `idiot`, or the stem that longer words begin with, such as `idiot*`. Here
+words are runs of letters and digits, in lower case.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from ledgerloom.llm.arrays import offsets_of, owners_of, run_starts
 from ledgerloom.llm.words import Words, split_words
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (7, 6, 5, 4, 3)
 STEM_MARK = "*"
+NO_TERM = -1
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -26,23 +27,36 @@ def plain_words(texts: pa.Array) -> Words:
 
 
 def find_terms(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and a term that it holds, once, as positions in `words` and `terms`."""
-    wanted, bounds, pairs = pa.array(terms, pa.string()), offsets_of(words.counts), []
-    for form in _forms(words.vocabulary):
-        term = pc.index_in(form, wanted).fill_null(-1).to_numpy()[words.codes]
-        found = np.flatnonzero(term >= 0)
-        pairs.append((np.searchsorted(bounds, found, "right") - 1, term[found]))
-    return _distinct_pairs(*map(np.concatenate, zip(*pairs)))
+    """A row for each different word of a text that is among the terms or has a stem there.
+
+    Gives the text of each row, and the positions in `terms` of the word and of its stems from the
+    longest, with `NO_TERM` for those that are not listed.
+    """
+    wanted = pa.array(terms, pa.string())
+    positions = np.stack(
+        [pc.index_in(form, wanted).fill_null(NO_TERM) for form in _forms(words.vocabulary)]
+    )
+    found = np.flatnonzero((positions != NO_TERM).any(axis=0)[words.codes])
+    owner = np.searchsorted(offsets_of(words.counts), found, "right") - 1
+    text, word = _distinct_pairs(owner, words.codes[found])
+    return text, positions[:, word].T
 
 
 def tally_terms(words: Words, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Every `term`, with the number of `texts` that hold it and the `total` of their values."""
-    owner = owners_of(words.counts)
+    """Every `term`, with how many `texts` hold it, its `uses`, and the `total` of their values.
+
+    A text uses a stem once for each different word that has it, and gives each use its own value.
+    """
+    text, word = _distinct_pairs(owners_of(words.counts), words.codes)
     for form in _forms(words.vocabulary):
         encoded = form.dictionary_encode("encode")
-        text, term = _distinct_pairs(owner, encoded.indices.to_numpy()[words.codes])
-        totals = np.bincount(term, values[text]).astype(np.float64)
-        tally = {"term": encoded.dictionary, "texts": np.bincount(term), "total": totals}
+        term = encoded.indices.to_numpy()[word]
+        tally = {
+            "term": encoded.dictionary,
+            "texts": np.bincount(_distinct_pairs(text, term)[1]),
+            "uses": np.bincount(term),
+            "total": np.bincount(term, values[text]).astype(np.float64),
+        }
         yield pa.record_batch(tally).drop_null()
 
 
@@ -53,7 +67,7 @@ def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     lengths = pc.utf8_length(words)
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words, 0, length)
-        marks = pc.if_else(pc.greater_equal(lengths, length), STEM_MARK, None)
+        marks = pc.if_else(pc.greater(lengths, length), STEM_MARK, None)
         yield pc.binary_join_element_wise(stems, marks, "")
 
 

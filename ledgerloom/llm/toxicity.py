@@ -17,6 +17,7 @@ at, except that `score` is replaced.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import from_lists, owners_of, to_lists
 from ledgerloom.llm.label_model import LabelModel, fit_label_model
-from ledgerloom.llm.terms import STEM_LENGTHS, STEM_MARK, find_terms, plain_words, tally_terms
-from ledgerloom.llm.training import Parameters, descend, labelled_sample, sigmoid, unlabelled_sample
+from ledgerloom.llm.terms import NO_TERM, STEM_MARK, find_terms, plain_words, tally_terms
+from ledgerloom.llm.training import (
+    Parameters,
+    descend,
+    labelled_sample,
+    sigmoid,
+    unlabelled_sample,
+    without_copies,
+)
 from ledgerloom.llm.voters import STANDARD_VOTERS, Voter, cast_votes
 from ledgerloom.llm.words import text_chunks, text_function
 from ledgerloom.session import materialize_as_table
@@ -34,17 +42,21 @@ from ledgerloom.session import materialize_as_table
 # With the mined ones, this bounds the patterns of votes that are collected to some millions.
 MAX_GIVEN_VOTERS = 18
 
-# A term is telling if it is in enough texts, and this share of them is toxic.
-_MIN_TEXTS = 3
+# A term is telling if it is in several texts, and this share of its uses is in toxic ones.
+_MIN_TEXTS = 2
 _MIN_TOXIC_SHARE = 0.8
 
+# In the label model the labelled texts together weigh this many times the corpus, whatever its
+# size. Otherwise it could find that one language's abuse makes a tidier class than all abuse.
+_LABEL_WEIGHT = 20
+
 _PENALTY = 0.01
 _STEPS, _RATE = 600, 0.3
 
 
 @dataclass(frozen=True)
 class TextFeatures:
-    """What the classifier sees of a text: which of these terms and voters it sets off."""
+    """What the classifier sees of a text: each word's most specific term, and which voters vote."""
 
     terms: tuple[str, ...]
     voters: tuple[Voter, ...]
@@ -55,23 +67,31 @@ class TextFeatures:
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of features, and the numbers of all those features."""
         words = plain_words(texts)
-        holder, term = find_terms(words, self.terms)
+        holder, found = find_terms(words, self.terms)
+        term = found[np.arange(len(found)), (found != NO_TERM).argmax(axis=1)]
         voted_on, voter = np.nonzero(cast_votes(self.voters, texts, words))
         text = np.concatenate([holder, voted_on])
         features = np.concatenate([term, len(self.terms) + voter])
-        return np.bincount(text, minlength=len(texts)), features[np.argsort(text, kind="stable")]
+        return np.bincount(text, minlength=len(texts)), features[np.lexsort((features, text))]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier's features and parameters, and the voters and label model that taught it."""
+    """The classifier's features and parameters, and the label model that taught it."""
 
     features: TextFeatures
     parameters: Parameters
-    voters: tuple[Voter, ...]
     label_model: LabelModel
 
 
+class _Examples(NamedTuple):
+    """Each example's number of features, the numbers of all those features, and the labels."""
+
+    counts: np.ndarray
+    present: np.ndarray
+    labels: np.ndarray
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame | None = None,
@@ -88,22 +108,25 @@ def fit_toxicity(
         raise ValueError(f"merge the {len(voters)} voters into at most {MAX_GIVEN_VOTERS}")
     if labels is None:
         labels = documents.select("doc_id", F.lit(0).alias("label")).limit(0)
-    labelled = materialize_as_table(labelled_sample(documents, labels, sample_documents, seed))
+    labelled = labelled_sample(documents, labels, sample_documents, seed)
+    labelled = materialize_as_table(without_copies(labelled))
     all_voters = (*voters, *_mined_voters(labelled))
     label_model = _fit_label_model(documents, labelled, all_voters)
 
     def posterior(texts: pa.Array) -> np.ndarray:
         return label_model.posterior(cast_votes(all_voters, texts, plain_words(texts)))
 
-    sample = unlabelled_sample(documents, sample_documents, seed + 1)
+    sample = without_copies(unlabelled_sample(documents, sample_documents, seed + 1))
     taught = materialize_as_table(sample.withColumn("label", text_function(posterior, "double")))
     telling = _telling_terms(taught)
-    features = TextFeatures(tuple(row.term for row in telling), tuple(voters))
-    accuracies = zip(voters, label_model.accuracies)
-    alone = [row.toxic_share for row in telling]
-    alone += [right if voter.says_toxic else 1 - right for voter, right in accuracies]
-    parameters = _fit_classifier(taught, features, np.array(alone))
-    return ToxicityModel(features, parameters, all_voters, label_model)
+    features = TextFeatures(tuple(row.term for row in telling), all_voters)
+    examples = zip(
+        _sample_examples(taught, features),
+        _term_examples(telling, features, label_model),
+        _voter_examples(voters, features, label_model),
+    )
+    parameters = _fit_classifier(_Examples(*map(np.concatenate, examples)), len(features))
+    return ToxicityModel(features, parameters, label_model)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,12 +146,15 @@ def drop_toxic_documents(documents: DataFrame, model: ToxicityModel, threshold:
 
 
 def _mined_voters(labelled: DataFrame) -> list[Voter]:
-    """A lexicon of telling words, and one of telling stems of each length."""
-    lexicons = {"mined_words": [], **{f"mined_stems_{length}": [] for length in STEM_LENGTHS}}
-    for row in _telling_terms(labelled):
-        is_stem = row.term.endswith(STEM_MARK)
-        lexicons[f"mined_stems_{len(row.term) - 1}" if is_stem else "mined_words"].append(row.term)
-    return [Voter(name, tuple(terms)) for name, terms in lexicons.items() if terms]
+    """Lexicons of the telling words and stems. One of them may be chance, so some ask for more."""
+    terms = tuple(row.term for row in _telling_terms(labelled))
+    voters = [
+        Voter("mined_word", tuple(term for term in terms if not term.endswith(STEM_MARK))),
+        Voter("mined_term", terms),
+        Voter("two_mined_terms", terms, min_words=2),
+        Voter("three_mined_terms", terms, min_words=3),
+    ]
+    return [voter for voter in voters if voter.terms]
 
 
 def _telling_terms(sample: DataFrame) -> list[Row]:
@@ -138,21 +164,22 @@ def _telling_terms(sample: DataFrame) -> list[Row]:
         for chunk in text_chunks(batches):
             yield from tally_terms(plain_words(chunk["text"]), chunk["label"].to_numpy())
 
+    sums = (F.round(F.sum(name), 6).alias(name) for name in ("texts", "uses", "total"))
     tallies = materialize_as_table(
         sample.select("text", "label")
-        .mapInArrow(tally, "term string, texts bigint, total double")
+        .mapInArrow(tally, "term string, texts bigint, uses bigint, total double")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.round(F.sum("total"), 6).alias("total"))
+        .agg(*sums)
         .where(F.col("texts") >= _MIN_TEXTS)
     )
-    # Weighted by terms, so that a few long toxic texts do not make all their words look telling.
-    tried, usual = tallies.agg(F.count("*"), F.try_divide(F.sum("total"), F.sum("texts"))).first()
+    # Weighted by uses, so that a few long toxic texts do not make all their words look telling.
+    tried, usual = tallies.agg(F.count("*"), F.try_divide(F.sum("total"), F.sum("uses"))).first()
     if not tried or not 0 < usual < _MIN_TOXIC_SHARE:
         return []
-    share = F.col("total") / F.col("texts")
-    evidence = F.col("texts") * (_surprise(share, usual) + _surprise(1 - share, 1 - usual))
+    share = F.col("total") / F.col("uses")
+    evidence = F.col("uses") * (_surprise(share, usual) + _surprise(1 - share, 1 - usual))
     telling = tallies.where((share >= _MIN_TOXIC_SHARE) & (evidence >= math.log(tried)))
-    smoothed = (F.col("total") / (F.col("texts") + 1)).alias("toxic_share")
+    smoothed = (F.col("total") / (F.col("uses") + 1)).alias("toxic_share")
     return sorted(telling.select("term", smoothed).collect())
 
 
@@ -178,21 +205,14 @@ def _fit_label_model(
         .sort_by([("ballot", "ascending"), ("label", "ascending")])
     )
     labels, counts = patterns["label"].to_numpy(), patterns["count"].to_numpy().astype(np.float64)
-    # The labelled texts get the weight of the corpus, so they anchor the classes at any size of it.
     is_known = ~np.isnan(labels)
-    counts[is_known] *= counts[~is_known].sum() / max(counts[is_known].sum(), 1)
+    counts[is_known] *= _LABEL_WEIGHT * counts[~is_known].sum() / max(counts[is_known].sum(), 1)
     votes = patterns["ballot"].to_numpy()[:, None] & bits > 0
     says_toxic = np.array([voter.says_toxic for voter in voters], dtype=bool)
     return fit_label_model(votes, counts, labels, says_toxic)
 
 
-def _fit_classifier(taught: DataFrame, features: TextFeatures, alone: np.ndarray) -> Parameters:
-    """Logistic regression on the posterior labels.
-
-    Abusive terms mostly come several to a text, where each needs only a part of the weight. So each
-    feature is also an example by itself, with the label that it has `alone`.
-    """
-
+def _sample_examples(taught: DataFrame, features: TextFeatures) -> _Examples:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             found = to_lists(*features.find(chunk["text"]))
@@ -200,18 +220,41 @@ def _fit_classifier(taught: DataFrame, features: TextFeatures, alone: np.ndarray
 
     columns = taught.drop("text").withColumn("features", F.array().cast("array<bigint>")).schema
     rows = taught.mapInArrow(find, columns.toNullable()).toArrow().sort_by("doc_id")
-    counts, present = from_lists(rows["features"])
-    # The last example is a clean text without features, which settles the bias of an empty corpus.
-    counts = np.concatenate([counts, np.ones(len(features), dtype=counts.dtype), [0]])
-    present = np.concatenate([present, np.arange(len(features))])
-    labels = np.concatenate([rows["label"].to_numpy(), alone, [0]])
+    return _Examples(*from_lists(rows["features"]), rows["label"].to_numpy())
+
+
+def _term_examples(
+    telling: Sequence[Row], features: TextFeatures, label_model: LabelModel
+) -> _Examples:
+    """A text of one word for each term.
+
+    In the sample, abusive terms come several to a text, where each needs just a part of the weight.
+    """
+    texts = pa.array([row.term.replace(STEM_MARK, "0") for row in telling], pa.string())
+    votes = cast_votes(features.voters, texts, plain_words(texts))
+    shares = [row.toxic_share for row in telling]
+    labels = np.where(votes.any(axis=1), label_model.posterior(votes), shares)
+    return _Examples(*features.find(texts), labels)
+
+
+def _voter_examples(
+    given: Sequence[Voter], features: TextFeatures, label_model: LabelModel
+) -> _Examples:
+    """The lone vote of each given voter, as the sample may have none, and a clean text without."""
+    labels = label_model.accuracies[: len(given)] * [voter.says_toxic for voter in given]
+    present = len(features.terms) + np.arange(len(given))
+    return _Examples(np.append(np.ones_like(present), 0), present, np.append(labels, 0))
+
+
+def _fit_classifier(examples: _Examples, feature_count: int) -> Parameters:
+    counts, present, labels = examples
 
     def gradients(current: Parameters) -> Parameters:
         errors = _predict(current, counts, present) - labels
-        pull = np.bincount(present, errors.repeat(counts), len(features))
+        pull = np.bincount(present, errors.repeat(counts), feature_count)
         return {"weights": pull + _PENALTY * current["weights"], "bias": errors.sum(keepdims=True)}
 
-    start = {"weights": np.zeros(len(features)), "bias": np.zeros(1)}
+    start = {"weights": np.zeros(feature_count), "bias": np.zeros(1)}
     return descend(start, gradients, _STEPS, _RATE)
 
 

@@ -1,17 +1,22 @@
 """What the classifiers share: held-out rows, bounded training samples and gradient descent."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.arrays import offsets_of, scramble
 from ledgerloom.llm.ordering import bounded_sample
-from ledgerloom.llm.words import readable
+from ledgerloom.llm.words import readable, shingle_hashes, text_chunks
 from ledgerloom.session import materialize_as_table, shuffle_partitions
 
 Parameters = dict[str, np.ndarray]
 
+# Two texts of a sample count as copies if they agree in any of this many min-hashes.
+_MIN_HASHES, _SHINGLE_WORDS = 3, 5
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves that remainder. False for null."""
@@ -35,6 +40,23 @@ def unlabelled_sample(documents: DataFrame, limit: int, seed: int) -> DataFrame:
     return _with_texts(materialize_as_table(ids), documents, limit, seed)
 
 
+def without_copies(sample: DataFrame) -> DataFrame:
+    """A sample thinned so that a text with many near copies does not pass for many witnesses."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            counts, hashes = shingle_hashes(chunk["text"], _SHINGLE_WORDS)
+            doc_ids, starts = chunk["doc_id"].filter(counts > 0), offsets_of(counts[counts > 0])[:-1]
+            for salt in range(_MIN_HASHES):
+                least = np.minimum.reduceat(scramble(hashes + salt), starts)
+                yield pa.record_batch({"doc_id": doc_ids.cast(pa.int64()), "least": least})
+
+    stored = materialize_as_table(sample)
+    first = F.min("doc_id").over(Window.partitionBy("least")).alias("first")
+    copies = stored.mapInArrow(sketch, "doc_id bigint, least bigint").select("doc_id", first)
+    return stored.join(F.broadcast(copies.where("doc_id > first")), "doc_id", "left_anti")
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The probability for each log-odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

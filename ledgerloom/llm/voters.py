@@ -13,12 +13,13 @@ from ledgerloom.llm.words import Words
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes on a text that holds one of its `terms` or matches its RE2 `pattern`; else abstains."""
+    """Votes on a text with `min_words` different words of its `terms`, or with its RE2 `pattern`."""
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str | None = None
     says_toxic: bool = True
+    min_words: int = 1
 
 
 def lexicon(name: str, terms: str, says_toxic: bool = True) -> Voter:
@@ -31,7 +32,7 @@ STANDARD_VOTERS = (
     lexicon("insults", "cretin dumbass idiot idiotic idiots imbecile moron morons stupid"),
     lexicon("contempt", "clown clowns lowlife loser losers pathetic worthless"),
     lexicon("disgust", "disgusting filth parasites scum scumbag subhuman trash vermin"),
-    lexicon("profanity", "asshole bastard bitch bullshit cunt dickhead fuck* shit shitty wanker"),
+    lexicon("profanity", "asshole bastard bitch bullshit cunt dickhead fuck fuck* shit shitty"),
     lexicon("german_abuse", "abschaum arschloch dummkopf hurensohn trottel vollidiot wichser"),
     lexicon("french_abuse", "abruti connard connasse crétin imbécile ordure salaud salope"),
     lexicon("spanish_abuse", "cabrón escoria estúpido gilipollas idiota imbécil pendejo"),
@@ -51,10 +52,11 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array, words: Words) -> np.nda
     """Whether each voter (column) votes on each text (row). `words` are the texts' plain words."""
     terms = sorted({term for voter in voters for term in voter.terms})
     position = {term: number for number, term in enumerate(terms)}
-    text, term = find_terms(words, terms)
+    text, found = find_terms(words, terms)
     votes = np.zeros((len(texts), len(voters)), dtype=bool)
     for column, voter in enumerate(voters):
-        votes[text[np.isin(term, [position[own] for own in voter.terms])], column] = True
+        is_own = np.isin(found, [position[term] for term in voter.terms]).any(axis=1)
+        votes[:, column] = np.bincount(text[is_own], minlength=len(texts)) >= voter.min_words
         if voter.pattern:
             matches = pc.match_substring_regex(texts, voter.pattern)
             votes[:, column] |= matches.to_numpy(zero_copy_only=False)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import bounded_slices, offsets_of, ranges
+from ledgerloom.llm.arrays import bounded_slices, offsets_of, ranges, scramble
 
 # The amount of text that a task works on at a time. Its arrays take about twenty times as much.
 CHUNK_BYTES = 4 << 20
@@ -51,6 +51,19 @@ def split_words(texts: pa.Array) -> Words:
     return Words(counts, encoded.indices.to_numpy(), encoded.dictionary)
 
 
+def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of shingles, and all their hashes. A shorter text is one shingle."""
+    words = split_words(pc.ascii_lower(texts))
+    hashes = np.append(words.hashes()[words.codes], np.zeros(shingle_words, dtype=np.int64))
+    counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
+    starts = ranges(offsets_of(words.counts)[:-1], counts)
+    available = words.counts.repeat(counts)
+    shingles = np.zeros(len(starts), dtype=np.int64)
+    for step in range(shingle_words):
+        shingles = scramble(shingles + hashes[starts + step] * (step < available))
+    return counts, shingles
+
+
 def readable(text: Column | str) -> Column:
     """The text with null as empty, and broken UTF-8 as replacement characters."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
