@@ -103,7 +103,7 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     classes = duplicate_classes(documents, settings)
     kept = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    survivors = rows.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    survivors = rows.groupBy("doc_id").agg(F.max_by("row", F.xxhash64("row.text")).alias("row"))
     return survivors.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 
 

@@ -126,8 +126,8 @@ def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _content() -> Column:
-    digest = F.xxhash64(F.isnull("source"), "source", "text").alias("digest")
-    return F.struct("doc_id", digest).alias(_CONTENT)
+    digest = F.xxhash64(F.isnull("source"), "source", "text")
+    return F.concat_ws(":", "doc_id", F.hex(digest)).alias(_CONTENT)
 
 
 def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
