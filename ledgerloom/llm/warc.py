@@ -136,15 +136,16 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = pages.select(
         F.struct(F.col("page_id").cast("long").alias("page_id"), url).alias("page"),
         readable("html").alias("text"),
-    ).withColumn("payload_key", F.sha2("text", 256))
-    key = ["payload_key", "page"]
+    ).withColumns({"payload_key": F.sha2("text", 256), "page_key": F.to_json("page")})
+    key = ["payload_key", "page_key"]
     # Originals are found without the payloads, which are then shuffled once, and evenly.
-    distinct = materialize_as_table(rows.select(*key).distinct())
+    distinct = materialize_as_table(rows.select(*key, "page").distinct())
     originals = distinct.groupBy("payload_key").agg(F.max("page").alias("original"))
+    resolved = salted_lookup(distinct.drop("page"), originals, ["payload_key"], ["page_key"])
     is_repeat = (F.col("page") != F.col("original")) | (F.col("copy") > 0)
     return (
         rows.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy("page")) - 1)
-        .join(salted_lookup(distinct, originals, ["payload_key"], ["page"]), key)
+        .join(resolved, key, "left")
         .withColumn("is_revisit", is_repeat & (F.octet_length("text") >= min_revisit_bytes))
     )
 
