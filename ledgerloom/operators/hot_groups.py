@@ -122,13 +122,37 @@ def number_rows(
     return groups.rows().withColumn("row_no", F.col("row_no") + 1)
 
 
+def spread_join(
+    rows: DataFrame,
+    values: DataFrame,
+    key: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of any kind in which no hot group of `rows` goes to one task.
+
+    The rows of a hot group are dealt over all partitions by the columns `spread_by`, and its values
+    are copied to each. `census` is as for `SplitGroups.of`; without one, `rows` is read twice.
+    """
+    hot_hashes = _hot_group_hashes(rows if census is None else census, key)
+    if not hot_hashes:
+        return rows.join(values, list(key), how)
+    is_hot = F.xxhash64(*key).isin(hot_hashes)
+    last_salt = F.when(is_hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+    salted = rows.withColumn("_salt", F.when(is_hot, _salt(rows, spread_by)).otherwise(0))
+    copied = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt.cast("long"))))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(
     rows: DataFrame, values: DataFrame, key: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """Left-join `values` to `rows`, of which any share may have the same key.
 
-    The rows of each key are dealt over all partitions by the columns `spread_by`, and a value is
-    copied to just those where it is asked for. `rows` is read twice, so it should be stored.
+    Unlike `spread_join` it takes no sample, and so starts no job. The rows of every key are dealt
+    over all partitions by the columns `spread_by`, and a value is copied to just those where it is
+    asked for. `rows` is read twice, so it should be stored.
     """
     salted = rows.withColumn("_salt", _salt(rows, spread_by))
     asked_for = salted.select(*key, "_salt").distinct().join(values, list(key))

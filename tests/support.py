@@ -25,9 +25,13 @@ TINY_HOT_GROUPS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+SUBCATEGORIES = [(11, "Rent", 1), (12, "Rent", 1), (13, "Loose"), (101, "Salary"), (150, "Games")]
+
 
 def data_folder(scale: str) -> str:
     """The folder of the generated tables at one scale, such as `sf0.001`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -35,6 +39,30 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def expense(ledger_id: int, transaction_id: int, *paid: object, **fields: object) -> dict:
+    """A stored expense. Each payment is an amount, or a pair of an amount and its base value."""
+    key = {"ledger_id": ledger_id, "transaction_id": transaction_id}
+    usual = {"txn_date": "2025-01-10", "subcategory_id": 11, "currency": "EUR", "origin": "feed"}
+    return key | usual | {"repeat_interval": "never", "paid": paid} | fields
+
+
+def booked(*expenses: dict) -> dict[str, list]:
+    """The rows that some results of `expense` have in the two fact tables."""
+    transactions, items = [dict(each) for each in expenses], []
+    for row in transactions:
+        for position, paid in enumerate(row.pop("paid")):
+            values = paid if isinstance(paid, tuple) else (paid, paid)
+            items.append((row["ledger_id"], row["transaction_id"], position, 1, *values))
+    return {"ledger_transactions": transactions, "ledger_items": items}
+
+
+def landed(feed_pos: int, ledger_id: int, expense_id: int, *shares: str, **fields: object) -> dict:
+    """A row of the expense feed that, by default, says what `expense` stores."""
+    key = {"feed_pos": feed_pos, "ledger_id": ledger_id, "expense_id": expense_id}
+    usual = {"expense_date": "2025-01-10", "currency_code": "EUR", "category": {"name": "Rent"}}
+    return key | usual | {"users": [{"id": 1, "paid_share": share} for share in shares]} | fields
+
+
 def arrow_table(columns: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows as an Arrow table. Omitted fields are null; money and dates may be given as text."""
     schema = to_arrow_schema(StructType.fromDDL(columns.replace(" not null", "")))
