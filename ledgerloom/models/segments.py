@@ -1,5 +1,7 @@
 """Clustering ledgers by how their spending divides among the categories."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,9 @@ from ledgerloom.session import materialize
 
 # K-means can leave a segment empty after an unlucky start, so it may start this many times.
 _MAX_STARTS = 10
+_MAX_ITERATIONS = 300
+
+_log = logging.getLogger(__name__)
 
 
 def spending_segments(expenses: DataFrame, subcategories: DataFrame, count: int = 5) -> DataFrame:
@@ -53,10 +58,13 @@ def _cluster(
         return profiles.withColumn("segment_no", F.lit(0)), {}
     mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(dimensions)))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(predictionCol="segment_no", k=count, initSteps=count, maxIter=100)
+    kmeans = KMeans(predictionCol="segment_no", k=count, initSteps=count, maxIter=_MAX_ITERATIONS)
     for seed in range(_MAX_STARTS):
-        segmented = kmeans.setSeed(seed).fit(points).transform(points)
+        model = kmeans.setSeed(seed).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            _log.warning("the segments were still moving after %d iterations", _MAX_ITERATIONS)
+        segmented = model.transform(points)
         centres = dict(segmented.groupBy("segment_no").agg(mean).collect())
         if len(centres) == count:
-            break
-    return segmented, centres
+            return segmented, centres
+    raise RuntimeError(f"each of {_MAX_STARTS} starts left one of the {count} segments empty")

@@ -18,13 +18,14 @@ from ledgerloom.session import materialize
 _MEDIAN_SPANS = (3, 6, 12)
 FEATURES = [*(f"median_of_{span}" for span in _MEDIAN_SPANS), "recent_payments"]
 
-# Months are counted as offsets from the first predicted one.
-_TRAINING_MONTHS = 12
-_FIRST_OFFSET = -_TRAINING_MONTHS - max(_MEDIAN_SPANS)
+# Months are counted as offsets from the first predicted one. Features look back this many.
+_HISTORY = max(_MEDIAN_SPANS)
 
-# Fitting starts from the median of six months alone.
+# Fitting starts from the median of six months alone, and ends when a step lowers the loss by less
+# than this share of it.
 _FIRST_GUESS = [0.0, 1.0, 0.0, 0.0]
-_REWEIGHTINGS = 4
+_TOLERANCE = 1e-6
+_MAX_REWEIGHTINGS = 500
 
 # Errors below this many euros weigh alike, so that an exact hit gets no infinite weight.
 _NEGLIGIBLE_ERROR = 10.0
@@ -33,8 +34,9 @@ _NEGLIGIBLE_ERROR = 10.0
 def predict_monthly_spending(expenses: DataFrame, start: date, months: int = 6) -> DataFrame:
     """Predict each of the months from `start` one month ahead, with a model fitted before `start`.
 
-    `expenses` are report rows. Every ledger that had any before `start` is covered. Beside the
-    `predicted` spending stand the `actual` one and a `baseline`, the mean of three months before.
+    `expenses` are report rows. Every ledger that had any before `start` is covered, and all its
+    months from the first active one are examples. Beside the `predicted` spending stand the
+    `actual` one and a `baseline`, the mean of three months before.
     """
     examples = materialize(_examples(_timelines(expenses, start, months), months))
     weights = fit_weights(examples.where(F.col("offset") < 0))
@@ -49,18 +51,22 @@ def predict_monthly_spending(expenses: DataFrame, start: date, months: int = 6)
 
 def fit_weights(examples: DataFrame) -> list[float]:
     """The weight of each of the `FEATURES`. Each step sums its normal equations in one scan."""
-    weights = _FIRST_GUESS
+    weights, previous_loss = _FIRST_GUESS, np.inf
     actual = F.col("actual").cast("double")
     features = [F.col(name) for name in FEATURES]
-    for _ in range(_REWEIGHTINGS):
-        error = F.greatest(F.abs(actual - _weighted_sum(weights)), F.lit(_NEGLIGIBLE_ERROR))
-        products = (x * y / F.col("error") for x in features for y in [*features, actual])
-        sums = examples.withColumn("error", error).agg(*(or_zero(F.sum(p)) for p in products))
-        equations = np.reshape(sums.first(), (len(features), -1))
+    error = F.greatest("miss", F.lit(_NEGLIGIBLE_ERROR))
+    products = (x * y / error for x in features for y in [*features, actual])
+    sums = [or_zero(F.sum(term)) for term in (F.col("miss") ** 2 / error + error, *products)]
+    for _ in range(_MAX_REWEIGHTINGS):
+        missed = examples.withColumn("miss", F.abs(actual - _weighted_sum(weights)))
+        loss, *coefficients = missed.agg(*sums).first()
+        if loss >= previous_loss * (1 - _TOLERANCE):
+            return weights
+        equations = np.reshape(coefficients, (len(features), -1))
         solution = np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0]
         # Dropping the last digits hides the order in which the partial sums were added.
-        weights = solution.round(6).tolist()
-    return weights
+        weights, previous_loss = solution.round(6).tolist(), loss
+    raise RuntimeError(f"the spending model did not settle in {_MAX_REWEIGHTINGS} steps")
 
 
 def _weighted_sum(weights: list[float]) -> Column:
@@ -68,31 +74,33 @@ def _weighted_sum(weights: list[float]) -> Column:
 
 
 def _timelines(expenses: DataFrame, start: date, months: int) -> DataFrame:
-    """Each ledger's `spent` and `payments` as lists, one entry per month from `_FIRST_OFFSET` on.
+    """Each ledger's `spent` and `payments` as lists, with one entry per month.
 
-    Older months are lumped together. They only show that the ledger was active before `start`.
+    They begin `_HISTORY` months before the `first_offset` at which the ledger spent anything.
     """
     months_on = month_index("txn_date") - month_index(F.lit(start))
     sums = F.struct(total("amount_eur").alias("spent"), F.count("*").alias("payments"))
-    offsets = F.sequence(F.lit(_FIRST_OFFSET), F.lit(months - 1))
+    offsets = F.sequence(F.col("first_offset") - _HISTORY, F.lit(months - 1))
 
     def timeline(field: str) -> Column:
         return F.transform(offsets, lambda offset: or_zero(F.try_element_at("sums", offset)[field]))
 
     return (
         expenses.where(months_on < months)
-        .groupBy("ledger_id", F.greatest(months_on, F.lit(_FIRST_OFFSET - 1)).alias("offset"))
+        .groupBy("ledger_id", months_on.alias("offset"))
         .agg(sums.alias("sums"))
         .groupBy("ledger_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("offset", "sums"))).alias("sums"))
-        .where(F.array_min(F.map_keys("sums")) < 0)
-        .select("ledger_id", *(timeline(field).alias(field) for field in ("spent", "payments")))
+        .withColumn("first_offset", F.array_min(F.map_keys("sums")))
+        .where(F.col("first_offset") < 0)
+        .withColumns({field: timeline(field) for field in ("spent", "payments")})
+        .drop("sums")
     )
 
 
 def _examples(timelines: DataFrame, months: int) -> DataFrame:
     """One row per ledger and month `offset`, with features made of earlier months only."""
-    position = F.col("offset") - _FIRST_OFFSET + 1
+    position = F.col("offset") - F.col("first_offset") + _HISTORY + 1
 
     def before(timeline: str, count: int) -> Column:
         return F.slice(timeline, position - count, count).cast("array<double>")
@@ -104,7 +112,7 @@ def _examples(timelines: DataFrame, months: int) -> DataFrame:
         ordered = F.sort_array(before(timeline, count))
         return (ordered[(count - 1) // 2] + ordered[count // 2]) / 2
 
-    offsets = F.sequence(F.lit(-_TRAINING_MONTHS), F.lit(months - 1))
+    offsets = F.sequence("first_offset", F.lit(months - 1))
     return timelines.withColumn("offset", F.explode(offsets)).select(
         "ledger_id",
         "offset",

@@ -2,23 +2,22 @@
 
 A wording that has been filed before goes where it was filed most often. A new one is placed by
 its words, with a naive Bayes classifier. Both learn from counts per distinct wording, so a wording
-that fills a third of the table weighs that much but is processed once.
+that fills a third of the table weighs that much but is processed once. The classifier is a table
+of counts per word and label, so it knows every word however many there are.
 """
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.money import or_zero
 from ledgerloom.functions.text import wording
 from ledgerloom.operators.books import TRANSACTION_KEY, from_feed, with_listed_id
+from ledgerloom.operators.hot_groups import spread_join
 from ledgerloom.session import materialize, materialize_as_table
 
-# The classifier knows this many of the commonest words, which bounds the size of the model.
-VOCABULARY_SIZE = 1 << 16
 _SMOOTHING = 0.1
 _WORD = r"[\p{L}\p{M}]+"
 _NO_WORDS = "(no words)"
@@ -47,7 +46,7 @@ def suggest_subcategories(
     taught = F.when(F.col("data_split") == "train", F.col("label"))
     counts = materialize(expenses.groupBy("wording", taught.alias("label")).count())
     suggestions = materialize_as_table(_suggest_per_wording(counts))
-    return expenses.join(suggestions, "wording", "left").drop("wording")
+    return spread_join(expenses, suggestions, ["wording"], "left", TRANSACTION_KEY).drop("wording")
 
 
 def _suggest_per_wording(counts: DataFrame) -> DataFrame:
@@ -58,26 +57,51 @@ def _suggest_per_wording(counts: DataFrame) -> DataFrame:
     if examples.isEmpty():
         return wordings
 
-    model = _word_classifier().fit(_with_words(examples))
-    labels = F.lit([int(label) for label in model.stages[0].labels])
-    by_words = F.get(labels, F.col("prediction").cast("int"))
-    return model.transform(_with_words(wordings)).select(
-        "wording", F.coalesce("suggested_id", by_words).alias("suggested_id")
-    )
+    unfiled = wordings.where(F.col("suggested_id").isNull()).select("wording")
+    return wordings.dropna().unionByName(_suggest_by_words(unfiled, examples))
+
+
+def _suggest_by_words(wordings: DataFrame, examples: DataFrame) -> DataFrame:
+    """The likeliest label of each wording.
 
+    Every known word costs a label as if the two had never met, and gives back a `gain` where they
+    have. So only the pairs that occur are stored. Just one row per label is collected.
+    """
+    word_counts = materialize_as_table(
+        _with_words(examples).groupBy("word", "label").agg(F.sum("count").alias("count"))
+    )
+    vocabulary_size = word_counts.select("word").distinct().count()
+    sizes = examples.groupBy("label").agg(F.sum("count"), F.sum(F.size(_words()) * F.col("count")))
 
-def _word_classifier() -> Pipeline:
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(labelCol="class", weightCol="count", smoothing=_SMOOTHING),
-        ]
+    gain = F.struct("label", F.log1p(F.col("count") / _SMOOTHING).alias("gain"))
+    gains = materialize_as_table(word_counts.groupBy("word").agg(F.collect_list(gain).alias("met")))
+    evidence = (
+        spread_join(_with_words(wordings), gains, ["word"], "left", ["wording"])
+        .select("wording", F.posexplode_outer("met").alias("position", "met"))
+        .groupBy("wording", "met.label")
+        .agg(F.sum("met.gain").alias("gain"), F.count_if(F.col("position") == 0).alias("known"))
+        .groupBy("wording")
+        .agg(
+            F.collect_list(F.when(F.col("gain") > 0, F.struct("label", "gain"))).alias("gains"),
+            F.sum("known").alias("known_words"),
+        )
+        .withColumn("gains", F.map_from_entries("gains"))
     )
 
+    def cost(label: int, rows: int, words: int) -> Column:
+        per_word = math.log(words / _SMOOTHING + vocabulary_size)
+        value = F.col("known_words") * per_word - or_zero(F.col("gains")[label]) - math.log(rows)
+        # Dropping the last digits hides the order in which the gains were added.
+        return F.struct(F.round(value, 9).alias("cost"), F.lit(label).cast("long").alias("label"))
 
-def _with_words(frame: DataFrame) -> DataFrame:
+    cheapest = F.array_min(F.array(*(cost(*row) for row in sizes.collect())))
+    return evidence.select("wording", cheapest["label"].alias("suggested_id"))
+
+
+def _words() -> Column:
     words = F.regexp_extract_all("wording", F.lit(_WORD), 0)
-    return frame.withColumn(
-        "words", F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(_NO_WORDS)))
-    )
+    return F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(_NO_WORDS)))
+
+
+def _with_words(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("word", F.explode(_words()))

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -137,6 +138,30 @@ def test_new_wordings_are_placed_by_their_words_and_not_by_later_labels(spark):
     assert rows_of(untaught, "suggested_id") == [(None,)] * len(filed)
 
 
+def test_a_word_of_one_wording_decides_among_seventy_thousand_others(spark):
+    rare = ["".join(letters) for letters in product("abcdfghijk", repeat=5)][:70_000]
+    filed = [(f"{word} {n}", 1) for word in rare for n in (1, 2)] + [("rent", 2)] * 5000
+    rows = [
+        (1, number, "2024-01-01", None, label, description, "EUR", "never", None, "feed")
+        for number, (description, label) in enumerate([*filed, ("rent 42", None)])
+    ]
+    subcategories = frame(spark, "subcategories", [(1,), (2,)])
+    transactions = frame(spark, "ledger_transactions", rows)
+    found = suggest_subcategories(transactions, subcategories, HOLDOUT_START)
+    assert rows_of(found.where("label IS NULL"), "suggested_id") == [(2,)]
+
+
+def test_months_of_long_ago_move_the_predictions(spark):
+    def predicted(old_amounts):
+        old = [(1, f"2019-{month:02}-01", paid) for month, paid in enumerate(old_amounts, 1)]
+        recent = [(2, f"2024-{month:02}-01", 100) for month in range(1, 9)]
+        columns = "ledger_id bigint, txn_date date, amount_eur decimal(18,2)"
+        found = predict_monthly_spending(frame(spark, columns, old + recent), HOLDOUT_START)
+        return rows_of(found.where("ledger_id = 2"), "report_month", "predicted")
+
+    assert predicted([500] * 12) != predicted([2**month for month in range(12)])
+
+
 def test_predicted_spending_beats_the_recent_mean_and_any_constant(spark, sample_folder):
     found = estimates.predict_monthly_spending(spark, sample_folder).toPandas()
     actual = found.actual.astype(float)
