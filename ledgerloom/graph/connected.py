@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.graph.in_task import elect_leaders
+from ledgerloom.operators.hot_groups import salted_lookup
 from ledgerloom.session import materialize_as_table
 
 NODE_KEY = ["layer", "node"]
@@ -70,6 +71,6 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _follow_leaders(earlier: DataFrame, later: DataFrame) -> DataFrame:
     moved = later.select("layer", F.col("node").alias("leader"), F.col("leader").alias("moved_to"))
-    return earlier.join(moved, ["layer", "leader"], "left").select(
+    return salted_lookup(earlier, moved, ["layer", "leader"], ["node"]).select(
         *NODE_KEY, F.coalesce("moved_to", "leader").alias("leader")
     )

@@ -3,11 +3,11 @@
 Edges and results have the columns described in `graph.connected`.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.graph.connected import (
@@ -18,13 +18,18 @@ from ledgerloom.graph.connected import (
     with_node_values,
 )
 from ledgerloom.graph.in_task import find_rings
-from ledgerloom.session import materialize, materialize_as_table, shuffle_partitions
+from ledgerloom.operators.hot_groups import spread_join
+from ledgerloom.session import materialize_as_table, shuffle_partitions
 
 _PIECE_KEY = ["layer", "src_leader"]
+_LABEL_KEY = ["is_forward", *NODE_KEY]
 
 # Trimming stops once a pass keeps more than this share of the edges.
 _WORTHWHILE_TRIM = 0.9
 
+# Changed labels are kept apart for at most this many passes before they are folded into the rest.
+_PASSES_PER_FOLD = 8
+
 
 def strong_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """The sets of two or more nodes in which each node can reach all the others.
@@ -33,29 +38,37 @@ def strong_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) ->
     inside tasks. Larger ones are never gathered: joins take some components out of them and cut
     the rest apart, until what remains is small enough.
     """
-    found = []
+    found, edges, is_oversized = [], edges.select(*EDGE_COLUMNS), F.col("bucket").isNull()
     for seed in count():
         leaders = connected_components(edges, max_task_edges)
-        pieces = with_node_values(edges, leaders, "leader", "src")
-        sizes = materialize(pieces.groupBy(*_PIECE_KEY).count())
-        edge_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-        if largest is None or largest <= max_task_edges:
-            found.append(_solve_in_tasks(pieces, (edge_count or 0) / max_task_edges))
+        pieces = materialize_as_table(with_node_values(edges, leaders, "leader", "src"))
+        buckets = materialize_as_table(_pack_pieces(pieces, max_task_edges))
+        packed = spread_join(pieces, buckets, _PIECE_KEY, "inner", ["src", "dst"])
+        found.append(_solve_in_tasks(packed.where(~is_oversized)))
+        if buckets.where(is_oversized).isEmpty():
             return reduce(DataFrame.unionByName, found)
-        oversized = sizes.where(F.col("count") > max_task_edges)
-        small = pieces.join(oversized, _PIECE_KEY, "left_anti")
-        found.append(_solve_in_tasks(small, edge_count / max_task_edges))
-        edges = _trim(pieces.join(oversized, _PIECE_KEY, "left_semi").select(*EDGE_COLUMNS))
+        edges = _trim(packed.where(is_oversized).select(*EDGE_COLUMNS))
         if edges.count() > max_task_edges:
             components, edges = _split(edges, seed)
             found.append(components)
 
 
-def _solve_in_tasks(pieces: DataFrame, task_loads: float) -> DataFrame:
-    """Pack the pieces into buckets, since most are far too small to be worth a call each."""
-    bucket_count = max(shuffle_partitions(pieces.sparkSession), ceil(task_loads))
-    bucket = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(bucket_count))
-    buckets = pieces.select(*EDGE_COLUMNS, bucket.alias("bucket")).groupBy("bucket")
+def _pack_pieces(pieces: DataFrame, max_task_edges: int) -> DataFrame:
+    """The `bucket` of each piece, or null if no task can hold it. No bucket exceeds the limit.
+
+    Most pieces are far too small to be worth a call each. Those of up to half the limit are laid
+    end to end in lanes, and share a bucket with all that start in the same stretch of that length.
+    """
+    size, half = F.col("count"), max(max_task_edges // 2, 1)
+    lane = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(shuffle_partitions(pieces.sparkSession)))
+    start = F.sum(size).over(Window.partitionBy("lane").orderBy(*_PIECE_KEY)) - size
+    bucket = F.array("lane", F.floor(start / half), (size > half).cast("long"))
+    sizes = pieces.groupBy(*_PIECE_KEY).count().withColumn("lane", lane)
+    return sizes.select(*_PIECE_KEY, F.when(size <= max_task_edges, bucket).alias("bucket"))
+
+
+def _solve_in_tasks(packed: DataFrame) -> DataFrame:
+    buckets = packed.select(*EDGE_COLUMNS, F.xxhash64("bucket").alias("bucket")).groupBy("bucket")
     return buckets.applyInPandas(find_rings, "layer string, node bigint, leader bigint")
 
 
@@ -107,52 +120,56 @@ def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 def _best_reachers(edges: DataFrame, seed: int) -> DataFrame:
     """For each node and direction, the `best` ranked of the nodes that reach it, itself included.
 
-    Passing ranks along the edges takes as many passes as the graph is wide. So a node also listens
-    to one `far` node that reaches it, and doubles the distance to that node in every pass, which
-    brings long chains down to logarithmically many passes.
+    In each pass only the nodes whose label has just changed speak, and only changed labels are
+    written. A node speaks along its edges, and straight to all that have it as their label. Within
+    unbranched chains, nodes also listen over leaps that double in every pass, so a long ring takes
+    logarithmically many.
     """
 
-    def best_ranked(node: Column | str) -> Column:
-        return F.min_by(node, F.xxhash64(F.lit(seed), node))
-
-    def directed(is_forward: bool, speaker: str, listener: str) -> DataFrame:
-        return edges.select(
-            F.lit(is_forward).alias("is_forward"),
-            "layer",
-            F.col(speaker).alias("node"),
-            F.col(listener).alias("listener"),
-        )
-
-    key = ["is_forward", *NODE_KEY]
-    by_listener = ["is_forward", "layer", F.col("listener").alias("node")]
-    links = directed(True, "src", "dst").union(directed(False, "dst", "src"))
-    own_voice = links.select(*key, F.col("node").alias("listener"))
-    is_other = F.col("node") != F.col("listener")
-    state = materialize_as_table(
-        links.union(own_voice)
-        .groupBy(*by_listener)
-        .agg(F.max(F.when(is_other, F.col("node"))).alias("far"))
-        .withColumn("best", F.col("node"))
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    def best_labels(rows: DataFrame, *more_keys: str) -> DataFrame:
+        best = F.min_by("best", rank("best")).alias("best")
+        return rows.groupBy(*_LABEL_KEY, *more_keys).agg(best)
+
+    forward, backward = (edges.withColumn("is_forward", F.lit(way)) for way in (True, False))
+    links = _links(forward, "src", "dst").union(_links(backward, "dst", "src"))
+    ends = links.withColumn("node", F.explode(F.array("node", "listener"))).select(*_LABEL_KEY)
+    labels = news = materialize_as_table(ends.distinct().withColumn("best", F.col("node")))
+    label_count, unfolded_count = labels.count(), 0
+    all_leaps = _chain_leaps(links, label_count)
+    for passes in count(1):
+        followers = _links(labels.where("best <> node"), "best", "node")
+        heard = links.union(followers).join(news, _LABEL_KEY)
+        if (leaps := next(all_leaps, None)) is not None:
+            heard = heard.union(leaps.join(labels, _LABEL_KEY))
+        offers = best_labels(heard.withColumn("node", F.col("listener"))).toDF(*_LABEL_KEY, "offer")
+        compared = best_labels(offers.join(labels, _LABEL_KEY), "offer")
+        better = compared.where(rank("offer") < rank("best"))
+        news = materialize_as_table(better.select(*_LABEL_KEY, F.col("offer").alias("best")))
+        news_count = news.count()
+        if not news_count:
+            return best_labels(labels)
+        labels, unfolded_count = labels.unionByName(news), unfolded_count + news_count
+        if 2 * unfolded_count > label_count or passes % _PASSES_PER_FOLD == 0:
+            labels, unfolded_count = materialize_as_table(best_labels(labels)), 0
+
+
+def _links(rows: DataFrame, speaker: str, listener: str) -> DataFrame:
+    return rows.select("is_forward", "layer", speaker, listener).toDF(*_LABEL_KEY, "listener")
+
+
+def _chain_leaps(links: DataFrame, node_count: int) -> Iterator[DataFrame]:
+    """Links over 1, 2, 4, ... nodes that hear just one other, for as long as there are any."""
+    speakers = links.groupBy("is_forward", "layer", "listener").agg(
+        F.min("node").alias("node"), F.max("node").alias("last")
     )
-    while True:
-        far_links = state.select(
-            "is_forward",
-            "layer",
-            F.col("far").alias("node"),
-            F.col("node").alias("listener"),
-            F.lit(True).alias("is_far"),
-        )
-        heard = links.unionByName(far_links, allowMissingColumns=True).join(state, key)
-        known = state.withColumns({"listener": F.col("node"), "best_before": F.col("best")})
-        updated = materialize_as_table(
-            heard.unionByName(known, allowMissingColumns=True)
-            .groupBy(*by_listener)
-            .agg(
-                F.max(F.when(F.col("is_far"), F.col("far"))).alias("far"),
-                best_ranked("best").alias("best"),
-                F.max("best_before").alias("best_before"),
-            )
-        )
-        state = updated.drop("best_before")
-        if updated.where(F.col("best") != F.col("best_before")).isEmpty():
-            return state
+    leaps = _links(speakers.where("node = last"), "node", "listener")
+    for _ in range(node_count.bit_length()):
+        leaps = materialize_as_table(leaps)
+        if leaps.isEmpty():
+            return
+        yield leaps
+        earlier = leaps.toDF("is_forward", "layer", "start", "node")
+        leaps = _links(earlier.join(leaps, _LABEL_KEY), "start", "listener")

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from ledgerloom.graph import strong
 from ledgerloom.graph.connected import connected_components
 from ledgerloom.graph.strong import strong_components
 from ledgerloom.queries.friends import settle_up_transfers
@@ -74,6 +75,21 @@ def test_strong_components(spark, max_task_edges):
     assert as_sets(found) == expected_strong(edges)
 
 
+def test_no_task_gets_more_edges_than_the_limit(spark, monkeypatch):
+    limit, solve = 100, strong.find_rings
+
+    def checked(edges):
+        if len(edges) > limit:
+            raise MemoryError(f"{len(edges)} edges in one task")
+        return solve(edges)
+
+    monkeypatch.setattr(strong, "find_rings", checked)
+    sizes = [2, 3, 30, 49, 50, 51, 99, 100] * 6
+    edges = [(str(ring), n, (n + 1) % size) for ring, size in enumerate(sizes) for n in range(size)]
+    found = strong_components(frame(spark, EDGES, edges), limit)
+    assert sorted(map(len, as_sets(found))) == sorted(sizes)
+
+
 def check_settlement(spark, folder):
     debts = connect(folder).sql(PAIRWISE_DEBTS).fetchall()
     transfers = settle_up_transfers(spark, folder).collect()
