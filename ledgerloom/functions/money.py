@@ -10,6 +10,7 @@ BASE_CURRENCY = "EUR"
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 RATE = "decimal(18,8)"
+EXACT_RATE = "decimal(28,18)"
 
 _WHOLE_CENTS = r"^-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
 _DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -38,6 +39,35 @@ def to_cents(value: Column, money_type: str = MONEY) -> Column:
     return F.bround(value, 2).try_cast(money_type)
 
 
+def rounded_rate(rate: Column | str) -> Column:
+    """A rate to the eight decimals that are shown; null if it is too big."""
+    return F.bround(rate, 8).try_cast(RATE)
+
+
+def times_rate(amount: Column, rate: Column) -> Column:
+    """The exact product of money and a rate of up to 18 decimals; null if it is far too big.
+
+    A decimal has room for all digits only if the amount is below ten million. A larger one is
+    multiplied with the whole part and the fraction of the rate separately.
+    """
+    product, whole = "decimal(37,20)", F.floor(rate)
+    fraction = (rate - whole).cast("decimal(18,18)")
+    return F.coalesce(
+        amount.try_cast("decimal(9,2)") * rate,
+        (amount * whole).try_cast(product) + amount * fraction,
+    )
+
+
+def cross_rate(rate: Column, divisor: Column) -> Column:
+    """One rate divided by another, rounded just once to eight decimals; null if it is too big."""
+    scaled, unit = F.abs(rate) * F.lit(10**8).cast("decimal(9,0)"), F.abs(divisor)
+    steps, twice_rest = F.call_function("div", scaled, unit), scaled % unit * 2
+    rounds_up = (twice_rest > unit) | ((twice_rest == unit) & (steps % 2 == 1))
+    size = (steps + rounds_up.cast("int")) * F.lit("1e-8").cast("decimal(8,8)")
+    fits = F.abs(F.try_divide(rate.cast("double"), divisor.cast("double"))) < 2e10
+    return F.when(fits, F.when((rate < 0) == (divisor < 0), size).otherwise(-size).try_cast(RATE))
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))

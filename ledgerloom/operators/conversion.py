@@ -7,13 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_of, report_month
-from ledgerloom.functions.money import BASE_CURRENCY, TOTAL, to_cents, total
+from ledgerloom.functions.money import (
+    BASE_CURRENCY,
+    TOTAL,
+    rounded_rate,
+    times_rate,
+    to_cents,
+    total,
+)
 from ledgerloom.operators.books import (
     ITEM_COLUMNS,
     ITEM_KEY,
+    TRANSACTION_KEY,
     Books,
     items_with_transactions,
 )
+from ledgerloom.operators.hot_groups import spread_join
 from ledgerloom.operators.rates import historical_rates, is_foreign, with_day_rates
 
 
@@ -21,7 +30,7 @@ def converted_amount() -> Column:
     """`amount` in the base currency, given `currency` and `rate`; null if it cannot be priced."""
     amount = F.col("amount")
     return F.when(F.col("currency") == BASE_CURRENCY, amount).otherwise(
-        to_cents(amount * F.col("rate"))
+        to_cents(times_rate(amount, F.col("rate")))
     )
 
 
@@ -55,17 +64,19 @@ def required_rates(books: Books) -> DataFrame:
 def transaction_day_rates(books: Books, rates: DataFrame) -> DataFrame:
     """The rate that a conversion uses for each currency and day, and its age in days."""
     priced = historical_rates(required_rates(books), rates)
-    return priced.withColumn("age_days", F.datediff("txn_date", "rate_date"))
+    return priced.withColumns(
+        {"rate": rounded_rate("rate"), "age_days": F.datediff("txn_date", "rate_date")}
+    )
 
 
 def missing_rates(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """The currencies and days that have no rate, with the `reason` and their transactions."""
+    days = transactions.where(is_foreign()).groupBy("currency", "txn_date")
     return (
-        _with_first_rate_date(transactions, rates)
-        .withColumn("reason", _rate_problem())
+        days.agg(F.count("*").alias("transaction_count"))
+        .join(_first_rate_dates(rates), "currency", "left")
+        .select("currency", "txn_date", _rate_problem().alias("reason"), "transaction_count")
         .where(F.col("reason").isNotNull())
-        .groupBy("currency", "txn_date", "reason")
-        .agg(F.count("*").alias("transaction_count"))
     )
 
 
@@ -118,9 +129,13 @@ def _rated_items(books: Books, rates: DataFrame, how: str) -> DataFrame:
     return items_with_transactions(books.items, with_day_rates(books.transactions, rates), how)
 
 
+def _first_rate_dates(rates: DataFrame) -> DataFrame:
+    return rates.groupBy("currency").agg(F.min("rate_date").alias("first_rate_date"))
+
+
 def _with_first_rate_date(transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    first_dates = rates.groupBy("currency").agg(F.min("rate_date").alias("first_rate_date"))
-    return transactions.join(first_dates, "currency", "left")
+    first_dates = _first_rate_dates(rates)
+    return spread_join(transactions, first_dates, ["currency"], "left", TRANSACTION_KEY)
 
 
 def _rate_problem() -> Column:

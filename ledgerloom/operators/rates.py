@@ -9,35 +9,74 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import BASE_CURRENCY, RATE
+from ledgerloom.functions.money import BASE_CURRENCY, EXACT_RATE, RATE, cross_rate, rounded_rate
 from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, latest_rows, without_keys
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, materialize_as_table
 
+# A JSON string, or a JSON number that does not stand where a key should.
+_JSON_SCALAR = (
+    r'"((?:[^"\\]++|\\.)*+)"'
+    r"|(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
+)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
-def rate_offers(documents: DataFrame) -> DataFrame:
-    """One row for each nonzero JSON number among the `rates` of a well-formed document."""
-    is_number = F.schema_of_variant("member").rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    is_nonzero = F.try_variant_get("member", "$", "double") != 0
-    rate = F.bround(F.try_variant_get("member", "$", "decimal(38,28)"), 8).try_cast(RATE)
+
+def rate_offers(documents: DataFrame, target: str | None = None) -> DataFrame:
+    """One row for each nonzero JSON number among the `rates` of a well-formed document.
+
+    `rate` has eight decimals and `exact_rate` eighteen. Of repeated keys, the last `rates` counts,
+    and the last usable number within it. With a `target`, other currencies are left out.
+    """
+
+    def read(member: Column) -> Column:
+        text = F.regexp_extract(member["value"], r"\A([-+.\deE]++)_\z", 1)
+        size = F.abs(text.try_cast("double"))
+        number = F.when(size.between(1e-28, 1e10), text).when((size > 0) & (size < 1), "0")
+        target_currency = F.substr(member["key"], F.lit(2)).alias("target_currency")
+        return F.struct(target_currency, number.try_cast("decimal(38,28)").alias("number"))
+
+    def is_first(offer: Column, index: Column) -> Column:
+        return F.array_position("offers.target_currency", offer["target_currency"]) == index + 1
+
+    members = F.reverse(F.map_entries(F.from_json("rates", "map<string,string>")))
+    if target is not None:
+        members = F.filter(members, lambda member: member["key"] == f"_{target}")
+    offers = F.filter(F.transform(members, read), lambda x: rounded_rate(x["number"]).isNotNull())
     return (
-        _rate_members(documents)
-        .withColumn("rate", F.when(is_number & is_nonzero, rate))
-        .where(F.col("rate").isNotNull())
-        .select("currency", "target_currency", "rate_date", "rate", "doc_id")
+        _with_rates_text(documents)
+        .withColumn("offers", offers)
+        # Unlike `inline`, the outer form adds no filter that would parse each body a second time.
+        .select("*", F.inline_outer(F.filter("offers", is_first)))
+        .where(F.col("number").isNotNull())
+        .select(
+            "currency",
+            "target_currency",
+            "rate_date",
+            rounded_rate("number").alias("rate"),
+            "doc_id",
+            F.bround("number", 18).cast(EXACT_RATE).alias("exact_rate"),
+        )
     )
 
 
-def _rate_members(documents: DataFrame) -> DataFrame:
-    """Each `member` of the `rates` object, for the bodies that are exactly one JSON value.
+def _with_rates_text(documents: DataFrame) -> DataFrame:
+    """Add the JSON text of `rates`, for the bodies that are exactly one JSON value.
 
-    Spark's parser ignores whatever follows the first value. Inside a list, before a closing
-    marker, such a remainder becomes an error or displaces the marker.
+    Read as text, a number would lose digits and look like a string. So each is first marked: the
+    string "a" becomes "_a", and the number 1.5 becomes "1.5_". And as the parser ignores whatever
+    follows the first value, the body is put in a list, before a key that no marked body can have.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
-    is_whole = F.try_variant_get("listed", "$[1]", "string") == "end"
-    members = F.when(is_whole, F.try_variant_get("listed", "$[0].rates", "map<string,variant>"))
-    parsed = documents.withColumn("listed", listed)
-    return parsed.select("*", F.explode(members).alias("target_currency", "member"))
+    marked = F.regexp_replace("body", _JSON_SCALAR, '"$2_$1"')
+    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(',{"is_end":true}]}'))
+    columns = "values array<struct<_rates: string, is_end: boolean>>, damage string"
+    body, following = (F.get("parsed.values", index) for index in range(2))
+    is_whole = F.col("parsed.damage").isNull() & following["is_end"]
+    parsed = documents.withColumn("parsed", F.from_json(wrapped, columns, _STRICT_JSON))
+    return parsed.withColumn("rates", F.when(is_whole, body["_rates"]))
 
 
 def unusable_documents(documents: DataFrame) -> DataFrame:
@@ -54,10 +93,19 @@ def exchange_rates(documents: DataFrame) -> DataFrame:
     )
 
 
+def rates_into(documents: DataFrame, target: str = BASE_CURRENCY) -> DataFrame:
+    """Exactly what one unit of each other currency was worth in the target, by `rate_date`."""
+    return (
+        rate_offers(documents.where(F.col("currency") != target), target)
+        .groupBy("currency", "rate_date")
+        .agg(F.max_by("exact_rate", "doc_id").alias("rate"))
+        .select("currency", "rate", "rate_date")
+    )
+
+
 def base_rates(documents: DataFrame) -> DataFrame:
-    """What one unit of each foreign currency was worth in the base currency, by `rate_date`."""
-    into_base = exchange_rates(documents).where(F.col("target_currency") == BASE_CURRENCY)
-    return into_base.where(is_foreign()).select("currency", "rate", "rate_date")
+    """The `rates_into` the base currency, stored so that the documents are parsed only once."""
+    return materialize_as_table(rates_into(documents))
 
 
 def is_foreign() -> Column:
@@ -65,15 +113,37 @@ def is_foreign() -> Column:
     return F.col("currency") != BASE_CURRENCY
 
 
-def latest_rates(rates: DataFrame, as_of: date) -> DataFrame:
-    """The base rate of every currency on one day, including the base currency's own rate of 1."""
+def latest_rates(rates: DataFrame, as_of: date, target: str = BASE_CURRENCY) -> DataFrame:
+    """The `rates_into` the target on one day, to eight decimals, with its own rate of 1."""
     identity = rates.sparkSession.range(1, numPartitions=1).select(
-        F.lit(BASE_CURRENCY).alias("currency"),
+        F.lit(target).alias("currency"),
         F.lit(1).cast(RATE).alias("rate"),
         F.lit(as_of).alias("rate_date"),
     )
-    published = rates.where(F.col("rate_date") <= as_of)
-    return latest_rows(published, ["currency"], "rate_date").unionByName(identity)
+    latest = latest_rows(rates.where(F.col("rate_date") <= as_of), ["currency"], "rate_date")
+    return latest.withColumn("rate", rounded_rate("rate")).unionByName(identity)
+
+
+def pair_rates(pairs: DataFrame, documents: DataFrame, as_of: date) -> DataFrame:
+    """Add the latest `rate` from each `currency` to its `target_currency`, to eight decimals.
+
+    Where the service has never quoted the pair, the rate goes through the base currency.
+    """
+    pair = ["currency", "target_currency"]
+    offers = rate_offers(documents.where(F.col("rate_date") <= as_of))
+    quotes = materialize_as_table(
+        latest_rows(offers, pair, "rate_date", "doc_id").select(*pair, "exact_rate")
+    )
+    in_base = quotes.where(F.col("target_currency") == BASE_CURRENCY).drop("target_currency")
+    rated = pairs.join(quotes, pair, "left")
+    for side in pair:
+        rated = rated.join(in_base.toDF(side, f"{side}_in_base"), side, "left")
+    through_base = cross_rate(
+        *(F.when(F.col(n) == BASE_CURRENCY, 1).otherwise(F.col(f"{n}_in_base")) for n in pair)
+    )
+    own = F.when(F.col("currency") == F.col("target_currency"), F.lit(1).cast(RATE))
+    rate = F.coalesce(own, rounded_rate("exact_rate"), through_base)
+    return rated.select(*pairs.columns, rate.alias("rate"))
 
 
 def historical_rates(days: DataFrame, rates: DataFrame) -> DataFrame:
@@ -106,7 +176,6 @@ def with_day_rates(
     depend on the ledgers. If it is small enough it is broadcast, and the transactions are not
     shuffled. Otherwise only the days in use are priced, and joined back.
     """
-    rates = materialize(rates)
     currency_count, first_day, last_day = rates.agg(
         F.count_distinct("currency"), F.min("rate_date"), F.max("rate_date")
     ).first()

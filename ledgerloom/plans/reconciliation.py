@@ -11,7 +11,7 @@ from ledgerloom.operators import debts, reconciliation
 from ledgerloom.operators.books import ADJUSTMENT
 from ledgerloom.operators.directories import new_reserved_subcategories
 from ledgerloom.operators.posting import as_books
-from ledgerloom.operators.rates import base_rates, latest_rates
+from ledgerloom.operators.rates import latest_rates, rates_into
 from ledgerloom.session import materialize
 from ledgerloom.sources.table_folder import Changes, TableFolder, fact_tables
 
@@ -32,8 +32,9 @@ def run_reconciliation(
     ledger = TableFolder(spark, ledger_folder)
     books = ledger.books()
     items = reconciliation.items_by_kind(books)
-    rates = latest_rates(base_rates(TableFolder(spark, rate_folder)["rate_docs"]), as_of)
-    balances = debts.valued_balances(TableFolder(spark, feed_folder)["friend_feed"], rates)
+    rates = latest_rates(rates_into(TableFolder(spark, rate_folder)["rate_docs"]), as_of)
+    friends = TableFolder(spark, feed_folder)["friend_feed"]
+    balances = materialize(debts.valued_balances(friends, rates))
     found = reconciliation.unrecorded_amounts(ledger["ledgers"], items, balances)
     gaps = materialize(reconciliation.with_adjustment_id(found, books))
     adjustments = as_books(reconciliation.post_adjustments(gaps, as_of), ADJUSTMENT)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.money import BASE_CURRENCY
 from ledgerloom.operators import conversion, rates
 from ledgerloom.plans.conversion import run_conversion
 from ledgerloom.plans.loading import load_rates
@@ -22,9 +23,12 @@ def load_exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
     return load_rates(spark, folder, scratch_folder(spark))["exchange_rates"]
 
 
-def latest_rates(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The rate into the base currency at which each currency's open debts are valued."""
-    return rates.latest_rates(rates.base_rates(TableFolder(spark, folder)["rate_docs"]), as_of)
+def latest_rates(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, target: str = BASE_CURRENCY
+) -> DataFrame:
+    """The rate into the target currency at which each currency's open debts are valued."""
+    published = rates.rates_into(TableFolder(spark, folder)["rate_docs"], target)
+    return rates.latest_rates(published, as_of, target)
 
 
 def transaction_day_rates(spark: SparkSession, folder: str) -> DataFrame:

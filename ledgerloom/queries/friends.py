@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import circles, debts
-from ledgerloom.operators.rates import base_rates, latest_rates
+from ledgerloom.operators import circles, debts, positions
+from ledgerloom.operators.rates import latest_rates, rates_into
 from ledgerloom.queries.defaults import AS_OF
 from ledgerloom.sources.table_folder import TableFolder
 
@@ -20,6 +20,13 @@ def net_debt_total(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
     return debts.net_debt_total(_valued_balances(spark, folder, as_of))
 
 
+def home_currency_positions(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each owner's real balance and net debt in the currency that they mostly use."""
+    tables = TableFolder(spark, folder)
+    needed = ("ledgers", "ledger_transactions", "friend_feed", "rate_docs")
+    return positions.home_positions(*(tables[name] for name in needed), as_of)
+
+
 def friend_balance_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of owners whose ledgers disagree about what one owes the other."""
     return debts.balance_mismatches(TableFolder(spark, folder)["friend_feed"])
@@ -43,5 +50,5 @@ def settle_up_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def _valued_balances(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     tables = TableFolder(spark, folder)
-    rates = latest_rates(base_rates(tables["rate_docs"]), as_of)
+    rates = latest_rates(rates_into(tables["rate_docs"]), as_of)
     return debts.valued_balances(tables["friend_feed"], rates)

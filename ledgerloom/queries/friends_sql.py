@@ -72,3 +72,42 @@ JOIN rings debtor ON debtor.currency = owing.currency AND debtor.user_id = debto
 JOIN rings creditor ON creditor.currency = owing.currency AND creditor.user_id = creditor_id
 WHERE debtor.ring_id = creditor.ring_id
 GROUP BY ALL"""
+
+HOME_CURRENCY_POSITIONS = f"""
+WITH {BALANCES}, {RATES},
+homes AS (
+    SELECT ledger_id, fact_balance, coalesce(currency, 'EUR') AS home
+    FROM ledgers LEFT JOIN (
+        SELECT ledger_id, currency FROM ledger_transactions
+        WHERE origin = 'feed' AND currency IS NOT NULL GROUP BY ledger_id, currency
+        QUALIFY row_number() OVER (PARTITION BY ledger_id ORDER BY count(*) DESC, currency) = 1
+    ) USING (ledger_id)),
+quotes AS (
+    SELECT currency, target_currency,
+           CAST(CAST(number AS DECIMAL(22,12)) * CAST(1e12 AS DECIMAL(13,0)) AS HUGEINT) AS units
+    FROM members WHERE number <> 0 AND abs(number) < 1e10 AND currency <> target_currency
+      AND rate_date <= DATE '2025-03-01'
+    QUALIFY row_number() OVER (
+        PARTITION BY currency, target_currency ORDER BY rate_date DESC, doc_id DESC) = 1
+    UNION SELECT home, home, 1000000000000 FROM (SELECT home FROM homes UNION SELECT 'EUR')),
+fractions AS (
+    SELECT * FROM (
+        SELECT currency, target_currency AS home, units * 100000000 AS above,
+               1000000000000 AS below, 0 AS detours FROM quotes
+        UNION ALL
+        SELECT a.currency, b.currency, a.units * 100000000, b.units, 1 FROM quotes a, quotes b
+        WHERE a.target_currency = 'EUR' AND b.target_currency = 'EUR')
+    QUALIFY detours = min(detours) OVER (PARTITION BY currency, home)),
+home_rates AS (
+    SELECT currency, home, 0.00000001 * TRY_CAST(
+        above // below + CAST(2 * (above % below) + above // below % 2 > below AS INTEGER)
+        AS DECIMAL(18,0)) AS rate
+    FROM fractions)
+SELECT ledger_id, homes.home AS home_currency,
+       {cents("any_value(CAST(fact_balance AS DECIMAL(28,2)) * euro.rate)")} AS real_balance,
+       {cents("-coalesce(sum(CAST(amount AS DECIMAL(28,2)) * debt.rate), 0)")} AS net_debt,
+       count(amount) - count(debt.rate) AS unpriced_count
+FROM homes LEFT JOIN balances USING (ledger_id)
+LEFT JOIN home_rates euro ON euro.currency = 'EUR' AND euro.home = homes.home
+LEFT JOIN home_rates debt ON debt.currency = balances.currency AND debt.home = homes.home
+GROUP BY ledger_id, homes.home"""
