@@ -20,8 +20,9 @@ from ledgerloom.operators.books import (
 )
 from ledgerloom.operators.directories import subcategory_name_index
 from ledgerloom.operators.feed import explode_shares, live_expenses, normalize_expenses, paid_total
+from ledgerloom.operators.hot_groups import spread_join
 from ledgerloom.operators.keyed import latest_rows, without_keys
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize_as_table
 
 
 def listed_expenses(feed: DataFrame) -> DataFrame:
@@ -71,41 +72,46 @@ def unreadable_shares(expenses: DataFrame) -> DataFrame:
     return unreadable.select(*ITEM_KEY, "user_id", "paid_share")
 
 
-def deleted_transactions(
+def unreplaced_transactions(
     transactions: DataFrame, listed: DataFrame, ledgers: DataFrame
 ) -> DataFrame:
-    """The stored expenses that a complete pull no longer lists as live."""
-    unlisted = without_keys(transactions.where(from_feed()), listed, TRANSACTION_KEY)
-    return unlisted.join(ledgers.where("synced"), "ledger_id", "left_semi")
+    """The stored transactions that the feed does not replace, and whether each `is_deleted`."""
+    is_replaced = F.col("is_replaced")
+    marks = listed.select(*TRANSACTION_KEY, F.col("txn_date").isNotNull().alias("is_replaced"))
+    left = transactions.join(marks, TRANSACTION_KEY, "left").where(~is_replaced.eqNullSafe(True))
+    is_deleted = from_feed() & is_replaced.isNull() & F.col("synced").eqNullSafe(True)
+    pulled = _with_synced(left, ledgers, census=transactions)
+    return pulled.select(*transactions.columns, is_deleted.alias("is_deleted"))
 
 
-def outdated_keys(transactions: DataFrame, listed: DataFrame, ledgers: DataFrame) -> DataFrame:
-    """The keys whose stored transaction and items a sync removes, to replace them or for good."""
-    deleted = deleted_transactions(transactions, listed, ledgers)
-    return bookable(listed).select(*TRANSACTION_KEY).union(deleted.select(*TRANSACTION_KEY))
+def deleted_transactions(unreplaced: DataFrame) -> DataFrame:
+    """The stored expenses that a complete pull no longer lists as live."""
+    return unreplaced.where("is_deleted").drop("is_deleted")
 
 
 def upsert_transactions(
-    transactions: DataFrame, listed: DataFrame, outdated: DataFrame, category_tree: DataFrame
+    unreplaced: DataFrame, listed: DataFrame, category_tree: DataFrame
 ) -> DataFrame:
     """The transaction table after a sync."""
-    kept = without_keys(transactions, outdated, TRANSACTION_KEY)
+    kept = unreplaced.where(~F.col("is_deleted")).drop("is_deleted")
     return kept.unionByName(as_transactions(bookable(listed), category_tree))
 
 
-def replace_items(items: DataFrame, listed: DataFrame, outdated: DataFrame) -> DataFrame:
+def replace_items(items: DataFrame, listed: DataFrame, unreplaced: DataFrame) -> DataFrame:
     """The item table after a sync. An expense that comes back without shares loses its items."""
-    return without_keys(items, outdated, TRANSACTION_KEY).unionByName(as_items(bookable(listed)))
+    booked, deleted = bookable(listed), deleted_transactions(unreplaced)
+    outdated = booked.select(*TRANSACTION_KEY).union(deleted.select(*TRANSACTION_KEY))
+    return without_keys(items, outdated, TRANSACTION_KEY).unionByName(as_items(booked))
 
 
 def sync_books(
     books: Books, listed: DataFrame, ledgers: DataFrame, category_tree: DataFrame
 ) -> Books:
     """Both fact tables after a sync with the result of `listed_expenses`."""
-    outdated = materialize(outdated_keys(books.transactions, listed, ledgers))
+    unreplaced = materialize_as_table(unreplaced_transactions(books.transactions, listed, ledgers))
     return Books(
-        upsert_transactions(books.transactions, listed, outdated, category_tree),
-        replace_items(books.items, listed, outdated),
+        upsert_transactions(unreplaced, listed, category_tree),
+        replace_items(books.items, listed, unreplaced),
     )
 
 
@@ -146,6 +152,12 @@ def change_log(books: Books, feed: DataFrame, ledgers: DataFrame) -> DataFrame:
         )
     )
     outcome = F.coalesce("if_live", F.when(F.col("synced"), F.col("if_synced")), F.lit("keep"))
-    return compared.join(ledgers, "ledger_id", "left").select(
+    census = books.transactions.select("ledger_id").union(feed.select("ledger_id"))
+    return _with_synced(compared, ledgers, census).select(
         *TRANSACTION_KEY, outcome.alias("outcome"), "feed_pos"
     )
+
+
+def _with_synced(rows: DataFrame, ledgers: DataFrame, census: DataFrame) -> DataFrame:
+    pulls = ledgers.select("ledger_id", "synced")
+    return spread_join(rows, pulls, ["ledger_id"], "left", ["transaction_id"], census)

@@ -27,9 +27,9 @@ def replace_synced_items(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish the item table alone from the feed's lists of shares."""
     tables = working_copy(spark, folder)
     listed = materialize(sync.listed_expenses(tables["expense_feed"]))
-    outdated = sync.outdated_keys(tables["ledger_transactions"], listed, tables["ledgers"])
+    unreplaced = _unreplaced(tables, listed)
     results = {
-        "ledger_items": sync.replace_items(tables["ledger_items"], listed, outdated),
+        "ledger_items": sync.replace_items(tables["ledger_items"], listed, unreplaced),
         "unreadable_shares": sync.unreadable_shares(sync.bookable(listed)),
     }
     return tables.publish(Changes(replace=results))["ledger_items"]
@@ -52,7 +52,7 @@ def deleted_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored transactions that a sync would delete, in full, so that they can be archived."""
     tables = TableFolder(spark, folder)
     listed = feed.normalize_expenses(feed.live_expenses(tables["expense_feed"]))
-    return sync.deleted_transactions(tables["ledger_transactions"], listed, tables["ledgers"])
+    return sync.deleted_transactions(_unreplaced(tables, listed))
 
 
 def merge_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +121,7 @@ def publish_ledger_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Check and write the stored tables as a new snapshot, and total what is read back from it."""
     copy = copy_ledger(spark, folder, scratch_folder(spark))
     return audit.control_totals(copy.books(), copy["ledger_groups"], copy["ledger_users"])
+
+
+def _unreplaced(tables: TableFolder, listed: DataFrame) -> DataFrame:
+    return sync.unreplaced_transactions(tables["ledger_transactions"], listed, tables["ledgers"])
