@@ -14,6 +14,7 @@ from ledgerloom.functions.kinds import forecast_kind, is_expense, is_income
 from ledgerloom.functions.money import TOTAL, or_zero, total
 from ledgerloom.operators.books import TRANSACTION_KEY, Books, with_listed_id
 from ledgerloom.operators.conversion import valued_items
+from ledgerloom.operators.hot_groups import spread_join
 from ledgerloom.operators.recurrence import (
     expand_schedules,
     is_recurring,
@@ -21,7 +22,7 @@ from ledgerloom.operators.recurrence import (
     with_occurrence_count,
 )
 from ledgerloom.operators.report import report_rows
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.session import materialize, shuffle_partitions
 
 MAX_FORECAST_YEARS = 5
 
@@ -89,7 +90,8 @@ def recurring_schedules(
     people paid; `committed_spending` shows by how much. An item without a value counts as 0.
     """
     recurring = classify_for_forecast(books.transactions, subcategories)
-    return valued_items(Books(recurring, first_item_per_transaction(books.items)), rates).select(
+    first_items = first_item_per_transaction(_recurring_items(books))
+    return valued_items(Books(recurring, first_items), rates).select(
         *TRANSACTION_KEY,
         "kind",
         "repeat_interval",
@@ -101,7 +103,8 @@ def recurring_schedules(
 
 def payment_calendar(schedules: DataFrame, ledgers: DataFrame, start: date) -> DataFrame:
     """Each income and expense that falls due within its ledger's horizon."""
-    counted = _counted(schedules).join(forecast_horizons(ledgers, start), "ledger_id")
+    counted, horizons = materialize(_counted(schedules)), forecast_horizons(ledgers, start)
+    counted = spread_join(counted, horizons, ["ledger_id"], "inner", ["transaction_id"])
     payments = expand_schedules(_spread(counted, *TRANSACTION_KEY), F.lit(start), F.col("end_day"))
     return payments.select(*TRANSACTION_KEY, "due_date", "kind", "amount")
 
@@ -120,6 +123,7 @@ def daily_flows(schedules: DataFrame, ledgers: DataFrame, start: date) -> DataFr
             total("amount", where=is_income()).alias("incomes"),
             total("amount", where=is_expense()).alias("expenses"),
             F.count_if("is_unpriced").alias("unpriced_count"),
+            F.count("*").alias("payment_count"),
         )
     )
     # A schedule without interval or amount gives every ledger a row on its first day.
@@ -131,7 +135,7 @@ def daily_flows(schedules: DataFrame, ledgers: DataFrame, start: date) -> DataFr
         .agg(
             total("incomes").alias("incomes"),
             total("expenses").alias("expenses"),
-            or_zero(F.sum("unpriced_count")).alias("unpriced_count"),
+            *(or_zero(F.sum(name)).alias(name) for name in ("unpriced_count", "payment_count")),
         )
     )
 
@@ -210,7 +214,7 @@ def committed_spending(
         "all_items_total": total("base_amount"),
         "owner_total": total("base_amount", where=F.col("user_id") == F.col("ledger_id")),
     }
-    amounts = books.items.groupBy(*TRANSACTION_KEY).agg(
+    amounts = _recurring_items(books).groupBy(*TRANSACTION_KEY).agg(
         *(amount.alias(name) for name, amount in per_occurrence.items())
     )
     expenses = classify_for_forecast(books.transactions, subcategories).where(is_expense())
@@ -269,6 +273,12 @@ def backtest(
     )
 
 
+def _recurring_items(books: Books) -> DataFrame:
+    """Few transactions recur, so the other items are dropped before any are aggregated."""
+    recurring = books.transactions.where(is_recurring("repeat_interval"))
+    return books.items.join(recurring, TRANSACTION_KEY, "left_semi")
+
+
 def _counted(schedules: DataFrame) -> DataFrame:
     return schedules.where(F.col("kind").isNotNull())
 

@@ -34,7 +34,8 @@ def daily_flows(spark: SparkSession, folder: str, start: date = AS_OF) -> DataFr
     """The days on which a forecast expects payments, and how many of those have no value yet."""
     tables = TableFolder(spark, folder)
     flows = forecast.daily_flows(_schedules(tables), tables["ledgers"], start)
-    return flows.select("ledger_id", "due_date", "incomes", "expenses", "unpriced_count")
+    payment_days = flows.where(F.col("payment_count") > 0)
+    return payment_days.select("ledger_id", "due_date", "incomes", "expenses", "unpriced_count")
 
 
 def forecast_checkpoints(spark: SparkSession, folder: str, start: date = AS_OF) -> DataFrame:

@@ -64,7 +64,7 @@ SELECT ledger_id, due_date, {total("amount", "kind = 'Income'")} AS incomes,
        {total("amount", "kind = 'Expense'")} AS expenses,
        count(kind) FILTER (WHERE base_amount IS NULL) AS unpriced_count
 FROM days LEFT JOIN occurrences USING (ledger_id, due_date)
-GROUP BY ledger_id, due_date HAVING count(kind) > 0 OR due_date = {_START}"""
+GROUP BY ledger_id, due_date HAVING count(kind) > 0"""
 
 FORECAST_CHECKPOINTS = f"""
 WITH RECURSIVE {_forecast()}
