@@ -41,6 +41,7 @@ JOBS = {
 
 STREAMS = {
     "sync": bookkeeping.start_sync,
+    "reporting": bookkeeping.start_reporting,
     "income": bookkeeping.start_income,
     "pricing": bookkeeping.start_pricing,
     "rates": monitors.start_rates,

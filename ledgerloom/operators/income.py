@@ -10,7 +10,8 @@ from ledgerloom.functions.kinds import INCOME_SOURCES, is_income, reserved_name
 from ledgerloom.functions.literals import look_up
 from ledgerloom.functions.money import TOTAL, parse_money, total
 from ledgerloom.functions.text import trimmed
-from ledgerloom.operators.books import ONE_TIME, TRANSACTION_KEY
+from ledgerloom.operators.books import ONE_TIME, TRANSACTION_KEY, Books
+from ledgerloom.operators.hot_groups import spread_join
 from ledgerloom.operators.posting import with_next_ids
 from ledgerloom.operators.recurrence import expand_schedules
 
@@ -57,8 +58,7 @@ def validate_income_entries(entries: DataFrame, ledgers: DataFrame) -> DataFrame
     """`read_entries`, with an unknown ledger as the foremost reason to reject an entry."""
     known = ledgers.select("ledger_id", F.lit(True).alias("is_known"))
     return (
-        read_entries(entries)
-        .join(known, "ledger_id", "left")
+        spread_join(read_entries(entries), known, ["ledger_id"], "left", ["entry_id"], entries)
         .withColumn("reason", F.when(F.col("is_known"), F.col("reason")).otherwise("ledger"))
         .drop("is_known")
     )
@@ -82,9 +82,9 @@ def valid_entries(checked: DataFrame) -> DataFrame:
     )
 
 
-def post_income(valid: DataFrame, transactions: DataFrame) -> DataFrame:
+def post_income(valid: DataFrame, books: Books) -> DataFrame:
     """The posting of each valid entry. Ids follow the order in which the entries were typed."""
-    return with_next_ids(valid, transactions, "entry_id").select(
+    return with_next_ids(valid, books, "entry_id").select(
         "entry_id",
         *TRANSACTION_KEY,
         "txn_date",

@@ -1,6 +1,9 @@
 """Picking, matching and replacing rows by key."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,10 @@ MAX_BROADCAST_ROWS = 1_000_000
 # In the rows of an upsert, this column marks the keys to delete.
 REMOVED = "removed"
 
+# A lookup gives the scan at most this many ranges per id, found on a grid of this many cells.
+_MAX_ID_RANGES = 16
+_ID_CELLS = 4096
+
 
 def latest_rows(frame: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The row of each key that comes last by `order`, in which null comes before any value.
@@ -52,21 +59,47 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps those rows of a large table that have one of the `keys`.
 
     The keys are measured first. If they are few enough they are broadcast, so the table is not
-    shuffled. The range of their ids goes to the scan, which then skips the files of older ids.
+    shuffled. The ranges in which their ids cluster go to the scan, which then skips the files
+    between them. So one old id among the recent ones adds just the files that may hold it.
     """
     ids = [name for name, data_type in keys.dtypes if data_type == "bigint"]
-    bounds = (F.struct(F.min(name), F.max(name)) for name in ids)
-    key_count, *ranges = keys.agg(F.count("*"), *bounds).first()
+    spans = (F.max(name).cast("double") - F.min(name) for name in ids)
+    key_count, *widths = keys.agg(F.count("*"), *spans).first()
     wanted = F.broadcast(keys) if key_count <= MAX_BROADCAST_ROWS else keys
+    conditions = _id_conditions(keys, dict(zip(ids, widths, strict=True)))
 
     def matching(table: DataFrame) -> DataFrame:
-        for name, (lowest, highest) in zip(ids, ranges, strict=True):
-            table = table.where(F.col(name).between(lowest, highest) | F.col(name).isNull())
-        return null_safe_join(table, wanted, keys.columns, "left_semi")
+        narrowed = reduce(lambda rows, condition: rows.where(condition), conditions, table)
+        return null_safe_join(narrowed, wanted, keys.columns, "left_semi")
 
     return matching
 
 
+def _id_conditions(keys: DataFrame, widths: dict[str, float | None]) -> list[Column]:
+    """For each id column, a few ranges that cover its values and leave out the widest gaps."""
+    if not widths:
+        return []
+    placed = (
+        F.struct(
+            F.lit(name).alias("name"),
+            F.col(name).alias("id"),
+            F.floor(F.col(name) / (1 + (width or 0) / _ID_CELLS)).alias("cell"),
+        )
+        for name, width in widths.items()
+    )
+    cells = keys.select(F.inline(F.array(*placed))).dropna().groupBy("name", "cell")
+    occupied = sorted(cells.agg(F.min("id").alias("low"), F.max("id").alias("high")).collect())
+
+    def covering(name: str) -> Column:
+        own = [cell for cell in occupied if cell.name == name]
+        by_gap = sorted(range(1, len(own)), key=lambda at: own[at - 1].high - own[at].low)
+        cuts = sorted({0, *by_gap[: _MAX_ID_RANGES - 1], len(own)})
+        ranges = (F.col(name).between(own[a].low, own[b - 1].high) for a, b in pairwise(cuts))
+        return reduce(or_, ranges, F.col(name).isNull())
+
+    return [covering(name) for name in widths]
+
+
 def with_removals(rows: DataFrame, removed_keys: DataFrame) -> DataFrame:
     """An upsert that writes `rows` and deletes the rows with the `removed_keys`."""
     removals = removed_keys.withColumn(REMOVED, F.lit(True))
@@ -93,3 +126,9 @@ def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
         .where(~before.eqNullSafe(after))
         .select(*key, "after.*", change.alias("change"))
     )
+
+
+def upserts_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The smallest upsert that turns one table into the other."""
+    changed = changed_rows(old, new, key)
+    return changed.withColumn(REMOVED, F.col("change") == "remove").drop("change")

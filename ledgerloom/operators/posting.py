@@ -12,13 +12,17 @@ from ledgerloom.operators.books import TRANSACTION_KEY, Books
 from ledgerloom.operators.hot_groups import SplitGroups, sum_of
 
 
-def lowest_local_ids(taken: DataFrame) -> DataFrame:
-    """The `lowest_id` of each ledger that has a negative `transaction_id` in `taken`."""
-    local = taken.where(F.col("transaction_id") < 0)
+def lowest_local_ids(taken: Books) -> DataFrame:
+    """The `lowest_id` of each ledger that has a negative `transaction_id`.
+
+    Ids that only items use count as taken too, since a posting would adopt those items.
+    """
+    keys = taken.transactions.select(*TRANSACTION_KEY).union(taken.items.select(*TRANSACTION_KEY))
+    local = keys.where(F.col("transaction_id") < 0)
     return local.groupBy("ledger_id").agg(F.min("transaction_id").alias("lowest_id"))
 
 
-def with_next_id(postings: DataFrame, taken: DataFrame) -> DataFrame:
+def with_next_id(postings: DataFrame, taken: Books) -> DataFrame:
     """Give the single posting of each ledger the first negative id below those taken."""
     return (
         postings.join(lowest_local_ids(taken), "ledger_id", "left")
@@ -27,7 +31,7 @@ def with_next_id(postings: DataFrame, taken: DataFrame) -> DataFrame:
     )
 
 
-def with_next_ids(postings: DataFrame, taken: DataFrame, order: str) -> DataFrame:
+def with_next_ids(postings: DataFrame, taken: Books, order: str) -> DataFrame:
     """Give a ledger's postings consecutive negative ids below those taken, by the column `order`.
 
     Each ledger's lowest id leads its postings as one more row of a running sum. That spares a

@@ -79,13 +79,8 @@ def unrecorded_amounts(ledgers: DataFrame, items: DataFrame, balances: DataFrame
 
 
 def with_adjustment_id(gaps: DataFrame, books: Books) -> DataFrame:
-    """Add the `transaction_id` under which each gap is to be posted.
-
-    Ids that only items use count as taken too. An adjustment under such an id would adopt those
-    items and so open a new gap.
-    """
-    taken = books.transactions.select(*TRANSACTION_KEY).union(books.items.select(*TRANSACTION_KEY))
-    return with_next_id(gaps, taken)
+    """Add the `transaction_id` under which each gap is to be posted."""
+    return with_next_id(gaps, books)
 
 
 def post_adjustments(gaps: DataFrame, as_of: date) -> DataFrame:

@@ -62,15 +62,21 @@ def fold_old_months(condensed: DataFrame, months: int = REPORT_MONTHS) -> DataFr
     return condense(_with_recency(condensed).withColumns(details))
 
 
-def monthly_totals(rows: DataFrame) -> DataFrame:
+def monthly_totals(rows: DataFrame, *more_totals: Column) -> DataFrame:
     """`income` and `expenses` of each ledger in every `month` that has report rows."""
     return rows.groupBy("ledger_id", "month").agg(
         total("amount_eur", where=is_income()).alias("income"),
         total("amount_eur", where=is_expense()).alias("expenses"),
         F.sum("unpriced_count").alias("unpriced_count"),
+        *more_totals,
     )
 
 
+def stored_monthly_totals(rows: DataFrame) -> DataFrame:
+    """`monthly_totals` as their table keeps them. `row_count` shows when a month falls empty."""
+    return with_month_text(monthly_totals(rows, F.count("*").alias("row_count")))
+
+
 def with_month_text(frame: DataFrame) -> DataFrame:
     """Put the text `report_month` in the place of the date `month`."""
     return frame.select(*(report_month() if name == "month" else name for name in frame.columns))
@@ -103,6 +109,17 @@ def last_n_months(aggregates: DataFrame, months: int = REPORT_MONTHS) -> DataFra
     return _with_recency(aggregates).where(F.col("recency") <= months)
 
 
+def recent_totals(monthly: DataFrame, months: int = REPORT_MONTHS) -> DataFrame:
+    """The sums of each ledger's latest `monthly_totals`, and which months they span."""
+    latest = with_month_text(last_n_months(monthly, months))
+    return latest.groupBy("ledger_id").agg(
+        F.min("report_month").alias("first_month"),
+        F.max("report_month").alias("last_month"),
+        total("income").alias("income"),
+        total("expenses").alias("expenses"),
+    )
+
+
 def monthly_statement(monthly: DataFrame, months: int = REPORT_MONTHS) -> DataFrame:
     """The latest of the `monthly_totals`, each beside the ledger's totals of all time."""
     ledger = Window.partitionBy("ledger_id")

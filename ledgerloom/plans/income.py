@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.kinds import INCOME_SOURCES
 from ledgerloom.operators import directories, income
-from ledgerloom.operators.books import MANUAL
+from ledgerloom.operators.books import MANUAL, Books
 from ledgerloom.operators.keyed import without_keys
 from ledgerloom.operators.posting import as_books
 from ledgerloom.session import materialize
@@ -27,23 +27,24 @@ def run_income(
     entries = TableFolder(spark, entry_folder)["income_entries"]
     checked = materialize(income.validate_income_entries(entries, ledger["ledgers"]))
     changes = Changes(
-        append=income_appends(checked, ledger, F.lit(run_time)),
+        append=income_appends(checked, ledger, ledger.books(), F.lit(run_time)),
         replace={"rejected_income": income.rejected_entries(checked)},
     )
     return ledger.publish(changes, marks)
 
 
 def income_appends(
-    checked: DataFrame, ledger: TableFolder, posted_at: Column
+    checked: DataFrame, ledger: TableFolder, books: Books, posted_at: Column
 ) -> dict[str, DataFrame]:
     """The rows that posting the checked entries adds to each table.
 
     `posted_income` remembers which entry became which transaction. It is published together with
-    the books, so an entry that it lists has been posted and is passed over.
+    the books, so an entry that it lists has been posted and is passed over. `books` has to cover
+    the ledgers of the entries.
     """
     valid = income.valid_entries(checked)
     unposted = without_keys(valid, ledger.lookup("posted_income", valid), ["entry_id"])
-    postings = materialize(income.post_income(unposted, ledger["ledger_transactions"]))
+    postings = materialize(income.post_income(unposted, books))
     return fact_tables(as_books(postings.withColumn("updated_at", posted_at), MANUAL)) | {
         "posted_income": postings,
         "categories": directories.new_reserved_categories(ledger.or_empty("categories")),

@@ -35,7 +35,7 @@ def run_onboarding(
     tables = {
         "ledger_transactions": sync.as_transactions(expenses, tree),
         "ledger_items": shares.select(*ITEM_COLUMNS),
-        "monthly_totals": report.with_month_text(report.monthly_totals(rows)),
+        "monthly_totals": report.stored_monthly_totals(rows),
         "undated_expenses": undated_expenses(feed),
     }
     return ledger.publish(Changes(replace=tables, append=names))

@@ -1,46 +1,105 @@
 """The refresh job: from the expense feed straight to stored monthly totals."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import report
-from ledgerloom.operators.books import Books
+from ledgerloom.operators.books import ITEM_KEY, TRANSACTION_KEY, Books
 from ledgerloom.operators.conversion import convert_items
-from ledgerloom.operators.keyed import REMOVED, changed_rows
+from ledgerloom.operators.keyed import apply_upserts, changed_rows, upserts_between
 from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.sync import new_tree_names, sync_expenses
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize_as_table, run_together
 from ledgerloom.sources.catalog import TABLES
-from ledgerloom.sources.table_folder import Changes, TableFolder, fact_tables
+from ledgerloom.sources.table_folder import FACT_TABLES, Changes, TableFolder, fact_tables
+
+_FACT_KEYS = (TRANSACTION_KEY, ITEM_KEY)
+_MONTH_KEY = TABLES["monthly_totals"].key
 
 
 def run_refresh(
     spark: SparkSession, feed_folder: str, rate_folder: str, ledger_folder: str
 ) -> TableFolder:
-    """Sync and convert the expenses in one step, then bring `monthly_totals` up to date."""
+    """Sync and convert the expenses, and bring `monthly_totals` up to date, all in one snapshot.
+
+    The feed lists every expense and a corrected rate can reach any item, so all are compared. But
+    only the rows whose values differ are written, and only their transactions are totalled.
+    """
     feeds, ledger = TableFolder(spark, feed_folder), TableFolder(spark, ledger_folder)
     synced, findings = sync_expenses(feeds, ledger)
     rates = base_rates(TableFolder(spark, rate_folder)["rate_docs"])
-    books = Books(synced.transactions, convert_items(synced, rates))
-    ledger.publish(
-        Changes(replace=fact_tables(books) | findings, append=new_tree_names(feeds, ledger))
-    )
-    return update_monthly_totals(spark, ledger_folder)
+    fresh = Books(synced.transactions, convert_items(synced, rates))
+    differences = map(upserts_between, _stored_books(ledger), fresh, _FACT_KEYS)
+    upserts = Books(*run_together(spark, (partial(materialize_as_table, d) for d in differences)))
+    changes = booking_changes(ledger, upserts, new_tree_names(feeds, ledger))
+    return ledger.publish(changes | Changes(replace=findings))
 
 
 def update_monthly_totals(spark: SparkSession, ledger_folder: str) -> TableFolder:
-    """Write the ledger months whose totals changed, and remove those that became empty.
+    """Total the whole books, write the months that differ, and remove those that became empty."""
+    ledger = TableFolder(spark, ledger_folder)
+    fresh = _totals(ledger.books(), ledger["subcategories"])
+    return ledger.publish(_month_changes(ledger.or_empty("monthly_totals"), fresh))
 
-    `monthly_changes` lists them, so that only their reports need to go out again. Changes are
-    found by comparing totals. A sync replaces every listed expense and a corrected rate can reach
-    any month, so tracking the touched rows would narrow nothing down.
+
+def booking_changes(
+    ledger: TableFolder, upserts: Books, new_names: Mapping[str, DataFrame]
+) -> Changes:
+    """Apply upserts to the books, add the `new_tree_names`, and keep `monthly_totals` in step.
+
+    What the touched transactions had added is taken back, and what they add now is put in. Only if
+    another job has changed the books since the totals were written are all months totalled afresh.
     """
-    ledger = TableFolder(spark, ledger_folder)
-    stored = ledger.or_empty("monthly_totals")
-    rows = report.report_rows(ledger.books(), ledger["subcategories"])
-    fresh = report.with_month_text(report.monthly_totals(rows))
-    changed = materialize(changed_rows(stored, fresh, TABLES["monthly_totals"].key))
-    upserts = changed.withColumn(REMOVED, F.col("change") == "remove").drop("change")
-    return ledger.publish(
-        Changes(upsert={"monthly_totals": upserts}, replace={"monthly_changes": changed})
-    )
+    known = ledger.or_empty("subcategories")
+    added = materialize_as_table(new_names["subcategories"])
+    listed = known.unionByName(added)
+    if ledger.is_current("monthly_totals", *FACT_TABLES, "subcategories"):
+        before = ledger.lookup_books(_touched_keys(ledger, upserts, added))
+        gained, lost = _totals(_after(before, upserts), listed), _totals(before, known)
+        net = materialize_as_table(_add_totals(gained, lost, sign=-1))
+        stored = ledger.lookup("monthly_totals", net)
+        fresh = _add_totals(stored, net, sign=1).where(F.col("row_count") > 0)
+    else:
+        stored = ledger.or_empty("monthly_totals")
+        fresh = _totals(_after(_stored_books(ledger), upserts), listed)
+    return _month_changes(stored, fresh) | Changes(upsert=fact_tables(upserts), append=new_names)
+
+
+def _stored_books(ledger: TableFolder) -> Books:
+    return Books(*map(ledger.or_empty, FACT_TABLES))
+
+
+def _after(books: Books, upserts: Books) -> Books:
+    return Books(*map(apply_upserts, books, upserts, _FACT_KEYS))
+
+
+def _touched_keys(ledger: TableFolder, upserts: Books, new_subcategories: DataFrame) -> DataFrame:
+    """The transactions that change, and those whose subcategory is newly listed."""
+    keys = upserts.transactions.select(TRANSACTION_KEY).union(upserts.items.select(TRANSACTION_KEY))
+    if not new_subcategories.isEmpty():
+        transactions = ledger.or_empty("ledger_transactions")
+        newly_listed = transactions.join(new_subcategories, "subcategory_id", "left_semi")
+        keys = keys.union(newly_listed.select(TRANSACTION_KEY))
+    return materialize_as_table(keys.distinct())
+
+
+def _totals(books: Books, subcategories: DataFrame) -> DataFrame:
+    return report.stored_monthly_totals(report.report_rows(books, subcategories))
+
+
+def _add_totals(totals: DataFrame, others: DataFrame, sign: int) -> DataFrame:
+    measures = {name: kind for name, kind in totals.dtypes if name not in _MONTH_KEY}
+    signed = others.withColumns({name: F.col(name) * sign for name in measures})
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in measures.items())
+    return totals.unionByName(signed).groupBy(*_MONTH_KEY).agg(*sums)
+
+
+def _month_changes(stored: DataFrame, fresh: DataFrame) -> Changes:
+    """`monthly_changes` lists the months whose figures moved, so that their reports go out."""
+    fresh = materialize_as_table(fresh)
+    moved = changed_rows(stored.drop("row_count"), fresh.drop("row_count"), _MONTH_KEY)
+    upserts = upserts_between(stored, fresh, _MONTH_KEY)
+    return Changes(upsert={"monthly_totals": upserts}, replace={"monthly_changes": moved})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.kinds import INCOME_SOURCES
 from ledgerloom.operators import income
 from ledgerloom.operators.directories import new_reserved_subcategories
+from ledgerloom.operators.keyed import without_keys
 from ledgerloom.operators.report import report_rows
 from ledgerloom.plans.income import run_income
 from ledgerloom.queries.defaults import AS_OF, RUN_TIME, working_copy
@@ -38,4 +39,5 @@ def income_then_report(spark: SparkSession, folder: str) -> DataFrame:
     stored = tables["subcategories"]
     subcategories = stored.union(new_reserved_subcategories(stored, INCOME_SOURCES))
     rows = report_rows(tables.books(), subcategories)
-    return income.income_by_source(rows, tables["income_entries"], tables["ledgers"])
+    entries = without_keys(tables["income_entries"], tables.or_empty("posted_income"), ["entry_id"])
+    return income.income_by_source(rows, entries, tables["ledgers"])

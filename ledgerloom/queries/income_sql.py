@@ -4,7 +4,9 @@ from ledgerloom.queries.common_sql import ENTRIES, IS_LISTED, month, recurrences
 
 INGEST_INCOME = f"""
 WITH {ENTRIES},
-lowest AS (SELECT ledger_id, min(transaction_id) AS id FROM ledger_transactions GROUP BY ALL)
+lowest AS (
+    SELECT ledger_id, min(transaction_id) AS id
+    FROM (FROM ledger_transactions UNION ALL BY NAME FROM ledger_items) GROUP BY ALL)
 SELECT entry_id, ledger_id,
        least(0, id) - row_number() OVER (PARTITION BY ledger_id ORDER BY entry_id)
            AS transaction_id,

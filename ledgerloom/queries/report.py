@@ -57,6 +57,13 @@ def report_documents(spark: SparkSession, folder: str) -> DataFrame:
     return display.report_documents(statement, breakdown)
 
 
+def recent_totals(
+    spark: SparkSession, folder: str, months: int = report.REPORT_MONTHS
+) -> DataFrame:
+    """Each ledger's income and expenses over just the months that its report shows."""
+    return report.recent_totals(report.monthly_totals(_rows(spark, folder)), months)
+
+
 def totals_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger's income and expenses of all time, as the report counts them."""
     return report.totals_by_kind(_rows(spark, folder))
@@ -74,7 +81,8 @@ def convert_then_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_to_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Onboard ledgers from nothing but the feed and the rates, and list their monthly totals."""
-    return run_onboarding(spark, folder, folder, scratch_folder(spark))["monthly_totals"]
+    ledger = run_onboarding(spark, folder, folder, scratch_folder(spark))
+    return ledger["monthly_totals"].drop("row_count")
 
 
 def refresh_changed_reports(spark: SparkSession, folder: str) -> DataFrame:

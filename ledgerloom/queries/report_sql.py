@@ -74,6 +74,12 @@ SELECT ledger_id,
            AS line_text
 FROM monthly WHERE recency <= 3"""
 
+RECENT_TOTALS = f"""
+WITH {reported()}
+SELECT ledger_id, min(report_month) AS first_month, max(report_month) AS last_month,
+       {total("income")} AS income, {total("expenses")} AS expenses
+FROM monthly WHERE recency <= 3 GROUP BY ALL"""
+
 TOTALS_BY_KIND = f"""
 WITH {reported()}
 SELECT ledger_id, {total("income")} AS all_time_income, {total("expenses")} AS all_time_expenses

@@ -22,6 +22,11 @@ def stream_sync_items(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(spark, folder, bookkeeping.start_sync)["ledger_items"]
 
 
+def stream_feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly income and expenses, kept current as expenses land, are booked and are priced."""
+    return _catch_up(spark, folder, bookkeeping.start_reporting)["monthly_totals"].drop("row_count")
+
+
 def stream_post_income(spark: SparkSession, folder: str) -> DataFrame:
     """The posting of each valid income entry, made once however often the entry lands."""
     return _catch_up(spark, folder, bookkeeping.start_income)["posted_income"].drop("description")

@@ -35,6 +35,18 @@ UNION ALL
 SELECT ledger_id, transaction_id, item_seq, user_id, amount, NULL
 FROM deciding JOIN shares USING (feed_pos) WHERE deleted_at IS NULL"""
 
+STREAM_FEED_TO_REPORT = f"""
+WITH booked AS ({STREAM_SYNC_TRANSACTIONS}), shared AS ({STREAM_SYNC_ITEMS}), {TREE},
+{converted("booked", "shared")},
+valued AS (SELECT *, coalesce(base_amount, price) AS worth FROM priced_items WHERE amount > 0)
+SELECT ledger_id, {month("booked.txn_date")} AS report_month,
+       {total("worth", "subcategory_id BETWEEN 101 AND 106")} AS income,
+       {total("worth", "subcategory_id NOT BETWEEN 101 AND 106")} AS expenses,
+       count(*) - count(worth) AS unpriced_count
+FROM valued JOIN booked USING (ledger_id, transaction_id)
+WHERE subcategory_id IN (SELECT subcategory_id FROM subcategories UNION SELECT leaf.id FROM leaves)
+GROUP BY ALL"""
+
 # The transaction ids are these as long as all entries land in one batch.
 STREAM_POST_INCOME = f"SELECT * EXCLUDE (description) FROM ({INGEST_INCOME})"
 

@@ -62,7 +62,7 @@ LEDGER_TABLES = {
     ),
     "monthly_totals": Declaration(
         """ledger_id bigint not null, report_month string not null, income decimal(28,2),
-        expenses decimal(28,2), unpriced_count bigint""",
+        expenses decimal(28,2), unpriced_count bigint, row_count bigint""",
         key=("ledger_id", "report_month"),
     ),
 }
@@ -101,6 +101,11 @@ STREAM_TABLES = {
         "ledger_id bigint not null, transaction_id bigint not null, feed_pos bigint not null",
         key=("ledger_id", "transaction_id"),
     ),
+    "open_items": Declaration(
+        """ledger_id bigint not null, transaction_id bigint not null, item_seq int not null,
+        amount decimal(18,2), reason string""",
+        key=("ledger_id", "transaction_id", "item_seq"),
+    ),
     "current_rates": Declaration(
         """currency string not null, target_currency string not null, rate decimal(18,8),
         rate_date date, doc_id bigint""",

@@ -29,6 +29,11 @@ class Files:
         system, path = self._locate(name)
         return system.exists(path)
 
+    def modified_at(self, name: str) -> int:
+        """When a file, or the list of a folder's files, last changed, in milliseconds."""
+        system, path = self._locate(name)
+        return system.getFileStatus(path).getModificationTime()
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""
         system, path = self._locate(folder)

@@ -11,13 +11,19 @@ from ledgerloom.sources.files import Files
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's rows are those in `parts`, amended by the later `upserts`."""
+    """A table's rows are those in `parts`, amended by the later `upserts`.
+
+    `changed_in` is the snapshot that last wrote to it. `row_counts` has the size of each folder
+    that has been counted so far.
+    """
 
     schema: dict
     parts: Sequence[str]
     upserts: Sequence[str] = ()
     file_format: str = "parquet"
     buckets: int = 0
+    changed_in: int = 0
+    row_counts: dict[str, int] = field(default_factory=dict)
 
     @property
     def folders(self) -> list[str]:
@@ -55,6 +61,7 @@ class Snapshot:
                 table,
                 parts=[files.path(folder) for folder in table.parts],
                 upserts=[files.path(folder) for folder in table.upserts],
+                row_counts={files.path(folder): rows for folder, rows in table.row_counts.items()},
             )
             for name, table in self.tables.items()
         }

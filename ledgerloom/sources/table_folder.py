@@ -31,9 +31,11 @@ from ledgerloom.sources.validation import conform
 
 FACT_TABLES = ("ledger_transactions", "ledger_items")
 
-# Once this many appends or upserts have piled up, the next one gathers them in a single folder.
-# The bulk of the table, as it was last replaced, is not rewritten for that.
-MAX_ADDED_FOLDERS = 32
+# Once more appends or upserts than this have piled up, those of similar size are merged.
+MAX_ADDED_FOLDERS = 16
+
+# Upserts that have reached this share of the table's rows by then are folded into it.
+FOLD_SHARE = 0.5
 
 _CSV_OPTIONS = {
     "header": True,
@@ -59,6 +61,10 @@ class Changes:
     export: Mapping[str, DataFrame] = field(default_factory=dict)
     buckets: int | None = None
 
+    def __or__(self, other: Changes) -> Changes:
+        modes = ("replace", "append", "upsert", "export")
+        return replace(self, **{mode: {**vars(self)[mode], **vars(other)[mode]} for mode in modes})
+
 
 def fact_tables(books: Books) -> dict[str, DataFrame]:
     """Transactions and items under the names they are stored by."""
@@ -98,14 +104,10 @@ class TableFolder:
 
     def or_empty(self, name: str) -> DataFrame:
         """A declared table, taken as empty if it does not exist yet."""
-        stored = self._stored(name)
-        if stored is not None:
-            return self._read(name, stored)
-        nulls = F.lit(None).cast(TABLES[name].schema).alias("row")
-        return self.spark.range(1).select(nulls).select("row.*").where("false")
+        return self._read_or_empty(name, lambda rows: rows)
 
     def lookup(self, name: str, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The part of a declared table that matches `rows` on its key, or on the key columns `by`.
+        """The part of a table that matches `rows` on its declared key, or on the key columns `by`.
 
         `rows` are read more than once, so they should be cheap to read.
         """
@@ -114,6 +116,22 @@ class TableFolder:
             return self.or_empty(name)
         return self._read(name, stored, key_filter(rows.select(*(by or TABLES[name].key))))
 
+    def lookup_books(self, keys: DataFrame) -> Books:
+        """The transactions and items that match `keys` on all its columns."""
+        matching = key_filter(keys)
+        return Books(*(self._read_or_empty(name, matching) for name in FACT_TABLES))
+
+    def is_current(self, name: str, *sources: str) -> bool:
+        """Whether a table has been published, and none of its `sources` has changed since."""
+        tables = self._snapshot.tables
+        changes = (tables[source].changed_in for source in sources if source in tables)
+        return name in tables and tables[name].changed_in >= max([1, *changes])
+
+    def revision(self, name: str) -> tuple:
+        """A value that differs once a table has changed, even if it is a plain one."""
+        first_folder = self._stored(name).parts[0]
+        return self._files.modified_at(first_folder), *sorted(self[name].inputFiles())
+
     def as_written(self, name: str) -> DataFrame:
         """A table with the columns that its files really have, whatever is declared for it."""
         if name in self._snapshot.tables:
@@ -143,10 +161,12 @@ class TableFolder:
         }
         if len(writes) < sum(len(tables) for _, tables in modes):
             raise ValueError("a snapshot can change each table in one way only")
-        written = dict(zip(writes, run_together(self.spark, writes.values()), strict=True))
+        version = self.version + 1
+        tables = run_together(self.spark, writes.values())
+        written = {name: replace(table, changed_in=version) for name, table in zip(writes, tables)}
         snapshot = replace(
             self._snapshot,
-            version=self.version + 1,
+            version=version,
             tables=self._snapshot.tables | written,
             marks=self._snapshot.marks | dict(marks or {}),
         )
@@ -156,8 +176,8 @@ class TableFolder:
 
     def fork(self, path: str) -> TableFolder:
         """Start a new folder from this snapshot. It shares the files, and never changes them."""
-        first = replace(self._snapshot.with_full_paths(self._files), version=1, marks={})
-        first.commit(Files(self.spark, path))
+        shared = self._snapshot.with_full_paths(self._files)
+        replace(shared, version=self.version + 1, marks={}).commit(Files(self.spark, path))
         return TableFolder(self.spark, path)
 
     def unused_folders(self) -> list[str]:
@@ -186,6 +206,13 @@ class TableFolder:
             return StoredTable(TABLES[name].schema.jsonValue(), [self._plain_name(name)])
         return None
 
+    def _read_or_empty(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored = self._stored(name)
+        if stored is not None:
+            return self._read(name, stored, narrow)
+        nulls = F.lit(None).cast(TABLES[name].schema).alias("row")
+        return self.spark.range(1).select(nulls).select("row.*").where("false")
+
     def _read(
         self,
         name: str,
@@ -241,11 +268,8 @@ class TableFolder:
             return self._replace(name, frame)
         if stored.upserts:
             return self._upsert(name, frame)
-        frame, kept = conform(name, frame), stored.parts
-        if len(stored.parts) > MAX_ADDED_FOLDERS:
-            appended = self._read_parts(replace(stored, parts=stored.parts[1:]))
-            frame, kept = appended.unionByName(frame).hint("rebalance"), stored.parts[:1]
-        return replace(stored, parts=[*kept, self._write(name, frame, stored.buckets)])
+        parts = [*stored.parts, self._write(name, conform(name, frame), stored.buckets)]
+        return self._compact(name, replace(stored, parts=parts))
 
     def _upsert(self, name: str, frame: DataFrame) -> StoredTable:
         """Write only the changed rows, and leave it to readers to merge them in."""
@@ -255,9 +279,49 @@ class TableFolder:
         stored = self._stored(name)
         if stored is None:
             return self._replace(name, written_rows)
-        version = F.lit(self.version + 1).cast("long")
-        frame, kept = frame.withColumn("version", version), stored.upserts
-        if len(stored.upserts) >= MAX_ADDED_FOLDERS:
-            piled_up = self._read_upserts(stored).unionByName(frame)
-            frame, kept = latest_rows(piled_up, TABLES[name].key, "version"), []
-        return replace(stored, upserts=[*kept, self._write(name, frame)])
+        versioned = frame.withColumn("version", F.lit(self.version + 1).cast("long"))
+        upserts = [*stored.upserts, self._write(name, versioned)]
+        return self._compact(name, replace(stored, upserts=upserts))
+
+    def _compact(self, name: str, stored: StoredTable) -> StoredTable:
+        """Keep the folders few. A row is only rewritten together with as many others as before."""
+        added = stored.upserts or stored.parts[1:]
+        if len(added) <= MAX_ADDED_FOLDERS:
+            return stored
+        stored = replace(stored, row_counts=self._count_rows(stored))
+        sizes = stored.row_counts.get
+        if sum(map(sizes, stored.upserts)) > FOLD_SHARE * sum(map(sizes, stored.parts)):
+            return self._replace(name, _in_key_order(name, self._read(name, stored)))
+        start = _start_of_even_run(list(map(sizes, added)))
+        if start is None:
+            return stored
+        if stored.upserts:
+            versions = self._read_upserts(replace(stored, upserts=added[start:]))
+            rows = _in_key_order(name, latest_rows(versions, TABLES[name].key, "version"))
+            return replace(stored, upserts=[*added[:start], self._write(name, rows)])
+        rows = _in_key_order(name, self._read_parts(replace(stored, parts=added[start:])))
+        merged = self._write(name, rows, stored.buckets)
+        return replace(stored, parts=[stored.parts[0], *added[:start], merged])
+
+    def _count_rows(self, stored: StoredTable) -> dict[str, int]:
+        unknown = [folder for folder in stored.folders if folder not in stored.row_counts]
+        frames = (self._read_parts(replace(stored, parts=[each], buckets=0)) for each in unknown)
+        found = run_together(self.spark, (frame.count for frame in frames))
+        counts = stored.row_counts | dict(zip(unknown, found, strict=True))
+        return {folder: counts[folder] for folder in stored.folders}
+
+
+def _start_of_even_run(sizes: Sequence[int]) -> int | None:
+    """Where the longest run of the last sizes starts in which none exceeds half their sum."""
+    starts = (at for at in range(len(sizes) - 1) if 2 * max(sizes[at:]) <= sum(sizes[at:]))
+    return next(starts, None)
+
+
+def _in_key_order(name: str, rows: DataFrame) -> DataFrame:
+    """Lay rows out so that each file covers a narrow range of keys, which lookups can skip.
+
+    Transaction ids lead, because they grow with time and so a batch's ids lie close together.
+    """
+    key = TABLES[name].key if name in TABLES else ()
+    order = sorted(key, key=lambda column: column != "transaction_id")
+    return rows.orderBy(*order) if order else rows.hint("rebalance")

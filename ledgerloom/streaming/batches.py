@@ -1,8 +1,9 @@
 """Reading a landing folder as a stream, and publishing each of its batches exactly once."""
 
+import random
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,10 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# A batch that another writer overtakes is tried this often, after pauses that double each time.
+MAX_ATTEMPTS = 8
+_FIRST_PAUSE_SECONDS = 0.5
+
 
 def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
     """The Parquet files that land in `<folder>/<name>.parquet`, with their declared schema."""
@@ -43,7 +48,8 @@ def publish_batches(
 
     Progress is saved under `progress/<name>` in that folder. Spark repeats a batch that was
     interrupted; if it had been published by then, its mark shows that and it is skipped. A batch
-    that another writer overtakes is worked out again from the newer snapshot.
+    that another writer overtakes is worked out again from the newer snapshot. If that keeps
+    happening the stream fails, and can be started again.
     """
     spark = stream.sparkSession
     mark = f"stream {name}"
@@ -51,9 +57,16 @@ def publish_batches(
     def publish(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         position = f"{query_id}/{batch_id}"
-        while (tables := TableFolder(spark, folder)).mark(mark) != position:
-            with suppress(FileExistsError):
-                tables.publish(changes_for(batch, tables), {mark: position})
+        for attempt in range(MAX_ATTEMPTS):
+            tables = TableFolder(spark, folder)
+            try:
+                if tables.mark(mark) != position:
+                    tables.publish(changes_for(batch, tables), {mark: position})
+                return
+            except FileExistsError:
+                if attempt + 1 == MAX_ATTEMPTS:
+                    raise
+                sleep(_FIRST_PAUSE_SECONDS * 2**attempt * random.uniform(0.5, 1.5))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)

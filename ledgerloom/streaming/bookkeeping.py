@@ -1,16 +1,20 @@
 """Streams that book what lands: expenses, typed income, and the values of pending items."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import income, sync
-from ledgerloom.operators.books import ITEM_KEY, TRANSACTION_KEY, Books
+from ledgerloom.operators.books import ITEM_COLUMNS, ITEM_KEY, TRANSACTION_KEY, Books
 from ledgerloom.operators.conversion import price_items
 from ledgerloom.operators.feed import accepted_changes, undated_expenses
 from ledgerloom.operators.keyed import with_removals, without_keys
 from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.income import income_appends
+from ledgerloom.plans.refresh import booking_changes
+from ledgerloom.plans.sync import new_tree_names
 from ledgerloom.session import materialize
 from ledgerloom.sources.table_folder import Changes, TableFolder
 from ledgerloom.streaming.batches import CATCH_UP, Pace, publish_batches, read_stream
@@ -34,33 +38,72 @@ def start_sync(
     def changes_for(batch: DataFrame, ledger: TableFolder) -> Changes:
         accepted = accepted_changes(batch) if with_items else accepted_changes(batch).drop("users")
         newer = newer_rows(accepted, ledger, "applied_positions")
-        live, deleted = newer.where(~F.col("is_deleted")), newer.where("is_deleted")
+        live = newer.where(~F.col("is_deleted"))
         booked = sync.as_transactions(live, TableFolder(spark, feed_folder)["category_tree"])
-        upserts = {
-            "ledger_transactions": with_removals(booked, deleted.select(*TRANSACTION_KEY)),
-            "applied_positions": newer.select(*TRANSACTION_KEY, "feed_pos"),
-        }
+        upserts = {"ledger_transactions": _transaction_upserts(booked, newer)}
         if with_items:
-            items, old = sync.as_items(live), ledger.lookup("ledger_items", newer, TRANSACTION_KEY)
-            dropped = without_keys(old.select(*ITEM_KEY), items, ITEM_KEY)
-            upserts["ledger_items"] = with_removals(items, dropped)
-        undated = _quarantine(undated_expenses(batch), ledger, "undated_expenses", "feed_pos")
-        return Changes(upsert=upserts, append=undated)
+            old = ledger.lookup("ledger_items", newer, TRANSACTION_KEY)
+            upserts["ledger_items"] = _replacing_items(old, sync.as_items(live))
+        return Changes(upsert=upserts) | _feed_progress(batch, newer, ledger)
 
     feed = read_stream(spark, feed_folder, "expense_feed", pace)
     return publish_batches(feed, "sync", ledger_folder, changes_for, pace)
 
 
+def start_reporting(
+    spark: SparkSession, feed_folder: str, ledger_folder: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Book expenses as they land, with their values, and keep `monthly_totals` current.
+
+    Run it in place of the sync stream. Each batch changes books and totals in one snapshot, and
+    `open_items` lists the items that could not be priced, with the reason. The first batch, and any
+    after another job has written items, also prices the stored items that still lack a value.
+    """
+    current_rates = _rate_reader()
+
+    def changes_for(batch: DataFrame, ledger: TableFolder) -> Changes:
+        feeds = TableFolder(spark, feed_folder)
+        newer = newer_rows(accepted_changes(batch), ledger, "applied_positions")
+        pending = live = _live_books(newer, feeds)
+        if ledger.is_current("open_items", "ledger_items"):
+            once_open = ledger.lookup("open_items", newer, TRANSACTION_KEY)
+        else:
+            once_open = ledger.or_empty("open_items")
+            pending = Books(*(a.unionByName(b) for a, b in zip(live, _unvalued(ledger, newer))))
+
+        priced = materialize(
+            price_items(pending, current_rates(feeds))
+            .withColumn("base_amount", F.col("converted"))
+            .select(*ITEM_COLUMNS, "reason")
+        )
+        old_items = ledger.lookup("ledger_items", newer, TRANSACTION_KEY)
+        upserts = Books(
+            _transaction_upserts(live.transactions, newer),
+            _replacing_items(old_items, priced.drop("reason")),
+        )
+        still_open = priced.dropna(subset="reason").select(*ITEM_KEY, "amount", "reason")
+        return (
+            booking_changes(ledger, upserts, new_tree_names(feeds, ledger))
+            | Changes(upsert={"open_items": _replacing_items(once_open, still_open)})
+            | _feed_progress(batch, newer, ledger)
+        )
+
+    feed = read_stream(spark, feed_folder, "expense_feed", pace)
+    return publish_batches(feed, "reporting", ledger_folder, changes_for, pace)
+
+
 def start_income(
     spark: SparkSession, entry_folder: str, ledger_folder: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Post each valid income entry once, however often it lands; others go to `rejected_income`."""
 
     def changes_for(batch: DataFrame, ledger: TableFolder) -> Changes:
-        checked = materialize(income.validate_income_entries(batch, ledger["ledgers"]))
+        ledger_ids = materialize(batch.select("ledger_id").distinct())
+        ledgers, books = ledger.lookup("ledgers", ledger_ids), ledger.lookup_books(ledger_ids)
+        checked = materialize(income.validate_income_entries(batch, ledgers))
         rejected = income.rejected_entries(checked)
         return Changes(
-            append=income_appends(checked, ledger, F.current_timestamp())
+            append=income_appends(checked, ledger, books, F.current_timestamp())
             | _quarantine(rejected, ledger, "rejected_income", "entry_id")
         )
 
@@ -73,13 +116,15 @@ def start_pricing(
 ) -> StreamingQuery:
     """Append each item that lands without a value to `priced_items`, or to `unpriced_items`.
 
-    Transactions and rates are read from the input folder afresh for every batch.
+    This serves items that another system lands as files. Transactions and rates are those that the
+    input folder has at each batch. For expenses of the feed, `start_reporting` books the values.
     """
+    current_rates = _rate_reader()
 
     def changes_for(batch: DataFrame, _output: TableFolder) -> Changes:
         inputs = TableFolder(spark, input_folder)
         books = Books(inputs.lookup("ledger_transactions", batch), batch)
-        items = materialize(price_items(books, base_rates(inputs["rate_docs"])))
+        items = materialize(price_items(books, current_rates(inputs)))
         priced = items.where(F.col("reason").isNull()).select(
             *ITEM_KEY, "amount", F.col("converted").alias("base_amount"), "rate_date"
         )
@@ -91,6 +136,49 @@ def start_pricing(
     return publish_batches(pending, "pricing", output_folder, changes_for, pace)
 
 
+def _rate_reader() -> Callable[[TableFolder], DataFrame]:
+    """A function that gives a folder's base rates, and parses them again only after a change."""
+    revision = rates = None
+
+    def current_rates(folder: TableFolder) -> DataFrame:
+        nonlocal revision, rates
+        if (found := folder.revision("rate_docs")) != revision:
+            revision, rates = found, base_rates(folder["rate_docs"])
+        return rates
+
+    return current_rates
+
+
+def _live_books(newer: DataFrame, feeds: TableFolder) -> Books:
+    live = newer.where(~F.col("is_deleted"))
+    return Books(sync.as_transactions(live, feeds["category_tree"]), sync.as_items(live))
+
+
+def _unvalued(ledger: TableFolder, newer: DataFrame) -> Books:
+    """The stored items without a value that the batch leaves in place, with the transactions."""
+    items = ledger.or_empty("ledger_items").where(F.col("base_amount").isNull())
+    stored = (ledger.or_empty("ledger_transactions"), items)
+    return Books(*(without_keys(rows, newer, TRANSACTION_KEY) for rows in stored))
+
+
+def _transaction_upserts(booked: DataFrame, newer: DataFrame) -> DataFrame:
+    return with_removals(booked, newer.where("is_deleted").select(*TRANSACTION_KEY))
+
+
+def _replacing_items(old: DataFrame, new: DataFrame) -> DataFrame:
+    return with_removals(new, without_keys(old.select(*ITEM_KEY), new, ITEM_KEY))
+
+
+def _feed_progress(batch: DataFrame, newer: DataFrame, ledger: TableFolder) -> Changes:
+    return Changes(
+        upsert={"applied_positions": newer.select(*TRANSACTION_KEY, "feed_pos")},
+        append=_quarantine(undated_expenses(batch), ledger, "undated_expenses", "feed_pos"),
+    )
+
+
 def _quarantine(rows: DataFrame, ledger: TableFolder, name: str, key: str) -> dict[str, DataFrame]:
     """The append that adds to the table `name` those rows that it does not list yet."""
-    return {name: without_keys(rows, ledger[name], [key]) if name in ledger else rows}
+    if name in ledger:
+        rows = materialize(rows)
+        rows = without_keys(rows, ledger.lookup(name, rows, [key]), [key])
+    return {name: rows}

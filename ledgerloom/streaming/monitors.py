@@ -10,7 +10,7 @@ from ledgerloom.functions.money import total
 from ledgerloom.operators.books import TRANSACTION_KEY, positive_items, with_listed_id
 from ledgerloom.operators.debts import FRIEND_KEY, debt_by_currency, explode_friend_balances
 from ledgerloom.operators.feed import accepted_changes, expense_day, is_deleted, paid_total
-from ledgerloom.operators.keyed import latest_rows, without_keys
+from ledgerloom.operators.keyed import latest_rows, upserts_between, without_keys
 from ledgerloom.operators.rates import rate_offers
 from ledgerloom.operators.report import with_month_text
 from ledgerloom.session import materialize
@@ -35,7 +35,7 @@ def start_rates(
         current = newest(batch.unionByName(stored)).select(*stored.columns)
         return Changes(upsert={"current_rates": current.subtract(stored)})
 
-    offers = rate_offers(read_stream(spark, rate_folder, "rate_docs", pace))
+    offers = rate_offers(read_stream(spark, rate_folder, "rate_docs", pace)).drop("exact_rate")
     return publish_batches(offers, "rates", output_folder, changes_for, pace)
 
 
@@ -150,7 +150,9 @@ def start_monthly_totals(
             month_of("txn_date").alias("month"),
             report_kind(F.col("listed_id")).alias("kind"),
         )
-        matched = _match_payments(batch.where(~is_transaction), arrived, output)
+        waited = materialize(output.lookup("waiting_payments", batch))
+        payments = waited.unionByName(batch.where(~is_transaction).select(*waited.columns))
+        matched = _match_payments(payments, arrived, output)
         increments = (
             matched.where(F.col("kind").isNotNull())
             .groupBy("ledger_id", report_month())
@@ -164,8 +166,10 @@ def start_monthly_totals(
         totals = add_to_totals(increments, output, "running_totals", "row_count")
         return Changes(
             append={"arrived_transactions": arrived},
-            replace={"waiting_payments": waiting},
-            upsert={"running_totals": totals},
+            upsert={
+                "running_totals": totals,
+                "waiting_payments": upserts_between(waited, waiting, TRANSACTION_KEY),
+            },
         )
 
     transactions = read_stream(spark, input_folder, "ledger_transactions", pace).select(
@@ -179,12 +183,8 @@ def start_monthly_totals(
 
 
 def _match_payments(payments: DataFrame, arrived: DataFrame, output: TableFolder) -> DataFrame:
-    """New and waiting payments per transaction, with its `month` and `kind` if it has arrived."""
-    waiting = output.or_empty("waiting_payments")
-    unbooked = materialize(
-        waiting.unionByName(payments.select(*waiting.columns))
-        .groupBy(*TRANSACTION_KEY)
-        .agg(total("amount_eur").alias("amount_eur"), F.sum("row_count").alias("row_count"))
-    )
+    """The payments per transaction, with its `month` and `kind` if it has arrived."""
+    sums = total("amount_eur").alias("amount_eur"), F.sum("row_count").alias("row_count")
+    unbooked = materialize(payments.groupBy(*TRANSACTION_KEY).agg(*sums))
     known = arrived.unionByName(output.lookup("arrived_transactions", unbooked))
     return materialize(unbooked.join(known, TRANSACTION_KEY, "left"))

@@ -1,14 +1,15 @@
 """Hot groups get the results of a plain window without being gathered in one task."""
 
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import hot_groups
+from ledgerloom.operators import hot_groups, income, sync
 from ledgerloom.operators.hot_groups import SplitGroups
-from tests.support import frame, rows_of
+from tests.support import booked, expense, frame, rows_of
 
 
 @pytest.fixture
@@ -75,3 +76,46 @@ def test_a_misleading_census_changes_no_result(skewed):
         return rows_of(hot_groups.number_rows(skewed, ["owner"], ["position"], census))
 
     assert numbered(skewed.limit(0)) == numbered(skewed)
+
+
+@pytest.fixture
+def unaided_joins(configure):
+    """No broadcasts, and none of Spark's own remedies for skew."""
+    configure(
+        {
+            hot_groups.HOT_GROUP_ROWS_SETTING: "400",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+        }
+    )
+
+
+def largest_share(rows, condition):
+    """How much of the rows that meet the condition lies in one partition."""
+    placed = rows.select(F.spark_partition_id(), F.expr(condition)).collect()
+    sizes = Counter(partition for partition, is_met in placed if is_met)
+    return max(sizes.values()) / sizes.total()
+
+
+@pytest.mark.usefixtures("unaided_joins")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "unsampled"])
+def test_a_spread_join_gives_the_rows_of_a_plain_one(spark, skewed, how):
+    values = frame(spark, "owner bigint, name string", [(1, "a"), (1, "b"), (7, "c"), (None, "d")])
+    if how == "unsampled":
+        how, joined = "left", hot_groups.salted_lookup(skewed, values, ["owner"], ["position"])
+    else:
+        joined = hot_groups.spread_join(skewed, values, ["owner"], how, ["position"])
+    assert rows_of(joined) == rows_of(skewed.join(values, "owner", how))
+    assert largest_share(joined, "owner IS NULL" if how == "left_anti" else "owner = 1") < 0.8
+
+
+@pytest.mark.usefixtures("unaided_joins")
+def test_a_large_ledger_is_split_where_it_meets_its_ledger_row(spark):
+    ledgers = frame(spark, "ledgers", [(1, True)])
+    stored = booked(*(expense(1, n) for n in range(2000)))["ledger_transactions"]
+    listed = sync.listed_expenses(frame(spark, "expense_feed", []))
+    entries = frame(spark, "income_entries", [(n, 1) for n in range(2000)])
+    transactions = frame(spark, "ledger_transactions", stored)
+    unreplaced = sync.unreplaced_transactions(transactions, listed, ledgers)
+    assert largest_share(unreplaced, "is_deleted") < 0.8
+    assert largest_share(income.validate_income_entries(entries, ledgers), "reason > ''") < 0.8

@@ -20,10 +20,15 @@ SPLITTING_HOT_GROUPS = [
     "expense_version_history",
     "friend_circles",
     "group_payer_totals",
+    "home_currency_positions",
     "ingest_income",
+    "payment_calendar",
     "peer_spending_percentiles",
     "report_rows_newest_first",
     "shared_expense_conflicts",
+    "sync_change_log",
+    "sync_ledgers",
+    "unpriced_items",
     "unusual_expenses",
 ]
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom.operators.books import TRANSACTION_KEY
+from ledgerloom.operators.books import ITEM_KEY, TRANSACTION_KEY
 from ledgerloom.operators.keyed import without_keys
 from ledgerloom.queries import income_sql, streams_sql
 from ledgerloom.queries.defaults import working_copy
@@ -70,6 +70,14 @@ def test_sync(run_roughly, check):
     assert undated and len(set(undated)) == len(undated)
 
 
+def test_reporting(run_roughly, check):
+    ledger = run_roughly(bookkeeping.start_reporting, "expense_feed")
+    check(ledger["monthly_totals"].drop("row_count"), streams_sql.STREAM_FEED_TO_REPORT)
+    check(ledger["ledger_transactions"].drop("updated_at"), streams_sql.STREAM_SYNC_TRANSACTIONS)
+    unvalued = rows_of(ledger["ledger_items"].where("base_amount IS NULL"), *ITEM_KEY)
+    assert unvalued and rows_of(ledger["open_items"], *ITEM_KEY) == unvalued
+
+
 def test_income(spark, odd_folder, run_roughly, check):
     ledger = run_roughly(bookkeeping.start_income, "income_entries")
     posted = ledger["posted_income"]
