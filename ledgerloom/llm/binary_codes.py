@@ -90,7 +90,8 @@ def fit_quantiser(
             break
     distances = differs[:, :SIGNATURE_BITS].sum(axis=1)
     radius = math.ceil(distances.max() + distances.std()) if bits > 1 else SIGNATURE_BITS
-    return Quantiser(centre, projection[:, : max(SIGNATURE_BITS, tables * bits)], bits, tables, radius)
+    code_bits = max(SIGNATURE_BITS, tables * bits)
+    return Quantiser(centre, projection[:, :code_bits], bits, tables, radius)
 
 
 def _cut(bits: np.ndarray, tables: int, substring_bits: int) -> np.ndarray:

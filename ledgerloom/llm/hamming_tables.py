@@ -22,6 +22,8 @@ ENTRY_COLUMNS = (
 
 _PAIRS_PER_STEP = 1 << 18
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def table_entries(points: pa.RecordBatch, quantiser: Quantiser) -> pa.RecordBatch:
     """The entries that store each point in each table of its `scope`, and probe other pages."""
@@ -42,7 +44,7 @@ def table_entries(points: pa.RecordBatch, quantiser: Quantiser) -> pa.RecordBatc
     )
 
 
-def candidate_pairs(cell: pa.Table, quantiser: Quantiser) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def candidate_pairs(cell: pa.Table, quantiser: Quantiser) -> Iterator[Pairs]:
     """The candidates among a cell's entries, as row numbers, a bounded number at a time.
 
     A pair counts only in the first table where it meets, so over all cells it comes just once.
@@ -57,7 +59,7 @@ def candidate_pairs(cell: pa.Table, quantiser: Quantiser) -> Iterator[tuple[np.n
         yield left[is_first], right[is_first]
 
 
-def _meetings(cell: pa.Table, substring_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _meetings(cell: pa.Table, substring_bits: int) -> Iterator[Pairs]:
     """Each entry with the stored entries of its `partner` block that it finds, each pair once."""
     key, is_stored, vec_id, block, partner = (
         cell[name].to_numpy() for name in ("key", "is_stored", "vec_id", "block", "partner")

@@ -98,7 +98,9 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     return SimilarPairs(_members(profiles, indexed), pairs)
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """One row of each class, that with the smallest id, and all rows without an id."""
     classes = duplicate_classes(documents, settings)
     kept = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")

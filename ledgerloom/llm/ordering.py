@@ -46,7 +46,8 @@ def with_offsets(
     )
     band = Window.partitionBy("_band").orderBy(place, *ties)
     within = F.zeroifnull(F.sum(size).over(band.rowsBetween(Window.unboundedPreceding, -1)))
-    return banded.join(carried, "_band").withColumn("offset", F.col("offset") + within).drop("_band")
+    joined = banded.join(carried, "_band")
+    return joined.withColumn("offset", F.col("offset") + within).drop("_band")
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:

@@ -48,7 +48,8 @@ def passage_features(texts: pa.Array) -> Bags:
     words = split_words(pc.replace_substring(texts, "\n", f" {_LINE_MARK} "))
     counts = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
     text, total = owners_of(words.counts), int(counts.sum())
-    passage = offsets_of(counts)[text] + ranges(0, words.counts) * counts[text] // words.counts[text]
+    within_text = ranges(0, words.counts) * counts[text] // words.counts[text]
+    passage = offsets_of(counts)[text] + within_text
     sizes = np.bincount(passage, minlength=total)
 
     def histogram(kinds: np.ndarray, width: int) -> np.ndarray:

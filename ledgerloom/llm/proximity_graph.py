@@ -52,7 +52,9 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     return graph[:, :degree]
 
 
-def beam_search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    points: np.ndarray, graph: np.ndarray, targets: np.ndarray, beam: int
+) -> np.ndarray:
     """For each target, the nearest `beam` nodes that its search finds, in no order."""
     step = _batch_rows(len(points))
     starts = range(0, len(targets), step)

@@ -46,7 +46,8 @@ def without_copies(sample: DataFrame) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             counts, hashes = shingle_hashes(chunk["text"], _SHINGLE_WORDS)
-            doc_ids, starts = chunk["doc_id"].filter(counts > 0), offsets_of(counts[counts > 0])[:-1]
+            doc_ids = chunk["doc_id"].filter(counts > 0)
+            starts = offsets_of(counts[counts > 0])[:-1]
             for salt in range(_MIN_HASHES):
                 least = np.minimum.reduceat(scramble(hashes + salt), starts)
                 yield pa.record_batch({"doc_id": doc_ids.cast(pa.int64()), "least": least})

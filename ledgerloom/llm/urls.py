@@ -74,7 +74,8 @@ def declared_targets(html: Column) -> Column:
     """The targets of a page's canonical links and refresh tags, as they are written."""
 
     def target(tag: Column) -> Column:
-        found = (F.regexp_extract(tag, kind + _TARGET, 1) for kind in (_CANONICAL_TAG, _REFRESH_TAG))
+        kinds = (_CANONICAL_TAG, _REFRESH_TAG)
+        found = (F.regexp_extract(tag, kind + _TARGET, 1) for kind in kinds)
         return F.replace(F.concat(*found), F.lit("&amp;"), F.lit("&"))
 
     return F.array_remove(F.transform(F.regexp_extract_all(html, F.lit(_TAG), 1), target), "")

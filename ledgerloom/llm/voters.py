@@ -13,7 +13,7 @@ from ledgerloom.llm.words import Words
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes on a text with `min_words` different words of its `terms`, or with its RE2 `pattern`."""
+    """Votes on a text with `min_words` different words of its `terms`, or its RE2 `pattern`."""
 
     name: str
     terms: tuple[str, ...] = ()

@@ -220,7 +220,7 @@ def _entry(path: str, archive: bytes, item: warc_format.Record | warc_format.Gap
         skipped = archive[item.start : item.end]
         return {**place, "record_type": GAP, "payload": skipped, "reason": item.reason}
     fields = item.fields
-    is_revisit = fields["warc-type"] == REVISIT
+    stated_digest, is_revisit = fields.get("warc-payload-digest"), fields["warc-type"] == REVISIT
     return {
         **place,
         "record_type": fields["warc-type"],
@@ -229,9 +229,7 @@ def _entry(path: str, archive: bytes, item: warc_format.Record | warc_format.Gap
         "fetched_at": fields["warc-date"],
         "page_id": fields.get("warc-page-id"),
         "refers_to": fields.get("warc-refers-to"),
-        "payload_digest": (
-            fields.get("warc-payload-digest") if is_revisit else warc_format.sha1_label(item.payload)
-        ),
+        "payload_digest": stated_digest if is_revisit else warc_format.sha1_label(item.payload),
         "payload": item.payload,
     }
 

@@ -59,7 +59,8 @@ def test_the_spans_fill_the_quotas_and_meet_the_targets_to_the_word(mixture):
 
 def test_the_mixed_texts_are_exactly_the_taken_words(documents, mixture):
     texts, expected = dict(rows_of(documents, "doc_id", "text")), {}
-    for doc_id, epoch, start, length in rows_of(mixture.spans, "doc_id", "epoch", "start", "length"):
+    spans = rows_of(mixture.spans, "doc_id", "epoch", "start", "length")
+    for doc_id, epoch, start, length in spans:
         expected.setdefault((doc_id, epoch), []).extend(texts[doc_id].split()[start:][:length])
     mixed = mixed_documents(documents, mixture)
     assert mixed.columns == documents.columns

@@ -70,7 +70,7 @@ def test_repeated_pieces_get_their_own_sequences_in_full_batches_of_one_length(p
     tokens = Counter()
     for row in sequences:
         tokens[row.bucket, row.batch] += row.length
-    assert all(n == 128 or (bucket, batch + 1) not in tokens for (bucket, batch), n in tokens.items())
+    assert {n for (bucket, batch), n in tokens.items() if (bucket, batch + 1) in tokens} == {128}
 
 
 def test_the_longest_piece_must_be_a_power_of_two(spark):

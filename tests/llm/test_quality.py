@@ -27,7 +27,8 @@ def text_with_junk(rng, passages, junk_at):
 def network(spark):
     rng = random.Random(0)
     sizes = [rng.randint(1, 12) for _ in range(300)]
-    texts = [text_with_junk(rng, n, None if i % 3 else rng.randrange(n)) for i, n in enumerate(sizes)]
+    spoilt = [None if n % 3 else rng.randrange(size) for n, size in enumerate(sizes)]
+    texts = [text_with_junk(rng, size, junk_at) for size, junk_at in zip(sizes, spoilt)]
     labels = [(n, int(n % 3 > 0)) for n in range(300)] + [(1, 1), (2, None), (None, 0), (999, 0)]
     documents = frame(spark, DOCUMENTS, [*enumerate(texts), (1, texts[1]), (None, None)])
     return quality.fit_quality(documents, frame(spark, LABELS, labels), steps=500)
@@ -62,7 +63,8 @@ def test_odd_rows_are_scored_and_filtered_with_their_columns(spark, network):
     good, bad = text_with_junk(rng, 2000, None), text_with_junk(rng, 1, 0)
     rows = [(1, good), (1, good), (None, good), (2, bad), (3, None), (4, "")]
     documents = frame(spark, DOCUMENTS, rows).withColumns({"score": F.lit("x"), "row": F.lit("x")})
-    scores = [score for _, score in rows_of(quality.score_quality(documents, network), "doc_id", "score")]
+    scored = quality.score_quality(documents, network)
+    scores = [score for _, score in rows_of(scored, "doc_id", "score")]
     assert 1 >= scores[0] == scores[1] == scores[2] > 0.7 > scores[3] >= 0
     assert 0 <= scores[4] == scores[5] <= 1
     kept = quality.keep_good_documents(documents.where("length(text) > 0"), network, 0.7)

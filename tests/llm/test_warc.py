@@ -55,7 +55,8 @@ def test_a_record_inside_a_sound_payload_is_not_taken_for_one():
 
 
 def test_records_are_salvaged_inside_one_member_too():
-    member = gzip_member(record(0, b"a") + record(1, b"b").replace(b"\nb", b"\nx") + record(2, b"c"), 1)
+    altered = record(1, b"b").replace(b"\nb", b"\nx")
+    member = gzip_member(record(0, b"a") + altered + record(2, b"c"), 1)
     assert read(member) == ([b"a", b"c"], [Gap(0, len(member), "wrong digest")])
 
 
@@ -103,8 +104,9 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
 
 def test_a_damaged_file_gives_its_other_pages_and_logs_the_gap(spark, tmp_path):
     pages = frame(spark, PAGES, [(n, f"http://a.test/{n}", "short") for n in range(40)])
-    warc.write_warc(pages, str(tmp_path / "whole"), FETCHED, min_revisit_bytes=6, archive_bytes=3000)
-    entries = warc.read_warc(spark, str(tmp_path / "whole"))
+    whole = str(tmp_path / "whole")
+    warc.write_warc(pages, whole, FETCHED, min_revisit_bytes=6, archive_bytes=3000)
+    entries = warc.read_warc(spark, whole)
     assert rows_of(entries, "page_id", "record_type") == [(n, "response") for n in range(40)]
     assert entries.select("archive").distinct().count() > 3
 
