@@ -68,7 +68,8 @@ def descend(
 ) -> Parameters:
     """Minimise a loss by Adam, with a rate that falls to zero along a cosine over the steps."""
     values = {name: value.copy() for name, value in parameters.items()}
-    mean, square = ({name: np.zeros_like(value) for name, value in values.items()} for _ in "ms")
+    mean = {name: np.zeros_like(value) for name, value in values.items()}
+    square = {name: np.zeros_like(value) for name, value in values.items()}
     for step in range(1, steps + 1):
         pace = rate * (1 + np.cos(np.pi * step / steps)) / 2
         pace *= np.sqrt(1 - 0.999**step) / (1 - 0.9**step)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,27 +25,44 @@ ALL_QUERIES = [
     queries.quality_scores,
     corpus_pipeline.run,
 ]
+STATED = {
+    queries.nearest_neighbours: queries_sql.EXACT_NEAREST_NEIGHBOURS,
+    queries.url_verdicts: queries_sql.URL_RULE_VERDICTS,
+    queries.archived_pages: queries_sql.ARCHIVED_PAYLOADS,
+    queries.similar_documents: queries_sql.SIMILAR_DOCUMENTS,
+}
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (queries.nearest_neighbours, queries_sql.EXACT_NEAREST_NEIGHBOURS),
-        (queries.url_verdicts, queries_sql.URL_RULE_VERDICTS),
-        (queries.archived_pages, queries_sql.ARCHIVED_PAYLOADS),
-        (queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
-)
-def test_a_query_gives_the_rows_of_its_sql(spark, sample_folder, query, sql):
-    connection = connect(sample_folder)
-    result = query(spark, sample_folder).select(*connection.sql(sql).columns)
-    assert assert_same_rows(result, connection, sql) > 0
+def side_by_side(work, items):
+    """The finished future of `work(item)` for each item. One tiny job leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {item: pool.submit(work, item) for item in items}
+
+
+@pytest.fixture(scope="module")
+def matching_rows(spark, sample_folder):
+    def compare(query):
+        connection, sql = connect(sample_folder), STATED[query]
+        result = query(spark, sample_folder).select(*connection.sql(sql).columns)
+        return assert_same_rows(result, connection, sql)
+
+    return side_by_side(compare, STATED)
+
+
+@pytest.fixture(scope="module")
+def rows_from_nothing(spark, tmp_path_factory):
+    folder = write_corpus(tmp_path_factory.mktemp("empty"))
+    return side_by_side(lambda query: query(spark, folder).collect(), ALL_QUERIES[::-1])
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_a_query_gives_the_rows_of_its_sql(matching_rows, query):
+    assert matching_rows[query].result() > 0
 
 
 @pytest.mark.parametrize("query", ALL_QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
+def test_empty_tables_give_no_rows(rows_from_nothing, query):
+    assert rows_from_nothing[query].result() == []
 
 
 @pytest.mark.parametrize("query", NATIVE_QUERIES)
@@ -81,7 +99,8 @@ def test_held_out_labels_and_metadata_change_no_score(spark, tmp_path, query):
     altered = write_corpus(
         tmp_path, documents=blanked.collect()[::-1], labels=labels.withColumns(flipped).collect()
     )
-    assert rows_of(query(spark, altered)) == rows_of(query(spark, folder))
+    scores = side_by_side(lambda tables: rows_of(query(spark, tables)), [altered, folder])
+    assert scores[altered].result() == scores[folder].result()
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_folder):
