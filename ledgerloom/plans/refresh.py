@@ -12,7 +12,7 @@ from ledgerloom.operators.conversion import convert_items
 from ledgerloom.operators.keyed import apply_upserts, changed_rows, upserts_between
 from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.sync import new_tree_names, sync_expenses
-from ledgerloom.session import materialize_as_table, run_together
+from ledgerloom.session import materialize, materialize_as_table, run_together
 from ledgerloom.sources.catalog import TABLES
 from ledgerloom.sources.table_folder import FACT_TABLES, Changes, TableFolder, fact_tables
 
@@ -54,12 +54,12 @@ def booking_changes(
     another job has changed the books since the totals were written are all months totalled afresh.
     """
     known = ledger.or_empty("subcategories")
-    added = materialize_as_table(new_names["subcategories"])
+    added = materialize(new_names["subcategories"])
     listed = known.unionByName(added)
     if ledger.is_current("monthly_totals", *FACT_TABLES, "subcategories"):
         before = ledger.lookup_books(_touched_keys(ledger, upserts, added))
         gained, lost = _totals(_after(before, upserts), listed), _totals(before, known)
-        net = materialize_as_table(_add_totals(gained, lost, sign=-1))
+        net = materialize(_add_totals(gained, lost, sign=-1))
         stored = ledger.lookup("monthly_totals", net)
         fresh = _add_totals(stored, net, sign=1).where(F.col("row_count") > 0)
     else:
@@ -83,7 +83,7 @@ def _touched_keys(ledger: TableFolder, upserts: Books, new_subcategories: DataFr
         transactions = ledger.or_empty("ledger_transactions")
         newly_listed = transactions.join(new_subcategories, "subcategory_id", "left_semi")
         keys = keys.union(newly_listed.select(TRANSACTION_KEY))
-    return materialize_as_table(keys.distinct())
+    return materialize(keys.distinct())
 
 
 def _totals(books: Books, subcategories: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def _add_totals(totals: DataFrame, others: DataFrame, sign: int) -> DataFrame:
 
 def _month_changes(stored: DataFrame, fresh: DataFrame) -> Changes:
     """`monthly_changes` lists the months whose figures moved, so that their reports go out."""
-    fresh = materialize_as_table(fresh)
+    fresh = materialize(fresh)
     moved = changed_rows(stored.drop("row_count"), fresh.drop("row_count"), _MONTH_KEY)
     upserts = upserts_between(stored, fresh, _MONTH_KEY)
     return Changes(upsert={"monthly_totals": upserts}, replace={"monthly_changes": moved})

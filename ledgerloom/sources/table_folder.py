@@ -129,8 +129,8 @@ class TableFolder:
 
     def revision(self, name: str) -> tuple:
         """A value that differs once a table has changed, even if it is a plain one."""
-        first_folder = self._stored(name).parts[0]
-        return self._files.modified_at(first_folder), *sorted(self[name].inputFiles())
+        files = sorted(self[name].inputFiles())
+        return self._files.modified_at(self._stored(name).parts[0]), *files
 
     def as_written(self, name: str) -> DataFrame:
         """A table with the columns that its files really have, whatever is declared for it."""
@@ -284,7 +284,7 @@ class TableFolder:
         return self._compact(name, replace(stored, upserts=upserts))
 
     def _compact(self, name: str, stored: StoredTable) -> StoredTable:
-        """Keep the folders few. A row is only rewritten together with as many others as before."""
+        """Keep the folders few. A folder is merged only with at least as many other rows."""
         added = stored.upserts or stored.parts[1:]
         if len(added) <= MAX_ADDED_FOLDERS:
             return stored
