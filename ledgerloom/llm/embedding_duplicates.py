@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import bounded_slices, from_rows
@@ -147,7 +147,7 @@ def _rerank(
     def link(cell: pa.Table) -> pa.Table:
         return _link_cell(cell, quantiser, threshold)
 
-    def by_cell(rows: DataFrame):
+    def by_cell(rows: DataFrame) -> GroupedData:
         return rows.repartition(shuffle_partitions(rows.sparkSession), "cell").groupBy("cell")
 
     candidates = by_cell(cells).applyInArrow(with_candidates, cells.schema)

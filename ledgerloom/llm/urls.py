@@ -81,9 +81,9 @@ def declared_targets(html: Column) -> Column:
     return F.array_remove(F.transform(F.regexp_extract_all(html, F.lit(_TAG), 1), target), "")
 
 
-def resolve(base: Column, reference: Column) -> Column:
+def resolve(base: Column, written: Column) -> Column:
     """The address that a link leads to from the address `base`; null unless it is a web link."""
-    link = F.substring_index(trimmed(reference), "#", 1)
+    link = F.substring_index(trimmed(written), "#", 1)
     folder = F.regexp_replace(path(base), r"/[^/]*\z", "")
     target = (
         F.when(link.rlike(r"(?i)\Ahttps?://"), address(link))
