@@ -33,7 +33,7 @@ from ledgerloom.llm.arrays import (
     scramble,
     to_lists,
 )
-from ledgerloom.llm.words import shingle_hashes, text_chunks
+from ledgerloom.llm.words import map_texts, shingle_hashes
 from ledgerloom.session import shuffle_partitions
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
@@ -75,9 +75,9 @@ def list_profiles(
     partitions = shuffle_partitions(documents.sparkSession)
     buckets = max(partitions, math.ceil(text_bytes / chunk_bytes))
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_chunk = TaskContext.get().partitionId() << 32
-        for number, chunk in enumerate(text_chunks(batches, chunk_bytes), first_chunk):
+        for number, chunk in enumerate(chunks, first_chunk):
             yield _questions(chunk, number, shingle_words, buckets)
 
     def profile(answers: pa.Table) -> pa.Table:
@@ -85,7 +85,7 @@ def list_profiles(
 
     # The sort makes a task that is run again cut the same chunks as before.
     ordered = texts.sortWithinPartitions("doc_id", "text")
-    questions = ordered.mapInArrow(ask, from_arrow_schema(_QUESTION))
+    questions = map_texts(ordered, ask, from_arrow_schema(_QUESTION), chunk_bytes)
     answers = questions.groupBy("bucket").applyInArrow(_answers, from_arrow_schema(_ANSWER))
     return answers.groupBy("chunk").applyInArrow(profile, from_arrow_schema(_PROFILE))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import offsets_of, owners_of
 from ledgerloom.llm.ordering import seeded_fraction, with_offsets
 from ledgerloom.llm.tokenizing import TOKEN_TYPE, TextEncoder
-from ledgerloom.llm.words import readable, text_chunks
+from ledgerloom.llm.words import map_texts, readable
 from ledgerloom.sources.files import Files
 
 _PIECE_COLUMNS = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -43,15 +43,15 @@ def decompose_documents(
     # A worker unpacks a broadcast only once, so all its tasks share that memory of words.
     shared = spark.sparkContext.broadcast((Files(spark, tokenizer_path).read_text("."), {}))
 
-    def decompose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decompose(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(*shared.value)
-        for chunk in text_chunks(batches):
+        for chunk in chunks:
             counts, ids = encoder.encode(chunk["text"])
             ended = np.insert(ids, np.cumsum(counts), end_id)
             yield _pieces(chunk["doc_id"], counts + 1, ended, max_length)
 
     texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    return texts.mapInArrow(decompose, _PIECE_COLUMNS)
+    return map_texts(texts, decompose, _PIECE_COLUMNS)
 
 
 def bucket_sequences(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 0) -> DataFrame:

@@ -21,7 +21,7 @@ from ledgerloom.llm.attention import forward, train_network
 from ledgerloom.llm.ordering import seeded_fraction
 from ledgerloom.llm.passages import FEATURE_COUNT, Bags, passage_features
 from ledgerloom.llm.training import Parameters, labelled_sample
-from ledgerloom.llm.words import text_chunks, text_function
+from ledgerloom.llm.words import map_texts, with_text_values
 from ledgerloom.session import materialize_as_table
 
 _STORED_TYPE = np.float16
@@ -46,7 +46,7 @@ def fit_quality(
     """
     sample = labelled_sample(documents, labels, sample_documents, seed)
     columns = "doc_id bigint, label double, passages bigint, features binary"
-    encoded = materialize_as_table(sample.mapInArrow(_encode_bags, columns))
+    encoded = materialize_as_table(map_texts(sample, _encode_bags, columns))
     so_far = F.sum("passages").over(Window.orderBy(seeded_fraction(seed, "doc_id"), "doc_id"))
     fitting = (
         encoded.where(F.col("passages") <= sample_passages)
@@ -65,7 +65,7 @@ def score_quality(documents: DataFrame, network: Parameters) -> DataFrame:
     def scores(texts: pa.Array) -> np.ndarray:
         return forward(network, passage_features(texts)).scores.round(_SCORE_DECIMALS)
 
-    return documents.withColumn("score", text_function(scores, "double"))
+    return with_text_values(documents, "score", scores, "double")
 
 
 def keep_good_documents(documents: DataFrame, network: Parameters, threshold: float) -> DataFrame:
@@ -74,8 +74,8 @@ def keep_good_documents(documents: DataFrame, network: Parameters, threshold: fl
     return scored.where(F.col("score") >= threshold).select("row.*")
 
 
-def _encode_bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+def _encode_bags(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
         counts, features = passage_features(chunk["text"])
         bags = np.split(features.astype(_STORED_TYPE), offsets_of(counts)[1:-1])
         yield pa.record_batch(

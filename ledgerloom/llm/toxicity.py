@@ -36,7 +36,7 @@ from ledgerloom.llm.training import (
     without_copies,
 )
 from ledgerloom.llm.voters import STANDARD_VOTERS, Voter, cast_votes
-from ledgerloom.llm.words import text_chunks, text_function
+from ledgerloom.llm.words import map_texts, with_text_values
 from ledgerloom.session import materialize_as_table
 
 # With the mined ones, this bounds the patterns of votes that are collected to some millions.
@@ -117,7 +117,7 @@ def fit_toxicity(
         return label_model.posterior(cast_votes(all_voters, texts, plain_words(texts)))
 
     sample = without_copies(unlabelled_sample(documents, sample_documents, seed + 1))
-    taught = materialize_as_table(sample.withColumn("label", text_function(posterior, "double")))
+    taught = materialize_as_table(with_text_values(sample, "label", posterior, "double"))
     telling = _telling_terms(taught)
     features = TextFeatures(tuple(row.term for row in telling), all_voters)
     examples = zip(
@@ -136,7 +136,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def scores(texts: pa.Array) -> np.ndarray:
         return _predict(parameters, *features.find(texts))
 
-    return documents.withColumn("score", text_function(scores, "double"))
+    return with_text_values(documents, "score", scores, "double")
 
 
 def drop_toxic_documents(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -160,14 +160,13 @@ def _mined_voters(labelled: DataFrame) -> list[Voter]:
 def _telling_terms(sample: DataFrame) -> list[Row]:
     """Each `term` whose texts have a `toxic_share` too high for chance among so many terms."""
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def tally(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             yield from tally_terms(plain_words(chunk["text"]), chunk["label"].to_numpy())
 
     sums = (F.round(F.sum(name), 6).alias(name) for name in ("texts", "uses", "total"))
     tallies = materialize_as_table(
-        sample.select("text", "label")
-        .mapInArrow(tally, "term string, texts bigint, uses bigint, total double")
+        map_texts(sample, tally, "term string, texts bigint, uses bigint, total double")
         .groupBy("term")
         .agg(*sums)
         .where(F.col("texts") >= _MIN_TEXTS)
@@ -197,8 +196,7 @@ def _fit_label_model(
 
     texts = documents.select("text", F.lit(None).cast("double").alias("label"))
     patterns = (
-        texts.union(labelled.select("text", "label"))
-        .select(text_function(ballots, "bigint").alias("ballot"), "label")
+        with_text_values(texts.union(labelled.select("text", "label")), "ballot", ballots, "bigint")
         .groupBy("ballot", "label")
         .count()
         .toArrow()
@@ -213,13 +211,13 @@ def _fit_label_model(
 
 
 def _sample_examples(taught: DataFrame, features: TextFeatures) -> _Examples:
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def find(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             found = to_lists(*features.find(chunk["text"]))
             yield chunk.drop_columns("text").append_column("features", found)
 
     columns = taught.drop("text").withColumn("features", F.array().cast("array<bigint>")).schema
-    rows = taught.mapInArrow(find, columns.toNullable()).toArrow().sort_by("doc_id")
+    rows = map_texts(taught, find, columns.toNullable()).toArrow().sort_by("doc_id")
     return _Examples(*from_lists(rows["features"]), rows["label"].to_numpy())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import offsets_of, scramble
 from ledgerloom.llm.ordering import bounded_sample
-from ledgerloom.llm.words import readable, shingle_hashes, text_chunks
+from ledgerloom.llm.words import map_texts, readable, shingle_hashes
 from ledgerloom.session import materialize_as_table, shuffle_partitions
 
 Parameters = dict[str, np.ndarray]
@@ -43,8 +43,8 @@ def unlabelled_sample(documents: DataFrame, limit: int, seed: int) -> DataFrame:
 def without_copies(sample: DataFrame) -> DataFrame:
     """A sample thinned so that a text with many near copies does not pass for many witnesses."""
 
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def sketch(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             counts, hashes = shingle_hashes(chunk["text"], _SHINGLE_WORDS)
             doc_ids = chunk["doc_id"].filter(counts > 0)
             starts = offsets_of(counts[counts > 0])[:-1]
@@ -54,7 +54,7 @@ def without_copies(sample: DataFrame) -> DataFrame:
 
     stored = materialize_as_table(sample)
     first = F.min("doc_id").over(Window.partitionBy("least")).alias("first")
-    copies = stored.mapInArrow(sketch, "doc_id bigint, least bigint").select("doc_id", first)
+    copies = map_texts(stored, sketch, "doc_id bigint, least bigint").select("doc_id", first)
     return stored.join(F.broadcast(copies.where("doc_id > first")), "doc_id", "left_anti")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm import warc_format
-from ledgerloom.llm.words import CHUNK_BYTES, readable, text_chunks
+from ledgerloom.llm.words import CHUNK_BYTES, map_texts, readable
 from ledgerloom.operators.hot_groups import salted_lookup
 from ledgerloom.session import materialize_as_table
 from ledgerloom.sources.files import Files
@@ -71,7 +71,7 @@ def write_warc(
         archive_bytes=archive_bytes,
         level=compression_level,
     )
-    archives = _plan_records(pages, min_revisit_bytes).mapInArrow(encode, "content binary")
+    archives = map_texts(_plan_records(pages, min_revisit_bytes), encode, "content binary")
     # Spark's text writer passes any bytes through, and commits them safely if a task is retried.
     # As the line end it adds the zero byte that `_encode_archives` has left off.
     contents = archives.select(F.col("content").cast("string"))
@@ -151,14 +151,14 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _encode_archives(
-    batches: Iterable[pa.RecordBatch], date: str, archive_bytes: int, level: int
+    chunks: Iterable[pa.RecordBatch], date: str, archive_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
     """The content of each archive, but for its last byte, which is zero.
 
     A gzip member ends with its size, whose last byte is zero below 16 MB. After a larger one, an
     empty member supplies the zero.
     """
-    rows = (row for chunk in text_chunks(batches) for row in chunk.to_pylist())
+    rows = (row for chunk in chunks for row in chunk.to_pylist())
     members = (warc_format.gzip_member(_encode_page(row, date), level) for row in rows)
     for group in _groups(((member, len(member)) for member in members), archive_bytes):
         if group[-1][-1] != 0:

@@ -7,14 +7,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.llm.arrays import bounded_slices, offsets_of, ranges, scramble
 
 # The amount of text that a task works on at a time. Its arrays take about twenty times as much.
 CHUNK_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -72,19 +75,49 @@ def readable(text: Column | str) -> Column:
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Batches with at most `limit` bytes in their column `text`; a longer text comes alone."""
+    """Batches with about `limit` bytes in their column `text`, or with one longer text."""
+    pending = []
     for batch in batches:
-        yield from (batch[rows] for rows in _slices(batch["text"], limit))
-
-
-def text_function(compute: Callable[[pa.Array], np.ndarray], data_type: str) -> Column:
-    """A column that `compute` makes of the column `text`, one bounded chunk at a time."""
+        for rows in _slices(batch["text"], limit):
+            pending.append(batch[rows])
+            if 2 * sum(part["text"].nbytes for part in pending) >= limit:
+                yield pa.concat_batches(pending)
+                pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+    pa.default_memory_pool().release_unused()
+
+
+def map_texts(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    columns: StructType | str,
+    limit: int = CHUNK_BYTES,
+) -> DataFrame:
+    """What `transform` makes of each partition, given as its `text_chunks`."""
+    _send_small_batches(rows)
+    return rows.mapInArrow(lambda batches: transform(text_chunks(batches, limit)), columns)
+
+
+def with_text_values(
+    rows: DataFrame, name: str, compute: Callable[[pa.Array], np.ndarray], data_type: str
+) -> DataFrame:
+    """Add the column that `compute` makes of the column `text`, one bounded chunk at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[rows]) for rows in _slices(texts, CHUNK_BYTES)]
+        parts = [compute(texts[part]) for part in _slices(texts, CHUNK_BYTES // 2)]
+        pa.default_memory_pool().release_unused()
         return pa.array(np.concatenate(parts or [compute(texts)]))
 
-    return F.arrow_udf(apply, data_type)(readable("text"))
+    _send_small_batches(rows)
+    return rows.withColumn(name, F.arrow_udf(apply, data_type)(readable("text")))
+
+
+def _send_small_batches(rows: DataFrame) -> None:
+    """Spark would send 64 MB at a time, of which both sides keep copies. A user's choice stands."""
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
 
 
 def _slices(texts: pa.Array, limit: int) -> Iterator[slice]:
