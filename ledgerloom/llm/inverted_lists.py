@@ -33,16 +33,20 @@ from ledgerloom.llm.arrays import (
     scramble,
     to_lists,
 )
-from ledgerloom.llm.words import map_texts, shingle_hashes
+from ledgerloom.llm.words import CHUNK_BYTES, map_texts, shingle_hashes
 from ledgerloom.session import shuffle_partitions
 
+# By default chunks grow with the root of the corpus, to 64 MB at 100 TB, so that a message stands
+# for at least this much text, and a shingle that every chunk sends fills only a part of a bucket.
+_MIN_MESSAGE_BYTES = 40
+
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
 
 # A chunk's documents, and those of each holder. It rides along on one of the chunk's messages.
 _ROSTER = pa.struct({"doc_ids": _LONGS, "sizes": _LONGS, "members": pa.list_(_LONGS)})
 
 _ADDRESS = {"chunk": pa.int64(), "roster": _ROSTER, "holders": _INTS}
-_QUESTION = pa.schema({**_ADDRESS, "bucket": pa.int64(), "shingles": _LONGS, "counts": _INTS})
+_QUESTION = pa.schema({**_ADDRESS, "bucket": pa.int32(), "shingles": _LONGS, "counts": _INTS})
 _ANSWER = pa.schema({**_ADDRESS, "lists": _LONGS, "lengths": _LONGS, "weights": _INTS})
 _PROFILE = pa.schema(
     {
@@ -59,7 +63,7 @@ _PROFILE = pa.schema(
 
 
 def list_profiles(
-    documents: DataFrame, shingle_words: int, threshold: Fraction, chunk_bytes: int
+    documents: DataFrame, shingle_words: int, threshold: Fraction, chunk_bytes: int | None
 ) -> DataFrame:
     """One row per document with its `n_shingles`. If it shares enough to have a partner, also:
 
@@ -72,6 +76,7 @@ def list_profiles(
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunk_bytes = chunk_bytes or max(CHUNK_BYTES, math.isqrt(text_bytes * _MIN_MESSAGE_BYTES))
     partitions = shuffle_partitions(documents.sparkSession)
     buckets = max(partitions, math.ceil(text_bytes / chunk_bytes))
 
@@ -86,7 +91,8 @@ def list_profiles(
     # The sort makes a task that is run again cut the same chunks as before.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     questions = map_texts(ordered, ask, from_arrow_schema(_QUESTION), chunk_bytes)
-    answers = questions.groupBy("bucket").applyInArrow(_answers, from_arrow_schema(_ANSWER))
+    by_bucket = questions.repartitionById(partitions, "bucket").groupBy("bucket")
+    answers = by_bucket.applyInArrow(_answers, from_arrow_schema(_ANSWER))
     return answers.groupBy("chunk").applyInArrow(profile, from_arrow_schema(_PROFILE))
 
 
@@ -109,15 +115,15 @@ def _questions(
     sizes = np.bincount(document, minlength=len(chunk))
 
     bucket = (((shingles >> 32) + (1 << 31)) * buckets) >> 32
-    addressed = np.union1d(bucket[run_starts(bucket)], scramble(np.array([number])) % buckets)
+    roster_bucket = scramble(np.array([number])) % buckets
+    addressed = np.union1d(bucket[run_starts(bucket)], roster_bucket).astype(np.int32)
     lengths = np.diff(np.searchsorted(bucket, addressed), append=len(bucket))
     roster = pa.StructArray.from_arrays(
         [to_lists([len(part)], part) for part in (chunk["doc_id"], sizes, members)], type=_ROSTER
     )
-    carries_roster = addressed == scramble(np.array([number])) % buckets
     message = {
         "chunk": np.full(len(addressed), number),
-        "roster": roster.take(pa.array(np.zeros_like(addressed), mask=~carries_roster)),
+        "roster": roster.take(pa.array(np.zeros_like(addressed), mask=addressed != roster_bucket)),
         "holders": to_lists(lengths, holders.astype(np.int32)),
         "bucket": addressed,
         "shingles": to_lists(lengths, shingles),
