@@ -35,7 +35,6 @@ from ledgerloom.llm.divide_skip import InvertedIndex, Profile
 from ledgerloom.llm.forest import Forest
 from ledgerloom.llm.inverted_lists import list_profiles
 from ledgerloom.llm.ordering import seeded_fraction, with_offsets
-from ledgerloom.llm.words import CHUNK_BYTES
 from ledgerloom.operators.hot_groups import salted_lookup
 from ledgerloom.session import materialize_as_table, shuffle_partitions
 
@@ -51,7 +50,7 @@ class JoinSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    chunk_bytes: int = CHUNK_BYTES
+    chunk_bytes: int | None = None
     shard_entries: int = 500_000
 
     def __post_init__(self):
@@ -153,7 +152,7 @@ def _spanning_postings(indexed: DataFrame) -> DataFrame:
     )
     spans_shards = (F.min("shard") < F.max("shard")).alias("spans_shards")
     spanning = postings.groupBy("list").agg(spans_shards).where("spans_shards")
-    return salted_lookup(postings, spanning, ["list"], ["shard"]).dropna().drop("spans_shards")
+    return salted_lookup(postings, spanning, ["list"], ["doc_id"]).dropna().drop("spans_shards")
 
 
 def _most_central(postings: DataFrame) -> DataFrame:
@@ -169,7 +168,7 @@ def _outside_largest_class(postings: DataFrame, components: DataFrame) -> DataFr
         .groupBy("list")
         .agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest_class"))
     )
-    marked = salted_lookup(classed, largest, ["list"], ["shard"])
+    marked = salted_lookup(classed, largest, ["list"], ["doc_id"])
     return marked.where(F.col("component_id") != F.col("largest_class"))
 
 
@@ -179,7 +178,7 @@ def _visits(searchers: DataFrame, postings: DataFrame) -> DataFrame:
         F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("largest_welcome")
     )
     visits = (
-        salted_lookup(searchers, hosts, ["list"], ["shard"])
+        salted_lookup(searchers, hosts, ["list"], ["doc_id"])
         .where(F.col("host") != F.col("shard"))
         .where("smallest <= largest_partner AND n_shingles <= largest_welcome")
         .select("doc_id", "entries", F.col("host").alias("shard"))
