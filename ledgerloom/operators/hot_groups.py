@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import or_zero
 from ledgerloom.operators.keyed import null_safe_join
-from ledgerloom.session import materialize, shuffle_partitions
+from ledgerloom.session import materialize, shuffle_partitions, will_be_broadcast
 
 HOT_GROUP_ROWS_SETTING = "spark.ledgerloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 250_000
@@ -135,7 +135,8 @@ def spread_join(
     The rows of a hot group are dealt over all partitions by the columns `spread_by`, and its values
     are copied to each. `census` is as for `SplitGroups.of`; without one, `rows` is read twice.
     """
-    hot_hashes = _hot_group_hashes(rows if census is None else census, key)
+    census = rows if census is None else census
+    hot_hashes = [] if will_be_broadcast(values) else _hot_group_hashes(census, key)
     if not hot_hashes:
         return rows.join(values, list(key), how)
     is_hot = F.xxhash64(*key).isin(hot_hashes)
@@ -154,6 +155,8 @@ def salted_lookup(
     over all partitions by the columns `spread_by`, and a value is copied to just those where it is
     asked for. `rows` is read twice, so it should be stored.
     """
+    if will_be_broadcast(values):
+        return rows.join(values, list(key), "left")
     salted = rows.withColumn("_salt", _salt(rows, spread_by))
     asked_for = salted.select(*key, "_salt").distinct().join(values, list(key))
     return salted.join(asked_for, [*key, "_salt"], "left").drop("_salt")

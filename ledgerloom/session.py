@@ -47,6 +47,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def will_be_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's own size check lets it join `frame` without shuffling the other side."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder, which every executor can reach.
 

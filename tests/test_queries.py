@@ -66,6 +66,7 @@ def matching_split_rows(request, spark, odd_folder):
     session = spark.newSession()
     for name, value in TINY_HOT_GROUPS.items():
         session.conf.set(name, value)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return compare_selected(request, session, odd_folder)
 
 
