@@ -177,7 +177,7 @@ def with_day_rates(
     shuffled. Otherwise only the days in use are priced, and joined back.
     """
     currency_count, first_day, last_day = rates.agg(
-        F.count_distinct("currency"), F.min("rate_date"), F.max("rate_date")
+        F.size(F.collect_set("currency")), F.min("rate_date"), F.max("rate_date")
     ).first()
     if currency_count and currency_count * ((last_day - first_day).days + 1) <= max_calendar_rows:
         calendar = F.broadcast(_rate_calendar(rates, last_day))

@@ -278,7 +278,7 @@ class TableFolder:
         written_rows = conform(name, frame.where(~F.col(REMOVED)).drop(REMOVED))
         stored = self._stored(name)
         if stored is None:
-            return self._replace(name, written_rows)
+            return self._replace(name, _in_key_order(name, written_rows))
         versioned = frame.withColumn("version", F.lit(self.version + 1).cast("long"))
         upserts = [*stored.upserts, self._write(name, versioned)]
         return self._compact(name, replace(stored, upserts=upserts))
