@@ -1,6 +1,7 @@
 """Turning a task's texts into token ids with a `tokenizers` vocabulary."""
 
 import os
+import struct
 from itertools import chain, islice
 
 import numpy as np
@@ -79,10 +80,18 @@ class TextEncoder:
     def _packed_ids(self, words: list[bytes], remembered: dict[bytes, bytes]) -> list[bytes]:
         packed = list(map(remembered.get, words))
         unknown = [position for position, ids in enumerate(packed) if ids is None]
-        lengths, ids = self._encode([words[position].decode() for position in unknown])
+        others, tokenize = [], self._tokenizer.model.tokenize
+        for place in unknown:
+            # Small ASCII letters need no preparation, and can go straight to the model.
+            if words[place].isalpha() and words[place].islower():
+                ids = [token.id for token in tokenize(words[place].decode())]
+                packed[place] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(place)
+        lengths, ids = self._encode([words[place].decode() for place in others])
         data, bounds = ids.tobytes(), (offsets_of(lengths) * TOKEN_TYPE.itemsize).tolist()
-        for position, start, stop in zip(unknown, bounds, bounds[1:]):
-            packed[position] = data[start:stop]
+        for place, start, stop in zip(others, bounds, bounds[1:]):
+            packed[place] = data[start:stop]
         short = (place for place in unknown if len(words[place]) <= _MAX_REMEMBERED_WORD_BYTES)
         room = MAX_REMEMBERED_WORDS - len(remembered)
         remembered.update((words[place], packed[place]) for place in islice(short, room))
