@@ -11,13 +11,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import from_lists, from_rows, offsets_of, ranges, to_lists
 from ledgerloom.llm.proximity_graph import NO_NODE, GraphSettings, beam_search, build_graph
 from ledgerloom.llm.vectors import distinct_vectors
-from ledgerloom.session import materialize_as_table
+from ledgerloom.session import materialize_as_table, shuffle_partitions
 
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -43,17 +43,17 @@ def build_index(
     """
     vectors = materialize_as_table(_usable(embeddings))
     shards = max(1, math.ceil(vectors.count() / shard_rows))
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(shards)))
+    dealt = vectors.withColumn("shard", F.pmod(F.hash(F.lit(seed), "vec_id"), F.lit(shards)))
     columns = (
-        "shard bigint, dimensions int, node bigint, vec_ids array<bigint>, "
+        "shard int, dimensions int, node bigint, vec_ids array<bigint>, "
         f"embedding {dict(vectors.dtypes)['embedding']}, neighbours array<int>"
     )
 
     def build(shard: pa.Table) -> pa.Table:
         return _build_shard(shard, settings, seed)
 
-    # Building is slow per byte, so Spark is kept from merging shards into fewer tasks.
-    groups = dealt.repartition(4 * shards, "shard").groupBy("shard", "dimensions")
+    # Building is slow per byte, so each shard gets a task of its own.
+    groups = dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions")
     return materialize_as_table(groups.applyInArrow(build, columns))
 
 
@@ -89,11 +89,12 @@ def _search(
     asked = materialize_as_table(_usable(queries))
     blocks = max(1, math.ceil(asked.count() / block_rows))
     shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
-    cell = ["shard", "block", "dimensions"]
 
-    def copied(rows: DataFrame, name: str, copies: int):
-        numbers = F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("long")))
-        return rows.withColumn(name, numbers).repartition(2 * shards * blocks, *cell).groupBy(*cell)
+    def copied(rows: DataFrame, name: str, copies: int) -> GroupedData:
+        numbered = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        cells = numbered.withColumn("cell", F.col("shard").cast("long") * blocks + F.col("block"))
+        tasks = min(4 * shards * blocks, max(shards, shuffle_partitions(rows.sparkSession)))
+        return cells.repartition(tasks, "cell", "dimensions").groupBy("cell", "dimensions")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, k, propose)
@@ -110,20 +111,20 @@ def _search(
 
 def _build_shard(shard: pa.Table, settings: GraphSettings, seed: int) -> pa.Table:
     shard = shard.sort_by("vec_id")
-    vectors, first, distinct, copies = np.unique(
-        from_rows(shard["embedding"]) + 0.0, True, True, True, axis=0
-    )
+    matrix = from_rows(shard["embedding"])
+    vectors, first, distinct = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
     order = np.random.default_rng(seed).permutation(len(vectors))
     graph = build_graph(_single_precision(vectors[order])[0], settings)
 
-    by_node = np.argsort(np.argsort(order)[distinct.ravel()], kind="stable")
+    node_of_row = np.argsort(order)[distinct.ravel()]
+    vec_ids = shard["vec_id"].to_numpy()[np.argsort(node_of_row, kind="stable")]
     nodes, is_edge = shard.take(first[order]), graph != NO_NODE
     return pa.table(
         {
             "shard": nodes["shard"],
             "dimensions": nodes["dimensions"],
             "node": np.arange(len(nodes)),
-            "vec_ids": to_lists(copies[order], shard["vec_id"].to_numpy()[by_node]),
+            "vec_ids": to_lists(np.bincount(node_of_row), vec_ids),
             "embedding": nodes["embedding"],
             "neighbours": to_lists(is_edge.sum(axis=1), graph[is_edge]),
         }
