@@ -14,8 +14,8 @@ from ledgerloom.llm.words import split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# The most words whose ids a worker remembers, which takes about 120 MB.
-MAX_REMEMBERED_WORDS = 690_000
+# The most words whose ids a worker remembers, which takes about 60 MB.
+MAX_REMEMBERED_WORDS = 345_000
 
 _MAX_REMEMBERED_WORD_BYTES = 32
 _TEXTS_PER_CALL = 64
