@@ -14,6 +14,8 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+# A header ends at a blank line. One that runs into another version line has been cut off.
+_HEADER_END = re.compile(BLANK_LINE + b"|" + LINE_END + _VERSION_LINE.pattern)
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 1 << 24
@@ -41,7 +43,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A check has failed."""
+    """A check has failed. `unpacked` is what a member had given when the archive ended."""
+
+    def __init__(self, reason: str, unpacked: bytes = b""):
+        super().__init__(reason)
+        self.unpacked = unpacked
 
 
 def sha1_label(data: bytes) -> str:
@@ -67,13 +73,15 @@ def salvage(archive: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
     After a failed check, reading goes on at the next gzip member or version line that passes all
     checks. The search begins just after the start of the damage, because its stated length cannot
     be trusted. Damage inside an intact member is salvaged in the same way, and that whole member is
-    then reported as a gap beside the records that it still gave.
+    then reported as a gap beside the records that it still gave. Likewise, a member that the end of
+    the archive cuts off gives the records before the cut. One that fails its checksum gives none,
+    because no digest covers a record's fields.
     """
     return _scan(archive, _POSSIBLE_START, max_member_bytes)
 
 
 def _scan(data: bytes, starts: re.Pattern, max_member_bytes: int) -> Iterator[Record | Gap]:
-    position, gap = 0, None
+    position, gap, rescued_ids = 0, None, set()
     while position < len(data):
         try:
             if data.startswith(_GZIP_MAGIC, position) and starts is _POSSIBLE_START:
@@ -81,11 +89,17 @@ def _scan(data: bytes, starts: re.Pattern, max_member_bytes: int) -> Iterator[Re
                 found = _scan_member(content, position, end)
             else:
                 record = _parse_record(data, position)
-                found, end = [record], record.end
+                # A cut-off member may hold its records uncompressed, where they are met again.
+                is_new = record.fields["warc-record-id"] not in rescued_ids
+                found, end = [record] if is_new else [], record.end
         except _Damage as damage:
             following = starts.search(data, position + 1)
             end = following.start() if following else len(data)
             gap = gap._replace(end=end) if gap else Gap(position, end, str(damage))
+            for item in _scan_member(damage.unpacked, position, len(data)):
+                if isinstance(item, Record):
+                    rescued_ids.add(item.fields["warc-record-id"])
+                    yield item
         else:
             if gap:
                 yield gap
@@ -110,7 +124,7 @@ def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
     while not inflater.eof:
         step = data[position : position + _INFLATE_STEP_BYTES]
         if not step:
-            raise _Damage("truncated member")
+            raise _Damage("truncated member", b"".join(parts))
         try:
             parts.append(inflater.decompress(step))
         except zlib.error as error:
@@ -125,11 +139,11 @@ def _parse_record(data: bytes, start: int) -> Record:
     version = _VERSION_LINE.match(data, start)
     if not version:
         raise _Damage("no version line")
-    header_end = data.find(BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
+    header_end = _HEADER_END.search(data, start, start + _MAX_HEADER_BYTES)
+    if not header_end or header_end[0] != BLANK_LINE:
         raise _Damage("bad header")
-    fields = _parse_fields(data[version.end() : header_end])
-    block_start = header_end + len(BLANK_LINE)
+    fields = _parse_fields(data[version.end() : header_end.start()])
+    block_start = header_end.end()
     block_end = block_start + int(fields["content-length"])
     if data[block_end : block_end + len(BLANK_LINE)] != BLANK_LINE:
         raise _Damage("wrong length")

@@ -60,6 +60,27 @@ def test_records_are_salvaged_inside_one_member_too():
     assert read(member) == ([b"a", b"c"], [Gap(0, len(member), "wrong digest")])
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_an_archive_that_is_one_cut_off_member_gives_the_records_before_the_cut(level):
+    blocks = [prose(random.Random(n), 400).encode() for n in range(5)]
+    whole = gzip_member(b"".join(record(n, block) for n, block in enumerate(blocks)), level)
+    payloads, gaps = read(whole[:-100])
+    assert payloads == blocks[:4]
+    assert gaps[0].reason == "truncated member"
+    assert (gaps[0].start, gaps[-1].end) == (0, len(whole) - 100)
+
+
+def test_a_member_with_a_wrong_checksum_gives_no_record():
+    member = gzip_member(record(0, b"a" * 500), 6)
+    archive = member[:-8] + bytes(4) + member[-4:]
+    assert read(archive) == ([], [Gap(0, len(archive), "corrupt member")])
+
+
+def test_a_long_run_of_false_version_lines_is_one_gap():
+    junk = b"WARC/1.1\r\n" * 200_000
+    assert read(junk + record(0, b"a")) == ([b"a"], [Gap(0, len(junk), "bad header")])
+
+
 def test_a_member_that_unpacks_beyond_the_limit_is_quarantined():
     large = gzip_member(record(0, bytes(100_000)), 9)
     archive = large + gzip_member(record(1, b"small"), 9)
