@@ -97,6 +97,22 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     return SimilarPairs(_members(profiles, indexed), pairs)
 
 
+def link_counts(similar: SimilarPairs) -> DataFrame:
+    """The `doc_id` of each row that has links, and `n_links`: the other rows linked directly.
+
+    Exact copies are counted through their representatives, and never expanded into pairs.
+    """
+    members = materialize_as_table(similar.members)
+    pairs = materialize_as_table(similar.pairs.select("src", "dst"))
+    key = ["representative"]
+    groups = members.groupBy(*key).agg(F.count("*").alias("copies"))
+    arcs = pairs.union(pairs.select("dst", "src")).toDF("linked", *key)
+    partners = salted_lookup(arcs, groups, key, ["linked"]).select("linked", "copies")
+    totals = groups.union(partners).groupBy(*key).agg((F.sum("copies") - 1).alias("n_links"))
+    counted = salted_lookup(members, totals.where("n_links > 0"), key, ["doc_id"])
+    return counted.dropna(subset="n_links").select("doc_id", "n_links")
+
+
 def drop_near_duplicates(
     documents: DataFrame, settings: JoinSettings = JoinSettings()
 ) -> DataFrame:

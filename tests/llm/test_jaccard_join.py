@@ -12,6 +12,7 @@ from ledgerloom.llm.jaccard_join import (
     JoinSettings,
     drop_near_duplicates,
     duplicate_classes,
+    link_counts,
     similar_pairs,
 )
 from tests.llm.support import DOCUMENTS, edited, prose, smallest_reachable
@@ -84,6 +85,13 @@ def test_every_link_between_different_texts_is_listed_once(spark, texts):
     assert all(representatives.get(n, n) == first[own] for n, own in sets.items())
 
 
+def test_link_counts_are_those_of_all_pairs(spark, texts):
+    sets = {n: shingles(text, ROOMY.shingle_words) for n, text in texts.items()}
+    expected = Counter(n for pair in true_links(sets, ROOMY) for n in pair)
+    found = link_counts(similar_pairs(frame(spark, DOCUMENTS, texts.items()), ROOMY))
+    assert rows_of(found) == sorted(expected.items())
+
+
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     def numbered(count):
@@ -108,6 +116,12 @@ def test_odd_texts_and_a_similarity_of_exactly_the_threshold(odd_documents):
     assert [size for n, size, _ in found if n in range(13)] == [0] * 4 + [1] * 5 + [20, 17, 14]
 
 
+def test_repeated_rows_link_with_each_other_and_blank_ones_with_nothing(odd_documents):
+    found = link_counts(similar_pairs(odd_documents, ROOMY))
+    assert rows_of(found) == [(n, 1) for n in (4, 5, 10, 11, 20, 21, 30, 30, 40, 41)]
+    assert link_counts(similar_pairs(odd_documents.limit(0), ROOMY)).isEmpty()
+
+
 def test_one_row_of_each_class_stays(odd_documents):
     kept = drop_near_duplicates(odd_documents, ROOMY)
     assert kept.columns == odd_documents.columns
