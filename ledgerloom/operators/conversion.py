@@ -25,6 +25,9 @@ from ledgerloom.operators.books import (
 from ledgerloom.operators.hot_groups import spread_join
 from ledgerloom.operators.rates import historical_rates, is_foreign, with_day_rates
 
+# The reasons for an unpriced item that a further rate can end.
+UNKNOWN_CURRENCY, BEFORE_FIRST_RATE = RATE_PROBLEMS = ("unknown_currency", "before_first_rate")
+
 
 def converted_amount() -> Column:
     """`amount` in the base currency, given `currency` and `rate`; null if it cannot be priced."""
@@ -140,8 +143,8 @@ def _with_first_rate_date(transactions: DataFrame, rates: DataFrame) -> DataFram
 
 def _rate_problem() -> Column:
     first_rate_date = F.col("first_rate_date")
-    return F.when(is_foreign() & first_rate_date.isNull(), "unknown_currency").when(
-        first_rate_date > F.col("txn_date"), "before_first_rate"
+    return F.when(is_foreign() & first_rate_date.isNull(), UNKNOWN_CURRENCY).when(
+        first_rate_date > F.col("txn_date"), BEFORE_FIRST_RATE
     )
 
 

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class Changes:
 
     An upsert may mark keys to delete in a column `removed`. An export is a table replaced as CSV.
     `buckets` gives the fact tables a new number of buckets as they are replaced, 0 for none.
+    `marks` are published along with those that `TableFolder.publish` is given.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -60,9 +62,10 @@ class Changes:
     upsert: Mapping[str, DataFrame] = field(default_factory=dict)
     export: Mapping[str, DataFrame] = field(default_factory=dict)
     buckets: int | None = None
+    marks: Mapping[str, object] = field(default_factory=dict)
 
     def __or__(self, other: Changes) -> Changes:
-        modes = ("replace", "append", "upsert", "export")
+        modes = ("replace", "append", "upsert", "export", "marks")
         return replace(self, **{mode: {**vars(self)[mode], **vars(other)[mode]} for mode in modes})
 
 
@@ -127,10 +130,10 @@ class TableFolder:
         changes = (tables[source].changed_in for source in sources if source in tables)
         return name in tables and tables[name].changed_in >= max([1, *changes])
 
-    def revision(self, name: str) -> tuple:
-        """A value that differs once a table has changed, even if it is a plain one."""
-        files = sorted(self[name].inputFiles())
-        return self._files.modified_at(self._stored(name).parts[0]), *files
+    def revision(self, name: str) -> str:
+        """A digest that differs once a table has changed, even if it is a plain one."""
+        modified_at = self._files.modified_at(self._stored(name).parts[0])
+        return sha256(f"{modified_at} {sorted(self[name].inputFiles())}".encode()).hexdigest()
 
     def as_written(self, name: str) -> DataFrame:
         """A table with the columns that its files really have, whatever is declared for it."""
@@ -168,7 +171,7 @@ class TableFolder:
             self._snapshot,
             version=version,
             tables=self._snapshot.tables | written,
-            marks=self._snapshot.marks | dict(marks or {}),
+            marks={**self._snapshot.marks, **changes.marks, **(marks or {})},
         )
         snapshot.commit(self._files)
         self._snapshot = snapshot

@@ -8,18 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import income, sync
 from ledgerloom.operators.books import ITEM_COLUMNS, ITEM_KEY, TRANSACTION_KEY, Books
-from ledgerloom.operators.conversion import price_items
+from ledgerloom.operators.conversion import RATE_PROBLEMS, price_items
 from ledgerloom.operators.feed import accepted_changes, undated_expenses
 from ledgerloom.operators.keyed import with_removals, without_keys
-from ledgerloom.operators.rates import base_rates
+from ledgerloom.operators.rates import base_rates, with_day_rates
 from ledgerloom.plans.income import income_appends
 from ledgerloom.plans.refresh import booking_changes
 from ledgerloom.plans.sync import new_tree_names
 from ledgerloom.session import materialize
-from ledgerloom.sources.table_folder import Changes, TableFolder
+from ledgerloom.sources.table_folder import FACT_TABLES, Changes, TableFolder
 from ledgerloom.streaming.batches import CATCH_UP, Pace, publish_batches, read_stream
 from ledgerloom.streaming.increments import newer_rows
 
+# The mark that holds the revision of the rates with which the open items were last tried.
+_RATES_TRIED = "rates of open_items"
+
 
 def start_sync(
     spark: SparkSession,
@@ -57,22 +60,29 @@ def start_reporting(
 
     Run it in place of the sync stream. Each batch changes books and totals in one snapshot, and
     `open_items` lists the items that could not be priced, with the reason. The first batch, and any
-    after another job has written items, also prices the stored items that still lack a value.
+    after another job has written items, also prices the stored items that still lack a value. An
+    item whose rate lands late is priced by the next batch.
     """
     current_rates = _rate_reader()
 
     def changes_for(batch: DataFrame, ledger: TableFolder) -> Changes:
         feeds = TableFolder(spark, feed_folder)
         newer = newer_rows(accepted_changes(batch), ledger, "applied_positions")
+        revision, rates = current_rates(feeds)
         pending = live = _live_books(newer, feeds)
-        if ledger.is_current("open_items", "ledger_items"):
-            once_open = ledger.lookup("open_items", newer, TRANSACTION_KEY)
-        else:
+        if not ledger.is_current("open_items", "ledger_items"):
             once_open = ledger.or_empty("open_items")
-            pending = Books(*(a.unionByName(b) for a, b in zip(live, _unvalued(ledger, newer))))
+            pending = _with_unvalued(live, Books(*map(ledger.or_empty, FACT_TABLES)), newer)
+        elif ledger.mark(_RATES_TRIED) != revision:
+            rated = _newly_rated(ledger, rates)
+            touched = rated.union(newer.select(*TRANSACTION_KEY))
+            once_open = ledger.lookup("open_items", touched, TRANSACTION_KEY)
+            pending = _with_unvalued(live, ledger.lookup_books(rated), newer)
+        else:
+            once_open = ledger.lookup("open_items", newer, TRANSACTION_KEY)
 
         priced = materialize(
-            price_items(pending, current_rates(feeds))
+            price_items(pending, rates)
             .withColumn("base_amount", F.col("converted"))
             .select(*ITEM_COLUMNS, "reason")
         )
@@ -85,6 +95,7 @@ def start_reporting(
         return (
             booking_changes(ledger, upserts, new_tree_names(feeds, ledger))
             | Changes(upsert={"open_items": _replacing_items(once_open, still_open)})
+            | Changes(marks={_RATES_TRIED: revision})
             | _feed_progress(batch, newer, ledger)
         )
 
@@ -124,7 +135,8 @@ def start_pricing(
     def changes_for(batch: DataFrame, _output: TableFolder) -> Changes:
         inputs = TableFolder(spark, input_folder)
         books = Books(inputs.lookup("ledger_transactions", batch), batch)
-        items = materialize(price_items(books, current_rates(inputs)))
+        _, rates = current_rates(inputs)
+        items = materialize(price_items(books, rates))
         priced = items.where(F.col("reason").isNull()).select(
             *ITEM_KEY, "amount", F.col("converted").alias("base_amount"), "rate_date"
         )
@@ -136,15 +148,15 @@ def start_pricing(
     return publish_batches(pending, "pricing", output_folder, changes_for, pace)
 
 
-def _rate_reader() -> Callable[[TableFolder], DataFrame]:
-    """A function that gives a folder's base rates, and parses them again only after a change."""
+def _rate_reader() -> Callable[[TableFolder], tuple[str, DataFrame]]:
+    """A function that gives the revision of a folder's rates and its base rates, parsed once."""
     revision = rates = None
 
-    def current_rates(folder: TableFolder) -> DataFrame:
+    def current_rates(folder: TableFolder) -> tuple[str, DataFrame]:
         nonlocal revision, rates
         if (found := folder.revision("rate_docs")) != revision:
             revision, rates = found, base_rates(folder["rate_docs"])
-        return rates
+        return revision, rates
 
     return current_rates
 
@@ -154,11 +166,19 @@ def _live_books(newer: DataFrame, feeds: TableFolder) -> Books:
     return Books(sync.as_transactions(live, feeds["category_tree"]), sync.as_items(live))
 
 
-def _unvalued(ledger: TableFolder, newer: DataFrame) -> Books:
-    """The stored items without a value that the batch leaves in place, with the transactions."""
-    items = ledger.or_empty("ledger_items").where(F.col("base_amount").isNull())
-    stored = (ledger.or_empty("ledger_transactions"), items)
-    return Books(*(without_keys(rows, newer, TRANSACTION_KEY) for rows in stored))
+def _with_unvalued(live: Books, stored: Books, newer: DataFrame) -> Books:
+    """Add the stored items without a value that the batch leaves in place, and the transactions."""
+    unvalued = (stored.transactions, stored.items.where(F.col("base_amount").isNull()))
+    left_in_place = (without_keys(rows, newer, TRANSACTION_KEY) for rows in unvalued)
+    return Books(*(new.unionByName(old) for new, old in zip(live, left_in_place)))
+
+
+def _newly_rated(ledger: TableFolder, rates: DataFrame) -> DataFrame:
+    """The keys of the transactions whose items have waited for a rate that is now there."""
+    waiting = ledger["open_items"].where(F.col("reason").isin(*RATE_PROBLEMS))
+    keys = materialize(waiting.select(*TRANSACTION_KEY).distinct())
+    transactions = with_day_rates(ledger.lookup("ledger_transactions", keys), rates)
+    return materialize(transactions.dropna(subset="rate").select(*TRANSACTION_KEY))
 
 
 def _transaction_upserts(booked: DataFrame, newer: DataFrame) -> DataFrame:

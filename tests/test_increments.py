@@ -126,6 +126,30 @@ def test_a_landed_foreign_expense_reaches_the_items_and_the_report(spark, tmp_pa
     assert (ledger.version, len(parses)) == (2, 1)
 
 
+def test_a_late_rate_prices_just_the_items_that_waited_for_it(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, category_tree=TREE)
+    retries, retry = [], bookkeeping._newly_rated
+    monkeypatch.setattr(bookkeeping, "_newly_rated", lambda *a: retries.append(1) or retry(*a))
+
+    def report(part, *expenses):
+        land(tmp_path, "expense_feed", part, expenses)
+        bookkeeping.start_reporting(spark, folder, folder).awaitTermination()
+        return TableFolder(spark, folder)
+
+    land(tmp_path, "rate_docs", 0, [RATE])
+    currencies = {1: "GBP", 2: "GBP", 3: "XXX"}
+    report(0, *(landed(n, 1, n, "10", currency_code=code) for n, code in currencies.items()))
+    land(tmp_path, "rate_docs", 1, [(2, "GBP", "2020-01-01", '{"rates":{"EUR":2}}')])
+    report(1, landed(4, 1, 2, "30", currency_code="GBP"))
+    ledger = report(2, landed(5, 1, 4, "8", currency_code="USD"))
+
+    values = rows_of(ledger["ledger_items"], "transaction_id", "base_amount")
+    assert values == [(1, 20), (2, 60), (3, None), (4, 4)]
+    assert rows_of(ledger["monthly_totals"], "report_month", "expenses") == [("2025-01", 84)]
+    assert rows_of(ledger["open_items"], "transaction_id", "reason") == [(3, "unknown_currency")]
+    assert (rows_written(folder, "ledger_items", "02"), len(retries)) == (2, 1)
+
+
 def test_payments_that_go_on_waiting_are_not_written_again(spark, tmp_path):
     folder = write_tables(tmp_path, subcategories=SUBCATEGORIES)
     orphans = booked(*(expense(1, n, 5) for n in range(100))) | {"ledger_transactions": []}
