@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import BASE_CURRENCY, EXACT_RATE, RATE, cross_rate, rounded_rate
 from ledgerloom.operators.keyed import MAX_BROADCAST_ROWS, latest_rows, without_keys
-from ledgerloom.session import materialize, materialize_as_table, shuffle_partitions
+from ledgerloom.session import materialize, materialize_as_table
 
 # A JSON string, or a JSON number that does not stand where a key should.
 _JSON_SCALAR = (
@@ -97,9 +97,8 @@ def rates_into(documents: DataFrame, target: str = BASE_CURRENCY) -> DataFrame:
     """Exactly what one unit of each other currency was worth in the target, by `rate_date`."""
     day, foreign = ["currency", "rate_date"], documents.where(F.col("currency") != target)
     # Parsing is slow per byte. Done after the one shuffle, it is parallel even for a single file.
-    spread = foreign.repartition(shuffle_partitions(documents.sparkSession), *day)
     return (
-        rate_offers(spread, target)
+        rate_offers(foreign.repartition(*day), target)
         .groupBy(*day)
         .agg(F.max_by("exact_rate", "doc_id").alias("rate"))
         .select("currency", "rate", "rate_date")

@@ -60,6 +60,13 @@ def test_a_conversion_uses_the_digits_beyond_the_eighth(untuned):
     assert values == ["0.00", "0.02", "0.04", "0.04", "4938271.56"]
 
 
+def test_a_few_rates_are_one_file_however_many_partitions_a_shuffle_has(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    rows = [(n, "XAU", f"2025-01-{n:02}", '{"rates":{"EUR":2}}') for n in range(1, 31)]
+    stored = rates.base_rates(frame(spark, "rate_docs", rows))
+    assert (stored.count(), len(stored.inputFiles())) == (30, 1)
+
+
 def test_latest_rates_into_another_currency(spark):
     published = rates.rates_into(documents(spark, '{"rates":{"EUR":2,"USD":3}}'), "USD")
     latest = rates.latest_rates(published, day("2025-03-01"), "USD")
