@@ -1,6 +1,7 @@
 """Lists of different lengths inside a task, held as one flat array and their offsets in it."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,3 +77,12 @@ def from_rows(
     matrix = np.full((len(lengths), width), padding, dtype=values.dtype)
     matrix[np.arange(width) < lengths[:, None]] = values[ranges(0, lengths) < width]
     return matrix
+
+
+def groups_of(table: pa.Table, *key: str) -> Iterator[tuple[tuple[int, ...], pa.Table]]:
+    """The values of some integer columns in ascending order, each with the rows that have them."""
+    ordered = table.sort_by([(name, "ascending") for name in key])
+    columns = [ordered[name].to_numpy() for name in key]
+    bounds = [*run_starts(*columns).tolist(), len(ordered)]
+    for start, stop in pairwise(bounds):
+        yield tuple(int(column[start]) for column in columns), ordered[start:stop]

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.session import materialize_as_table, shuffle_partitions
 
 _BANDS_PER_PARTITION = 4
 
+# Spark's increasing ids have the partition above this many bits, and the row's number below them.
+_ROW_NUMBER_BITS = 33
+
 
 def seeded_fraction(seed: int, *columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random, but depends only on the seed and the columns."""
@@ -50,6 +53,26 @@ def with_offsets(
     return joined.withColumn("offset", F.col("offset") + within).drop("_band")
 
 
+def with_places(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Number the rows from 0 in ascending order, nulls first, however their values are spread.
+
+    Spark sorts them into ranges of even size, and only the ranges' counts meet in one task. Rows
+    that tie get their places in no fixed order, and may span ranges. `rows` is read once.
+    """
+    serial = F.monotonically_increasing_id()
+    unique = materialize_as_table(rows.withColumn(name, serial))
+    ranged = unique.repartitionByRange(*order, name).sortWithinPartitions(*order, name)
+    stored = materialize_as_table(ranged.withColumn(name, serial)).withColumn(
+        "_range", F.shiftright(name, _ROW_NUMBER_BITS)
+    )
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    shift = before - F.shiftleft("_range", _ROW_NUMBER_BITS)
+    # There is one shift for each shuffle partition at most.
+    shifts = stored.groupBy("_range").count().select("_range", shift.alias("_shift"))
+    shifted = stored.join(F.broadcast(shifts), "_range")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     """At most `limit` rows, picked by a hash of their unique `key` and in the order of it."""
     draw = seeded_fraction(seed, key)

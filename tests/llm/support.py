@@ -55,3 +55,8 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
             merged = group[one] | group[other]
             group.update(dict.fromkeys(merged, merged))
     return {node: min(members) for node, members in group.items()}
+
+
+def nulls_first(row: tuple) -> list:
+    """A sort key that orders rows as Spark does."""
+    return [(cell is not None, cell) for cell in row]
