@@ -17,6 +17,7 @@ from ledgerloom.llm import (
     packing,
     quality,
     sharding,
+    substring_dedup,
     toxicity,
     url_filter,
     warc,
@@ -118,6 +119,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(scored, GOOD_FROM)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier one has."""
+    settings = substring_dedup.WindowSettings(window_words=50)
+    cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), settings)
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -75,3 +75,27 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+REPEATED_PASSAGES = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS MATERIALIZED (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS wording
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 50
+), repeats AS (
+    SELECT doc_id, place, true AS is_repeat FROM windows
+    QUALIFY doc_id > min(doc_id) OVER (PARTITION BY wording)
+), judged AS (
+    SELECT doc_id, place, word,
+           count(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) > 0 AS goes
+    FROM placed LEFT JOIN repeats USING (doc_id, place)
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""

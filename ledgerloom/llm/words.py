@@ -72,6 +72,23 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def word_count(text: Column | str) -> Column:
+    """The number of words of a text; 0 for null."""
+    return F.zeroifnull(F.regexp_count(text, F.lit(WORD_PATTERN))).cast("long")
+
+
+def word_ranges(text: Column | str, starts: Column, stops: Column) -> Column:
+    """The text's words from each start up to its stop, each with the white space that follows."""
+
+    def cut(words: Column) -> Column:
+        return F.zip_with(
+            starts, stops, lambda at, end: F.array_join(F.slice(words, at + 1, end - at), "")
+        )
+
+    # As the argument of a function, the words are found once rather than for every range.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(rf"{WORD_PATTERN}\s*"), 0)), cut)[0]
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

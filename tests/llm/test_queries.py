@@ -23,6 +23,7 @@ ALL_QUERIES = [
     queries.similar_documents,
     queries.packed_sequences,
     queries.quality_scores,
+    queries.repeated_passages,
     corpus_pipeline.run,
 ]
 STATED = {
@@ -30,6 +31,7 @@ STATED = {
     queries.url_verdicts: queries_sql.URL_RULE_VERDICTS,
     queries.archived_pages: queries_sql.ARCHIVED_PAYLOADS,
     queries.similar_documents: queries_sql.SIMILAR_DOCUMENTS,
+    queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
 }
 
 
