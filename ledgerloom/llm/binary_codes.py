@@ -1,4 +1,13 @@
-"""Binary codes for directions, learned by iterative quantisation (Gong and Lazebnik, 2011)."""
+"""Binary codes for directions, learned by iterative quantisation (Gong and Lazebnik, 2011).
+
+Bits are balanced because they are the signs of *centred* unit vectors. That has a price. Linked
+vectors lie within a fixed distance of each other, and the nearer they are to the centre, the wider
+is the angle that this distance makes there, and the more of their bits differ. So each vector gets
+as many tables and as large a radius as its own widest angle needs. A vector so near the centre that
+no number of tables will do is *central*, and is compared with all other central ones.
+
+The bound of a pair's outer vector holds for the pair, so what that one gets is enough for both.
+"""
 
 import math
 from dataclasses import dataclass
@@ -6,10 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 
 # The first bits of a code, on which candidates are compared before their vectors are fetched.
-SIGNATURE_BITS = 128
+SIGNATURE_BITS = 256
+
+# Keys that agree above this many low bits form a page, and the others each cost a table entry.
+PAGE_BITS = 6
+
+_SUBSTRING_BITS = range(8, 31)
+_MAX_TABLES = 64
+
+# Moving a table entry costs about as much as comparing this many signatures.
+_COMPARISONS_PER_ENTRY = 64
 
-MAX_SUBSTRING_BITS = 30
-_MIN_TABLES, _MAX_TABLES = 4, 64
+_ANGLES = np.radians(np.arange(2, 90, 2))
+_MAX_ROTATED_DIMENSIONS = 128
 _TOLERANCE = 1e-4
 _TRIAL_PAIRS = 4096
 
@@ -18,23 +36,38 @@ _TRIAL_PAIRS = 4096
 class Quantiser:
     """Codes unit vectors by the signs of their centred, rotated components.
 
-    A code begins with `tables` substrings of `substring_bits` each. Two vectors are candidates if a
-    substring differs in at most one bit, and their signatures in at most `radius`.
+    A code begins with substrings of `substring_bits`, one for each table. Two vectors are
+    candidates if a substring differs in at most one bit, and their signatures in at most a radius.
+
+    reach: the greatest distance between linked unit vectors.
+    tables, radii: what a vector needs, by rising widest angle. The last is for central vectors.
     """
 
     centre: np.ndarray
     projection: np.ndarray
     substring_bits: int
-    tables: int
-    radius: int
+    reach: float
+    tables: np.ndarray
+    radii: np.ndarray
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The substrings and the signature of each vector, as rows of integers."""
-        bits = (units - self.centre) @ self.projection > 0
-        parts = _cut(bits, self.tables, self.substring_bits)
+        bits = self._centred(units) @ self.projection > 0
+        parts = _cut(bits, self.tables[-1], self.substring_bits)
         substrings = parts @ (1 << np.arange(self.substring_bits, dtype=np.int32))
         return substrings, np.packbits(bits[:, :SIGNATURE_BITS], axis=1).view(np.int64)
 
+    def probing(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tables and the radius of each vector. That of a central one is all bits."""
+        angles = _widest_angles(self._centred(units), self.reach)
+        step = np.searchsorted(_ANGLES[: len(self.tables) - 1], angles)
+        return self.tables[step], self.radii[step]
+
+    def _centred(self, units: np.ndarray) -> np.ndarray:
+        """Vectors of another length are padded or projected, which brings no two further apart."""
+        missing = max(len(self.centre) - units.shape[1], 0)
+        return np.pad(units, ((0, 0), (0, missing)))[:, : len(self.centre)] - self.centre
+
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1 in double precision. Rows of zeros stay as they are."""
@@ -61,48 +94,91 @@ def learn_rotation(centred: np.ndarray, random: np.random.Generator) -> np.ndarr
 
 
 def fit_quantiser(
-    sample: np.ndarray, threshold: float, recall: float, substring_bits: int, seed: int
+    sample: np.ndarray, threshold: float, recall: float, rows: int, seed: int
 ) -> Quantiser:
-    """Learn codes on a sample of unit vectors, with enough tables to reach `recall`.
+    """Learn codes on a sample of unit vectors, for tables that will hold about `rows` of them.
 
-    Rotations of the principal components, each from its own random start, are joined until the
-    code is long enough. Recall is measured on trial pairs whose cosine is exactly the threshold.
-    Where no number of tables reaches it, substrings get shorter; at one bit, all pairs match.
+    What each angle needs to reach `recall` is the greater of two figures: what random hyperplanes
+    would need, and what the learned ones are seen to need on trial pairs. A recall of 1 leaves no
+    tables and makes every vector central.
     """
-    random = np.random.default_rng(seed)
-    centre = sample.mean(axis=0)
-    centred = sample - centre
-    components = np.linalg.eigh(centred.T @ centred)[1][:, -SIGNATURE_BITS:]
-    first, second = (side - centre for side in _trial_pairs(sample, threshold, random))
-    projection, differs = np.empty((len(centre), 0)), np.empty((len(first), 0), dtype=bool)
-
-    layouts = (
-        (bits, tables)
-        for bits in range(substring_bits, 0, -1)
-        for tables in range(_MIN_TABLES, _MAX_TABLES + 1)
-    )
-    for bits, tables in layouts:
-        while projection.shape[1] < max(SIGNATURE_BITS, tables * bits):
-            added = components @ learn_rotation(centred @ components, random)
-            projection = np.hstack([projection, added])
-            differs = np.hstack([differs, (first @ added > 0) != (second @ added > 0)])
-        if (_cut(differs, tables, bits).sum(axis=2) <= 1).any(axis=1).mean() >= recall:
+    random, centre = np.random.default_rng(seed), sample.mean(axis=0)
+    centred, reach = sample - centre, math.sqrt(2 - 2 * threshold) + 1e-7
+    # The tables may lose half of what may be lost, and the radius the other half.
+    miss = (1 - recall) / 2
+    bits, table_count = _cheapest_layout(_widest_angles(centred, reach), rows, miss)
+    projection = _learn_projection(centred, max(SIGNATURE_BITS, table_count * bits), random)
+
+    start, sideways = (side @ projection for side in _trial_directions(centred, random))
+    needs = []
+    for angle, expected in zip(_ANGLES, _tables_needed(_ANGLES, bits, miss)):
+        differs = (start > 0) != (math.cos(angle) * start + math.sin(angle) * sideways > 0)
+        fails = _cut(differs, table_count, bits).sum(axis=2) > 1
+        tables = max(expected, 1 + np.quantile(fails.cumprod(axis=1).sum(axis=1), 1 - miss))
+        if tables > table_count:
             break
-    distances = differs[:, :SIGNATURE_BITS].sum(axis=1)
-    radius = math.ceil(distances.max() + distances.std()) if bits > 1 else SIGNATURE_BITS
-    code_bits = max(SIGNATURE_BITS, tables * bits)
-    return Quantiser(centre, projection[:, :code_bits], bits, tables, radius)
+        distance = np.quantile(differs[:, :SIGNATURE_BITS].sum(axis=1), 1 - miss)
+        needs.append((tables, min(max(distance, _radius_needed(angle, miss)), SIGNATURE_BITS - 1)))
+    tables, radii = np.maximum.accumulate(np.ceil([*needs, (0, SIGNATURE_BITS)])).astype(np.int32).T
+    return Quantiser(centre, projection, bits, reach, tables, radii)
+
+
+def _widest_angles(centred: np.ndarray, reach: float) -> np.ndarray:
+    """The angle at the centre within which each vector's partners lie; a right one for any."""
+    return np.arcsin(reach / np.maximum(np.linalg.norm(centred, axis=1), reach))
+
+
+def _tables_needed(angles: np.ndarray, bits: int, miss: float) -> np.ndarray:
+    """How many tables it takes if each bit differs as a random hyperplane's would."""
+    if not miss:
+        return np.full(len(angles), np.inf)
+    flips = angles / np.pi
+    meets = (1 - flips) ** bits + bits * flips * (1 - flips) ** (bits - 1)
+    return np.ceil(math.log(miss) / np.log(np.maximum(1 - meets, miss)))
+
+
+def _radius_needed(angle: float, miss: float) -> int:
+    flips = angle / math.pi
+    chances = [
+        math.comb(SIGNATURE_BITS, count) * flips**count * (1 - flips) ** (SIGNATURE_BITS - count)
+        for count in range(SIGNATURE_BITS + 1)
+    ]
+    return int(np.searchsorted(np.cumsum(chances), 1 - miss))
+
+
+def _cheapest_layout(angles: np.ndarray, rows: int, miss: float) -> tuple[int, int]:
+    """The length of a substring that costs a vector least, and how many tables to provide."""
+
+    def comparisons(bits: int) -> float:
+        needed = _tables_needed(angles, bits, miss)
+        per_table = rows * (bits + 1) / 2**bits + _COMPARISONS_PER_ENTRY * (2 + bits - PAGE_BITS)
+        central = rows * (needed > _MAX_TABLES).mean() ** 2
+        return np.minimum(needed, _MAX_TABLES).mean() * per_table + central
+
+    bits = min(_SUBSTRING_BITS, key=comparisons)
+    needed = _tables_needed(angles, bits, miss)
+    return bits, min(2 * int(needed.max(where=needed <= _MAX_TABLES, initial=0)), _MAX_TABLES)
+
+
+def _learn_projection(centred: np.ndarray, bits: int, random: np.random.Generator) -> np.ndarray:
+    """Rotations from different starts, side by side. Long vectors give each a random subspace."""
+    dimensions, parts = centred.shape[1], []
+    rotated = min(dimensions, _MAX_ROTATED_DIMENSIONS)
+    for _ in range(math.ceil(bits / rotated)):
+        subspace = np.linalg.qr(random.standard_normal((dimensions, rotated)))[0]
+        parts.append(subspace @ learn_rotation(centred @ subspace, random))
+    return np.hstack(parts)[:, :bits]
 
 
 def _cut(bits: np.ndarray, tables: int, substring_bits: int) -> np.ndarray:
     return bits[:, : tables * substring_bits].reshape(len(bits), tables, substring_bits)
 
 
-def _trial_pairs(
-    sample: np.ndarray, cosine: float, random: np.random.Generator
+def _trial_directions(
+    centred: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of the sample, each with a copy that is turned in a direction typical of the data."""
-    start, one, other = (random.choice(sample, _TRIAL_PAIRS) for _ in range(3))
-    heading = one - other + 1e-3 * random.standard_normal(start.shape)
-    sideways = unit_rows(heading - start * (heading * start).sum(axis=1, keepdims=True))
-    return start, unit_rows(cosine * start + math.sqrt(1 - cosine**2) * sideways)
+    """Directions of the sample, each with one at right angles to it that is typical of the data."""
+    jitter = 1e-3 * random.standard_normal((3, _TRIAL_PAIRS, centred.shape[1]))
+    drawn, one, other = random.choice(centred, (3, _TRIAL_PAIRS)) + jitter
+    start, heading = unit_rows(drawn), one - other
+    return start, unit_rows(heading - start * (heading * start).sum(axis=1, keepdims=True))

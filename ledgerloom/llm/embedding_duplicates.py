@@ -1,34 +1,33 @@
 """Near-duplicate embeddings: learned binary codes find candidates, and the vectors decide.
 
-The hash tables are cut into cells of bounded size, and only codes are shuffled to them. Vectors
-follow to the cells where they have a candidate. A cell gives back link counts and a spanning
-forest, so the pairs of a large cluster are counted but never written.
+The hash tables are cut into cells of bounded size and work, and only codes are shuffled to them.
+Vectors follow to the cells where they have a candidate. A cell gives back link counts and a
+spanning forest, so the pairs of a large cluster are counted but never written.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import bounded_slices, from_rows
-from ledgerloom.llm.binary_codes import MAX_SUBSTRING_BITS, Quantiser, fit_quantiser, unit_rows
+from ledgerloom.llm.arrays import bounded_slices, from_rows, groups_of
+from ledgerloom.llm.binary_codes import PAGE_BITS, Quantiser, fit_quantiser, unit_rows
 from ledgerloom.llm.components import link_components, with_component_ids
 from ledgerloom.llm.forest import Forest
-from ledgerloom.llm.hamming_tables import ENTRY_COLUMNS, PAGE_BITS, candidate_pairs, table_entries
+from ledgerloom.llm.hamming_tables import ENTRY_COLUMNS, Lookups, table_entries
 from ledgerloom.llm.ordering import bounded_sample
+from ledgerloom.llm.racks import RackSettings, dealt_to_racks, rack_count, search_racks
 from ledgerloom.llm.vectors import distinct_vectors
 from ledgerloom.operators.hot_groups import salted_lookup
 from ledgerloom.session import materialize_as_table, shuffle_partitions
 
-# Substrings are as long as it takes to leave about this many unrelated vectors under a key.
-_VECTORS_PER_KEY = 16
-
 _POINTS_PER_BATCH = 1024
-_NUMBERS_PER_STEP = 1 << 20
+_COSINES_PER_STEP = 1 << 21
+
+_COUNT = pa.schema({"vec_id": pa.int64(), "partners": pa.int64()})
 
 
 def near_duplicate_vectors(
@@ -37,27 +36,31 @@ def near_duplicate_vectors(
     recall: float = 0.999,
     sample_rows: int = 4096,
     block_rows: int = 8192,
+    cell_pairs: int = 4_000_000,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors of equal `label` whose cosine, in double precision, reaches the threshold.
 
-    Gives each `vec_id` its number of direct links `n_links`, the smallest id that it reaches as
-    `component_id`, and `kept` for that one. No link is below the threshold. Pairs right at it are
-    found with the probability `recall`, and closer ones more surely. The codes are learned on at
-    most `sample_rows` vectors, but every vector is indexed. A task holds two blocks of about
-    `block_rows` entries.
+    Gives each `vec_id` the number of direct links found `n_links`, the smallest id that they reach
+    as `component_id`, and `kept` for that one. No link is below the threshold, but one can be
+    missed. Each vector probes widely enough that its farthest possible partner is expected to be
+    found with the probability `recall` (see `binary_codes`), and `measure_recall` tells what share
+    really was. A `recall` of 1 is exact: it compares all pairs of a label, block by block.
+
+    The codes are learned on at most `sample_rows` vectors, but every vector is indexed. A cell has
+    two blocks of about `block_rows` entries at most, and about `cell_pairs` pairs with equal keys.
 
     Odd input: a vector that is null, empty, zero or not finite, or has a null label, links with
     nothing. Exact copies always link. Vectors of different lengths never do. A repeated id counts
     once, and rows without an id are left out. An empty table gives no rows. Other columns are
     ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("the threshold and the recall must be above 0 and at most 1")
     vectors = materialize_as_table(_with_fingerprints(distinct_vectors(embeddings, "label")))
     points = materialize_as_table(_without_copies(vectors))
     quantiser = _fit(points, threshold, recall, sample_rows, seed)
-    cells = _cells(points, quantiser, block_rows)
+    cells = _cells(points, quantiser, block_rows, cell_pairs)
     found = materialize_as_table(_rerank(cells, points, quantiser, threshold))
 
     components = link_components(found.select(F.col("vec_id").alias("src"), "dst"))
@@ -79,6 +82,49 @@ def near_duplicate_vectors(
     )
 
 
+def measure_recall(
+    embeddings: DataFrame,
+    found: DataFrame,
+    threshold: float,
+    is_probe: Column,
+    racking: RackSettings = RackSettings(),
+) -> float:
+    """The share of the true links of some vectors that `near_duplicate_vectors` has `found`.
+
+    Each vector that meets `is_probe`, a condition on `vec_id`, is compared with every other.
+    """
+    vectors = materialize_as_table(_with_scope(distinct_vectors(embeddings, "label").dropna()))
+    racks = rack_count(vectors, racking.rack_rows)
+
+    def load(rack: pa.Table) -> Callable[[pa.Table], pa.Table]:
+        scopes = groups_of(rack, "scope")
+        units = {scope: unit_rows(from_rows(rows["embedding"])) for scope, rows in scopes}
+        return lambda probes: _count_partners(units, probes, threshold)
+
+    probes = vectors.where(is_probe).drop("label")
+    counts = search_racks(dealt_to_racks(vectors, racks), racks, probes, load, _COUNT, racking)
+    # A probe is among its own partners.
+    true = counts.groupBy("vec_id").agg(F.greatest(F.sum("partners") - 1, F.lit(0)).alias("links"))
+    share = true.join(found, "vec_id").agg(F.try_divide(F.sum("n_links"), F.sum("links"))).first()
+    return 1.0 if share[0] is None else share[0]
+
+
+def _count_partners(units: dict[tuple, np.ndarray], probes: pa.Table, threshold: float) -> pa.Table:
+    counts = [_COUNT.empty_table()]
+    for scope, rows in groups_of(probes, "scope"):
+        if scope in units:
+            own, held = unit_rows(from_rows(rows["embedding"])), units[scope]
+            steps = bounded_slices(np.full(len(held), len(own)), _COSINES_PER_STEP)
+            partners = sum((own @ held[step].T >= threshold).sum(axis=1) for step in steps)
+            counts.append(pa.table([rows["vec_id"], partners], schema=_COUNT))
+    return pa.concat_tables(counts)
+
+
+def _with_scope(vectors: DataFrame) -> DataFrame:
+    """Only vectors of the same `scope` are compared."""
+    return vectors.withColumn("scope", F.xxhash64("label", F.size("embedding")))
+
+
 def _with_fingerprints(vectors: DataFrame) -> DataFrame:
     """Add 128 bits that only exact copies share; null for a vector that takes no part."""
     halves = (F.xxhash64(F.lit(half), "label", "embedding") for half in range(2))
@@ -87,11 +133,10 @@ def _with_fingerprints(vectors: DataFrame) -> DataFrame:
 
 
 def _without_copies(vectors: DataFrame) -> DataFrame:
-    """One point for each set of exact `copies`. Only points of the same `scope` are compared."""
+    """One point for each set of exact `copies`."""
     groups = vectors.dropna(subset="fingerprint").groupBy("fingerprint")
     firsts = groups.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    points = vectors.join(firsts.drop("fingerprint"), "vec_id")
-    return points.withColumn("scope", F.xxhash64("label", F.size("embedding")))
+    return _with_scope(vectors.join(firsts.drop("fingerprint"), "vec_id"))
 
 
 def _fit(
@@ -100,15 +145,14 @@ def _fit(
     drawn = bounded_sample(points, "vec_id", sample_rows, seed).select("embedding").toArrow()
     sample = unit_rows(from_rows(drawn["embedding"]) if len(drawn) else np.ones((1, 1)))
     largest_scope = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    bits = min(max((largest_scope // _VECTORS_PER_KEY).bit_length(), 1), MAX_SUBSTRING_BITS)
-    return fit_quantiser(sample, threshold, recall, bits, seed)
+    return fit_quantiser(sample, threshold, recall, largest_scope, seed)
 
 
-def _cells(points: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFrame:
+def _cells(points: DataFrame, quantiser: Quantiser, block_rows: int, cell_pairs: int) -> DataFrame:
     """The table entries, each in every `cell` where it may find a partner.
 
-    Pages are dealt to slots. A slot that a cluster has overfilled is cut into blocks, and each pair
-    of its blocks is a cell, so that nothing is lost to the limit.
+    Pages are dealt to slots. A slot with too many entries or too many pairs is cut into blocks, and
+    each pair of its blocks is a cell, so that nothing is lost to the limits.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +160,14 @@ def _cells(points: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFram
             for start in range(0, len(batch), _POINTS_PER_BATCH):
                 yield table_entries(batch.slice(start, _POINTS_PER_BATCH), quantiser)
 
-    per_point = quantiser.tables * (1 + max(quantiser.substring_bits - PAGE_BITS, 0) / 2)
-    slots = 1 + math.floor(4 * points.count() * per_point / block_rows)
-    entries = materialize_as_table(
+    stored = materialize_as_table(
         points.select("vec_id", "scope", "embedding").mapInArrow(encode, ENTRY_COLUMNS)
-    ).withColumn("slot", F.pmod(F.xxhash64(F.shiftright("key", PAGE_BITS)), F.lit(slots)))
-    sizes = entries.groupBy("slot").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    )
+    slots = F.lit(1 + 4 * stored.count() // block_rows)
+    entries = stored.withColumn("slot", F.pmod(F.xxhash64(F.shiftright("key", PAGE_BITS)), slots))
+    by_size, by_work = F.sum("count") / block_rows, F.sqrt(F.sum(F.pow("count", 2)) / cell_pairs)
+    blocks = F.ceil(F.greatest(by_size, by_work)).alias("blocks")
+    sizes = materialize_as_table(entries.groupBy("slot", "key").count().groupBy("slot").agg(blocks))
     return (
         salted_lookup(entries, sizes, ["slot"], ["vec_id"])
         .withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
@@ -139,10 +185,7 @@ def _rerank(
     """Per cell and linked point: its `n_links` there, and a point `dst` that they lead to."""
 
     def with_candidates(cell: pa.Table) -> pa.Table:
-        has_candidate = np.zeros(len(cell), dtype=bool)
-        for left, right in candidate_pairs(cell, quantiser):
-            has_candidate[left] = has_candidate[right] = True
-        return cell.filter(has_candidate)
+        return cell.filter(Lookups(cell).has_candidate())
 
     def link(cell: pa.Table) -> pa.Table:
         return _link_cell(cell, quantiser, threshold)
@@ -159,15 +202,12 @@ def _link_cell(cell: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Tab
     units, copies = unit_rows(from_rows(cell["embedding"])), cell["copies"].to_numpy()
     label = pd.factorize(cell["label"].to_numpy())[0]
     forest, n_links = Forest(len(cell)), np.zeros(len(cell), dtype=np.int64)
-    for lefts, rights in candidate_pairs(cell, quantiser):
-        for step in bounded_slices(np.full(len(lefts), units.shape[1]), _NUMBERS_PER_STEP):
-            left, right = lefts[step], rights[step]
-            cosine = np.einsum("ij,ij->i", units.take(left, axis=0), units.take(right, axis=0))
-            is_link = (cosine >= threshold) & (label[left] == label[right])
-            left, right = left[is_link], right[is_link]
-            np.add.at(n_links, left, copies[right])
-            np.add.at(n_links, right, copies[left])
-            forest.join(left, right)
+    for left, right in Lookups(cell).links(units, quantiser, threshold):
+        is_alike = label[left] == label[right]
+        left, right = left[is_alike], right[is_alike]
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        forest.join(left, right)
     linked, vec_id = np.flatnonzero(n_links), cell["vec_id"].to_numpy()
     return pa.table(
         {"vec_id": vec_id[linked], "dst": vec_id[forest.roots(linked)], "n_links": n_links[linked]}

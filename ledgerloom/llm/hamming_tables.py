@@ -3,6 +3,7 @@
 Each substring of a code keys one table. Two keys that differ in one bit meet at the one where that
 bit is clear. Keys that agree above their lowest `PAGE_BITS` form a page, and a page stays in one
 cell. So a vector probes its low bits inside the task, and only its high bits need extra entries.
+Central vectors also share the single key of a table that comes before all others.
 """
 
 from collections.abc import Iterator
@@ -10,71 +11,131 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from ledgerloom.llm.arrays import bounded_slices, from_rows, ranges, scramble, to_rows
-from ledgerloom.llm.binary_codes import Quantiser, unit_rows
-
-PAGE_BITS = 6
+from ledgerloom.llm.arrays import bounded_slices, from_rows, ranges, run_starts, scramble, to_rows
+from ledgerloom.llm.binary_codes import PAGE_BITS, SIGNATURE_BITS, Quantiser, unit_rows
 
 ENTRY_COLUMNS = (
     "vec_id bigint, table_no bigint, key bigint, is_stored boolean, "
-    "substrings array<int>, signature array<bigint>"
+    "signature array<bigint>, radius int"
 )
 
+# A key with this many entries is a crowd, for which a matrix product beats listing the pairs.
+_CROWD = 128
+
 _PAIRS_PER_STEP = 1 << 18
+_NUMBERS_PER_STEP = 1 << 20
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def table_entries(points: pa.RecordBatch, quantiser: Quantiser) -> pa.RecordBatch:
-    """The entries that store each point in each table of its `scope`, and probe other pages."""
-    units = unit_rows(from_rows(points["embedding"], len(quantiser.centre)))
-    substrings, signatures = quantiser.encode(units)
+    """The entries that store each point in its tables of its `scope`, and probe other pages."""
+    units = unit_rows(from_rows(points["embedding"]))
+    (substrings, signatures), (tables, radii) = quantiser.encode(units), quantiser.probing(units)
+    keys = np.pad(substrings, ((0, 0), (1, 0)))
+    enters = np.arange(keys.shape[1]) <= tables[:, None]
+    enters[:, 0] = radii == SIGNATURE_BITS
     flips = np.array([0, *(1 << bit for bit in range(PAGE_BITS, quantiser.substring_bits))])
-    point, table, flip = np.nonzero(substrings[:, :, None] & flips == flips)
+    point, table, flip = np.nonzero((keys[:, :, None] & flips == flips) & enters[:, :, None])
     table_key = scramble(points["scope"].to_numpy()[point] + table) << quantiser.substring_bits
     return pa.record_batch(
         {
             "vec_id": points["vec_id"].take(point),
             "table_no": table,
-            "key": table_key | (substrings[point, table] ^ flips[flip]),
+            "key": table_key | (keys[point, table] ^ flips[flip]),
             "is_stored": flip == 0,
-            "substrings": to_rows(substrings[point]),
             "signature": to_rows(signatures[point]),
+            "radius": radii[point],
         }
     )
 
 
-def candidate_pairs(cell: pa.Table, quantiser: Quantiser) -> Iterator[Pairs]:
-    """The candidates among a cell's entries, as row numbers, a bounded number at a time.
+class Lookups:
+    """What each entry of a cell finds among the stored entries of its `partner` block."""
 
-    A pair counts only in the first table where it meets, so over all cells it comes just once.
-    """
-    table, substrings = cell["table_no"].to_numpy(), from_rows(cell["substrings"])
-    signature_words = from_rows(cell["signature"]).view(np.uint64).T.copy()
-    for left, right in _meetings(cell, quantiser.substring_bits):
-        distance = sum(np.bitwise_count(word[left] ^ word[right]) for word in signature_words)
-        left, right = left[distance <= quantiser.radius], right[distance <= quantiser.radius]
-        meets = np.bitwise_count(substrings[left] ^ substrings[right]) <= 1
-        is_first = meets.argmax(axis=1) == table[left]
-        yield left[is_first], right[is_first]
+    def __init__(self, cell: pa.Table):
+        names = ("key", "is_stored", "vec_id", "table_no", "radius", "block", "partner")
+        self._key, self._is_stored, self._vec_id, self._table, self._radius, block, partner = (
+            cell[name].to_numpy() for name in names
+        )
+        self._signature_words = from_rows(cell["signature"]).view(np.uint64).T.copy()
+        stored = np.flatnonzero(self._is_stored)
+        self._stored = stored[np.lexsort((self._key[stored], block[stored]))]
 
+        flips = np.array([0, *(1 << bit for bit in range(PAGE_BITS))])
+        may_flip = self._is_stored[:, None] | (flips == 0)
+        self._asker, flip = np.nonzero((self._key[:, None] & flips == flips) & may_flip)
+        wanted = self._key[self._asker] ^ flips[flip]
+        self._first, self._hits = np.zeros((2, len(wanted)), dtype=np.int64)
+        for searched in np.unique(block):
+            start, stop = np.searchsorted(block[self._stored], [searched, searched + 1])
+            keys, asks = self._key[self._stored[start:stop]], partner[self._asker] == searched
+            first = np.searchsorted(keys, wanted[asks])
+            self._first[asks] = start + first
+            self._hits[asks] = np.searchsorted(keys, wanted[asks], "right") - first
 
-def _meetings(cell: pa.Table, substring_bits: int) -> Iterator[Pairs]:
-    """Each entry with the stored entries of its `partner` block that it finds, each pair once."""
-    key, is_stored, vec_id, block, partner = (
-        cell[name].to_numpy() for name in ("key", "is_stored", "vec_id", "block", "partner")
-    )
-    flips = np.array([0, *(1 << bit for bit in range(min(PAGE_BITS, substring_bits)))])
-    probes = (key[:, None] & flips == flips) & (is_stored[:, None] | (flips == 0))
-    for searched in np.unique(block):
-        stored = np.flatnonzero(is_stored & (block == searched))
-        stored = stored[np.argsort(key[stored])]
-        asker, flip = np.nonzero(probes & (partner == searched)[:, None])
-        wanted = key[asker] ^ flips[flip]
-        first = np.searchsorted(key[stored], wanted)
-        hits = np.searchsorted(key[stored], wanted, "right") - first
+    def has_candidate(self) -> np.ndarray:
+        """Whether each entry needs its vector. All in a crowd do, so its pairs are not listed."""
+        found = np.zeros(len(self._key), dtype=bool)
+        for left, right in self._crowds():
+            found[left] = found[right] = True
+        for left, right in self._scattered_candidates():
+            found[left] = found[right] = True
+        return found
+
+    def links(self, units: np.ndarray, quantiser: Quantiser, threshold: float) -> Iterator[Pairs]:
+        """The candidates whose cosine reaches the threshold, as rows, a bounded number at a time.
+
+        A pair counts only in the first table where it meets, so over all cells it comes just once.
+        """
+        substrings = quantiser.encode(units)[0].T.copy()
+        for askers, stored in self._crowds():
+            crowd = units[stored].T
+            for step in bounded_slices(np.full(len(askers), len(stored)), _PAIRS_PER_STEP):
+                row, column = np.nonzero(units[askers[step]] @ crowd >= threshold)
+                met_here = self._first_meetings(askers[step][row], stored[column], substrings)
+                yield self._within_radius(*self._once(*met_here))
+        for candidates in self._scattered_candidates():
+            lefts, rights = self._first_meetings(*candidates, substrings)
+            for step in bounded_slices(np.full(len(lefts), units.shape[1]), _NUMBERS_PER_STEP):
+                left, right = lefts[step], rights[step]
+                is_link = np.einsum("ij,ij->i", units[left], units[right]) >= threshold
+                yield left[is_link], right[is_link]
+
+    def _crowds(self) -> Iterator[Pairs]:
+        """For each crowd, the entries that ask for it and the entries in it."""
+        asking = np.flatnonzero(self._hits >= _CROWD)
+        asking = asking[np.argsort(self._first[asking], kind="stable")]
+        for lookups in np.split(asking, run_starts(self._first[asking]))[1:]:
+            first, hits = self._first[lookups[0]], self._hits[lookups[0]]
+            yield self._asker[lookups], self._stored[first : first + hits]
+
+    def _scattered_candidates(self) -> Iterator[Pairs]:
+        hits = np.where(self._hits < _CROWD, self._hits, 0)
         for step in bounded_slices(hits, _PAIRS_PER_STEP):
-            left, right = asker[step].repeat(hits[step]), stored[ranges(first[step], hits[step])]
-            is_mutual = is_stored[left] & (key[left] == key[right])
-            is_new = ~is_mutual | (vec_id[left] < vec_id[right])
-            yield left[is_new], right[is_new]
+            right = self._stored[ranges(self._first[step], hits[step])]
+            yield self._within_radius(*self._once(self._asker[step].repeat(hits[step]), right))
+
+    def _once(self, left: np.ndarray, right: np.ndarray) -> Pairs:
+        """Entries under one key find each other, and then the smaller id speaks for both."""
+        is_mutual = self._is_stored[left] & (self._key[left] == self._key[right])
+        is_new = ~is_mutual | (self._vec_id[left] < self._vec_id[right])
+        return left[is_new], right[is_new]
+
+    def _within_radius(self, left: np.ndarray, right: np.ndarray) -> Pairs:
+        distance = np.zeros(len(left), dtype=np.int16)
+        for word in self._signature_words:
+            distance += np.bitwise_count(word[left] ^ word[right])
+        is_near = distance <= np.minimum(self._radius[left], self._radius[right])
+        return left[is_near], right[is_near]
+
+    def _first_meetings(self, left: np.ndarray, right: np.ndarray, substrings: np.ndarray) -> Pairs:
+        for earlier in range(self._table[left].max(initial=0)):
+            if earlier:
+                keys = substrings[earlier - 1]
+                has_met = np.bitwise_count(keys[left] ^ keys[right]) <= 1
+            else:
+                has_met = np.minimum(self._radius[left], self._radius[right]) == SIGNATURE_BITS
+            is_new = ~has_met | (self._table[left] <= earlier)
+            left, right = left[is_new], right[is_new]
+        return left, right

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.binary_codes import fit_quantiser, learn_rotation, unit_rows
-from ledgerloom.llm.embedding_duplicates import near_duplicate_vectors
+from ledgerloom.llm.binary_codes import SIGNATURE_BITS, fit_quantiser, learn_rotation, unit_rows
+from ledgerloom.llm.embedding_duplicates import measure_recall, near_duplicate_vectors
 from tests.llm.support import EMBEDDINGS, smallest_reachable
 from tests.support import frame, rows_of
 
@@ -22,6 +22,19 @@ def all_pairs(vectors, labels):
     return (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
 
 
+def link_counts(vectors):
+    units = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    parts = np.array_split(units, 40)
+    return np.concatenate([(part @ units.T >= 0.93).sum(axis=1) - 1 for part in parts])
+
+
+def leaning(rows, shift, spread):
+    """Vectors that share a direction, and after them a few that lie close to it."""
+    rng = np.random.default_rng(0)
+    parts = [shift + rng.standard_normal((rows, 64)), shift + spread * rng.normal(size=(30, 64))]
+    return np.vstack(parts).astype(np.float32)
+
+
 def table_of(spark, vectors, labels):
     return frame(spark, EMBEDDINGS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
@@ -33,12 +46,13 @@ def test_the_rotation_lowers_the_quantisation_error_and_the_bits_are_balanced():
     learned, arbitrary = learn_rotation(centred, rng), np.linalg.qr(rng.normal(size=(16, 16)))[0]
     assert learned @ learned.T == pytest.approx(np.eye(16))
     assert np.abs(centred @ learned).sum() > 1.03 * np.abs(centred @ arbitrary).sum()
-    _, signatures = fit_quantiser(sample, 0.93, 0.99, 10, seed=0).encode(sample)
+    _, signatures = fit_quantiser(sample, 0.93, 0.99, 16_000, seed=0).encode(sample)
     shares = np.unpackbits(signatures.view(np.uint8), axis=1).mean(axis=0)
     assert shares == pytest.approx(0.5, abs=0.1)
 
 
-def test_counts_and_components_are_exact_when_a_cluster_overfills_its_cells(spark):
+@pytest.mark.parametrize("limit", [{"block_rows": 400}, {"cell_pairs": 30_000}])
+def test_counts_and_components_are_exact_when_a_cluster_overfills_its_cells(spark, limit):
     rng = np.random.default_rng(1)
     apart = unit_rows(rng.standard_normal((1500, 32)))
     cluster = turned(rng, apart[[0] * 800], np.full(800, 0.995))
@@ -48,7 +62,7 @@ def test_counts_and_components_are_exact_when_a_cluster_overfills_its_cells(spar
 
     links = all_pairs(vectors, labels)
     smallest = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
-    found = near_duplicate_vectors(table_of(spark, vectors, labels), 0.93, block_rows=400)
+    found = near_duplicate_vectors(table_of(spark, vectors, labels), 0.93, **limit)
     assert rows_of(found) == [(n, links[n].sum(), root, n == root) for n, root in smallest.items()]
 
 
@@ -63,6 +77,49 @@ def test_pairs_just_above_the_threshold_are_found(spark, dimensions, shift):
     assert (found <= true).all() and found.sum() >= 0.99 * true.sum()
 
 
+@pytest.mark.parametrize("rows", [2000, 20_000])
+@pytest.mark.parametrize(("shift", "spread"), [(1.5, 0.36), (1.0, 0.24)])
+def test_links_near_a_direction_that_all_vectors_share_are_found(spark, rows, shift, spread):
+    vectors = leaning(rows, shift, spread)
+    result = near_duplicate_vectors(table_of(spark, vectors, np.zeros(len(vectors), int)), 0.93)
+    found, true = np.array(rows_of(result))[:, 1], link_counts(vectors)
+    assert (found <= true).all() and found.sum() >= 0.99 * true.sum() > 600
+
+
+def test_pairs_at_the_threshold_are_found_at_every_distance_from_the_centre(spark):
+    rng = np.random.default_rng(3)
+    spreads = np.repeat([0.2, 0.4, 0.6, 0.7, 0.8, 1.0, 1.0, 1.0], 400)[:, None]
+    firsts = unit_rows(1 + spreads * rng.standard_normal((len(spreads), 64)))
+    vectors = np.vstack([firsts, turned(rng, firsts, np.full(len(firsts), 0.9301))])
+    vectors = vectors.astype(np.float32)
+    result = near_duplicate_vectors(table_of(spark, vectors, np.zeros(len(vectors), int)), 0.93)
+    missed = link_counts(vectors) - np.array(rows_of(result))[:, 1]
+    assert missed.min() == 0 and missed[len(firsts) :].reshape(8, 400).sum(axis=1).max() <= 4
+
+
+def test_a_vector_probes_more_widely_the_nearer_it_is_to_the_centre():
+    rng = np.random.default_rng(4)
+    quantiser = fit_quantiser(unit_rows(leaning(2000, 1.0, 0.24)), 0.93, 0.999, 10**6, seed=0)
+    spreads = np.array([[9], [1], [0.1]])
+    tables, radii = quantiser.probing(unit_rows(1 + spreads * rng.standard_normal((3, 64))))
+    assert tables[0] < tables[1] <= tables[2] and radii[0] < radii[1] < radii[2] == SIGNATURE_BITS
+
+
+def test_the_audit_measures_what_a_low_recall_loses_and_full_recall_loses_nothing(spark):
+    rng = np.random.default_rng(5)
+    firsts = unit_rows(rng.standard_normal((600, 32)))
+    partners = turned(rng, firsts, np.full(600, 0.931))
+    vectors = np.vstack([firsts, partners, firsts[:9]]).astype(np.float32)
+    labels = np.arange(len(vectors)) % 2
+    table, true = table_of(spark, vectors, labels), all_pairs(vectors, labels).sum(axis=1)
+
+    careless = near_duplicate_vectors(table, 0.93, recall=0.1)
+    share = np.array(rows_of(careless))[::3, 1].sum() / true[::3].sum()
+    assert measure_recall(table, careless, 0.93, F.col("vec_id") % 3 == 0) == share < 0.9
+    exact = near_duplicate_vectors(table, 0.93, recall=1, block_rows=250)
+    assert [n_links for _, n_links, _, _ in rows_of(exact)] == true.tolist()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1]]
     rows = [
