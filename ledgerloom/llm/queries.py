@@ -53,10 +53,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """What comes back of each page after all have been written to WARC archives."""
+    """What comes back of each page after all have been written to WARC archives. A gap raises."""
     archives = scratch_folder(spark)
     warc.write_warc(read_table(spark, folder, "pages"), archives, CRAWL_TIME)
-    return warc.page_index(warc.read_warc(spark, archives))
+    return warc.page_index(warc.read_warc(spark, archives, strict=True))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Writing pages to WARC archives without repeated payloads, and reading even damaged archives."""
 
+import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from typing import TypeVar
+from typing import BinaryIO, TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -17,7 +19,6 @@ from ledgerloom.llm import warc_format
 from ledgerloom.llm.words import CHUNK_BYTES, map_texts, readable
 from ledgerloom.operators.hot_groups import salted_lookup
 from ledgerloom.session import materialize_as_table
-from ledgerloom.sources.files import Files
 
 RESPONSE, REVISIT, GAP = "response", "revisit", "gap"
 
@@ -52,17 +53,18 @@ def write_warc(
     archive_bytes: int = 64 << 20,
     compression_level: int = 1,
 ) -> None:
-    """Write a record for each page into `.warc.gz` files of at most about `archive_bytes`.
+    """Write a record for each page into gzipped WARC files of at most about `archive_bytes`.
 
     `folder` must be new, and can be on any file system that Spark writes to. The payload is the
     `html` in UTF-8, and the `page_id` goes into the field `WARC-Page-ID`. Of pages with equal
     payloads of at least `min_revisit_bytes`, the one with the largest id is a response and the
-    others are revisits of it. Every record is a gzip member of its own.
+    others are revisits of it. Every record is a gzip member of its own. The files keep the names
+    that Spark commits them under, `part-*.txt`, because renaming means copying on an object store.
 
-    Odd input: null HTML is an empty payload, and long HTML is written whole. A null URL becomes
-    `about:blank`, and white space in a URL is escaped. A null id counts as the smallest and is not
-    written. Of repeated rows, one is the response and the rest revisit it. An empty table gives a
-    folder without records. Other columns are ignored.
+    Odd input: null HTML is an empty payload, and long HTML and long URLs are written whole. A null
+    URL becomes `about:blank`, and white space in a URL is escaped. A null id counts as the smallest
+    and is not written. Of repeated rows, one is the response and the rest revisit it. An empty
+    table gives a folder without records. Other columns are ignored.
     """
     date = fetched_at.astimezone(UTC) if fetched_at.tzinfo else fetched_at
     encode = partial(
@@ -76,28 +78,53 @@ def write_warc(
     # As the line end it adds the zero byte that `_encode_archives` has left off.
     contents = archives.select(F.col("content").cast("string"))
     contents.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\0")
-    files = Files(pages.sparkSession, folder)
-    for name in files.names_in("."):
-        if name.endswith(".txt"):
-            files.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
 
-def read_warc(spark: SparkSession, folder: str, max_member_bytes: int = 1 << 30) -> DataFrame:
-    """Every sound record of the `.warc` and `.warc.gz` files in a folder, and every gap.
+def open_with_arrow(path: str) -> BinaryIO:
+    """Open a local file, or one on HDFS, S3, GCS or Azure, by the path that Spark gives it."""
+    uri = re.sub(r"\As3[an]:", "s3:", quote(path, safe="/:@"))
+    system, name = FileSystem.from_uri(uri)
+    return io.BufferedReader(system.open_input_file(name), warc_format.BUFFER_BYTES)
+
+
+def read_warc(
+    spark: SparkSession,
+    folder: str,
+    names: str = "*",
+    strict: bool = False,
+    max_record_bytes: int = 1 << 30,
+    whole_file_bytes: int = 128 << 20,
+    open_archive: Callable[[str], BinaryIO] = open_with_arrow,
+) -> DataFrame:
+    """Every sound record of the archives in a folder whose `names` fit a pattern, and every gap.
 
     Records are checked for their gzip checksum, version line, required fields, length and digest.
     After a failure the reader finds the next sound record, so damage costs only what it touches.
     Each row has its `archive`, byte range (`start`, `end`), `record_type` and `payload`. The type
     `gap` marks quarantined bytes: they are its payload, and `reason` names the check that failed.
-    A member that unpacks to more than `max_member_bytes` is quarantined too.
+    A long gap takes several rows. A record must fit in a row, so one of more than
+    `max_record_bytes` is a gap too. If the reader is `strict`, any gap raises an error instead.
 
-    A task holds one archive at a time, which Spark limits to 2 GB. Fields that a record lacks are
-    null, and empty files and folders give no rows.
+    Spark loads files of up to `whole_file_bytes`, from any file system that it knows. A task
+    streams a larger one, of any size, through the seekable file that `open_archive` gives it.
+    Fields that a record lacks are null, and empty files and folders give no rows.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    decode = partial(_decode_archives, max_member_bytes=max_member_bytes)
-    entries = files.select("path", "content").mapInArrow(decode, from_arrow_schema(_ENTRY_SCHEMA))
-    return entries.withColumn("page_id", F.col("page_id").try_cast("long"))
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                file = io.BytesIO(content.as_py()) if content.is_valid else open_archive(path)
+                with file:
+                    entries = _entries(path, file, strict, max_record_bytes)
+                    for group in _groups(((row, _size(row)) for row in entries), CHUNK_BYTES):
+                        yield pa.RecordBatch.from_pylist(group, _ENTRY_SCHEMA)
+
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=names)
+    is_small = F.col("length") <= whole_file_bytes
+    loaded = files.where(is_small).select("path", "content")
+    archives = loaded.union(files.where(~is_small).select("path", F.lit(None)))
+    found = archives.mapInArrow(decode, from_arrow_schema(_ENTRY_SCHEMA))
+    return found.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
 def quarantine_log(entries: DataFrame) -> DataFrame:
@@ -201,28 +228,33 @@ def _escaped(url: str) -> str:
     return _UNSAFE_IN_URI.sub(lambda found: quote(found[0]), url)
 
 
-def _decode_archives(
-    batches: Iterable[pa.RecordBatch], max_member_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            archive = content.as_py()
-            items = warc_format.salvage(archive, max_member_bytes)
-            entries = (_entry(path, archive, item) for item in items)
-            sized = ((entry, len(entry["payload"]) + len(path)) for entry in entries)
-            for group in _groups(sized, CHUNK_BYTES):
-                yield pa.RecordBatch.from_pylist(group, _ENTRY_SCHEMA)
-
-
-def _entry(path: str, archive: bytes, item: warc_format.Record | warc_format.Gap) -> dict:
-    place = {"archive": path, "start": item.start, "end": item.end}
-    if isinstance(item, warc_format.Gap):
-        skipped = archive[item.start : item.end]
-        return {**place, "record_type": GAP, "payload": skipped, "reason": item.reason}
+def _entries(path: str, file: BinaryIO, strict: bool, max_record_bytes: int) -> Iterator[dict]:
+    for item in warc_format.salvage(file, max_record_bytes):
+        if isinstance(item, warc_format.Record):
+            yield {"archive": path, **_record_entry(item)}
+        elif strict:
+            raise ValueError(f"{path} has a gap from {item.start} to {item.end}: {item.reason}")
+        else:
+            yield from ({"archive": path, **entry} for entry in _gap_entries(file, item))
+
+
+def _size(entry: dict) -> int:
+    return sum(len(value) for value in entry.values() if isinstance(value, str | bytes))
+
+
+def _gap_entries(file: BinaryIO, gap: warc_format.Gap) -> Iterator[dict]:
+    for start in range(gap.start, gap.end, CHUNK_BYTES):
+        part = gap._replace(start=start, end=min(start + CHUNK_BYTES, gap.end))
+        file.seek(start)
+        yield {**part._asdict(), "record_type": GAP, "payload": file.read(part.end - start)}
+
+
+def _record_entry(item: warc_format.Record) -> dict:
     fields = item.fields
     stated_digest, is_revisit = fields.get("warc-payload-digest"), fields["warc-type"] == REVISIT
     return {
-        **place,
+        "start": item.start,
+        "end": item.end,
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "url": fields.get("warc-target-uri"),

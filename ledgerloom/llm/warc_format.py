@@ -1,11 +1,15 @@
-"""The bytes of WARC records (ISO 28500), and how to find the sound ones in a damaged archive."""
+"""The bytes of WARC records (ISO 28500), and how to find the sound ones in a damaged archive.
+
+Archives and their gzip members are read as streams, so only a record has to fit in memory.
+"""
 
 import base64
 import hashlib
+import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 
 LINE_END = b"\r\n"
 BLANK_LINE = LINE_END * 2
@@ -18,9 +22,15 @@ _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.patte
 _HEADER_END = re.compile(BLANK_LINE + b"|" + LINE_END + _VERSION_LINE.pattern)
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-_MAX_HEADER_BYTES = 1 << 24
+_LONGEST_START = len(b"WARC/1.1\r\n")
+
+# Searches look at few bytes first, and then at ever more.
+_FIRST_LOOK_BYTES = 1 << 10
 _INFLATE_STEP_BYTES = 1 << 14
 
+# A member is checked to its end before it gives records. One larger than this is unpacked again.
+BUFFER_BYTES = 4 << 20
+
 
 class Record(NamedTuple):
     """A sound record. Its `fields` have lower-case names, and `start` and `end` are file offsets.
@@ -42,10 +52,43 @@ class Gap(NamedTuple):
     reason: str
 
 
+class _File:
+    """An archive's bytes by position."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self.size = file, file.seek(0, io.SEEK_END)
+
+    def read(self, start: int, stop: int) -> bytes:
+        start, stop = min(start, self.size), min(stop, self.size)
+        self._file.seek(start)
+        return self._file.read(stop - start)
+
+    def forget_before(self, position: int) -> None:
+        """A file holds nothing in memory."""
+
+
+class _Stream:
+    """A member's content by position. It is unpacked when it is asked for."""
+
+    def __init__(self, parts: Iterable[bytes]):
+        self._parts, self._held, self._start = iter(parts), bytearray(), 0
+
+    def read(self, start: int, stop: int) -> bytes:
+        start, stop = start - self._start, stop - self._start
+        while len(self._held) < stop and (part := next(self._parts, None)) is not None:
+            self._held += part
+        return bytes(memoryview(self._held)[start:stop])
+
+    def forget_before(self, position: int) -> None:
+        """Drop bytes that have been read and will not be asked for again."""
+        del self._held[: position - self._start]
+        self._start = position
+
+
 class _Damage(Exception):
-    """A check has failed. `unpacked` is what a member had given when the archive ended."""
+    """A check has failed. `unpacked` is what a member gives up to the end of the archive."""
 
-    def __init__(self, reason: str, unpacked: bytes = b""):
+    def __init__(self, reason: str, unpacked: _Stream | None = None):
         super().__init__(reason)
         self.unpacked = unpacked
 
@@ -67,7 +110,7 @@ def gzip_member(data: bytes, level: int) -> bytes:
     return zlib.compress(data, level, _GZIP_FORMAT)
 
 
-def salvage(archive: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
+def salvage(archive: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
     """Every sound record of an archive, plain or compressed, and the gaps between them.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
@@ -76,27 +119,30 @@ def salvage(archive: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
     then reported as a gap beside the records that it still gave. Likewise, a member that the end of
     the archive cuts off gives the records before the cut. One that fails its checksum gives none,
     because no digest covers a record's fields.
+
+    Archives and members can have any size. A record beyond `max_record_bytes` is a gap.
     """
-    return _scan(archive, _POSSIBLE_START, max_member_bytes)
+    return _scan(_File(archive), _POSSIBLE_START, max_record_bytes)
 
 
-def _scan(data: bytes, starts: re.Pattern, max_member_bytes: int) -> Iterator[Record | Gap]:
+def _scan(data: _File | _Stream, starts: re.Pattern, limit: int) -> Iterator[Record | Gap]:
     position, gap, rescued_ids = 0, None, set()
-    while position < len(data):
+    while opening := data.read(position, position + len(_GZIP_MAGIC)):
+        data.forget_before(position)
         try:
-            if data.startswith(_GZIP_MAGIC, position) and starts is _POSSIBLE_START:
-                content, end = _inflate(data, position, max_member_bytes)
-                found = _scan_member(content, position, end)
+            if opening == _GZIP_MAGIC and starts is _POSSIBLE_START:
+                content, end = _open_member(data, position)
+                found = _scan_member(content, position, end, limit)
             else:
-                record = _parse_record(data, position)
+                record = _parse_record(data, position, limit)
                 # A cut-off member may hold its records uncompressed, where they are met again.
                 is_new = record.fields["warc-record-id"] not in rescued_ids
                 found, end = [record] if is_new else [], record.end
         except _Damage as damage:
-            following = starts.search(data, position + 1)
-            end = following.start() if following else len(data)
+            end = _next_start(data, starts, position + 1)
             gap = gap._replace(end=end) if gap else Gap(position, end, str(damage))
-            for item in _scan_member(damage.unpacked, position, len(data)):
+            cut_off = damage.unpacked and _scan_member(damage.unpacked, position, data.size, limit)
+            for item in cut_off or ():
                 if isinstance(item, Record):
                     rescued_ids.add(item.fields["warc-record-id"])
                     yield item
@@ -110,44 +156,76 @@ def _scan(data: bytes, starts: re.Pattern, max_member_bytes: int) -> Iterator[Re
         yield gap
 
 
-def _scan_member(content: bytes, start: int, end: int) -> Iterator[Record | Gap]:
+def _scan_member(content: _Stream, start: int, end: int, limit: int) -> Iterator[Record | Gap]:
     is_reported = False
-    for item in _scan(content, _VERSION_LINE, 0):
+    for item in _scan(content, _VERSION_LINE, limit):
         if isinstance(item, Record) or not is_reported:
             yield item._replace(start=start, end=end)
         is_reported |= isinstance(item, Gap)
 
 
-def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
-    """The content of the gzip member at `start`, and where the member ends."""
-    inflater, parts, size, position = zlib.decompressobj(_GZIP_FORMAT), [], 0, start
-    while not inflater.eof:
-        step = data[position : position + _INFLATE_STEP_BYTES]
-        if not step:
-            raise _Damage("truncated member", b"".join(parts))
+def _next_start(data: _File | _Stream, starts: re.Pattern, position: int) -> int:
+    """Where the pattern next matches, or else where the data end."""
+    length = _FIRST_LOOK_BYTES
+    while True:
+        seen = data.read(position, position + length)
+        if found := starts.search(seen):
+            return position + found.start()
+        if len(seen) < length:
+            return position + len(seen)
+        position, length = position + length - _LONGEST_START, min(2 * length, BUFFER_BYTES)
+        data.forget_before(position)
+
+
+def _open_member(archive: _File, start: int) -> tuple[_Stream, int]:
+    """The content of the gzip member at `start`, once its checksum has passed, and its end."""
+    kept, size, end = [], 0, None
+    for part, end in _inflate(archive, start):
+        size += len(part)
+        if size <= BUFFER_BYTES:
+            kept.append(part)
+    afresh = (part for part, _ in _inflate(archive, start))
+    content = _Stream(kept if size <= BUFFER_BYTES else afresh)
+    if end is None:
+        raise _Damage("truncated member", content)
+    return content, end
+
+
+def _inflate(archive: _File, position: int) -> Iterator[tuple[bytes, int | None]]:
+    """The content of a member in parts. The last one of a whole member comes with its end."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    while not inflater.eof and (step := archive.read(position, position + _INFLATE_STEP_BYTES)):
         try:
-            parts.append(inflater.decompress(step))
+            part = inflater.decompress(step)
         except zlib.error as error:
             raise _Damage("corrupt member") from error
-        position, size = position + len(step), size + len(parts[-1])
-        if size > max_bytes:
-            raise _Damage("oversized member")
-    return b"".join(parts), position - len(inflater.unused_data)
+        position += len(step) - len(inflater.unused_data)
+        yield part, position if inflater.eof else None
 
 
-def _parse_record(data: bytes, start: int) -> Record:
-    version = _VERSION_LINE.match(data, start)
+def _read_header(data: _File | _Stream, start: int, limit: int) -> tuple[dict[str, str], int]:
+    """The fields of the record at `start`, and where its block begins."""
+    length = _FIRST_LOOK_BYTES
+    seen = data.read(start, start + length)
+    version = _VERSION_LINE.match(seen)
     if not version:
         raise _Damage("no version line")
-    header_end = _HEADER_END.search(data, start, start + _MAX_HEADER_BYTES)
+    while not (header_end := _HEADER_END.search(seen)) and len(seen) == length < limit:
+        length = min(4 * length, limit)
+        seen = data.read(start, start + length)
     if not header_end or header_end[0] != BLANK_LINE:
         raise _Damage("bad header")
-    fields = _parse_fields(data[version.end() : header_end.start()])
-    block_start = header_end.end()
+    return _parse_fields(seen[version.end() : header_end.start()]), start + header_end.end()
+
+
+def _parse_record(data: _File | _Stream, start: int, limit: int) -> Record:
+    fields, block_start = _read_header(data, start, limit)
     block_end = block_start + int(fields["content-length"])
-    if data[block_end : block_end + len(BLANK_LINE)] != BLANK_LINE:
+    if block_end - start > limit:
+        raise _Damage("oversized record")
+    if data.read(block_end, block_end + len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("wrong length")
-    block = payload = data[block_start:block_end]
+    block = payload = data.read(block_start, block_end)
     if fields.get("content-type", "").lower().startswith("application/http"):
         payload = block.partition(BLANK_LINE)[2]
     # The block's digest covers the payload. A revisit states the payload digest of another record.

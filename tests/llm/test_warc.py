@@ -1,15 +1,19 @@
 """Archives round-trip, and damage costs only what it touches. The damage is made for the tests."""
 
 import gzip
+import io
 import random
+import tracemalloc
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import warc
+from ledgerloom.llm import queries, warc, warc_format
 from ledgerloom.llm.warc_format import Gap, Record, encode_record, gzip_member, salvage, sha1_label
-from tests.llm.support import PAGES, prose
+from tests.llm.support import PAGES, prose, write_corpus
 from tests.support import frame, rows_of
 
 FETCHED = datetime(2025, 1, 2, 3, 4, 5)
@@ -20,8 +24,8 @@ def record(number: int, block: bytes) -> bytes:
     return encode_record(fields, block)
 
 
-def read(archive: bytes, max_member_bytes: int = 1 << 20) -> tuple[list[bytes], list[Gap]]:
-    items = list(salvage(archive, max_member_bytes))
+def read(archive: bytes, max_record_bytes: int = 1 << 20) -> tuple[list[bytes], list[Gap]]:
+    items = list(salvage(io.BytesIO(archive), max_record_bytes))
     payloads = [item.payload for item in items if isinstance(item, Record)]
     return payloads, [item for item in items if isinstance(item, Gap)]
 
@@ -81,14 +85,58 @@ def test_a_long_run_of_false_version_lines_is_one_gap():
     assert read(junk + record(0, b"a")) == ([b"a"], [Gap(0, len(junk), "bad header")])
 
 
-def test_a_member_that_unpacks_beyond_the_limit_is_quarantined():
+def test_a_record_that_unpacks_beyond_the_limit_is_quarantined():
     large = gzip_member(record(0, bytes(100_000)), 9)
     archive = large + gzip_member(record(1, b"small"), 9)
-    assert read(archive, 50_000) == ([b"small"], [Gap(0, len(large), "oversized member")])
+    assert read(archive, 50_000) == ([b"small"], [Gap(0, len(large), "oversized record")])
+
+
+def test_one_member_far_above_the_buffer_gives_every_record_in_little_memory():
+    block, count = prose(random.Random(0), 3000).encode(), 5000
+    assert count * len(block) > 20 * warc_format.BUFFER_BYTES
+    archive = io.BytesIO(gzip_member(b"".join(record(n, block) for n in range(count)), 1))
+    tracemalloc.start()
+    found = [(r.fields["warc-record-id"], r.payload == block) for r in salvage(archive, 50_000)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(str(n), True) for n in range(count)]
+    assert peak < 3 * warc_format.BUFFER_BYTES
+
+
+@pytest.mark.parametrize("is_one_member", [False, True])
+def test_a_record_is_found_after_junk_of_any_length(is_one_member):
+    for length in [*range(1000, 1040), *range(3040, 3080), 9_000_000]:
+        content = b"x" * length + record(0, b"a")
+        assert read(gzip_member(content, 1) if is_one_member else content)[0] == [b"a"]
+
+
+def test_a_streamed_file_gives_what_a_loaded_one_gives(spark, tmp_path, configure):
+    junk = b"x" * 9_000_000
+    archive = gzip_member(b"".join(record(n, b"%d" % n) for n in range(500)), 1) + junk
+    (tmp_path / "a 100%.warc.gz").write_bytes(archive + record(500, b"last"))
+    loaded = rows_of(warc.read_warc(spark, str(tmp_path)))
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    streamed = warc.read_warc(spark, str(tmp_path), whole_file_bytes=1000)
+    assert rows_of(streamed) == loaded and len(loaded) == 501 + 3
+    gaps = rows_of(streamed.where("record_type = 'gap'"), "start", "payload")
+    assert b"".join(payload for _, payload in gaps) == junk
+
+
+def test_a_gap_in_freshly_written_archives_stops_the_round_trip(spark, tmp_path, monkeypatch):
+    write = warc.write_warc
+
+    def write_and_damage(pages, folder, fetched_at):
+        write(pages, folder, fetched_at)
+        Path(folder.removeprefix("file:"), "part-cut").write_bytes(record(0, b"a")[:-9])
+
+    monkeypatch.setattr(warc, "write_warc", write_and_damage)
+    with pytest.raises(PythonException, match="part-cut has a gap from 0"):
+        queries.archived_pages(spark, write_corpus(tmp_path, pages=[(1, "http://a.test/", "a")]))
 
 
 def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     long, tricky = "é" * 9_000_000, "\r\n\r\nWARC/1.1\r\n\x00"
+    long_url = "http://g.test/" + "u" * 17_000_000
     pages = [
         (1, "http://a.test/", "same"),
         (3, "http://b.test/ x\r\nWARC-Type: forged", "same"),
@@ -98,6 +146,7 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
         (6, "http://e.test/", long),
         (7, "http://f.test/", tricky),
         (7, "http://f.test/", tricky),
+        (8, long_url, "x"),
     ]
     folder = str(tmp_path / "archives")
     clashing = {name: F.lit("x") for name in ("page", "text", "copy", "original")}
@@ -117,8 +166,9 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
         (6, 18_000_000, digest(long), "response", None, "http://e.test/"),
         (7, 15, digest(tricky), "response", None, "http://f.test/"),
         (7, 15, digest(tricky), "revisit", 7, "http://f.test/"),
+        (8, 1, digest("x"), "response", None, long_url),
     ]
-    unpacked = b"".join(gzip.decompress(f.read_bytes()) for f in tmp_path.glob("*/*.warc.gz"))
+    unpacked = b"".join(gzip.decompress(f.read_bytes()) for f in tmp_path.glob("*/part-*"))
     assert unpacked.count(b"\r\n\r\nsame") == 1
     assert unpacked.count(b"WARC-Date: 2025-01-02T03:04:05Z") == len(pages)
 
@@ -133,7 +183,7 @@ def test_a_damaged_file_gives_its_other_pages_and_logs_the_gap(spark, tmp_path):
 
     victim = entries.where("page_id = 17").first()
     (tmp_path / "damaged").mkdir()
-    for file in (tmp_path / "whole").glob("*.warc.gz"):
+    for file in (tmp_path / "whole").glob("part-*"):
         content = bytearray(file.read_bytes())
         if victim.archive.endswith(file.name):
             content[victim.start + 50] ^= 0xFF
