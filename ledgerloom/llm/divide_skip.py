@@ -29,6 +29,21 @@ class Profile(NamedTuple):
     weights: np.ndarray
 
 
+class Plan(NamedTuple):
+    """A search for the documents whose lists weigh `needed`, by a query of that `size`.
+
+    The lists come shortest first. Those before `divide` are merged, and the others probed. `work`
+    is the number of entries on the merged ones.
+    """
+
+    size: int
+    lists: np.ndarray
+    weights: np.ndarray
+    needed: int
+    divide: int
+    work: int
+
+
 def merge_skip(
     lists: Sequence[Sequence[int]], weights: Sequence[int], needed: int
 ) -> Iterator[tuple[int, int]]:
@@ -63,7 +78,8 @@ def merge_skip(
 class InvertedIndex:
     """The lists of a shard's documents, which are known by their position among the profiles."""
 
-    def __init__(self, profiles: Sequence[Profile]):
+    def __init__(self, profiles: Sequence[Profile], threshold: Fraction):
+        self._threshold = threshold
         self._sizes = np.array([profile.size for profile in profiles])
         lists = np.concatenate([profile.lists for profile in profiles])
         order = np.argsort(lists, kind="stable")
@@ -75,14 +91,8 @@ class InvertedIndex:
         # All lists as one sorted array, so that one call can probe many of them.
         self._postings = owners_of(self._lengths) * len(profiles) + self._documents
 
-    def partners(self, query: Profile, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """Every document whose Jaccard similarity reaches the threshold, and its overlap."""
-        above, below = threshold.as_integer_ratio()
-
-        def required_overlap(size: np.ndarray) -> np.ndarray:
-            least = -(-above * query.size // below)
-            return -(-above * (query.size + np.maximum(size, least)) // (above + below))
-
+    def plan(self, query: Profile) -> Plan:
+        """How to search for a document's partners. This takes no time to speak of."""
         lists = np.searchsorted(self._ids, query.lists).clip(max=len(self._ids) - 1)
         is_present = self._ids[lists] == query.lists
         lists, weights = lists[is_present], query.weights[is_present]
@@ -91,20 +101,27 @@ class InvertedIndex:
 
         # A partner is on one of the lists from which on enough weight remains for its size.
         remaining = np.cumsum(weights[::-1])[::-1]
-        required = required_overlap(self._smallest[lists])
+        required = self._required_overlap(query.size, self._smallest[lists])
         needed = int(required.min(where=remaining >= required, initial=query.size + 1))
-        found, overlaps = self._divide_skip(lists, weights, remaining, needed)
-        is_similar = overlaps >= required_overlap(self._sizes[found])
+
+        lengths = self._lengths[lists]
+        balanced = needed / (_PROBE_COST * math.log2(lengths.max(initial=1)) + 1)
+        divide = int((remaining > min(balanced, needed - 1)).sum())
+        return Plan(query.size, lists, weights, needed, divide, int(lengths[:divide].sum()))
+
+    def partners(self, plan: Plan) -> tuple[np.ndarray, np.ndarray]:
+        """Every document whose Jaccard similarity reaches the threshold, and its overlap."""
+        found, overlaps = self._divide_skip(plan)
+        is_similar = overlaps >= self._required_overlap(plan.size, self._sizes[found])
         return found[is_similar], overlaps[is_similar]
 
-    def _divide_skip(
-        self, lists: np.ndarray, weights: np.ndarray, remaining: np.ndarray, needed: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The documents on lists that weigh `needed` in all. The lists come shortest first."""
-        longest = self._lengths[lists].max(initial=1)
-        long_budget = min(needed / (_PROBE_COST * math.log2(longest) + 1), needed - 1)
-        divide = int((remaining > long_budget).sum())
+    def _required_overlap(self, own_size: int, sizes: np.ndarray) -> np.ndarray:
+        above, below = self._threshold.as_integer_ratio()
+        least = -(-above * own_size // below)
+        return -(-above * (own_size + np.maximum(sizes, least)) // (above + below))
 
+    def _divide_skip(self, plan: Plan) -> tuple[np.ndarray, np.ndarray]:
+        _, lists, weights, needed, divide, _ = plan
         documents, bounds = memoryview(self._documents), self._offsets
         short = [documents[bounds[number] : bounds[number + 1]] for number in lists[:divide]]
         merged = merge_skip(short, weights[:divide].tolist(), needed - int(weights[divide:].sum()))

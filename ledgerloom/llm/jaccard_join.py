@@ -9,6 +9,10 @@ members but those of one class have searched, since a link between two classes t
 did. So a list's most central member searches first, and after it only those who are left outside
 the largest class. A group of a million near copies costs about one comparison per member.
 
+Texts that are alike but not alike enough, such as those of one template, must all search, and their
+lists are long. So a task has a budget of work. It hands on the searches beyond that, each with the
+length of the lists that it will merge, and a second pass deals them evenly over the cluster.
+
 Words are runs of characters other than ASCII white space, with A to Z in lower case. A text with
 fewer words than a shingle is one shingle.
 
@@ -31,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import from_lists, offsets_of, owners_of, ranges, run_starts
 from ledgerloom.llm.components import link_components, with_component_ids
-from ledgerloom.llm.divide_skip import InvertedIndex, Profile
+from ledgerloom.llm.divide_skip import InvertedIndex, Plan, Profile
 from ledgerloom.llm.forest import Forest
 from ledgerloom.llm.inverted_lists import list_profiles
 from ledgerloom.llm.ordering import seeded_fraction, with_offsets
@@ -39,19 +43,33 @@ from ledgerloom.operators.hot_groups import salted_lookup
 from ledgerloom.session import materialize_as_table, shuffle_partitions
 
 _LINK_COLUMNS = "src bigint, dst bigint"
+_HANDED_ON_COLUMNS = "profile bigint, shard bigint, entries int, work bigint"
 
 # What a document costs a shard besides its lists, counted in list entries.
 _ENTRIES_PER_DOCUMENT = 32
 
+# A search is free if it merges no more than this many entries for each of the document's own.
+_FREE_WORK_PER_ENTRY = 4
+
+# Each party of the second pass needs a copy of its shard. So they aim at no more parties than this.
+_PARTIES_PER_PARTITION = 2
+
+_MANY_SEARCHES = 32
+
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """What is similar, and how much a task holds: bytes of text, and entries of inverted lists."""
+    """What is similar, and how much a task takes on.
+
+    That is the bytes of text that it cuts into shingles, the entries of inverted lists that it
+    holds, and as `cell_work` those that it merges. None of these three changes the result.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     chunk_bytes: int | None = None
     shard_entries: int = 500_000
+    cell_work: int = 500_000
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.ratio <= 1:
@@ -77,14 +95,13 @@ class SimilarPairs(NamedTuple):
 def duplicate_classes(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Each row's `doc_id`, `n_shingles` and `component_id`: the smallest id that links reach."""
     profiles, indexed, spanning = _index(documents, settings)
-    first_cells = _cells(indexed, _visits(_most_central(spanning), spanning), settings)
-    components = link_components(_search(first_cells, settings, _connect_cell))
+    search = _Search(indexed, settings, _connect_cell, _LINK_COLUMNS)
+    components = link_components(search.run(_visits(_most_central(spanning), spanning)))
 
     links = components.toDF("src", "dst").union(_members(profiles, indexed))
     late_visits = _visits(_outside_largest_class(spanning, components), spanning)
     if not late_visits.isEmpty():
-        late_cells = _cells(indexed, late_visits, settings, residents_search=False)
-        links = links.union(_search(late_cells, settings, _connect_cell))
+        links = links.union(search.run(late_visits, residents_search=False))
     rows = profiles.select("doc_id", "n_shingles")
     return with_component_ids(rows, link_components(links), "doc_id")
 
@@ -92,8 +109,8 @@ def duplicate_classes(documents: DataFrame, settings: JoinSettings = JoinSetting
 def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarPairs:
     """All links between different texts. Their number can grow with the square of a group."""
     profiles, indexed, spanning = _index(documents, settings)
-    cells = _cells(indexed, _visits(spanning, spanning), settings)
-    pairs = _search(cells, settings, _list_cell, f"{_LINK_COLUMNS}, overlap bigint, jaccard double")
+    columns = f"{_LINK_COLUMNS}, overlap bigint, jaccard double"
+    pairs = _Search(indexed, settings, _list_cell, columns).run(_visits(spanning, spanning))
     return SimilarPairs(_members(profiles, indexed), pairs)
 
 
@@ -134,7 +151,7 @@ def _index(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, Dat
 
 
 def _deal_to_shards(profiles: DataFrame, shard_entries: int) -> DataFrame:
-    """One profile per fingerprint, with its `shard`. A home that is too full is split."""
+    """One `profile` per fingerprint, with its `shard`. A home that is too full is split."""
     candidates = profiles.dropna(subset="fingerprint")
     entries = (F.size("lists") + _ENTRIES_PER_DOCUMENT).alias("entries")
     groups = candidates.groupBy("fingerprint", "home", entries)
@@ -149,7 +166,8 @@ def _deal_to_shards(profiles: DataFrame, shard_entries: int) -> DataFrame:
         "fingerprint", "doc_id", "entries", shard.alias("shard")
     )
     identity = ["fingerprint", "doc_id"]
-    return candidates.join(dealt, identity).dropDuplicates(identity)
+    chosen = candidates.join(dealt, identity).dropDuplicates(identity)
+    return chosen.withColumn("profile", F.xxhash64("fingerprint"))
 
 
 def _members(profiles: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -164,7 +182,7 @@ def _spanning_postings(indexed: DataFrame) -> DataFrame:
     leading = F.slice("lists", 1, F.size("largest_partners")).alias("list")
     pairs = F.arrays_zip(leading, F.col("largest_partners").alias("largest_partner"))
     postings = indexed.select(
-        "doc_id", "shard", "n_shingles", "centrality", "entries", F.inline(pairs)
+        "doc_id", "profile", "shard", "n_shingles", "centrality", "entries", F.inline(pairs)
     )
     spans_shards = (F.min("shard") < F.max("shard")).alias("spans_shards")
     spanning = postings.groupBy("list").agg(spans_shards).where("spans_shards")
@@ -197,53 +215,81 @@ def _visits(searchers: DataFrame, postings: DataFrame) -> DataFrame:
         salted_lookup(searchers, hosts, ["list"], ["doc_id"])
         .where(F.col("host") != F.col("shard"))
         .where("smallest <= largest_partner AND n_shingles <= largest_welcome")
-        .select("doc_id", "entries", F.col("host").alias("shard"))
+        .select("profile", "entries", F.col("host").alias("shard"))
     )
     return materialize_as_table(visits.distinct())
 
 
-def _cells(
-    indexed: DataFrame, visits: DataFrame, settings: JoinSettings, residents_search: bool = True
-) -> DataFrame:
-    """The profiles that meet in a task: a shard's residents, and one `party` of its visitors."""
-    queued = with_offsets(visits, ["shard"], seeded_fraction(0, "doc_id"), ["doc_id"], "entries")
-    party = F.floor(F.col("offset") / settings.shard_entries).alias("party")
-    parties = queued.select("doc_id", "shard", party)
-    cells = parties.select("shard", "party")
+def _cells(indexed: DataFrame, visits: DataFrame, residents_search: bool) -> DataFrame:
+    """The profiles that meet in a task: a shard's residents, and one `party` of its visitors.
+
+    The `load` of a party's visits adds up to about 1.
+    """
+    queued = with_offsets(visits, ["shard"], seeded_fraction(0, "profile"), ["profile"], "load")
+    party = F.floor("offset").alias("party")
+    parties = materialize_as_table(queued.select("profile", "shard", party))
+    profiles = indexed.drop("fingerprint", "home")
+    visitors = profiles.drop("shard").join(parties, "profile")
+    # Residents that search are all in party 0, whether or not it has visitors.
+    visited = parties.where(F.col("party") >= int(residents_search)).select("shard", "party")
+    residents = profiles.join(visited.distinct(), "shard")
     if residents_search:
-        cells = cells.union(indexed.select("shard", F.lit(0)))
-    profiles = indexed.drop("fingerprint", "home", "entries")
-    visitors = profiles.drop("shard").join(parties, "doc_id")
-    residents = profiles.join(cells.distinct(), "shard")
+        residents = residents.unionByName(profiles.withColumn("party", F.lit(0)))
     return residents.withColumns(
         {"is_resident": F.lit(True), "searches": (F.col("party") == 0) & residents_search}
     ).unionByName(visitors.withColumns({"is_resident": F.lit(False), "searches": F.lit(True)}))
 
 
-def _search(
-    cells: DataFrame,
-    settings: JoinSettings,
-    search_cell: Callable[["_Cell"], pa.Table],
-    columns: str = _LINK_COLUMNS,
-) -> DataFrame:
-    threshold = settings.ratio
-
-    def search(rows: pa.Table) -> pa.Table:
-        return search_cell(_Cell(rows, threshold))
-
-    spread = cells.repartition(shuffle_partitions(cells.sparkSession), "shard", "party")
-    return spread.groupBy("shard", "party").applyInArrow(search, columns)
+@dataclass(frozen=True)
+class _Search:
+    """Searches of the `indexed` profiles, in which `search_cell` gives rows of those `columns`."""
+
+    indexed: DataFrame
+    settings: JoinSettings
+    search_cell: Callable[["_Cell"], pa.Table]
+    columns: str
+
+    def run(self, visits: DataFrame, residents_search: bool = True) -> DataFrame:
+        """What the visitors find in their shards, and the residents too if they search."""
+        partitions, budget = shuffle_partitions(visits.sparkSession), self.settings.cell_work
+        space = F.col("entries") / self.settings.shard_entries
+        cells = _cells(self.indexed, visits.withColumn("load", space), residents_search)
+        found = self._pass(cells, budget, partitions)
+
+        handed_on = found.dropna(subset="work")
+        if total_work := handed_on.agg(F.sum("work")).first()[0]:
+            tasks = _PARTIES_PER_PARTITION * partitions
+            load = F.greatest(space, F.col("work") / max(budget, total_work / tasks))
+            cells = _cells(self.indexed, handed_on.withColumn("load", load), residents_search=False)
+            found = found.union(self._pass(cells, math.inf, tasks))
+        return found.where(F.col("work").isNull()).drop("profile", "shard", "entries", "work")
+
+    def _pass(self, cells: DataFrame, budget: float, tasks: int) -> DataFrame:
+        threshold, search_cell = self.settings.ratio, self.search_cell
+
+        def search(rows: pa.Table) -> pa.Table:
+            cell = _Cell(rows, threshold, budget)
+            found = search_cell(cell)
+            return pa.concat_tables([found, cell.handed_on()], promote_options="default")
+
+        # The parties of a shard go to different tasks.
+        task = F.pmod(F.hash("shard") + F.col("party"), F.lit(tasks)).cast("int")
+        dealt = cells.withColumn("task", task).repartitionById(tasks, "task")
+        columns = f"{self.columns}, {_HANDED_ON_COLUMNS}"
+        return materialize_as_table(
+            dealt.groupBy("task", "shard", "party").applyInArrow(search, columns)
+        )
 
 
 class _Cell:
     """A task's documents, numbered with the residents first and the most central of them first."""
 
-    def __init__(self, rows: pa.Table, threshold: Fraction):
+    def __init__(self, rows: pa.Table, threshold: Fraction, budget: float):
         order = [(name, "descending") for name in ("is_resident", "centrality", "doc_id")]
-        self._rows, self._threshold = rows.sort_by(order), threshold
-        self.doc_ids, self.sizes, self.is_resident, self.searches = (
+        self._rows, self._budget, self._handed_on = rows.sort_by(order), budget, []
+        self.doc_ids, self.sizes, self.is_resident, self.searches, self._entries = (
             self._rows[name].to_numpy()
-            for name in ("doc_id", "n_shingles", "is_resident", "searches")
+            for name in ("doc_id", "n_shingles", "is_resident", "searches", "entries")
         )
         counts, self._lists = from_lists(self._rows["lists"])
         weights, self._bounds = from_lists(self._rows["weights"])[1], offsets_of(counts)
@@ -251,11 +297,31 @@ class _Cell:
             Profile(size, self._lists[start:stop], weights[start:stop].astype(np.int64))
             for size, start, stop in zip(self.sizes.tolist(), self._bounds, self._bounds[1:])
         ]
-        self._index = InvertedIndex(self._profiles[: self.is_resident.sum()])
-
-    def partners(self, document: int) -> tuple[np.ndarray, np.ndarray]:
-        """The residents that are similar to a document, and their overlaps with it."""
-        return self._index.partners(self._profiles[document], self._threshold)
+        self._index = InvertedIndex(self._profiles[: self.is_resident.sum()], threshold)
+
+    def partners(
+        self, document: int, at_any_cost: bool = False
+    ) -> tuple[np.ndarray, np.ndarray] | None:
+        """The residents that are similar to a document and their overlaps, if the budget allows."""
+        plan = self._plan(document)
+        if plan.work > _FREE_WORK_PER_ENTRY * self._entries[document]:
+            if self._budget <= 0 and not at_any_cost:
+                return None
+            self._budget -= plan.work
+        return self._index.partners(plan)
+
+    def hand_on(self, *documents: int) -> None:
+        """Leave the searches of some documents to the second pass."""
+        self._handed_on += documents
+
+    def handed_on(self) -> pa.Table:
+        """A visit to this shard for each search that was left, with its `work`."""
+        visits = self._rows.select(["profile", "shard", "entries"])
+        work = pa.array([self._plan(document).work for document in self._handed_on], pa.int64())
+        return visits.take(pa.array(self._handed_on, pa.int64())).append_column("work", work)
+
+    def _plan(self, document: int) -> Plan:
+        return self._index.plan(self._profiles[document])
 
     def leading_lists(self) -> Iterator[np.ndarray]:
         """The searching residents of each list that leads two or more, from the longest list."""
@@ -271,24 +337,31 @@ class _Cell:
 def _connect_cell(cell: _Cell) -> pa.Table:
     """A spanning forest of the cell's links, from as few searches as settle every list."""
     everyone = np.arange(len(cell.doc_ids))
-    forest, has_searched = Forest(len(everyone)), np.zeros(len(everyone), dtype=bool)
-
-    def search(document: int) -> None:
-        partners, _ = cell.partners(document)
-        forest.join(np.full(len(partners), document), partners)
-        has_searched[document] = True
-
-    for visitor in everyone[~cell.is_resident]:
-        search(visitor)
+    forest, is_open = Forest(len(everyone)), np.ones(len(everyone), dtype=bool)
+
+    def search_first(waiting: np.ndarray, at_any_cost: bool = False) -> None:
+        """Let the first document search, or else hand them all on."""
+        if found := cell.partners(waiting[0], at_any_cost):
+            forest.join(np.full(len(found[0]), waiting[0]), found[0])
+            is_open[waiting[0]] = False
+        else:
+            cell.hand_on(*waiting)
+            is_open[waiting] = False
+
+    for visitor in everyone[~cell.is_resident, None]:
+        search_first(visitor)
     for members in cell.leading_lists():
-        while len(members := members[~has_searched[members]]) > 1:
+        outside_before = math.inf
+        while len(members := members[is_open[members]]) > 1:
             roots = forest.roots(members)
             if roots.min() == roots.max():
                 break
             classes, sizes = np.unique(roots, return_counts=True)
             # Of equally large classes the least central is spared, so that the most central leads.
-            spared = classes[::-1][sizes[::-1].argmax()]
-            search(members[roots != spared][0])
+            outside = members[roots != classes[::-1][sizes[::-1].argmax()]]
+            # While each search halves a large remainder, it saves more than it costs.
+            search_first(outside, at_any_cost=_MANY_SEARCHES <= len(outside) <= outside_before / 2)
+            outside_before = len(outside)
     roots = forest.roots(everyone)
     joined = everyone[roots != everyone]
     return pa.table({"src": cell.doc_ids[joined], "dst": cell.doc_ids[roots[joined]]})
@@ -298,7 +371,10 @@ def _list_cell(cell: _Cell) -> pa.Table:
     """Every link from a searching document to a resident with a greater id."""
     found = [np.empty((3, 0), dtype=np.int64)]
     for document in np.flatnonzero(cell.searches):
-        partners, overlaps = cell.partners(document)
+        if not (answer := cell.partners(document)):
+            cell.hand_on(document)
+            continue
+        partners, overlaps = answer
         is_later = cell.doc_ids[partners] > cell.doc_ids[document]
         found.append(np.stack([np.full(len(partners), document), partners, overlaps])[:, is_later])
     src, dst, overlap = np.hstack(found)

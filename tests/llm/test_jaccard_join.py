@@ -4,9 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import jaccard_join
 from ledgerloom.llm.divide_skip import merge_skip
 from ledgerloom.llm.jaccard_join import (
     JoinSettings,
@@ -19,7 +21,10 @@ from tests.llm.support import DOCUMENTS, edited, prose, smallest_reachable
 from tests.support import frame, rows_of
 
 ROOMY = JoinSettings(shingle_words=4, threshold=0.85)
-CRAMPED = JoinSettings(shingle_words=5, threshold=0.8, chunk_bytes=9000, shard_entries=1200)
+CRAMPED = JoinSettings(
+    shingle_words=5, threshold=0.8, chunk_bytes=9000, shard_entries=1200, cell_work=1
+)
+HURRIED = JoinSettings(shingle_words=4, threshold=0.85, cell_work=1)
 
 
 def shingles(text, size):
@@ -67,7 +72,7 @@ def test_merge_skip_finds_what_counting_finds():
         assert list(merge_skip(lists, weights, needed)) == expected
 
 
-@pytest.mark.parametrize("settings", [ROOMY, CRAMPED])
+@pytest.mark.parametrize("settings", [ROOMY, CRAMPED, HURRIED])
 def test_classes_are_those_of_all_pairs(spark, texts, settings):
     sets = {n: shingles(text, settings.shingle_words) for n, text in texts.items()}
     smallest = smallest_reachable(sets, true_links(sets, settings))
@@ -85,10 +90,42 @@ def test_every_link_between_different_texts_is_listed_once(spark, texts):
     assert all(representatives.get(n, n) == first[own] for n, own in sets.items())
 
 
-def test_link_counts_are_those_of_all_pairs(spark, texts):
+def test_the_searches_of_templated_texts_are_spread_and_lose_no_link(spark, monkeypatch):
+    rng = random.Random(3)
+    template = prose(rng, 200).split()
+    texts = [
+        " ".join(f"{n}-{rng.randrange(8)}" if n % 16 == 10 else w for n, w in enumerate(template))
+        for _ in range(4000)
+    ]
+    cells_of, passes = jaccard_join._cells, []
+
+    def recorded(indexed, visits, residents_search):
+        passes.append((visits, cells_of(indexed, visits, residents_search)))
+        return passes[-1][1]
+
+    monkeypatch.setattr(jaccard_join, "_cells", recorded)
+    found = duplicate_classes(frame(spark, DOCUMENTS, enumerate(texts)))
+
+    sets, columns = [shingles(text, 5) for text in texts], {}
+    held = [[columns.setdefault(shingle, len(columns)) for shingle in own] for own in sets]
+    matrix = np.zeros((len(sets), len(columns)), dtype=np.float32)
+    np.put_along_axis(matrix, np.array(held), 1, axis=1)
+    overlaps = matrix @ matrix.T
+    links = np.argwhere(np.triu(5 * overlaps >= 4 * (2 * len(sets[0]) - overlaps), 1)).tolist()
+    assert len(links) > 50
+    assert dict(rows_of(found, "doc_id", "component_id")) == smallest_reachable(range(4000), links)
+
+    visits, cells = passes[1]
+    searches = cells.where("searches").join(visits, ["profile", "shard"])
+    work = [row[-1] for row in searches.groupBy("shard", "party").sum("work").collect()]
+    assert max(*work, JoinSettings().cell_work) < sum(work) / 6
+
+
+@pytest.mark.parametrize("settings", [ROOMY, HURRIED])
+def test_link_counts_are_those_of_all_pairs(spark, texts, settings):
     sets = {n: shingles(text, ROOMY.shingle_words) for n, text in texts.items()}
     expected = Counter(n for pair in true_links(sets, ROOMY) for n in pair)
-    found = link_counts(similar_pairs(frame(spark, DOCUMENTS, texts.items()), ROOMY))
+    found = link_counts(similar_pairs(frame(spark, DOCUMENTS, texts.items()), settings))
     assert rows_of(found) == sorted(expected.items())
 
 
