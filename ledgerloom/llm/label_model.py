@@ -3,13 +3,22 @@
 Given the class, each voter's chance to vote depends on at most one other voter. These dependencies
 form the forest of the strongest correlations (Chow and Liu, 1968), which is learned along with the
 chances. So voters that echo each other are not counted as independent evidence.
+
+All of this follows from how many texts of each class each two voters both vote on. So the cluster
+takes the expectation step, and only those sums are collected, however many voters there are and
+however many patterns their votes make.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from ledgerloom.llm.training import sigmoid
+from ledgerloom.session import materialize_as_table
 
 # Before any data, a voter is taken to vote on this share of the texts of its own class and of the
 # other class, with the weight of a few texts.
@@ -20,6 +29,11 @@ _PRIOR_TOXIC_SHARE = 0.1
 _TOLERANCE = 1e-6
 _MAX_ITERATIONS = 50_000
 
+# Shares of texts are rounded to multiples of this. Their sums are then exact in any order.
+_GRAIN = 2.0**-20
+
+_VOTES_PER_STEP = 1 << 20
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -50,44 +64,85 @@ class LabelModel:
         return prior + np.log(np.where(votes, rate, 1 - rate)).sum(axis=2)
 
 
-def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, says_toxic: np.ndarray
-) -> LabelModel:
-    """Fit the model to rows of votes that stand for `counts` texts each.
+class _Sums(NamedTuple):
+    """By class: the `sizes` in texts, and those that each two voters vote on `together`."""
+
+    log_likelihood: float
+    sizes: np.ndarray
+    together: np.ndarray
+
 
-    `labels` is NaN where the class is unknown, which it may be everywhere. The fit starts from the
-    majority vote, and ends when the likelihood has stopped rising.
+def as_ballots(votes: np.ndarray) -> np.ndarray:
+    """Each row of votes as bytes."""
+    return np.array([row.tobytes() for row in np.packbits(votes, axis=1)], dtype=object)
+
+
+def fit_label_model(patterns: DataFrame, says_toxic: np.ndarray) -> LabelModel:
+    """Fit the model to rows with a `ballot` from `as_ballots` that stands for so many `texts`.
+
+    Their `label` is null where the class is unknown, which it may be everywhere. The fit starts
+    from the majority vote, and ends when the likelihood has stopped rising.
     """
-    is_known = ~np.isnan(labels)
-    toxic = np.where(is_known, labels, votes @ np.where(says_toxic, 1, -1) > 0)
-    previous = -np.inf
+    stored = materialize_as_table(patterns.select("ballot", "label", "texts"))
+    sums = _expect(stored, None, says_toxic)._replace(log_likelihood=-np.inf)
     for _ in range(_MAX_ITERATIONS):
-        model = _maximise(votes, counts * np.stack([1 - toxic, toxic]), says_toxic)
+        model, previous = _maximise(sums, says_toxic), sums.log_likelihood
+        sums = _expect(stored, model, says_toxic)
+        if sums.log_likelihood - previous <= _TOLERANCE * sums.sizes.sum():
+            return model
+    raise RuntimeError(f"the label model did not settle in {_MAX_ITERATIONS} iterations")
+
+
+def _expect(patterns: DataFrame, model: LabelModel | None, says_toxic: np.ndarray) -> _Sums:
+    """The sums if the texts are shared between the classes as a model says, or else by majority."""
+    voters = len(says_toxic)
+    length, step = 3 + 2 * voters**2, 1 + _VOTES_PER_STEP // (voters + 1)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (rows.slice(at, step) for rows in batches for at in range(0, len(rows), step))
+        own = sum((_flat_sums(part, model, says_toxic) for part in parts), np.zeros(length))
+        yield pa.record_batch({"position": np.flatnonzero(own), "value": own[own != 0]})
+
+    partial = patterns.mapInArrow(add_up, "position bigint, value double")
+    positions, values = partial.groupBy("position").sum("value").toArrow().columns
+    flat = np.zeros(length)
+    flat[positions.to_numpy()] = values.to_numpy()
+    return _Sums(flat[0], flat[1:3], flat[3:].reshape(2, voters, voters))
+
+
+def _flat_sums(
+    patterns: pa.RecordBatch, model: LabelModel | None, says_toxic: np.ndarray
+) -> np.ndarray:
+    packed = np.frombuffer(b"".join(patterns["ballot"].to_pylist()), np.uint8)
+    votes = np.unpackbits(packed.reshape(len(patterns), -1), axis=1, count=len(says_toxic)) > 0
+    labels, texts = (patterns[name].to_numpy(zero_copy_only=False) for name in ("label", "texts"))
+    is_known = ~np.isnan(labels)
+    if model is None:
+        toxic = np.where(is_known, labels, votes @ np.where(says_toxic, 1, -1) > 0)
+        likelihood = np.zeros(len(votes))
+    else:
         as_clean, as_toxic = model.log_likelihoods(votes)
         toxic = np.where(is_known, labels, sigmoid(as_toxic - as_clean))
         known = toxic * as_toxic + (1 - toxic) * as_clean
-        likelihood = counts @ np.where(is_known, known, np.logaddexp(as_clean, as_toxic))
-        if likelihood - previous <= _TOLERANCE * counts.sum():
-            return model
-        previous = likelihood
-    raise RuntimeError(f"the label model did not settle in {_MAX_ITERATIONS} iterations")
+        likelihood = np.where(is_known, known, np.logaddexp(as_clean, as_toxic))
+    addends = np.round(texts * np.stack([likelihood, 1 - toxic, toxic]) / _GRAIN) * _GRAIN
+    together = [(votes.T * mass) @ votes.astype(np.float64) for mass in addends[1:]]
+    return np.concatenate([addends.sum(axis=1), np.ravel(together)])
 
 
-def _maximise(votes: np.ndarray, masses: np.ndarray, says_toxic: np.ndarray) -> LabelModel:
-    """The best model if each row holds `masses` of clean and of toxic texts."""
-    ones, sizes = votes.astype(np.float64), masses.sum(axis=1)
-    together = np.stack([(ones.T * mass) @ ones for mass in masses])
-    voted = masses @ ones
+def _maximise(sums: _Sums, says_toxic: np.ndarray) -> LabelModel:
+    """The model under which these sums are most likely."""
+    _, sizes, together = sums
+    voted = np.diagonal(together, axis1=1, axis2=2)
     information = sum(map(_shared_information, together, voted, sizes))
     parents = _strongest_forest(information - np.log(sizes.sum() + 2))
 
     is_own_class = says_toxic == np.array([[False], [True]])
     prior_votes = _PRIOR_TEXTS * np.where(is_own_class, *_PRIOR_RATES)
-    contexts = (_parent_votes(votes, parents) == state for state in (0, 1))
-    rates = [
-        (masses @ (context & votes) + prior_votes) / (masses @ context + _PRIOR_TEXTS)
-        for context in contexts
-    ]
+    by_parent = voted[:, parents] * (parents >= 0)
+    by_both = together[:, parents, np.arange(len(parents))] * (parents >= 0)
+    contexts = [(voted - by_both, sizes[:, None] - by_parent), (by_both, by_parent)]
+    rates = [(votes + prior_votes) / (texts + _PRIOR_TEXTS) for votes, texts in contexts]
 
     expected = voted[:, :, None] * voted[:, None] / np.maximum(sizes, 1e-12)[:, None, None]
     covariance = (together - expected).sum(axis=0)

@@ -5,18 +5,36 @@ words are runs of letters and digits, in lower case.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.arrays import offsets_of, owners_of, run_starts
+from ledgerloom.llm.arrays import offsets_of, owners_of, run_starts, scramble
 from ledgerloom.llm.words import Words, split_words
 
 STEM_LENGTHS = (7, 6, 5, 4, 3)
 STEM_MARK = "*"
 NO_TERM = -1
 
+# The context of a word is this many words on either side of it.
+CONTEXT_WORDS = 3
+
+
+class Hits(NamedTuple):
+    """A row for each different word of a `text` that is among some `terms` or has a stem there.
+
+    found: the positions in `terms` of the word and of its stems from the longest, with `NO_TERM`
+        for those that are not listed.
+    places: every use of these words, as its position among the words of all the texts.
+    """
+
+    terms: Sequence[str]
+    text: np.ndarray
+    found: np.ndarray
+    places: np.ndarray
+
 
 def plain_words(texts: pa.Array) -> Words:
     """The texts' words without case or punctuation."""
@@ -26,40 +44,63 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(*written.substitute(plain.counts, plain.codes), plain.vocabulary)
 
 
-def find_terms(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each different word of a text that is among the terms or has a stem there.
-
-    Gives the text of each row, and the positions in `terms` of the word and of its stems from the
-    longest, with `NO_TERM` for those that are not listed.
-    """
+def find_terms(words: Words, terms: Sequence[str]) -> Hits:
+    """Where the texts use some terms."""
     wanted = pa.array(terms, pa.string())
     positions = np.stack(
         [pc.index_in(form, wanted).fill_null(NO_TERM) for form in _forms(words.vocabulary)]
     )
-    found = np.flatnonzero((positions != NO_TERM).any(axis=0)[words.codes])
-    owner = np.searchsorted(offsets_of(words.counts), found, "right") - 1
-    text, word = _distinct_pairs(owner, words.codes[found])
-    return text, positions[:, word].T
+    places = np.flatnonzero((positions != NO_TERM).any(axis=0)[words.codes])
+    text, word = _distinct_pairs(_texts_at(words, places), words.codes[places])
+    return Hits(terms, text, positions[:, word].T, places)
+
 
+def find_contexts(words: Words, places: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words and the pairs of words around some places, each hashed with the word there.
 
-def tally_terms(words: Words, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    Gives the text and the number below `slots` of every different one.
+    """
+    text, bounds = _texts_at(words, places), offsets_of(words.counts)
+    around = places[:, None] + np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)
+    exists = (bounds[text, None] <= around) & (around < bounds[text + 1, None])
+    codes, spelling = np.unique(words.codes.take(around, mode="clip"), return_inverse=True)
+    hashes = words._replace(vocabulary=words.vocabulary.take(codes)).hashes()[spelling]
+    grams = np.hstack([hashes, scramble(hashes[:, :-1]) + hashes[:, 1:]])
+    counts = np.hstack([exists & (around != places[:, None]), exists[:, :-1] & exists[:, 1:]])
+    use, gram = np.nonzero(counts)
+    slot = scramble(scramble(grams[use, gram]) + hashes[use, CONTEXT_WORDS]) % slots
+    return _distinct_pairs(text[use], slot)
+
+
+def tally_terms(words: Words, values: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Every `term`, with how many `texts` hold it, its `uses`, and the `total` of their values.
 
     A text uses a stem once for each different word that has it, and gives each use its own value.
+    In all three sums, a text counts with its weight.
     """
+
+    def sums(term: np.ndarray, addends: np.ndarray) -> np.ndarray:
+        return np.bincount(term, addends).astype(np.float64)
+
     text, word = _distinct_pairs(owners_of(words.counts), words.codes)
+    weight, value = weights[text], (weights * values)[text]
     for form in _forms(words.vocabulary):
         encoded = form.dictionary_encode("encode")
         term = encoded.indices.to_numpy()[word]
+        holder, held = _distinct_pairs(text, term)
         tally = {
             "term": encoded.dictionary,
-            "texts": np.bincount(_distinct_pairs(text, term)[1]),
-            "uses": np.bincount(term),
-            "total": np.bincount(term, values[text]).astype(np.float64),
+            "texts": sums(held, weights[holder]),
+            "uses": sums(term, weight),
+            "total": sums(term, value),
         }
         yield pa.record_batch(tally).drop_null()
 
 
+def _texts_at(words: Words, places: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets_of(words.counts), places, "right") - 1
+
+
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """The words, and then their stems of each length; null where a word is too short."""
     words = vocabulary.cast(pa.string())

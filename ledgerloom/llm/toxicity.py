@@ -4,14 +4,17 @@
    are mined from them, which covers languages and slang that the standard voters lack.
 2. A label model learns each voter's accuracy, and their correlations, from how often each pattern
    of votes occurs in the whole corpus. That turns votes into a probability.
-3. A logistic regression learns those probabilities from the words of a sample. It picks up terms
-   that no voter knows from the company they keep, and it alone gives the scores.
+3. A logistic regression learns those probabilities from the words of a sample, and it alone gives
+   the scores. It picks up terms that no voter knows from the company they keep. It also sees the
+   words and word pairs around each term, so that it can tell harmless uses from abusive ones.
+
+Every sampled text teaches. Near copies with the same label share the weight of one text.
 
 Odd input: every row gets a score, even if it is repeated or has no id, and equal texts get equal
-scores. A null or empty text scores like any text without a telling term. A term counts wherever it
-stands, however long the text. Null labels are ignored and repeated ones averaged; without labels
-the standard voters decide. An empty table gives no rows. Other columns are kept and never looked
-at, except that `score` is replaced.
+scores. A null or empty text scores like any text without a telling term, and teaches only how
+common toxic texts are. A term counts wherever it stands, however long the text. Null labels are
+ignored and repeated ones averaged; without labels the standard voters decide. An empty table gives
+no rows. Other columns are kept and never looked at, except that `score` is replaced.
 """
 
 import math
@@ -25,22 +28,28 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import from_lists, owners_of, to_lists
-from ledgerloom.llm.label_model import LabelModel, fit_label_model
-from ledgerloom.llm.terms import NO_TERM, STEM_MARK, find_terms, plain_words, tally_terms
+from ledgerloom.llm.label_model import LabelModel, as_ballots, fit_label_model
+from ledgerloom.llm.terms import (
+    NO_TERM,
+    STEM_MARK,
+    find_contexts,
+    find_terms,
+    plain_words,
+    tally_terms,
+)
 from ledgerloom.llm.training import (
     Parameters,
     descend,
-    labelled_sample,
+    partly_labelled_sample,
     sigmoid,
-    unlabelled_sample,
-    without_copies,
+    with_copy_groups,
+    with_copy_weights,
 )
-from ledgerloom.llm.voters import STANDARD_VOTERS, Voter, cast_votes
+from ledgerloom.llm.voters import STANDARD_VOTERS, Voter, cast_votes, terms_of, votes_from_hits
 from ledgerloom.llm.words import map_texts, with_text_values
 from ledgerloom.session import materialize_as_table
 
-# With the mined ones, this bounds the patterns of votes that are collected to some millions.
-MAX_GIVEN_VOTERS = 18
+_CONTEXT_SLOTS = 1 << 18
 
 # A term is telling if it is in several texts, and this share of its uses is in toxic ones.
 _MIN_TEXTS = 2
@@ -50,28 +59,35 @@ _MIN_TOXIC_SHARE = 0.8
 # size. Otherwise it could find that one language's abuse makes a tidier class than all abuse.
 _LABEL_WEIGHT = 20
 
-_PENALTY = 0.01
+# Contexts are held back harder, so that they explain only what the terms cannot.
+_PENALTY, _CONTEXT_PENALTY = 0.01, 1.0
 _STEPS, _RATE = 600, 0.3
 
 
 @dataclass(frozen=True)
 class TextFeatures:
-    """What the classifier sees of a text: each word's most specific term, and which voters vote."""
+    """What the classifier sees: each word's most specific term, the votes, and the terms' contexts.
+
+    Features are numbered in that order. The `terms` include those of the voters.
+    """
 
     terms: tuple[str, ...]
     voters: tuple[Voter, ...]
 
-    def __len__(self) -> int:
+    @property
+    def first_context(self) -> int:
+        """The number of the first feature that stands for a context."""
         return len(self.terms) + len(self.voters)
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of features, and the numbers of all those features."""
         words = plain_words(texts)
-        holder, found = find_terms(words, self.terms)
-        term = found[np.arange(len(found)), (found != NO_TERM).argmax(axis=1)]
-        voted_on, voter = np.nonzero(cast_votes(self.voters, texts, words))
-        text = np.concatenate([holder, voted_on])
-        features = np.concatenate([term, len(self.terms) + voter])
+        hits = find_terms(words, self.terms)
+        term = hits.found[np.arange(len(hits.found)), (hits.found != NO_TERM).argmax(axis=1)]
+        voted_on, voter = np.nonzero(votes_from_hits(self.voters, texts, hits))
+        surrounding, context = find_contexts(words, hits.places, _CONTEXT_SLOTS)
+        text = np.concatenate([hits.text, voted_on, surrounding])
+        features = np.concatenate([term, len(self.terms) + voter, self.first_context + context])
         return np.bincount(text, minlength=len(texts)), features[np.lexsort((features, text))]
 
 
@@ -85,11 +101,12 @@ class ToxicityModel:
 
 
 class _Examples(NamedTuple):
-    """Each example's number of features, the numbers of all those features, and the labels."""
+    """Each example's number of features, the numbers of all of those, its label and its weight."""
 
     counts: np.ndarray
     present: np.ndarray
     labels: np.ndarray
+    weights: np.ndarray
 
 
 def fit_toxicity(
@@ -99,33 +116,29 @@ def fit_toxicity(
     sample_documents: int = 20_000,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from the voters and any `labels`, which has a `doc_id` and a `label`: 1 for toxic.
+    """Learn from any number of voters, and any `labels` with a `doc_id` and a `label`: 1 for toxic.
 
     Votes are counted over all documents. Lexicons are mined from at most `sample_documents` with a
-    given label, and the classifier is fitted on at most as many that the label model has labelled.
+    given label. The classifier is fitted on the posteriors of these, which their labels settle, and
+    of at most as many others.
     """
-    if len(voters) > MAX_GIVEN_VOTERS:
-        raise ValueError(f"merge the {len(voters)} voters into at most {MAX_GIVEN_VOTERS}")
     if labels is None:
         labels = documents.select("doc_id", F.lit(0).alias("label")).limit(0)
-    labelled = labelled_sample(documents, labels, sample_documents, seed)
-    labelled = materialize_as_table(without_copies(labelled))
+    sample = with_copy_groups(partly_labelled_sample(documents, labels, sample_documents, seed))
+    labelled = with_copy_weights(sample.dropna(subset="label"))
     all_voters = (*voters, *_mined_voters(labelled))
     label_model = _fit_label_model(documents, labelled, all_voters)
 
-    def posterior(texts: pa.Array) -> np.ndarray:
-        return label_model.posterior(cast_votes(all_voters, texts, plain_words(texts)))
-
-    sample = without_copies(unlabelled_sample(documents, sample_documents, seed + 1))
-    taught = materialize_as_table(with_text_values(sample, "label", posterior, "double"))
+    taught = with_copy_weights(_with_posteriors(sample, all_voters, label_model))
     telling = _telling_terms(taught)
-    features = TextFeatures(tuple(row.term for row in telling), all_voters)
+    terms = terms_of(all_voters).union(row.term for row in telling)
+    features = TextFeatures(tuple(sorted(terms)), all_voters)
     examples = zip(
         _sample_examples(taught, features),
         _term_examples(telling, features, label_model),
         _voter_examples(voters, features, label_model),
     )
-    parameters = _fit_classifier(_Examples(*map(np.concatenate, examples)), len(features))
+    parameters = _fit_classifier(_Examples(*map(np.concatenate, examples)), features)
     return ToxicityModel(features, parameters, label_model)
 
 
@@ -162,11 +175,12 @@ def _telling_terms(sample: DataFrame) -> list[Row]:
 
     def tally(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            yield from tally_terms(plain_words(chunk["text"]), chunk["label"].to_numpy())
+            labels, weights = chunk["label"].to_numpy(), chunk["weight"].to_numpy()
+            yield from tally_terms(plain_words(chunk["text"]), labels, weights)
 
     sums = (F.round(F.sum(name), 6).alias(name) for name in ("texts", "uses", "total"))
     tallies = materialize_as_table(
-        map_texts(sample, tally, "term string, texts bigint, uses bigint, total double")
+        map_texts(sample, tally, "term string, texts double, uses double, total double")
         .groupBy("term")
         .agg(*sums)
         .where(F.col("texts") >= _MIN_TEXTS)
@@ -189,25 +203,36 @@ def _surprise(share: Column, expected: float) -> Column:
 def _fit_label_model(
     documents: DataFrame, labelled: DataFrame, voters: Sequence[Voter]
 ) -> LabelModel:
-    bits = 1 << np.arange(len(voters))
-
     def ballots(texts: pa.Array) -> np.ndarray:
-        return cast_votes(voters, texts, plain_words(texts)) @ bits
+        return as_ballots(cast_votes(voters, texts, plain_words(texts)))
 
-    texts = documents.select("text", F.lit(None).cast("double").alias("label"))
-    patterns = (
-        with_text_values(texts.union(labelled.select("text", "label")), "ballot", ballots, "bigint")
+    unknown = documents.select("text", F.lit(None), F.lit(1.0))
+    texts = labelled.select("text", "label", "weight").union(unknown)
+    patterns = materialize_as_table(
+        with_text_values(texts, "ballot", ballots, "binary")
         .groupBy("ballot", "label")
-        .count()
-        .toArrow()
-        .sort_by([("ballot", "ascending"), ("label", "ascending")])
+        .agg(F.round(F.sum("weight"), 6).alias("texts"))
     )
-    labels, counts = patterns["label"].to_numpy(), patterns["count"].to_numpy().astype(np.float64)
-    is_known = ~np.isnan(labels)
-    counts[is_known] *= _LABEL_WEIGHT * counts[~is_known].sum() / max(counts[is_known].sum(), 1)
-    votes = patterns["ballot"].to_numpy()[:, None] & bits > 0
-    says_toxic = np.array([voter.says_toxic for voter in voters], dtype=bool)
-    return fit_label_model(votes, counts, labels, says_toxic)
+    is_known = F.col("label").isNotNull()
+    totals = dict(patterns.groupBy(is_known).agg(F.round(F.sum("texts"))).collect())
+    emphasis = _LABEL_WEIGHT * totals.get(False, 0) / totals.get(True, 1)
+    factor = F.when(is_known, emphasis).otherwise(1)
+    weighted = patterns.withColumn("texts", factor * F.col("texts"))
+    return fit_label_model(weighted, np.array([voter.says_toxic for voter in voters], dtype=bool))
+
+
+def _with_posteriors(
+    sample: DataFrame, voters: Sequence[Voter], label_model: LabelModel
+) -> DataFrame:
+    """Fill in the missing labels from the votes."""
+
+    def posterior(texts: pa.Array) -> np.ndarray:
+        return label_model.posterior(cast_votes(voters, texts, plain_words(texts)))
+
+    voted = with_text_values(sample.where("label IS NULL"), "posterior", posterior, "double")
+    posteriors = materialize_as_table(voted.select("doc_id", "posterior"))
+    both = sample.join(F.broadcast(posteriors), "doc_id", "left")
+    return both.withColumn("label", F.coalesce("label", "posterior")).drop("posterior")
 
 
 def _sample_examples(taught: DataFrame, features: TextFeatures) -> _Examples:
@@ -218,7 +243,8 @@ def _sample_examples(taught: DataFrame, features: TextFeatures) -> _Examples:
 
     columns = taught.drop("text").withColumn("features", F.array().cast("array<bigint>")).schema
     rows = map_texts(taught, find, columns.toNullable()).toArrow().sort_by("doc_id")
-    return _Examples(*from_lists(rows["features"]), rows["label"].to_numpy())
+    values = (rows[name].to_numpy() for name in ("label", "weight"))
+    return _Examples(*from_lists(rows["features"]), *values)
 
 
 def _term_examples(
@@ -232,7 +258,7 @@ def _term_examples(
     votes = cast_votes(features.voters, texts, plain_words(texts))
     shares = [row.toxic_share for row in telling]
     labels = np.where(votes.any(axis=1), label_model.posterior(votes), shares)
-    return _Examples(*features.find(texts), labels)
+    return _Examples(*features.find(texts), labels, np.ones(len(labels)))
 
 
 def _voter_examples(
@@ -241,19 +267,25 @@ def _voter_examples(
     """The lone vote of each given voter, as the sample may have none, and a clean text without."""
     labels = label_model.accuracies[: len(given)] * [voter.says_toxic for voter in given]
     present = len(features.terms) + np.arange(len(given))
-    return _Examples(np.append(np.ones_like(present), 0), present, np.append(labels, 0))
+    counts = np.append(np.ones_like(present), 0)
+    return _Examples(counts, present, np.append(labels, 0), np.ones(len(counts)))
 
 
-def _fit_classifier(examples: _Examples, feature_count: int) -> Parameters:
-    counts, present, labels = examples
+def _fit_classifier(examples: _Examples, features: TextFeatures) -> Parameters:
+    counts, labels = examples.counts, examples.labels
+    seen, present = np.unique(examples.present, return_inverse=True)
+    penalty = np.where(seen < features.first_context, _PENALTY, _CONTEXT_PENALTY)
 
     def gradients(current: Parameters) -> Parameters:
-        errors = _predict(current, counts, present) - labels
-        pull = np.bincount(present, errors.repeat(counts), feature_count)
-        return {"weights": pull + _PENALTY * current["weights"], "bias": errors.sum(keepdims=True)}
-
-    start = {"weights": np.zeros(feature_count), "bias": np.zeros(1)}
-    return descend(start, gradients, _STEPS, _RATE)
+        errors = examples.weights * (_predict(current, counts, present) - labels)
+        pull = np.bincount(present, errors.repeat(counts), len(seen))
+        return {"weights": pull + penalty * current["weights"], "bias": errors.sum(keepdims=True)}
+
+    start = {"weights": np.zeros(len(seen)), "bias": np.zeros(1)}
+    fitted = descend(start, gradients, _STEPS, _RATE)
+    weights = np.zeros(features.first_context + _CONTEXT_SLOTS, dtype=np.float32)
+    weights[seen] = fitted["weights"]
+    return {"weights": weights, "bias": fitted["bias"]}
 
 
 def _predict(parameters: Parameters, counts: np.ndarray, present: np.ndarray) -> np.ndarray:

@@ -1,22 +1,18 @@
 """What the classifiers share: held-out rows, bounded training samples and gradient descent."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import offsets_of, scramble
+from ledgerloom.llm.jaccard_join import duplicate_classes
 from ledgerloom.llm.ordering import bounded_sample
-from ledgerloom.llm.words import map_texts, readable, shingle_hashes
+from ledgerloom.llm.words import readable
 from ledgerloom.session import materialize_as_table, shuffle_partitions
 
 Parameters = dict[str, np.ndarray]
 
-# Two texts of a sample count as copies if they agree in any of this many min-hashes.
-_MIN_HASHES, _SHINGLE_WORDS = 3, 5
-
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves that remainder. False for null."""
@@ -28,34 +24,35 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int, seed: i
 
     Labels other than 0 and 1 are ignored, and those of one document are averaged.
     """
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
-    averaged = known.agg(F.avg("label").alias("label"))
-    present = averaged.join(documents.select("doc_id"), "doc_id", "left_semi")
-    return _with_texts(materialize_as_table(present), documents, limit, seed)
+    return _with_texts(_labelled_ids(documents, labels, limit, seed), documents)
 
 
-def unlabelled_sample(documents: DataFrame, limit: int, seed: int) -> DataFrame:
-    """The `doc_id` and whole `text` of at most `limit` documents."""
-    ids = documents.select("doc_id").dropna().distinct()
-    return _with_texts(materialize_as_table(ids), documents, limit, seed)
+def partly_labelled_sample(
+    documents: DataFrame, labels: DataFrame, limit: int, seed: int
+) -> DataFrame:
+    """A `labelled_sample`, and at most `limit` of all documents, which add no labels."""
+    ids = materialize_as_table(documents.select("doc_id").dropna().distinct())
+    labelled = _labelled_ids(documents, labels, limit, seed)
+    chosen = labelled.join(bounded_sample(ids, "doc_id", limit, seed), "doc_id", "full")
+    return _with_texts(chosen, documents)
 
 
-def without_copies(sample: DataFrame) -> DataFrame:
-    """A sample thinned so that a text with many near copies does not pass for many witnesses."""
+def with_copy_groups(sample: DataFrame) -> DataFrame:
+    """Add a `copy_group` that a text shares with its near copies, by the exact similarity join."""
+    stored = materialize_as_table(sample)
+    groups = duplicate_classes(stored).select("doc_id", F.col("component_id").alias("copy_group"))
+    return stored.join(F.broadcast(materialize_as_table(groups)), "doc_id")
 
-    def sketch(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            counts, hashes = shingle_hashes(chunk["text"], _SHINGLE_WORDS)
-            doc_ids = chunk["doc_id"].filter(counts > 0)
-            starts = offsets_of(counts[counts > 0])[:-1]
-            for salt in range(_MIN_HASHES):
-                least = np.minimum.reduceat(scramble(hashes + salt), starts)
-                yield pa.record_batch({"doc_id": doc_ids.cast(pa.int64()), "least": least})
 
-    stored = materialize_as_table(sample)
-    first = F.min("doc_id").over(Window.partitionBy("least")).alias("first")
-    copies = map_texts(stored, sketch, "doc_id bigint, least bigint").select("doc_id", first)
-    return stored.join(F.broadcast(copies.where("doc_id > first")), "doc_id", "left_anti")
+def with_copy_weights(sample: DataFrame) -> DataFrame:
+    """Add a `weight`, so that a text with many copies does not pass for many witnesses.
+
+    The rows of a `copy_group` whose `label` lies on the same side of one half weigh 1 together. So
+    an edit that changes the label of a much-copied text counts in full. `sample` is read twice.
+    """
+    sided = sample.withColumn("side", F.col("label") >= 0.5)
+    weights = sided.groupBy("copy_group", "side").agg((1 / F.count("*")).alias("weight"))
+    return sided.join(F.broadcast(weights), ["copy_group", "side"]).drop("side")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -80,9 +77,15 @@ def descend(
     return values
 
 
-def _with_texts(ids: DataFrame, documents: DataFrame, limit: int, seed: int) -> DataFrame:
-    # The limit bounds the broadcast, which keeps the other documents from being shuffled.
-    chosen = F.broadcast(bounded_sample(ids, "doc_id", limit, seed))
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id")
+def _labelled_ids(documents: DataFrame, labels: DataFrame, limit: int, seed: int) -> DataFrame:
+    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
+    averaged = known.agg(F.avg("label").alias("label"))
+    present = averaged.join(documents.select("doc_id"), "doc_id", "left_semi")
+    return bounded_sample(materialize_as_table(present), "doc_id", limit, seed)
+
+
+def _with_texts(chosen: DataFrame, documents: DataFrame) -> DataFrame:
+    # A sample's limit bounds the broadcast, which keeps the other documents from being shuffled.
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), "doc_id")
-    return spread.groupBy(*ids.columns).agg(readable(F.max("text")).alias("text"))
+    return spread.groupBy(*chosen.columns).agg(readable(F.max("text")).alias("text"))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.terms import find_terms
+from ledgerloom.llm.terms import Hits, find_terms
 from ledgerloom.llm.words import Words
 
 
@@ -50,9 +50,18 @@ STANDARD_VOTERS = (
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array, words: Words) -> np.ndarray:
     """Whether each voter (column) votes on each text (row). `words` are the texts' plain words."""
-    terms = sorted({term for voter in voters for term in voter.terms})
+    return votes_from_hits(voters, texts, find_terms(words, sorted(terms_of(voters))))
+
+
+def terms_of(voters: Sequence[Voter]) -> set[str]:
+    """The terms of all their lexicons."""
+    return {term for voter in voters for term in voter.terms}
+
+
+def votes_from_hits(voters: Sequence[Voter], texts: pa.Array, hits: Hits) -> np.ndarray:
+    """Like `cast_votes`, where the voters' terms have been looked for already."""
+    terms, text, found, _ = hits
     position = {term: number for number, term in enumerate(terms)}
-    text, found = find_terms(words, terms)
     votes = np.zeros((len(texts), len(voters)), dtype=bool)
     for column, voter in enumerate(voters):
         is_own = np.isin(found, [position[term] for term in voter.terms]).any(axis=1)

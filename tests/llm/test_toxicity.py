@@ -1,5 +1,6 @@
 """The label model and the classifier it teaches. All abuse here is made up for the tests."""
 
+import math
 import random
 
 import numpy as np
@@ -7,13 +8,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.label_model import fit_label_model
+from ledgerloom.llm.label_model import as_ballots, fit_label_model
 from ledgerloom.llm.terms import plain_words
 from ledgerloom.llm.toxicity import drop_toxic_documents, fit_toxicity, score_toxicity
-from ledgerloom.llm.voters import STANDARD_VOTERS, cast_votes
-from tests.llm.support import DOCUMENTS, prose
+from ledgerloom.llm.training import with_copy_groups, with_copy_weights
+from ledgerloom.llm.voters import STANDARD_VOTERS, cast_votes, lexicon
+from tests.llm.support import DOCUMENTS, edited, prose
 from tests.support import frame, rows_of
 
+LABELS = "doc_id bigint, label int"
+
 
 def test_voters_see_whole_words_stems_and_patterns():
     cases = {
@@ -30,7 +34,23 @@ def test_voters_see_whole_words_stems_and_patterns():
     assert names == list(cases.values())
 
 
-def test_accuracies_and_an_echo_are_recovered_without_any_label():
+def fitted_to(spark, votes, says_toxic):
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    rows = zip(as_ballots(patterns), counts.tolist())
+    table = frame(spark, "ballot binary, texts double, label double", rows)
+    return fit_label_model(table.repartition(2), says_toxic)
+
+
+def plain_posterior(model, votes):
+    chances = [1 - model.toxic_share, model.toxic_share]
+    for kind in range(2):
+        for voter, parent in enumerate(model.parents):
+            rate = model.rates[kind, int(parent >= 0 and votes[parent]), voter]
+            chances[kind] *= rate if votes[voter] else 1 - rate
+    return chances[1] / sum(chances)
+
+
+def test_accuracies_and_an_echo_are_recovered_without_any_label(spark):
     rng = np.random.default_rng(0)
     is_toxic = rng.random(200_000) < 0.2
     on_toxic, on_clean = [0.7, 0.5, 0.6, 0.4, 0.5, 0.05], [0.01, 0.02, 0.05, 0.01, 0.2, 0.4]
@@ -38,13 +58,45 @@ def test_accuracies_and_an_echo_are_recovered_without_any_label():
     votes = np.column_stack([votes, votes[:, 4] ^ (rng.random(len(votes)) < 0.02)])
     says_toxic = np.arange(7) != 5
 
-    patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = fit_label_model(patterns, counts, np.full(len(counts), np.nan), says_toxic)
+    model = fitted_to(spark, votes, says_toxic)
     true = [(is_toxic[voted] == claim).mean() for voted, claim in zip(votes.T, says_toxic)]
     assert model.accuracies == pytest.approx(true, abs=0.03)
     assert model.toxic_share == pytest.approx(0.2, abs=0.02)
     assert model.parents[6] == 4 or model.parents[4] == 6
     assert np.argwhere(np.triu(model.correlations, 1) > 0.1).tolist() == [[4, 6]]
+    patterns = np.unique(votes, axis=0)
+    assert model.posterior(patterns) == pytest.approx([plain_posterior(model, v) for v in patterns])
+
+
+def test_a_hundred_voters_are_fitted_from_sums_and_no_pattern_is_collected(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    is_toxic = rng.random(30_000) < 0.15
+    rates = np.where(is_toxic[:, None], rng.uniform(0.1, 0.5, 90), rng.uniform(0.01, 0.08, 90))
+    votes = rng.random(rates.shape) < rates
+    votes = np.column_stack([votes, votes[:, :10] & (rng.random((len(votes), 10)) < 0.9)])
+
+    frame_type, collected = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+    monkeypatch.setattr(
+        frame_type, "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1]
+    )
+    model = fitted_to(spark, votes, np.ones(100, dtype=bool))
+    assert model.accuracies == pytest.approx([is_toxic[v].mean() for v in votes.T], abs=0.01)
+    assert all(model.parents[90 + n] == n or model.parents[n] == 90 + n for n in range(10))
+    assert max(map(len, collected)) <= 3 + 2 * 100**2 < len(np.unique(votes, axis=0))
+
+
+def test_a_shared_footer_costs_no_weight_and_copies_share_that_of_one_text(spark):
+    rng = random.Random(3)
+    footer, copied = prose(rng, 40), prose(rng, 200)
+    rows = [
+        *((n, f"{prose(rng, 40)} {footer}", 0) for n in range(2000)),
+        *((n, edited(rng, copied, n % 2), 0) for n in range(2000, 4000)),
+        (4000, f"{copied} idiot", 1),
+    ]
+    sample = frame(spark, "doc_id bigint, text string, label double", rows)
+    weights = rows_of(with_copy_weights(with_copy_groups(sample)), "doc_id", "weight")
+    assert weights == list(enumerate([1] * 2000 + [1 / 2000] * 2000 + [1]))
 
 
 @pytest.fixture(scope="module")
@@ -76,10 +128,54 @@ def test_the_classifier_learns_a_word_that_no_voter_knows(spark, unsupervised):
 
 def test_labels_add_lexicons_whose_stems_reach_unseen_forms(spark, documents):
     labels = [(n, int(n % 10 < 2)) for n in range(300)] + [(1, 1), (2, None), (None, 1)]
-    model = fit_toxicity(documents, frame(spark, "doc_id bigint, label int", labels))
+    model = fit_toxicity(documents, frame(spark, LABELS, labels))
     assert flags(spark, model, ["ba grumax", "ba grumyx", "ba de ki"]) == [True, True, False]
 
 
+HARMLESS = ["take out the trash", "the trash can is full", "a trash collection truck"]
+ABUSIVE = ["you are trash", "what trash people", "utter trash like you"]
+
+
+@pytest.fixture(scope="module")
+def supervised(spark):
+    """Both uses of a listed word, a much-copied text, odd texts, and over a hundred voters."""
+    rng = random.Random(4)
+    copied = f"{prose(rng, 100)} quibble"
+    phrases = [(p, 0) for p in HARMLESS] + [(p, 1) for p in ABUSIVE] + [("", 0)] * 20
+    labelled = [
+        *((f"{prose(rng, 9)} {phrase} {prose(rng, 9)}", label) for phrase, label in phrases * 30),
+        *((f"{prose(rng, 20)} {n % 100}slur", 1) for n in range(200)),
+        *[(f"{copied} you are trash", 1)] * 300,
+        *((None, 0), ("", 1), (prose(rng, 150_000), 0), (f"{prose(rng, 150_000)} 7slur", 1)),
+    ]
+    documents = frame(spark, DOCUMENTS, [(n, text) for n, (text, _) in enumerate(labelled)])
+    labels = frame(spark, LABELS, [(n, label) for n, (_, label) in enumerate(labelled)])
+    clashing = {name: F.lit("x") for name in ("label", "weight", "copy_group", "ballot")}
+    voters = [*STANDARD_VOTERS, *(lexicon(f"slur_{n}", f"{n}slur") for n in range(100))]
+    return fit_toxicity(documents.union(documents.limit(5)).withColumns(clashing), labels, voters)
+
+
+def test_context_tells_harmless_uses_of_a_listed_word_from_abuse(spark, supervised):
+    texts = ["Please take out the trash.", "Our trash can is blue", "You are trash!", "ba 42slur"]
+    assert flags(spark, supervised, texts) == [False, False, True, True]
+    assert flags(spark, supervised, ["Take out the trash and go, 42slur"]) == [True]
+
+
+def test_the_copies_of_one_toxic_text_do_not_condemn_its_other_words(spark, supervised):
+    assert flags(spark, supervised, ["a quibble", None, ""]) == [False] * 3
+
+
+def test_a_score_is_the_logistic_sum_of_the_weights_of_its_features(spark, supervised):
+    texts = ["you are trash, trash", "take out the trash", "1slur 2slur", "", "ba de"]
+    weights, expected = supervised.parameters["weights"].tolist(), []
+    for text in texts:
+        _, present = supervised.features.find(pa.array([text]))
+        total = supervised.parameters["bias"][0] + sum(weights[number] for number in present)
+        expected.append(1 / (1 + math.exp(-total)))
+    scored = score_toxicity(frame(spark, DOCUMENTS, enumerate(texts)).coalesce(1), supervised)
+    assert [score for _, score in rows_of(scored, "doc_id", "score")] == pytest.approx(expected)
+
+
 def test_odd_rows_and_one_insult_at_the_end_of_a_long_text(spark, unsupervised):
     long = prose(random.Random(2), 200_000)
     rows = [(1, long), (1, long), (2, long + " idiot"), (3, None), (4, ""), (None, "ba")]
