@@ -20,6 +20,7 @@ def filter_urls(
     pages: DataFrame,
     rules: DataFrame,
     redirects: DataFrame | None = None,
+    guess_aliases: bool = False,
     max_broadcast_bytes: int = MAX_BROADCAST_RULE_BYTES,
 ) -> DataFrame:
     """The `verdict` on each page: `allow` or `block`.
@@ -27,12 +28,18 @@ def filter_urls(
     `rules` has a `host`, a `path` and an `action`. A rule fits its host and all subdomains where
     the URL's path starts with its own. The longest fitting `rule` decides, and `allow` wins a tie.
 
-    A page that no rule fits follows its aliases: all addresses that chains of canonical links,
-    refresh tags, customary variants (see `urls.customary_address`) and the `redirects` from `url`
-    to `location` connect it with, whether they were crawled or not. It is allowed if a rule allows
-    any alias, else blocked if a rule blocks one, else allowed. `alias_class` is the smallest
-    address of the class, `decided_by` is `rule`, `alias` or `default`, and `alias_rule` names the
-    rule that an alias passed on.
+    A page that no rule fits follows its aliases: all addresses that chains of declared links
+    connect it with, whether they were crawled or not. Those are canonical links, refresh tags and
+    the `redirects` from `url` to `location`. The page is allowed if a rule allows any alias, else
+    blocked if a rule blocks one, else allowed.
+
+    With `guess_aliases`, a page that neither a rule nor a declared alias decides also follows links
+    between customary variants of an address (see `urls.customary_address`). So a guess never
+    overturns what was declared.
+
+    `decided_by` is `rule`, `alias`, `guess` or `default`. `alias_rule` names a rule that was passed
+    on, and `alias_links` the kinds of link by which it can reach the page's own address:
+    `canonical`, `refresh`, `redirect` or `guessed`. `alias_class` is the smallest declared alias.
 
     Odd input: there is one row per row of `pages`, repeats and null ids included. A null URL, or
     one without `://`, has an empty host and path and no aliases, and is allowed. Null or empty HTML
@@ -42,40 +49,67 @@ def filter_urls(
     located = materialize_as_table(
         pages.select("page_id", "url", urls.declared_targets(F.col("html")).alias("targets"))
     )
-    links = materialize_as_table(_alias_links(located, redirects))
-    classes = link_components(links).toDF("address", "alias_class")
     own = located.select("page_id", "url", urls.address(F.col("url")).alias("address"))
-    addresses = own.select("address").union(classes.select("address")).dropna().distinct()
-    ruled = materialize_as_table(_longest_rules(addresses, rules, max_broadcast_bytes))
-
-    strongest = F.min(F.struct("action", "rule")).alias("passed_on")
-    decisions = classes.join(ruled, "address").groupBy("alias_class").agg(strongest)
-    inherited = salted_lookup(classes, decisions, ["alias_class"], ["address"])
-    known = ruled.join(inherited, "address", "full")
-
-    has_rule, has_alias = F.col("rule").isNotNull(), F.col("passed_on").isNotNull()
-    return salted_lookup(own, known, ["address"], ["page_id"]).select(
+    links = {"alias": materialize_as_table(_declared_links(located, redirects))}
+    addresses = own.select("address").dropna().union(_ends(links["alias"]).select("address"))
+    if guess_aliases:
+        links["guess"] = links["alias"].union(materialize_as_table(_guessed_links(addresses)))
+        addresses = addresses.union(links["guess"].select("dst"))
+    ruled = materialize_as_table(_longest_rules(addresses.distinct(), rules, max_broadcast_bytes))
+
+    known = ruled
+    for way, edges in links.items():
+        known = known.join(_inherited(edges, ruled).toDF("address", way), "address", "full")
+    judged = salted_lookup(own, materialize_as_table(known), ["address"], ["page_id"])
+    has_rule = F.col("rule").isNotNull()
+    offers = (
+        F.when(~has_rule & F.col(way).action.isNotNull(), F.col(way).withField("way", F.lit(way)))
+        for way in links
+    )
+    return judged.withColumn("passed_on", F.coalesce(*offers)).select(
         "page_id",
         urls.host(F.col("address")).alias("host"),
         urls.path(F.col("address")).alias("path"),
         "rule",
         F.coalesce("action", "passed_on.action", F.lit(ALLOW)).alias("verdict"),
-        F.when(has_rule, "rule").when(has_alias, "alias").otherwise("default").alias("decided_by"),
-        F.coalesce("alias_class", "address").alias("alias_class"),
-        F.when(~has_rule, F.col("passed_on.rule")).alias("alias_rule"),
+        F.coalesce(F.when(has_rule, "rule"), "passed_on.way", F.lit("default")).alias("decided_by"),
+        F.coalesce("alias.component", "address").alias("alias_class"),
+        F.col("passed_on.rule").alias("alias_rule"),
+        F.array_join("passed_on.kinds", " ").alias("alias_links"),
     )
 
 
-def _alias_links(located: DataFrame, redirects: DataFrame | None) -> DataFrame:
-    """Links from `src` to `dst` between addresses that stand for the same page."""
-    moves = located.select("url", F.explode_outer("targets").alias("location"))
+def _declared_links(located: DataFrame, redirects: DataFrame | None) -> DataFrame:
+    """Links of some `kind` from `src` to `dst`, between addresses that stand for the same page."""
+    moves = located.select("url", F.inline("targets"))
     if redirects is not None:
-        moves = moves.union(redirects.select("url", "location"))
-    declared = moves.select(urls.address(F.col("url")).alias("src"), "location").select(
-        "src", urls.resolve(F.col("src"), F.col("location")).alias("dst")
+        moves = moves.union(redirects.select("url", "location", F.lit("redirect")))
+    sourced = moves.withColumn("src", urls.address(F.col("url")))
+    target = urls.resolve(F.col("src"), F.col("location"))
+    return sourced.select("src", target.alias("dst"), "kind").where("src != dst")
+
+
+def _guessed_links(addresses: DataFrame) -> DataFrame:
+    customary = urls.customary_address(F.col("address"))
+    links = addresses.distinct().select("address", customary, F.lit("guessed"))
+    return links.toDF("src", "dst", "kind").where("src != dst")
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("src", "dst")).alias("address"), "kind")
+
+
+def _inherited(links: DataFrame, ruled: DataFrame) -> DataFrame:
+    """Each linked `address`, with its `component`'s strongest rule and its links' `kinds`."""
+    classes = link_components(links).toDF("address", "component")
+    strongest = F.min(F.struct("action", "rule")).alias("strongest")
+    decisions = classes.join(ruled, "address").groupBy("component").agg(strongest)
+    kinds = _ends(links).groupBy("address").agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
+    return (
+        salted_lookup(classes, decisions, ["component"], ["address"])
+        .join(kinds, "address")
+        .select("address", F.struct("component", "strongest.action", "strongest.rule", "kinds"))
     )
-    ends = declared.select(F.explode(F.array("src", "dst")).alias("src"))
-    return declared.union(ends.withColumn("dst", urls.customary_address(F.col("src"))))
 
 
 def _longest_rules(addresses: DataFrame, rules: DataFrame, max_broadcast_bytes: int) -> DataFrame:

@@ -71,14 +71,18 @@ def customary_address(page_address: Column) -> Column:
 
 
 def declared_targets(html: Column) -> Column:
-    """The targets of a page's canonical links and refresh tags, as they are written."""
+    """A page's links of the `kind` canonical or refresh, each with its `location` as written."""
 
     def target(tag: Column) -> Column:
-        kinds = (_CANONICAL_TAG, _REFRESH_TAG)
-        found = (F.regexp_extract(tag, kind + _TARGET, 1) for kind in kinds)
-        return F.replace(F.concat(*found), F.lit("&amp;"), F.lit("&"))
+        starts = (_CANONICAL_TAG, _REFRESH_TAG)
+        found = (F.regexp_extract(tag, start + _TARGET, 1) for start in starts)
+        return F.struct(
+            F.replace(F.concat(*found), F.lit("&amp;"), F.lit("&")).alias("location"),
+            F.when(tag.ilike("link%"), "canonical").otherwise("refresh").alias("kind"),
+        )
 
-    return F.array_remove(F.transform(F.regexp_extract_all(html, F.lit(_TAG), 1), target), "")
+    targets = F.transform(F.regexp_extract_all(html, F.lit(_TAG), 1), target)
+    return F.filter(targets, lambda found: found.location != "")
 
 
 def resolve(base: Column, written: Column) -> Column:

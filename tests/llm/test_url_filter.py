@@ -1,11 +1,14 @@
 """Rules, and how their decisions reach aliases. All addresses are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import urls
 from ledgerloom.llm.url_filter import filter_urls
-from tests.llm.support import PAGES
+from tests.llm.support import PAGES, smallest_reachable
 from tests.support import frame, rows_of
 
 RULES = [
@@ -50,7 +53,8 @@ def test_the_longest_fitting_rule_decides(spark, max_broadcast_bytes):
     assert sorted(found, key=str) == sorted(((n, *cases[url]) for n, url in pages), key=str)
 
 
-def test_blocks_reach_aliases_unless_a_rule_allows(spark):
+@pytest.mark.parametrize("guess", [False, True])
+def test_blocks_reach_aliases_unless_a_rule_allows(spark, guess):
     def canonical(target):
         return f"<html><LINK href='{target}' rel=canonical>"
 
@@ -67,11 +71,12 @@ def test_blocks_reach_aliases_unless_a_rule_allows(spark):
         *((n, f"http://m{n}.test/", canonical("http://bad.test/hub")) for n in range(100, 400)),
     ]
     moved = [("http://uncrawled.test/x", "https://BAD.test/1#top"), (None, "http://four.test/")]
-    result = verdicts(spark, pages, redirects=frame(spark, "url string, location string", moved))
+    redirects = frame(spark, "url string, location string", moved)
+    result = verdicts(spark, pages, redirects=redirects, guess_aliases=guess)
     assert rows_of(result, "page_id", "verdict", "decided_by", "alias_rule") == [
         (1, "block", "alias", "bad.test"),
         (2, "block", "alias", "bad.test"),
-        (3, "block", "alias", "bad.test"),
+        (3, "block", "guess", "bad.test") if guess else (3, "allow", "default", None),
         (4, "allow", "rule", None),
         (5, "block", "rule", None),
         (6, "allow", "alias", "good.test/"),
@@ -81,6 +86,70 @@ def test_blocks_reach_aliases_unless_a_rule_allows(spark):
     ]
 
 
+def test_a_guess_decides_only_what_nothing_declared_does(spark):
+    pages = [
+        (1, "http://shop.net", ""),
+        (2, "http://www.shop.net/", ""),
+        (3, "http://good.test:80/", '<link rel="canonical" href="http://bad.test/">'),
+        (4, "http://good.test/", ""),
+    ]
+    columns = "page_id", "verdict", "decided_by", "alias_links"
+    declared = [(2, "block", "rule", None), (3, "block", "alias", "canonical")]
+    plain, guessing = (verdicts(spark, pages, guess_aliases=guess) for guess in (False, True))
+    assert rows_of(plain, *columns)[:3] == [(1, "allow", "default", None), *declared]
+    assert rows_of(guessing, *columns)[:3] == [(1, "block", "guess", "guessed"), *declared]
+
+
+def test_verdicts_are_those_of_merging_sets_over_random_declared_links(spark):
+    rng = random.Random(0)
+    hosts = ["bad.test", "x.net", "good.test", "example.net", *[f"free{n}.test" for n in range(26)]]
+    places = [f"{rng.choice(hosts)}/{rng.choice(['en', 'de'])}/{n}" for n in range(900)]
+    chain, ring = places[700:760], places[760:790]
+    links = [
+        *((src, dst, "redirect") for src, dst in zip(chain, chain[1:])),
+        *((src, dst, "redirect") for src, dst in zip(ring, [*ring[1:], ring[0]])),
+        *((rng.choice(places), rng.choice(places), "redirect") for _ in range(120)),
+        *((src, rng.choice(places), "canonical") for src in rng.sample(places[:720], 150)),
+        *((src, rng.choice(places), "refresh") for src in rng.sample(places[:720], 100)),
+        *((src, src, "canonical") for src in places[:50]),
+    ]
+    tags = {
+        "canonical": '<link rel="canonical" href="https://{}">',
+        "refresh": '<meta http-equiv="refresh" content="0; url=//{}">',
+        "redirect": "",
+    }
+    html, kinds = defaultdict(str), defaultdict(set)
+    for src, dst, kind in links:
+        html[src] += tags[kind].format(dst)
+        for end in {src} ^ {dst}:
+            kinds[end].add(kind)
+
+    def action_of(place):
+        host, _, path = place.partition("/")
+        fitting = [
+            (-len(domain + (prefix or "")), action)
+            for action, domain, prefix in RULES[:-2]
+            if f".{host}".endswith(f".{domain.lower()}") and f"/{path}".startswith(prefix or "")
+        ]
+        return min(fitting, default=(0, None))[1]
+
+    classes, actions = smallest_reachable(places, [link[:2] for link in links]), defaultdict(set)
+    for place in filter(action_of, places):
+        actions[classes[place]].add(action_of(place))
+    expected = []
+    for n, place in enumerate(places[:720]):
+        passed_on = actions[classes[place]]
+        inherited = "block" if passed_on == {"block"} else "allow"
+        by = " ".join(sorted(kinds[place])) if passed_on and not action_of(place) else None
+        expected.append((n, action_of(place) or inherited, classes[place], by))
+
+    pages = [(n, f"http://{place}", html[place]) for n, place in enumerate(places[:720])]
+    moved = [(f"http://{src}", f"http://{dst}") for src, dst, kind in links if kind == "redirect"]
+    result = verdicts(spark, pages, redirects=frame(spark, "url string, location string", moved))
+    assert rows_of(result, "page_id", "verdict", "alias_class", "alias_links") == expected
+    assert {verdict for _, verdict, _, by in expected if by} == {"allow", "block"}
+
+
 def test_links_are_resolved_against_their_page(spark):
     cases = {
         "g": "a.test/b/c/g",
