@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, over shards of robust-pruned graphs.
 
 Vectors are dealt to shards by a hash of their id, so shards are even whatever the data's clusters.
-One task builds each shard's graph. Every block of queries searches every shard, and the shards'
-best answers are merged.
+One task builds each shard's graph. To search, a task loads a shard once and all queries stream past
+it (see `racks`), and the shards' best answers are merged.
 """
 
 import math
@@ -11,39 +11,44 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import from_lists, from_rows, offsets_of, ranges, to_lists
+from ledgerloom.llm.arrays import from_lists, from_rows, groups_of, offsets_of, ranges, to_lists
 from ledgerloom.llm.proximity_graph import NO_NODE, GraphSettings, beam_search, build_graph
+from ledgerloom.llm.racks import RackSettings, dealt_to_racks, rack_count, search_racks
 from ledgerloom.llm.vectors import distinct_vectors
-from ledgerloom.session import materialize_as_table, shuffle_partitions
+from ledgerloom.session import materialize_as_table
 
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
-# Gives each query (row of the last matrix) the nodes of a shard that are worth measuring exactly.
-_Proposer = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+# The default beam up to a shard of this many nodes. Beyond, it grows with the root of their number.
+_BEAM, _BEAM_NODES = 160, 16_384
+
+# Takes a shard's rows and vectors. What it returns gives each query the nodes worth measuring.
+_Proposer = Callable[[pa.Table, np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
 
 def build_index(
     embeddings: DataFrame,
     settings: GraphSettings = GraphSettings(),
-    shard_rows: int = 16_384,
+    shard_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Index every vector, in shards of about `shard_rows`. The result can be saved like any table.
 
     It has a row for each `node` of a `shard`, with its `embedding`, its `neighbours` and the
     `vec_ids` of all its exact copies there. A task needs about 1 kB per row of a shard, and 30
-    bytes more per dimension. Larger shards make searches cheaper, as each query visits them all.
+    bytes more per dimension. Larger shards make searches cheaper, as each query visits them all. So
+    by default they are as large as the executors' memory allows, once every core has one.
 
     Odd input: vectors that are null, empty, zero or not finite, or have no id, take no part. A
     repeated id counts once. Vectors of different lengths get separate graphs and are never
     compared. An empty table gives an empty index. Other columns are ignored.
     """
     vectors = materialize_as_table(_usable(embeddings))
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    dealt = vectors.withColumn("shard", F.pmod(F.hash(F.lit(seed), "vec_id"), F.lit(shards)))
+    shards = rack_count(vectors, shard_rows)
+    dealt = dealt_to_racks(vectors, shards, seed).withColumnRenamed("rack", "shard")
     columns = (
         "shard int, dimensions int, node bigint, vec_ids array<bigint>, "
         f"embedding {dict(vectors.dtypes)['embedding']}, neighbours array<int>"
@@ -58,20 +63,25 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 160, block_rows: int = 4096
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int | None = None,
+    racking: RackSettings = RackSettings(),
 ) -> DataFrame:
     """Each query's `k` nearest vectors found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Queries have a `vec_id` and an `embedding`, and are cleaned like the indexed vectors. A query
     never finds its own id. The score is the distance of the original vectors in double precision,
-    and ties go to the smaller id. With fewer than `k` candidates, a query gets them all.
+    and ties go to the smaller id. With fewer than `k` candidates, a query gets them all. The default
+    `beam` widens with the shard. Each row of the index is shuffled once, however many queries come.
     """
-    return _search(index, queries, k, block_rows, partial(_by_beam, beam=max(beam, k + 1)))
+    return _search(index, queries, k, racking, partial(_by_beam, beam=beam, least=k + 1))
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
     """The share of the true `k` nearest that are in `found`, by measuring every distance."""
-    exact = _search(index, queries, k, 1024, _every_node)
+    exact = _search(index, queries, k, RackSettings(), _every_node)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     share = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit")))
     recall = share.first()[0]
@@ -84,26 +94,23 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _search(
-    index: DataFrame, queries: DataFrame, k: int, block_rows: int, propose: _Proposer
+    index: DataFrame, queries: DataFrame, k: int, racking: RackSettings, proposer: _Proposer
 ) -> DataFrame:
-    asked = materialize_as_table(_usable(queries))
-    blocks = max(1, math.ceil(asked.count() / block_rows))
-    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    def load(shard: pa.Table) -> Callable[[pa.Table], pa.Table]:
+        graphs = {size: _Graph(rows, proposer) for size, rows in groups_of(shard, "dimensions")}
 
-    def copied(rows: DataFrame, name: str, copies: int) -> GroupedData:
-        numbered = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        cells = numbered.withColumn("cell", F.col("shard").cast("long") * blocks + F.col("block"))
-        tasks = min(4 * shards * blocks, max(shards, shuffle_partitions(rows.sparkSession)))
-        return cells.repartition(tasks, "cell", "dimensions").groupBy("cell", "dimensions")
+        def answer(block: pa.Table) -> pa.Table:
+            sizes = groups_of(block, "dimensions")
+            found = (graphs[size].nearest(rows, k) for size, rows in sizes if size in graphs)
+            return pa.concat_tables([_FOUND_SCHEMA.empty_table(), *found])
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, propose)
+        return answer
 
-    dealt = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    found = copied(index, "block", blocks).cogroup(copied(dealt, "shard", shards))
+    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    racks = index.withColumnRenamed("shard", "rack")
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        found.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        search_racks(racks, shards, _usable(queries), load, _FOUND_SCHEMA, racking)
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -114,7 +121,7 @@ def _build_shard(shard: pa.Table, settings: GraphSettings, seed: int) -> pa.Tabl
     matrix = from_rows(shard["embedding"])
     vectors, first, distinct = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
     order = np.random.default_rng(seed).permutation(len(vectors))
-    graph = build_graph(_single_precision(vectors[order])[0], settings)
+    graph = build_graph(_to_single_precision(vectors)(vectors[order]), settings)
 
     node_of_row = np.argsort(order)[distinct.ravel()]
     vec_ids = shard["vec_id"].to_numpy()[np.argsort(node_of_row, kind="stable")]
@@ -131,38 +138,46 @@ def _build_shard(shard: pa.Table, settings: GraphSettings, seed: int) -> pa.Tabl
     )
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, propose: _Proposer) -> pa.Table:
-    if not (len(shard) and len(block)):
-        return _FOUND_SCHEMA.empty_table()
-    shard = shard.sort_by("node")
-    vectors, targets = (from_rows(rows["embedding"]).astype(np.float64) for rows in (shard, block))
-    copies, vec_ids = from_lists(shard["vec_ids"])
-    first_copy, useful_copies = offsets_of(copies), np.minimum(copies, k + 1)
+class _Graph:
+    """A shard's vectors of one length, ready for any number of queries."""
+
+    def __init__(self, rows: pa.Table, proposer: _Proposer):
+        nodes = rows.sort_by("node")
+        self._vectors = from_rows(nodes["embedding"])
+        self._copies, self._vec_ids = from_lists(nodes["vec_ids"])
+        self._first_copy, self._propose = offsets_of(self._copies), proposer(nodes, self._vectors)
 
-    answers = []
-    proposals = propose(shard, vectors, targets)
-    for query_id, target, proposed in zip(block["vec_id"].to_numpy(), targets, proposals):
-        nodes = proposed[proposed != NO_NODE]
-        ids = vec_ids[ranges(first_copy[nodes], useful_copies[nodes])]
-        scores = np.linalg.norm(vectors[nodes] - target, axis=1).repeat(useful_copies[nodes])
-        order = np.lexsort((ids, scores))
-        best = order[ids[order] != query_id][:k]
-        answers.append((np.full(len(best), query_id), ids[best], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*answers)], schema=_FOUND_SCHEMA)
+    def nearest(self, queries: pa.Table, k: int) -> pa.Table:
+        """The `k` nearest of the nodes proposed for each query, measured exactly."""
+        query_ids, targets = queries["vec_id"].to_numpy(), from_rows(queries["embedding"])
+        answers = []
+        for query_id, target, proposed in zip(query_ids, targets, self._propose(targets)):
+            nodes = proposed[proposed != NO_NODE]
+            useful_copies = np.minimum(self._copies[nodes], k + 1)
+            ids = self._vec_ids[ranges(self._first_copy[nodes], useful_copies)]
+            gaps = self._vectors[nodes] - target.astype(np.float64)
+            scores = np.linalg.norm(gaps, axis=1).repeat(useful_copies)
+            order = np.lexsort((ids, scores))
+            best = order[ids[order] != query_id][:k]
+            answers.append((np.full(len(best), query_id), ids[best], scores[best]))
+        return pa.table([np.concatenate(column) for column in zip(*answers)], schema=_FOUND_SCHEMA)
 
 
-def _by_beam(shard: pa.Table, vectors: np.ndarray, targets: np.ndarray, beam: int) -> np.ndarray:
-    points, goals = _single_precision(vectors, targets)
-    return beam_search(points, from_rows(shard["neighbours"], padding=NO_NODE), goals, beam)
+def _by_beam(
+    nodes: pa.Table, vectors: np.ndarray, beam: int | None, least: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    width = max(beam or math.ceil(_BEAM * math.sqrt(max(len(nodes) / _BEAM_NODES, 1))), least)
+    convert = _to_single_precision(vectors)
+    points, graph = convert(vectors), from_rows(nodes["neighbours"], padding=NO_NODE)
+    return lambda targets: beam_search(points, graph, convert(targets), width)
 
 
-def _every_node(shard: pa.Table, vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.broadcast_to(np.arange(len(shard)), (len(targets), len(vectors)))
+def _every_node(nodes: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    return lambda targets: np.broadcast_to(np.arange(len(vectors)), (len(targets), len(vectors)))
 
 
-def _single_precision(vectors: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
-    """Matrices moved and scaled alike, so that typical `vectors` lose least as 32-bit numbers."""
+def _to_single_precision(vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Moves and scales matrices alike, so that typical `vectors` lose least as 32-bit numbers."""
     centre = np.median(vectors, axis=0).astype(np.float64)
     scale = np.median(np.abs(vectors - centre).max(axis=1)) or 1.0
-    moved = ((matrix - centre) / scale for matrix in (vectors, *others))
-    return [matrix.clip(-1e15, 1e15).astype(np.float32) for matrix in moved]
+    return lambda matrix: ((matrix - centre) / scale).clip(-1e15, 1e15).astype(np.float32)

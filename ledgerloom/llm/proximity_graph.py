@@ -17,9 +17,8 @@ NO_NODE = -1
 # Every search starts from this many first nodes.
 _ENTRY_NODES = 8
 
-# The most searches that advance together, and the most bytes that they keep about seen nodes.
+# The most searches that advance together. Each keeps a byte for every node, to know the seen ones.
 _BATCH_ROWS = 256
-_SEEN_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     graph = np.full((len(points), degree + degree // 2), NO_NODE, dtype=np.int32)
     inserted = 1
     while inserted < len(points):
-        step = min(1 + inserted // 8, _batch_rows(len(points)))
+        step = min(1 + inserted // 8, _BATCH_ROWS)
         nodes = np.arange(inserted, min(inserted + step, len(points)))
         _, visited = _search(points[:inserted], graph, points[nodes], settings.build_beam)
         graph[nodes, :degree] = robust_prune(points, nodes, visited, settings)
@@ -56,9 +55,8 @@ def beam_search(
     points: np.ndarray, graph: np.ndarray, targets: np.ndarray, beam: int
 ) -> np.ndarray:
     """For each target, the nearest `beam` nodes that its search finds, in no order."""
-    step = _batch_rows(len(points))
-    starts = range(0, len(targets), step)
-    return np.vstack([_search(points, graph, targets[at : at + step], beam)[0] for at in starts])
+    batches = (targets[at : at + _BATCH_ROWS] for at in range(0, len(targets), _BATCH_ROWS))
+    return np.vstack([_search(points, graph, batch, beam)[0] for batch in batches])
 
 
 def robust_prune(
@@ -161,7 +159,3 @@ def _out_neighbours(graph: np.ndarray, nodes: np.ndarray, node_count: int) -> np
     listed, following = graph[nodes], (nodes[:, None] + 1) % node_count
     following[(listed == following).any(axis=1)] = NO_NODE
     return np.hstack([listed, following])
-
-
-def _batch_rows(node_count: int) -> int:
-    return max(1, min(_BATCH_ROWS, _SEEN_BYTES // node_count))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.neighbours import build_index, measure_recall, search_index
 from ledgerloom.llm.proximity_graph import NO_NODE, GraphSettings, build_graph, robust_prune
+from ledgerloom.llm.racks import RackSettings, rack_count
 from tests.llm.support import EMBEDDINGS
 from tests.support import frame, rows_of
 
@@ -31,7 +32,7 @@ def test_recall_holds_with_a_third_of_the_vectors_in_one_cluster(spark):
     vectors[::3] = vectors[0] + 0.05 * vectors[::3]
     table = frame(spark, EMBEDDINGS, enumerate(vectors.tolist()))
     index, queries = build_index(table, shard_rows=3000), table.where("vec_id % 100 = 0")
-    found = search_index(index, queries, block_rows=25)
+    found = search_index(index, queries, racking=RackSettings(block_rows=25))
     assert index.select(F.explode("vec_ids")).distinct().count() == len(vectors)
 
     rows, hits = rows_of(found), 0
@@ -45,6 +46,42 @@ def test_recall_holds_with_a_third_of_the_vectors_in_one_cluster(spark):
     assert measure_recall(index, queries, found) == pytest.approx(hits / len(rows))
 
 
+def shuffled_rows(result):
+    """How many rows each shuffle of a frame that has been collected wrote, from the last one."""
+    counts, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return counts
+
+
+def test_each_row_of_the_index_moves_once_however_many_blocks_of_queries_come(spark):
+    vectors = np.random.default_rng(2).standard_normal((2000, 8), dtype=np.float32)
+    table = frame(spark, EMBEDDINGS, enumerate(vectors.tolist()))
+    index, queries = build_index(table, shard_rows=500), table.where("vec_id < 300")
+    broadcast, streamed = (
+        search_index(index, queries, racking=RackSettings(block_rows=10, broadcast_bytes=limit))
+        for limit in (1 << 20, 0)
+    )
+    assert rows_of(broadcast) == rows_of(streamed) and len(rows_of(streamed)) == 3000
+    assert shuffled_rows(broadcast)[1:] == [2000]
+    assert shuffled_rows(streamed)[1:] == [2000 + 4 * 300, 300]
+
+
+def test_shards_grow_with_the_table_until_they_fill_the_memory_of_a_task(spark):
+    def rows_per_shard(rows):
+        vectors = spark.range(rows).withColumn("embedding", F.array_repeat(F.lit(1.0), 64))
+        return rows / rack_count(vectors, None)
+
+    cores = spark.sparkContext.defaultParallelism
+    assert rows_per_shard(16_000) == 16_000 and rows_per_shard(40_000 * cores) == 40_000
+    assert rows_per_shard(2_000_000 * cores) == pytest.approx(90_000, rel=0.05)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [
