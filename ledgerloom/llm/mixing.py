@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.ordering import seeded_fraction, with_offsets
-from ledgerloom.llm.words import WORD_PATTERN
+from ledgerloom.llm.words import word_count, word_ranges
 from ledgerloom.operators.hot_groups import salted_lookup
 from ledgerloom.operators.keyed import null_safe_join
 from ledgerloom.session import materialize_as_table, shuffle_partitions
@@ -23,6 +23,9 @@ from ledgerloom.session import materialize_as_table, shuffle_partitions
 # Tells documents apart by id, source and text. Only fully repeated rows share it.
 _CONTENT = "content"
 
+# The columns that `mixed_documents` adds.
+MIX_COLUMNS = ("shard", "epoch", "word_start")
+
 
 class Mixture(NamedTuple):
     """What a mix takes, and why.
@@ -107,22 +110,55 @@ def words_taken(mixture: Mixture) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mix as rows like those of the `documents` it was made from, one per epoch that has them.
+    """The mix as rows like those of the `documents` it was made from.
 
-    A document that is taken whole keeps its text exactly. Of one at the edge of a block, the taken
-    words remain, each with the white space that follows it.
+    There is a row for each unbroken stretch of a document that a `shard` takes in an `epoch`, from
+    its word `word_start` on. So a shard's rows have exactly the words of its quotas. A document
+    that is taken whole keeps its values exactly. In a part of one, each word keeps the white space
+    that follows it, and a column `n_chars` of whole numbers is counted afresh. Other columns are
+    kept, unless they are among the three that are added.
     """
-    spans = F.array_sort(F.collect_list(F.struct("start", "length")))
-    uses = mixture.spans.groupBy(_CONTENT, "offset", "size", "epoch").agg(
-        spans.alias("spans"), F.sum("length").alias("taken")
+
+    def is_whole(span: Column) -> Column:
+        return span.stop - span.start == F.col("size")
+
+    def with_text(span: Column, cut: Column) -> Column:
+        return span.withField("text", F.when(is_whole(span), F.col("row.text")).otherwise(cut))
+
+    rows = documents.drop(*MIX_COLUMNS).select(_content(), F.struct("*").alias("row"))
+    cuts = word_ranges("row.text", F.col("spans.start"), F.col("spans.stop"))
+    needed_cuts = F.when(F.forall("spans", is_whole), F.array()).otherwise(cuts)
+    used = rows.dropDuplicates([_CONTENT]).join(_stretches(mixture.spans), _CONTENT)
+    parts = (
+        used.withColumn("parts", F.zip_with("spans", needed_cuts, with_text))
+        .select(F.col("row").withField("text", F.lit("")).alias("row"), "size", "parts")
+        # Unlike `explode`, the outer form adds no filter that would cut each text a second time.
+        .select("row", "size", F.explode_outer("parts").alias("part"))
+    )
+
+    row = F.col("row").withField("text", F.col("part.text"))
+    if dict(documents.dtypes).get("n_chars") in ("int", "bigint"):
+        recounted = F.when(is_whole(parts.part), row.n_chars).otherwise(F.length("part.text"))
+        row = row.withField("n_chars", recounted)
+    return parts.withColumn("row", row).select(
+        "row.*", "part.shard", "part.epoch", F.col("part.start").alias("word_start")
+    )
+
+
+def _stretches(spans: DataFrame) -> DataFrame:
+    """The `spans` of each document, with those joined that follow each other in one shard."""
+    document, use = [_CONTENT, "offset", "size"], ["shard", "epoch"]
+    stop = F.col("start") + F.col("length")
+    # Spans follow each other if the shard has passed over equally many words before them.
+    passed_over = stop - F.sum("length").over(Window.partitionBy(*document, *use).orderBy("start"))
+    return (
+        spans.repartition(*document)
+        .withColumns({"passed_over": passed_over, "epoch": F.col("epoch").cast("long")})
+        .groupBy(*document, *use, "passed_over")
+        .agg(F.min("start").alias("start"), F.max(stop).alias("stop"))
+        .groupBy(*document)
+        .agg(F.collect_list(F.struct(*use, "start", "stop")).alias("spans"))
     )
-    rows = documents.select(_content(), F.struct("*").alias("row"))
-    words = F.regexp_extract_all("row.text", F.lit(rf"{WORD_PATTERN}\s*"), 0)
-    parts = F.transform("spans", lambda span: F.slice(words, span.start + 1, span.length))
-    is_cut = F.col("taken") < F.col("size")
-    text = F.when(is_cut, F.array_join(F.flatten(parts), "")).otherwise(F.col("row.text"))
-    used = rows.dropDuplicates([_CONTENT]).join(uses, _CONTENT)
-    return used.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _content() -> Column:
@@ -132,9 +168,8 @@ def _content() -> Column:
 
 def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
     """Each document's `size`, and its `offset` in the words of its shuffled source."""
-    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
     sized = materialize_as_table(
-        documents.select("doc_id", "source", _content(), size.alias("size"))
+        documents.select("doc_id", "source", _content(), word_count("text").alias("size"))
     )
     place = seeded_fraction(seed, _CONTENT)
     laid_out = with_offsets(sized, ["source"], place, [_CONTENT], "size")

@@ -5,12 +5,13 @@ length form a bucket, and a training batch takes a fixed number of tokens from o
 See Pouransari et al., "Dataset Decomposition" (2024).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.llm.arrays import offsets_of, owners_of
 from ledgerloom.llm.ordering import seeded_fraction, with_offsets
@@ -23,9 +24,16 @@ _PIECE_COLUMNS = "doc_id bigint, start bigint, length bigint, doc_tokens bigint,
 # A sequence's id has its bucket above this many bits, and its number in the bucket below them.
 _NUMBER_BITS = 48
 
+# Within shards, the number and the bucket take this many bits, and the shard lies above them.
+_NUMBER_BITS_IN_SHARD, _BUCKET_BITS = 28, 5
+
 
 def decompose_documents(
-    documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    max_length: int = 4096,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Cut each document's ids, followed by `end_id`, into pieces whose lengths are powers of two.
 
@@ -35,7 +43,7 @@ def decompose_documents(
 
     Odd input: a null or empty text gives one piece, with the end id. Long texts are encoded whole.
     Every row is a document, even if it is repeated or has no id. An empty table gives no pieces.
-    Other columns are ignored.
+    Other columns are ignored, unless they are to be `carried` over to every piece.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"the longest piece must be a power of two, not {max_length}")
@@ -48,10 +56,11 @@ def decompose_documents(
         for chunk in chunks:
             counts, ids = encoder.encode(chunk["text"])
             ended = np.insert(ids, np.cumsum(counts), end_id)
-            yield _pieces(chunk["doc_id"], counts + 1, ended, max_length)
+            yield _pieces(chunk.drop_columns("text"), counts + 1, ended, max_length)
 
-    texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    return map_texts(texts, decompose, _PIECE_COLUMNS)
+    texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"), *carried)
+    columns = StructType([*StructType.fromDDL(_PIECE_COLUMNS), *texts.schema[2:]])
+    return map_texts(texts, decompose, columns.toNullable())
 
 
 def bucket_sequences(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 0) -> DataFrame:
@@ -75,8 +84,29 @@ def bucket_sequences(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int =
     )
 
 
+def bucket_within_shards(
+    pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 0
+) -> DataFrame:
+    """Like `bucket_sequences`, but every `shard` has buckets and batches of its own.
+
+    Shards are numbered from 0 and must each fit in a task. The pieces are read and shuffled just
+    once, so they need not be stored even if they hold their ids.
+    """
+    own = pieces.drop("sequence_id", "offset", "bucket", "batch")
+    order = Window.partitionBy("shard", "length").orderBy(F.xxhash64(F.lit(seed), F.struct("*")))
+    number, bucket = F.row_number().over(order) - 1, F.bit_count(F.col("length") - 1)
+    group = F.shiftleft(F.col("shard").cast("long"), _BUCKET_BITS) + bucket
+    return own.select(
+        "*",
+        (F.shiftleft(group, _NUMBER_BITS_IN_SHARD) + number).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
+        bucket.alias("bucket"),
+        F.floor(number * F.col("length") / batch_tokens).alias("batch"),
+    )
+
+
 def _pieces(
-    doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray, max_length: int
+    documents: pa.RecordBatch, counts: np.ndarray, ids: np.ndarray, max_length: int
 ) -> pa.RecordBatch:
     powers = max_length >> np.arange(max_length.bit_length())
     needed = counts[:, None] // powers
@@ -85,12 +115,14 @@ def _pieces(
     document, bounds = owners_of(needed.sum(axis=1)), offsets_of(lengths)
     buffers = [None, pa.py_buffer(bounds * TOKEN_TYPE.itemsize), pa.py_buffer(ids)]
     packed = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+    doc_ids, *carried = documents.take(document).columns
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(document),
+            "doc_id": doc_ids,
             "start": bounds[:-1] - offsets_of(counts)[document],
             "length": lengths,
             "doc_tokens": counts[document],
             "ids": packed.cast(pa.binary()),
+            **dict(zip(documents.column_names[1:], carried)),
         }
     )

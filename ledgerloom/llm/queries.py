@@ -30,6 +30,7 @@ TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+SHARD_BYTES = 32 << 20
 CRAWL_TIME = datetime(2025, 3, 1, tzinfo=UTC)
 
 URL_RULES = (
@@ -157,6 +158,22 @@ def sequence_manifest(documents: DataFrame, tokenizer_folder: str | None = None)
     return packing.bucket_sequences(materialize_as_table(pieces))
 
 
+def training_sequences(mixed: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """A mix as sequences of at most 4096 `ids`, in buckets and batches within each of its shards.
+
+    Rows without the columns of a mix count as whole documents of the first epoch, and are dealt to
+    shards of about `SHARD_BYTES` by a hash.
+    """
+    if not {(name, "bigint") for name in mixing.MIX_COLUMNS} <= set(mixed.dtypes):
+        shards = 1 + (mixed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
+        shard, zero = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)), F.lit(0).cast("long")
+        mixed = mixed.withColumns({"shard": shard, "epoch": zero, "word_start": zero})
+    path = tokenizer_file(TOKENIZER, tokenizer_folder)
+    placed = mixed.fillna(0, mixing.MIX_COLUMNS)
+    pieces = packing.decompose_documents(placed, path, END_ID, 4096, carried=mixing.MIX_COLUMNS)
+    return packing.bucket_within_shards(pieces).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _is_held_out() -> Column:
     return in_fold(2, folds=4)
 

@@ -57,15 +57,26 @@ def test_the_spans_fill_the_quotas_and_meet_the_targets_to_the_word(mixture):
     assert rows_of(taken) == [(None, 2400, 100), ("Z", 600, 100), ("a", 3333, 50), ("é", 1667, 50)]
 
 
-def test_the_mixed_texts_are_exactly_the_taken_words(documents, mixture):
-    texts, expected = dict(rows_of(documents, "doc_id", "text")), {}
-    spans = rows_of(mixture.spans, "doc_id", "epoch", "start", "length")
-    for doc_id, epoch, start, length in spans:
-        expected.setdefault((doc_id, epoch), []).extend(texts[doc_id].split()[start:][:length])
-    mixed = mixed_documents(documents, mixture)
-    assert mixed.columns == documents.columns
-    found = [(doc_id, text.split()) for doc_id, text in rows_of(mixed, "doc_id", "text")]
-    assert sorted(found) == sorted((doc_id, words) for (doc_id, _), words in expected.items())
+@pytest.mark.parametrize("is_one_text", [False, True])
+def test_each_mixed_text_is_a_longest_unbroken_stretch_of_a_shard(documents, mixture, is_one_text):
+    if is_one_text:
+        documents = documents.limit(1).withColumn("text", F.lit(prose(random.Random(1), 3000)))
+        mixture = mix(documents)
+    texts, taken = dict(rows_of(documents, "doc_id", "text")), set()
+    spans = rows_of(mixture.spans, "doc_id", "shard", "epoch", "start", "length")
+    for *use, start, length in spans:
+        taken.update((*use, place) for place in range(start, start + length))
+
+    mixed, found = mixed_documents(documents, mixture), []
+    assert mixed.columns == [*documents.columns, "shard", "epoch", "word_start"]
+    for row in mixed.collect():
+        use, words, whole = (row.doc_id, row.shard, row.epoch), row.text.split(), texts[row.doc_id]
+        stop = row.word_start + len(words)
+        assert words == whole.split()[row.word_start : stop]
+        assert (*use, row.word_start - 1) not in taken and (*use, stop) not in taken
+        assert row.n_chars == (None if row.text == whole else len(row.text))
+        found += [(*use, place) for place in range(row.word_start, stop)]
+    assert sorted(found) == sorted(taken)
 
 
 def test_only_the_seed_decides(documents, mixture, configure):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import tokenizing
-from ledgerloom.llm.packing import bucket_sequences, decompose_documents
+from ledgerloom.llm.packing import bucket_sequences, bucket_within_shards, decompose_documents
 from ledgerloom.session import materialize_as_table
 from tests.llm.support import DOCUMENTS, prose
 from tests.support import frame, rows_of
@@ -73,6 +73,17 @@ def test_repeated_pieces_get_their_own_sequences_in_full_batches_of_one_length(p
     assert {n for (bucket, batch), n in tokens.items() if (bucket, batch + 1) in tokens} == {128}
 
 
+def test_every_shard_has_full_batches_of_its_own(pieces):
+    sharded = pieces.union(pieces).withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(3)))
+    sequences = bucket_within_shards(sharded, batch_tokens=128).collect()
+    assert len({row.sequence_id for row in sequences}) == len(sequences) == sharded.count()
+    tokens = Counter()
+    for row in sorted(sequences, key=lambda row: row.sequence_id):
+        tokens[row.shard, row.bucket, row.batch] += row.length
+    assert list(tokens) == sorted(tokens)
+    assert {n for (*group, batch), n in tokens.items() if (*group, batch + 1) in tokens} == {128}
+
+
 def test_the_longest_piece_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         decompose_documents(frame(spark, DOCUMENTS, []), "unused", end_id=2, max_length=100)

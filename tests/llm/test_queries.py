@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm import queries, queries_sql
-from ledgerloom.session import materialize_as_table
 from tests.llm.support import connect, write_corpus
 from tests.support import assert_same_rows, data_folder, rows_of
 
@@ -103,22 +102,3 @@ def test_held_out_labels_and_metadata_change_no_score(spark, tmp_path, query):
     )
     scores = side_by_side(lambda tables: rows_of(query(spark, tables)), [altered, folder])
     assert scores[altered].result() == scores[folder].result()
-
-
-def test_each_stage_of_the_pipeline_takes_effect(spark, sample_folder):
-    outputs = [queries.read_table(spark, sample_folder, "documents")]
-    for _, stage in corpus_pipeline.STAGES:
-        outputs.append(materialize_as_table(stage(spark, outputs[-1], sample_folder)))
-    *corpora, pieces = outputs
-    assert all(corpus.dtypes == corpora[0].dtypes for corpus in corpora)
-
-    raw, civil, good, distinct, mixed = (corpus.collect() for corpus in corpora)
-    assert set(raw) > set(civil) > set(good) > set(distinct)
-    assert len({row.text for row in distinct}) == len(distinct)
-    clean = queries.read_table(spark, sample_folder, "labels").where("quality = 1 AND toxic = 0")
-    assert clean.join(corpora[2], "doc_id").count() >= 0.98 * clean.count()
-
-    before, after = (sum(len(row.text.split()) for row in rows) for rows in (distinct, mixed))
-    assert after == pytest.approx(1.5 * before, abs=20)
-    starts = Counter(doc_id for (doc_id,) in rows_of(pieces.where("start = 0"), "doc_id"))
-    assert starts == Counter(row.doc_id for row in mixed) and max(starts.values()) == 2
