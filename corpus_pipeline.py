@@ -1,44 +1,73 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes what the one before it kept. `sf_dir` is the folder of `documents.parquet` and of
-`labels.parquet`, from which the two classifiers learn.
+`labels.parquet`, from which the two classifiers learn. In every stage a long text counts whole, and
+an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.llm import jaccard_join, mixing, quality, queries, toxicity
-from ledgerloom.session import materialize_as_table
+from ledgerloom.llm.stages import run_stages
+from ledgerloom.session import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity classifier does not reject."""
+    """The documents that the toxicity classifier does not reject.
+
+    Odd input: only the text decides, so repeated rows and equal texts share their fate, and nulls
+    elsewhere do not matter. A null or empty text is judged as one without any abuse. A score right
+    at the threshold rejects. All columns are kept as they are, whatever their names.
+    """
     model = queries.toxicity_model(docs, sf_dir)
     return toxicity.drop_toxic_documents(docs, model, queries.TOXIC_FROM)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
+    """The documents that the quality classifier accepts.
+
+    Odd input: only the text decides, so repeated rows and equal texts share their fate, and nulls
+    elsewhere do not matter. A null or empty text is scored as one empty passage. A score right at
+    the threshold accepts. All columns are kept as they are, whatever their names.
+    """
     return quality.keep_good_documents(docs, queries.quality_model(docs, sf_dir), queries.GOOD_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that a similarity of 0.8 in five-word shingles links."""
+    """One document of each group that a similarity of 0.8 in five-word shingles links.
+
+    Odd input: the smallest id of a group stays, in one row even if it is repeated. A similarity of
+    exactly 0.8 links. Null and blank texts and rows without an id link with nothing, and stay. All
+    columns are kept as they are, whatever their names.
+    """
     settings = jaccard_join.JoinSettings(shingle_words=5, threshold=0.8)
     return jaccard_join.drop_near_duplicates(docs, settings)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix. A document comes once for each epoch that takes words of it."""
-    mixed = mixing.mixed_documents(docs, queries.training_mixture(docs))
-    if "n_chars" not in mixed.columns:
-        return mixed
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    """The training mix: a row for each unbroken stretch of a document that a shard takes.
+
+    The documents' columns are followed by the stretch's `shard`, `epoch` and `word_start`.
+
+    Odd input: every row is a document, even if it is repeated or has no id, and null is a source
+    like any other. Null and blank texts are never taken. Equal quotients go to the source that
+    sorts first. Columns named like the added ones are replaced, and others are kept; only where a
+    text is cut is a whole-numbered `n_chars` counted afresh.
+    """
+    return mixing.mixed_documents(docs, queries.training_mixture(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the mixed documents, each a training sequence."""
-    return queries.sequence_manifest(docs)
+    """The training sequences with their `ids`, by `shard`, `bucket` and `batch`.
+
+    `doc_id`, `epoch` and `word_start` name the stretch that a sequence is from, and `start` is its
+    place among the stretch's ids.
+
+    Odd input: every row is packed, even if it is repeated or has no id, and equal pieces get
+    sequences of their own. A null or empty text gives just the end id. Rows that come from no mix
+    are dealt to shards by a hash. Other columns are ignored.
+    """
+    return queries.training_sequences(docs)
 
 
 STAGES = [
@@ -50,9 +79,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each result is written to the shared folder as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply all stages, each written as Parquet and read again, and give the sequences.
+
+    With an `output_folder`, the results stay there, and a rerun resumes at the first stage that is
+    unfinished. Without one, they go to the shared folder and last until the application ends.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_folder or scratch_folder(spark))
