@@ -71,12 +71,6 @@ class Files:
             failure = FileExistsError if system.exists(path) else OSError
             raise failure(f"could not create {path.toString()}")
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give a file another name."""
-        system, path = self._locate(name)
-        if not system.rename(path, self._locate(new_name)[1]):
-            raise OSError(f"could not rename {path.toString()}")
-
     def create_temporary_folder(self) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
         system, path = self._locate(f"scratch-{uuid.uuid4().hex}")
