@@ -12,6 +12,7 @@ from ledgerloom.plans import loading
 from ledgerloom.plans.conversion import run_conversion
 from ledgerloom.plans.forecast import run_forecast
 from ledgerloom.plans.full_run import run_all
+from ledgerloom.plans.importing import run_import
 from ledgerloom.plans.income import run_income
 from ledgerloom.plans.onboarding import run_onboarding
 from ledgerloom.plans.reconciliation import run_reconciliation
@@ -33,6 +34,7 @@ JOBS = {
     "forecast": run_forecast,
     "report": run_report,
     "onboard": run_onboarding,
+    "import": run_import,
     "refresh": run_refresh,
     "load-json": loading.load_json_feed,
     "load-rates": loading.load_rates,

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _UTC_TIME = "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
+_UTC_MIDNIGHT = "T00:00:00Z"
+_ANY_TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+_ZONE = "(?:Z|[+-][0-9:]+)"
 _DAY_MONTH_YEAR = rf"^([0-9]{{1,2}})\.([0-9]{{1,2}})\.({_YEAR})\z"
 
 
@@ -30,6 +33,17 @@ def typed_date(text: Column) -> Column:
     return F.when(text.rlike(_DAY_MONTH_YEAR), year_first.try_cast("date"))
 
 
+def written_instant(text: Column) -> Column:
+    """The instant written in ISO 8601 or as a typed date, or null. Without a zone it is in UTC."""
+    return (
+        F.when(text.rlike(rf"^{_ISO_DATE}{_ANY_TIME}{_ZONE}\z"), text)
+        .when(text.rlike(rf"^{_ISO_DATE}{_ANY_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"^{_ISO_DATE}\z"), F.concat(text, F.lit(_UTC_MIDNIGHT)))
+        .otherwise(F.concat(typed_date(text).cast("string"), F.lit(_UTC_MIDNIGHT)))
+        .try_cast("timestamp")
+    )
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the month, which is cheaper to group and sort by than its text."""
     return F.trunc(day, "month")
