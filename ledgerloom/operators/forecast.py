@@ -75,10 +75,10 @@ def classify_for_forecast(transactions: DataFrame, subcategories: DataFrame) ->
     )
 
 
-def first_item_per_transaction(items: DataFrame) -> DataFrame:
-    """The `amount` and `base_amount` of each transaction's first item."""
+def first_item_per_transaction(items: DataFrame, *carried: str) -> DataFrame:
+    """The amounts of each transaction's first item, and `carried` columns that its items share."""
     firsts = (F.min_by(name, "item_seq").alias(name) for name in ("amount", "base_amount"))
-    return items.groupBy(*TRANSACTION_KEY).agg(*firsts)
+    return items.groupBy(*TRANSACTION_KEY, *carried).agg(*firsts)
 
 
 def recurring_schedules(
@@ -90,12 +90,11 @@ def recurring_schedules(
     people paid; `committed_spending` shows by how much. An item without a value counts as 0.
     """
     recurring = classify_for_forecast(books.transactions, subcategories)
-    first_items = first_item_per_transaction(_recurring_items(books))
-    return valued_items(Books(recurring, first_items), rates).select(
+    items = valued_items(Books(recurring, books.items), rates)
+    schedule = ["kind", "repeat_interval", "anchor_date"]
+    return first_item_per_transaction(items, *schedule).select(
         *TRANSACTION_KEY,
-        "kind",
-        "repeat_interval",
-        "anchor_date",
+        *schedule,
         or_zero("base_amount").alias("amount"),
         F.col("base_amount").isNull().alias("is_unpriced"),
     )

@@ -5,8 +5,9 @@ several answers for one day the last fetched counts, and a failed answer erases
 """
 
 from datetime import date
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import BASE_CURRENCY, EXACT_RATE, RATE, cross_rate, rounded_rate
@@ -24,6 +25,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# The extent of each frame of `base_rates`, seen while it was stored. Other frames are measured.
+_KNOWN_EXTENTS: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def rate_offers(documents: DataFrame, target: str | None = None) -> DataFrame:
     """One row for each nonzero JSON number among the `rates` of a well-formed document.
@@ -107,7 +111,10 @@ def rates_into(documents: DataFrame, target: str = BASE_CURRENCY) -> DataFrame:
 
 def base_rates(documents: DataFrame) -> DataFrame:
     """The `rates_into` the base currency, stored so that the documents are parsed only once."""
-    return materialize_as_table(rates_into(documents))
+    extent = Observation()
+    stored = materialize_as_table(rates_into(documents).observe(extent, *_extent()))
+    _KNOWN_EXTENTS[stored] = extent.get
+    return stored
 
 
 def is_foreign() -> Column:
@@ -178,10 +185,9 @@ def with_day_rates(
     depend on the ledgers. If it is small enough it is broadcast, and the transactions are not
     shuffled. Otherwise only the days in use are priced, and joined back.
     """
-    currency_count, first_day, last_day = rates.agg(
-        F.size(F.collect_set("currency")), F.min("rate_date"), F.max("rate_date")
-    ).first()
-    if currency_count and currency_count * ((last_day - first_day).days + 1) <= max_calendar_rows:
+    extent = _KNOWN_EXTENTS.get(rates) or rates.agg(*_extent()).first()
+    last_day = extent["last_day"]
+    if last_day and extent["calendar_rows"] <= max_calendar_rows:
         calendar = F.broadcast(_rate_calendar(rates, last_day))
         return (
             transactions.withColumn("_day", F.least("txn_date", F.lit(last_day)))
@@ -193,6 +199,13 @@ def with_day_rates(
     return transactions.join(priced_days, ["currency", "txn_date"], "left")
 
 
+def _extent() -> list[Column]:
+    """Aggregates: the `last_day` of some rates, and the most `calendar_rows` that they can fill."""
+    days = F.datediff(F.max("rate_date"), F.min("rate_date")).cast("long") + 1
+    rows = days * F.size(F.collect_set("currency"))
+    return [F.max("rate_date").alias("last_day"), rows.alias("calendar_rows")]
+
+
 def _rate_calendar(rates: DataFrame, last_day: date) -> DataFrame:
     next_date = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
     spans = rates.withColumn("_until", F.coalesce(F.date_sub(next_date, 1), F.lit(last_day)))

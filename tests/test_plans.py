@@ -62,3 +62,7 @@ def test_top_rows_are_picked_before_the_shuffle(plan_of, query):
 def test_a_forecast_shuffles_nothing_once_its_schedules_are_expanded(plan_of):
     after_last_shuffle = plan_of(forecast.convert_then_forecast).partition("Exchange")[0]
     assert after_last_shuffle.count("Generate explode") == 2
+
+
+def test_a_forecast_scans_the_transactions_once(plan_of):
+    assert plan_of(forecast.convert_then_forecast).count("ledger_transactions.parquet") == 1

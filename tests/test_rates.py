@@ -67,6 +67,23 @@ def test_a_few_rates_are_one_file_however_many_partitions_a_shuffle_has(spark, c
     assert (stored.count(), len(stored.inputFiles())) == (30, 1)
 
 
+def test_stored_rates_need_no_further_job_to_be_measured(spark):
+    stored = rates.base_rates(documents(spark, '{"rates":{"EUR":2}}'))
+    days = frame(spark, "currency string, txn_date date", [("XAU", "2030-01-01")])
+    started_jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(started_jobs())
+    rated = rates.with_day_rates(days, stored)
+    assert set(started_jobs()) <= before
+    assert rows_of(rated, "rate") == [(2,)]
+
+
+@pytest.mark.parametrize("bodies", [["{}"], []])
+def test_without_any_rate_no_day_has_one(spark, bodies):
+    days = frame(spark, "currency string, txn_date date", [("XAU", "2030-01-01")])
+    rated = rates.with_day_rates(days, rates.base_rates(documents(spark, *bodies)))
+    assert rows_of(rated, "rate") == [(None,)]
+
+
 def test_latest_rates_into_another_currency(spark):
     published = rates.rates_into(documents(spark, '{"rates":{"EUR":2,"USD":3}}'), "USD")
     latest = rates.latest_rates(published, day("2025-03-01"), "USD")
