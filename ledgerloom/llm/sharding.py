@@ -38,6 +38,9 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write the result of `interleave_shards` to a new folder, with a subfolder for each shard.
 
     Read in the order of their names, a shard's Parquet files give its rows in the order of slots.
+
+    Odd input: every row is written once with all its columns, whatever they hold. A shard without
+    rows has no subfolder, and so an empty table gives a folder without any.
     """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

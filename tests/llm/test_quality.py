@@ -1,5 +1,6 @@
 """The attention network's gradients, its accuracy, and where it looks."""
 
+import math
 import random
 
 import numpy as np
@@ -50,6 +51,47 @@ def test_gradients_match_finite_differences():
         assert slope == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def test_scores_are_those_of_plain_loops_over_the_passages(spark, network):
+    weights = {name: value.T.tolist() for name, value in network.items()}
+
+    def dot(left, right):
+        return sum(a * b for a, b in zip(left, right, strict=True))
+
+    def logistic(value):
+        return 1 / (1 + math.exp(-value))
+
+    def encode(passage):
+        units = zip(weights["encoder"], weights["encoder_bias"])
+        return [math.tanh(dot(passage, unit) + bias) for unit, bias in units]
+
+    def energy(hidden):
+        units = zip(weights["content"], weights["gate"])
+        gated = [math.tanh(dot(hidden, a)) * logistic(dot(hidden, b)) for a, b in units]
+        return dot(gated, weights["attention"])
+
+    def plain_score(text):
+        encoded = list(map(encode, passage_features(pa.array([text])).features.tolist()))
+        shares = [math.exp(energy(hidden)) for hidden in encoded]
+        pooled = [dot(shares, column) / sum(shares) for column in zip(*encoded)]
+        return logistic(dot(pooled, weights["output"]) + network["output_bias"].item())
+
+    rng = random.Random(3)
+    texts = ["", *(text_with_junk(rng, n, junk_at) for n in (1, 2, 9) for junk_at in (0, None))]
+    scored = quality.score_quality(frame(spark, DOCUMENTS, enumerate(texts)).coalesce(1), network)
+    scores = [score for _, score in rows_of(scored, "doc_id", "score")]
+    assert scores == pytest.approx(list(map(plain_score, texts)), abs=1e-6)
+
+
+def test_null_empty_and_long_texts_can_teach(spark):
+    rng = random.Random(4)
+    texts = [None, "", *(prose(rng, 100) for _ in range(10)), prose(rng, 50_000)]
+    documents = frame(spark, DOCUMENTS, enumerate(texts))
+    labels = frame(spark, LABELS, [(n, int(bool(text))) for n, text in enumerate(texts)])
+    network = quality.fit_quality(documents, labels, steps=100)
+    kept = quality.keep_good_documents(documents, network, 0.7)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(2, len(texts))]
+
+
 def test_attention_finds_the_bad_passage_that_no_label_pointed_at(network):
     rng = random.Random(1)
     texts = [text_with_junk(rng, 20, junk_at) for junk_at in (0, 7, 19, None)]

@@ -1,11 +1,16 @@
 """The corpus queries and the pipeline, on the sample tables and on empty ones."""
 
+import os
 import re
+import struct
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerloom.llm import queries, queries_sql
@@ -66,6 +71,71 @@ def test_empty_tables_give_no_rows(rows_from_nothing, query):
     assert rows_from_nothing[query].result() == []
 
 
+@pytest.fixture(scope="module")
+def corpus(tmp_path_factory):
+    """A folder with some sample documents and odd ones, and each one's text and source."""
+    rows = connect(data_folder("sf0.001")).sql("FROM documents").fetchall()
+    rows += [(900, None, None, None, None), (901, "", None, "é", 0), (902, "é\x0b😀", None, None, 3)]
+    folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows)
+    return folder, {doc_id: (text or "", source) for doc_id, text, _, source, _ in rows}
+
+
+def test_every_column_of_the_mixture(spark, corpus):
+    folder, documents = corpus
+    sizes, totals = {n: len(text.encode().split()) for n, (text, _) in documents.items()}, Counter()
+    for doc_id, (_, source) in documents.items():
+        totals[source] += sizes[doc_id]
+    weights = dict(zip([*sorted(filter(None, totals)), None], cycle([5, 2, 1])))
+    capped = {}
+    while True:
+        free = {source: weight for source, weight in weights.items() if source not in capped}
+        level = (1.5 * totals.total() - sum(capped.values())) / sum(free.values())
+        above = {s: 2 * totals[s] for s, weight in free.items() if level * weight > 2 * totals[s]}
+        if not above:
+            break
+        capped |= above
+    targets = capped | {source: level * weight for source, weight in free.items()}
+
+    rows, taken = queries.source_mixture(spark, folder).collect(), Counter()
+    assert sorted(row.doc_id for row in rows) == sorted(documents)
+    for row in rows:
+        _, source = documents[row.doc_id]
+        assert (row.size, row.source_size) == (sizes[row.doc_id], totals[source])
+        assert row.target == pytest.approx(targets[source]) and 0 <= row.taken <= 2 * row.size
+        taken[source] += row.taken
+    assert taken == pytest.approx(targets, abs=0.5)
+
+
+def test_every_column_of_the_shards(spark, corpus):
+    folder, documents = corpus
+    result = queries.document_shards(spark, folder)
+    assert rows_of(result, "doc_id", "size", "text_crc32", "law", "grown_shard") == [
+        (doc_id, len(text.encode()) + 1, crc32(text.encode()), "rows", None)
+        for doc_id, (text, _) in sorted(documents.items())
+    ]
+    places = rows_of(result, "shard", "slot")
+    counts = Counter(shard for shard, _ in places)
+    assert places == [(shard, slot) for shard in range(16) for slot in range(counts[shard])]
+    assert {counts[shard] - len(documents) // 16 for shard in range(16)} <= {0, 1}
+
+
+def test_every_column_of_the_packed_sequences(spark, corpus):
+    folder, documents = corpus
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
+    expected = []
+    for doc_id, (text, _) in sorted(documents.items()):
+        ids, start = [*tokenizer.encode(text, add_special_tokens=False).ids, 2], 0
+        while start < len(ids):
+            length = min(4096, 1 << (len(ids) - start).bit_length() - 1)
+            packed = struct.pack(f"<{length}I", *ids[start : start + length])
+            expected.append((doc_id, start, length, crc32(packed), len(ids), 0))
+            start += length
+    columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "offset", "sequence_id"
+    found = rows_of(queries.packed_sequences(spark, folder), *columns)
+    assert [row[:-1] for row in found] == expected
+    assert len({row[-1] for row in found}) == len(found)
+
+
 @pytest.mark.parametrize("query", NATIVE_QUERIES)
 def test_no_step_of_a_native_query_runs_python(spark, sample_folder, query, monkeypatch, capsys):
     frame_type = type(spark.range(0))

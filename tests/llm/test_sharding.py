@@ -60,3 +60,15 @@ def test_written_shards_read_back_in_slot_order(documents, tmp_path):
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
     slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
     assert slots == list(range(459))
+
+
+@pytest.mark.parametrize(
+    "rows", [[], [(1, "a"), (1, "a"), (None, None), (2, ""), (3, "long " * 100_000)]]
+)
+def test_odd_rows_are_written_once_and_empty_shards_not_at_all(spark, tmp_path, rows):
+    table = frame(spark, DOCUMENTS, rows).withColumn("shard", F.lit("x"))
+    write_shards(interleave_shards(table, 16), str(tmp_path / "shards"))
+    assert len(list(tmp_path.glob("shards/shard=*"))) == len(rows)
+    files = map(pq.ParquetFile, tmp_path.glob("shards/*/*.parquet"))
+    found = [(row["doc_id"], row["text"]) for file in files for row in file.read().to_pylist()]
+    assert Counter(found) == Counter(rows)
