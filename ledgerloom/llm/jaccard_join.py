@@ -257,11 +257,12 @@ class _Search:
         found = self._pass(cells, budget, partitions)
 
         handed_on = found.dropna(subset="work")
-        if total_work := handed_on.agg(F.sum("work")).first()[0]:
-            tasks = _PARTIES_PER_PARTITION * partitions
-            load = F.greatest(space, F.col("work") / max(budget, total_work / tasks))
-            cells = _cells(self.indexed, handed_on.withColumn("load", load), residents_search=False)
-            found = found.union(self._pass(cells, math.inf, tasks))
+        work, room = handed_on.agg(F.sum("work"), F.sum(space)).first()
+        if work:
+            per_party = max(budget, work / (_PARTIES_PER_PARTITION * partitions))
+            loaded = handed_on.withColumn("load", F.greatest(space, F.col("work") / per_party))
+            cells = _cells(self.indexed, loaded, residents_search=False)
+            found = found.union(self._pass(cells, math.inf, math.ceil(work / per_party + room)))
         return found.where(F.col("work").isNull()).drop("profile", "shard", "entries", "work")
 
     def _pass(self, cells: DataFrame, budget: float, tasks: int) -> DataFrame:
