@@ -22,8 +22,9 @@ from ledgerloom.session import materialize_as_table
 
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
-# The default beam up to a shard of this many nodes. Beyond, it grows with the root of their number.
-_BEAM, _BEAM_NODES = 160, 16_384
+# The default beam up to a shard of this many nodes, and the power of their number by which it then
+# grows. That keeps recall level even on vectors without any structure.
+_BEAM, _BEAM_NODES, _BEAM_GROWTH = 160, 16_384, 2 / 3
 
 # Takes a shard's rows and vectors. What it returns gives each query the nodes worth measuring.
 _Proposer = Callable[[pa.Table, np.ndarray], Callable[[np.ndarray], np.ndarray]]
@@ -166,7 +167,7 @@ class _Graph:
 def _by_beam(
     nodes: pa.Table, vectors: np.ndarray, beam: int | None, least: int
 ) -> Callable[[np.ndarray], np.ndarray]:
-    width = max(beam or math.ceil(_BEAM * math.sqrt(max(len(nodes) / _BEAM_NODES, 1))), least)
+    width = max(beam or math.ceil(_BEAM * max(len(nodes) / _BEAM_NODES, 1) ** _BEAM_GROWTH), least)
     convert = _to_single_precision(vectors)
     points, graph = convert(vectors), from_rows(nodes["neighbours"], padding=NO_NODE)
     return lambda targets: beam_search(points, graph, convert(targets), width)

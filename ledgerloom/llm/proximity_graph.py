@@ -6,6 +6,7 @@ padded with `NO_NODE`. Nodes are numbered in a random order, and each also leads
 That ring keeps every node reachable and gives searches a way out of dense clusters.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,11 @@ _ENTRY_NODES = 8
 # The most searches that advance together. Each keeps a byte for every node, to know the seen ones.
 _BATCH_ROWS = 256
 
+# A query expands this share of its beam in each step, so that its cost grows only with the beam.
+_STRIDE_SHARE = 1 / 24
+
+_NUMBERS_PER_STEP = 1 << 16
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -56,7 +62,8 @@ def beam_search(
 ) -> np.ndarray:
     """For each target, the nearest `beam` nodes that its search finds, in no order."""
     batches = (targets[at : at + _BATCH_ROWS] for at in range(0, len(targets), _BATCH_ROWS))
-    return np.vstack([_search(points, graph, batch, beam)[0] for batch in batches])
+    stride = math.ceil(_STRIDE_SHARE * beam)
+    return np.vstack([_search(points, graph, batch, beam, stride)[0] for batch in batches])
 
 
 def robust_prune(
@@ -119,9 +126,9 @@ def _link_back(
 
 
 def _search(
-    points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: int
+    points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: int, stride: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Expand each beam's nearest open node until none is left. Gives the beams and those nodes."""
+    """Expand each beam's nearest open nodes until none is left. Gives the beams and those nodes."""
     beam = np.full((len(targets), width), NO_NODE, dtype=np.int32)
     distance = np.full(beam.shape, np.inf, dtype=np.float32)
     open_distance = distance.copy()
@@ -135,27 +142,40 @@ def _search(
         row, column = np.nonzero(~seen[rows[:, None], offered])
         searcher, node = rows[row], offered[row, column]
         seen[searcher, node] = True
-        gaps = points.take(node, axis=0)
-        gaps -= targets.take(searcher, axis=0)
         measured = np.full(offered.shape, np.inf, dtype=np.float32)
-        measured[row, column] = np.einsum("ij,ij->i", gaps, gaps)
+        measured[row, column] = _squared_distances(points, node, targets, searcher)
 
         best = np.argpartition(np.hstack([distance[rows], measured]), width - 1, axis=1)[:, :width]
         best += np.arange(len(rows))[:, None] * (width + offered.shape[1])
         for held, new in ((beam, offered), (distance, measured), (open_distance, measured)):
             held[rows] = np.hstack([held[rows], new]).take(best)
 
-        nearest = open_distance[rows].argmin(axis=1)
-        goes_on = np.isfinite(open_distance[rows, nearest])
-        rows, nearest = rows[goes_on], nearest[goes_on]
-        open_distance[rows, nearest] = np.inf
-        visited.append(np.full(len(targets), NO_NODE, dtype=np.int32))
-        visited[-1][rows] = beam[rows, nearest]
-        offered = _out_neighbours(graph, beam[rows, nearest], len(points))
-    return np.where(np.isfinite(distance), beam, NO_NODE), np.column_stack(visited)
+        nearest = np.argpartition(open_distance[rows], stride - 1, axis=1)[:, :stride]
+        chosen = rows[:, None], nearest
+        expanded = np.where(np.isfinite(open_distance[chosen]), beam[chosen], NO_NODE)
+        open_distance[chosen] = np.inf
+        visited.append(np.full((len(targets), stride), NO_NODE, dtype=np.int32))
+        visited[-1][rows] = expanded
+        goes_on = (expanded != NO_NODE).any(axis=1)
+        rows, offered = rows[goes_on], _out_neighbours(graph, expanded, len(points))[goes_on]
+    return np.where(np.isfinite(distance), beam, NO_NODE), np.hstack(visited)
+
+
+def _squared_distances(
+    points: np.ndarray, node: np.ndarray, targets: np.ndarray, searcher: np.ndarray
+) -> np.ndarray:
+    squares, step = np.empty(len(node), dtype=np.float32), 1 + _NUMBERS_PER_STEP // points.shape[1]
+    for at in range(0, len(node), step):
+        gaps = points.take(node[at : at + step], axis=0)
+        gaps -= targets.take(searcher[at : at + step], axis=0)
+        squares[at : at + step] = np.einsum("ij,ij->i", gaps, gaps)
+    return squares
 
 
 def _out_neighbours(graph: np.ndarray, nodes: np.ndarray, node_count: int) -> np.ndarray:
-    listed, following = graph[nodes], (nodes[:, None] + 1) % node_count
-    following[(listed == following).any(axis=1)] = NO_NODE
-    return np.hstack([listed, following])
+    """For each row of nodes, those that they lead to, each once."""
+    listed = np.dstack([graph[nodes], (nodes + 1) % node_count])
+    listed[nodes == NO_NODE] = NO_NODE
+    ordered = np.sort(listed.reshape(len(nodes), -1), axis=1)
+    ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = NO_NODE
+    return ordered
