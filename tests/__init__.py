@@ -1 +1,6 @@
 """Tests of the library."""
+
+import os
+
+# NumPy's matrices here are small, and its threads would only compete with Spark for the cores.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
