@@ -74,8 +74,9 @@ def search_index(
 
     Queries have a `vec_id` and an `embedding`, and are cleaned like the indexed vectors. A query
     never finds its own id. The score is the distance of the original vectors in double precision,
-    and ties go to the smaller id. With fewer than `k` candidates, a query gets them all. The default
-    `beam` widens with the shard. Each row of the index is shuffled once, however many queries come.
+    and ties go to the smaller id. With fewer than `k` candidates, a query gets them all. By
+    default the `beam` widens with the shard. Each row of the index is shuffled once, however many
+    queries come.
     """
     return _search(index, queries, k, racking, partial(_by_beam, beam=beam, least=k + 1))
 
