@@ -124,7 +124,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier one has."""
     settings = substring_dedup.WindowSettings(window_words=50)
     cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), settings)
-    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    # The pattern fits all runs of white space but a single space, which needs no replacing.
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 

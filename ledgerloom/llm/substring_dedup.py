@@ -158,7 +158,8 @@ class _Turn:
         task = ((F.col("bucket") + F.col("part")) % partitions).cast("int")
 
         def settle(cell: pa.Table) -> pa.Table:
-            return self._settle(unpack_messages(cell), is_whole=not cell["parts"][0].is_valid)
+            is_whole = not cell["parts"][0].is_valid
+            return self._settle(unpack_messages(cell, skip_loners=is_whole), is_whole)
 
         dealt = cells.withColumn("task", task).repartitionById(partitions, "task")
         return dealt.groupBy("task", "bucket", "part").applyInArrow(
@@ -181,7 +182,7 @@ class _Turn:
         routes = np.where(is_repeat, scramble(windows.doc_ids), minimisers)
         first, counts = windows.runs(routes, is_repeat, windows.starts // _MAX_WINDOWS_PER_PASSAGE)
         passages = windows.passages(first, counts, is_repeat[first])
-        return pack_messages(passages, routes[first] % self.buckets)
+        return pack_messages(passages, routes[first], self.buckets)
 
     def _settle(self, passages: pa.Table, is_whole: bool) -> pa.Table:
         windows = Windows(passages.drop_null(), self.window_words)

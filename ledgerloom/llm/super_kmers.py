@@ -10,6 +10,7 @@ passage without a text is a verdict: all its windows are known to repeat an earl
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
@@ -22,13 +23,17 @@ _PLACE = {"doc_id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "st
 PASSAGE = pa.schema({**_PLACE, "text": pa.string()})
 
 # All that one chunk of text has for one bucket. `packed` unpacks to `size` bytes: a line per text.
+# The `mark` of a passage is 32 bits of its minimiser.
 MESSAGE = pa.schema(
-    {name: pa.list_(data_type) for name, data_type in _PLACE.items()}
+    {name: pa.list_(data_type) for name, data_type in (_PLACE | {"mark": pa.int32()}).items()}
     | {"bucket": pa.int64(), "size": pa.int64(), "packed": pa.binary()}
 )
 
 _CODEC = "zstd"
-_WORDS_PER_STEP = 1 << 21
+
+# Work is done in steps whose arrays stay in the processor's cache.
+_HASHES_PER_STEP = 1 << 13
+_COMPARED_WORDS_PER_STEP = 1 << 15
 
 # Any odd number serves, since it has an inverse among the 64-bit integers.
 _BASE = 0x2545F4914F6CDD1D
@@ -49,7 +54,7 @@ class Windows:
 
     def minimisers(self, minimiser_words: int, seed: int) -> np.ndarray:
         """Each window's least hash of a run of `minimiser_words`. It is the same in every task."""
-        words = scramble(self._words.hashes() + seed)[self._words.codes]
+        words = (self._words.hashes() + seed)[self._words.codes]
         least, covered = scramble(run_hashes(words, minimiser_words)), 1
         while step := min(covered, self._size - minimiser_words + 1 - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -61,7 +66,7 @@ class Windows:
         Sorting by a hash brings equal windows together, and each is then compared word by word with
         the first of its run. Those that differ are left for another turn, so no collision counts.
         """
-        hashes = run_hashes(scramble(self._words.codes), self._size)[self._first_word]
+        hashes = run_hashes(self._words.codes, self._size)[self._first_word]
         is_repeat, waiting = np.zeros(len(hashes), dtype=bool), np.argsort(hashes)
         while len(waiting):
             runs = run_starts(hashes[waiting])
@@ -92,7 +97,7 @@ class Windows:
 
     def _are_equal(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         words = sliding_window_view(self._words.codes, self._size)
-        is_equal, step = np.empty(len(left), dtype=bool), 1 + _WORDS_PER_STEP // self._size
+        is_equal, step = np.empty(len(left), dtype=bool), 1 + _COMPARED_WORDS_PER_STEP // self._size
         for at in range(0, len(left), step):
             one, other = (words[self._first_word[side[at : at + step]]] for side in (left, right))
             is_equal[at : at + step] = (one == other).all(axis=1)
@@ -101,35 +106,50 @@ class Windows:
 
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A polynomial hash of every run of `length` consecutive values."""
-    terms = np.cumprod(np.full(len(values), _BASE, dtype=np.uint64))
-    terms *= values.view(np.uint64)
-    sums = np.cumulative_sum(terms, include_initial=True)
-    hashes = sums[length:] - sums[:-length]
-    hashes *= np.cumprod(np.full(len(hashes), pow(_BASE, -1, 1 << 64), dtype=np.uint64))
+    span = _HASHES_PER_STEP + length - 1
+    rising, falling = (
+        np.full(span, pow(_BASE, sign, 1 << 64), dtype=np.uint64).cumprod() for sign in (1, -1)
+    )
+    hashes = np.empty(max(len(values) - length + 1, 0), dtype=np.uint64)
+    for at in range(0, len(hashes), _HASHES_PER_STEP):
+        terms = scramble(values[at : at + span]).view(np.uint64)
+        sums = np.cumulative_sum(terms * rising[: len(terms)], include_initial=True)
+        own = sums[length:] - sums[:-length]
+        hashes[at : at + len(own)] = own * falling[: len(own)]
     return hashes
 
 
-def pack_messages(passages: pa.Table, buckets: np.ndarray) -> pa.RecordBatch:
-    """One message for each of the buckets that the passages go to."""
+def pack_messages(passages: pa.Table, minimisers: np.ndarray, bucket_count: int) -> pa.RecordBatch:
+    """One message for each of the buckets that the passages' minimisers belong to."""
+    buckets = minimisers % bucket_count
     order = np.argsort(buckets, kind="stable")
     first = run_starts(buckets[order])
     counts = np.diff(first, append=len(order))
-    *places, texts = (
-        to_lists(counts, column.combine_chunks()) for column in passages.take(order).columns
+    marked = passages.append_column("mark", pa.array((minimisers >> 32).astype(np.int32)))
+    *places, texts, marks = (
+        to_lists(counts, column.combine_chunks()) for column in marked.take(order).columns
     )
     pages = pc.binary_join(to_lists(counts, texts.values.fill_null("")), "\n")
     packed = [pa.compress(page.as_buffer(), _CODEC, asbytes=True) for page in pages]
-    return pa.record_batch(
-        [*places, buckets[order[first]], pc.binary_length(pages).to_numpy(), packed], schema=MESSAGE
-    )
+    sizes = pc.binary_length(pages).to_numpy()
+    return pa.record_batch([*places, marks, buckets[order[first]], sizes, packed], schema=MESSAGE)
+
 
+def unpack_messages(messages: pa.Table, skip_loners: bool) -> pa.Table:
+    """The passages of some messages.
 
-def unpack_messages(messages: pa.Table) -> pa.Table:
-    """The passages of some messages."""
+    A loner is a text whose minimiser no other passage has. Among all messages of a bucket, it can
+    neither hold a repeat nor be repeated, and that is so for most of them.
+    """
     pages = [
         pa.decompress(packed.as_buffer(), size, _CODEC, asbytes=True)
         for packed, size in zip(messages["packed"], messages["size"].to_pylist())
     ]
     lines = pc.split_pattern(pa.array(pages, pa.binary()).view(pa.string()), "\n").flatten()
-    texts = pc.if_else(pc.equal(lines, ""), None, lines)
-    return pa.table([*(pc.list_flatten(messages[name]) for name in _PLACE), texts], schema=PASSAGE)
+    passages = pa.table([*(pc.list_flatten(messages[n]) for n in _PLACE), lines], schema=PASSAGE)
+    if skip_loners:
+        marks = pd.Series(pc.list_flatten(messages["mark"]).to_numpy())
+        is_shared = marks.duplicated(keep=False).to_numpy()
+        passages = passages.filter(pc.or_(is_shared, pc.equal(lines, "")))
+    texts = pc.if_else(pc.equal(passages["text"], ""), None, passages["text"])
+    return passages.drop_columns("text").append_column("text", texts)

@@ -76,7 +76,7 @@ def test_super_kmers_hold_every_window_once_in_about_three_times_the_words():
     minimisers = windows.minimisers(5, seed=0)
     first, counts = windows.runs(minimisers)
     sent = windows.passages(first, counts, np.zeros(len(first), dtype=bool))
-    received = unpack_messages(pa.table(pack_messages(sent, minimisers[first] % 7)))
+    received = unpack_messages(pa.table(pack_messages(sent, minimisers[first], 7)), False)
     assert received.sort_by([("doc_id", "ascending"), ("start", "ascending")]) == sent
     for row in sent.to_pylist():
         assert row["text"].split() == texts[row["doc_id"]].split()[row["start"] : row["stop"]]
@@ -127,6 +127,12 @@ def test_odd_rows_white_space_and_a_repeat_at_the_end_of_a_long_text(spark):
     assert set(rows_of(result, "start", "spans", "row", "text_key")) == {("x",) * 4}
 
 
+def test_a_corpus_without_any_window_stays_as_it_is(spark):
+    rows = [(1, "a b"), (2, "a b"), (3, " "), (4, "a b c d e f g")]
+    result = remove_repeats(frame(spark, DOCUMENTS, rows))
+    assert rows_of(result, "doc_id", "text", "n_removed") == [(*row, 0) for row in rows]
+
+
 def test_a_minimiser_must_fit_in_its_window():
     with pytest.raises(ValueError, match="fit in a window"):
         WindowSettings(window_words=4, minimiser_words=5)
