@@ -25,13 +25,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.llm.arrays import scramble
+from ledgerloom.llm.ordering import seeded_fraction
 from ledgerloom.llm.super_kmers import MESSAGE, PASSAGE, Windows, pack_messages, unpack_messages
-from ledgerloom.llm.words import map_texts, word_count, word_ranges
+from ledgerloom.llm.words import map_texts, readable, word_count, word_ranges
 from ledgerloom.operators.hot_groups import salted_lookup
 from ledgerloom.session import materialize_as_table, shuffle_partitions
 
@@ -40,6 +41,7 @@ _IDENTITY = ["doc_id", "text_key"]
 
 # Buckets are measured on a sample that holds this many bytes of one of the usual size.
 _SAMPLED_BYTES_PER_BUCKET = 1 << 17
+_SAMPLED_PIECE_BYTES = 1 << 14
 
 _MAX_WINDOWS_PER_PASSAGE = 4096
 
@@ -142,7 +144,7 @@ class _Turn:
         """The `parts` of each `bucket` that must be split, if any. They never change a verdict."""
         share = min(1.0, _SAMPLED_BYTES_PER_BUCKET / self.bucket_bytes)
         parts = F.ceil(F.sum("size") / share / self.bucket_bytes).alias("parts")
-        sampled = self._messages(passages.sample(share, self.seed))
+        sampled = self._messages(_sampled_pieces(passages, share, self.seed))
         crowded = materialize_as_table(sampled.groupBy("bucket").agg(parts).where("parts > 2"))
         return None if crowded.isEmpty() else crowded
 
@@ -193,6 +195,27 @@ class _Turn:
         return pa.concat_tables([passages.filter(passages["text"].is_null()), found])
 
 
+def _sampled_pieces(passages: DataFrame, share: float, seed: int) -> DataFrame:
+    """About that share of all the text, drawn in small pieces.
+
+    Were texts drawn whole, a long one would either be missed with the bucket that it overfills, or
+    count so many times that every bucket looks crowded.
+    """
+    offsets = F.sequence(F.lit(0), F.octet_length("text"), F.lit(_SAMPLED_PIECE_BYTES))
+    drawn = F.filter(offsets, lambda at: seeded_fraction(seed, "serial", at) < share)
+
+    def cut(encoded: Column) -> Column:
+        return F.transform(drawn, lambda at: F.substr(encoded, at + 1, F.lit(_SAMPLED_PIECE_BYTES)))
+
+    # As the argument of a function, the text is encoded once rather than for every piece.
+    pieces = F.transform(F.array(F.col("text").cast("binary")), cut)[0]
+    return (
+        passages.withColumn("serial", F.monotonically_increasing_id())
+        .select(*_IDENTITY, "start", F.explode(pieces).alias("text"))
+        .withColumn("text", readable(F.col("text").cast("string")))
+    )
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Join the spans of a text that overlap or touch."""
     text = Window.partitionBy(*_IDENTITY).orderBy("start", "stop")

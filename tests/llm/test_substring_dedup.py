@@ -70,6 +70,21 @@ def test_the_removed_words_are_those_of_all_windows(spark, texts, settings, turn
     assert len(calls) == turns
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_long_text_crowds_just_the_bucket_that_it_overfills(spark, seed):
+    rng = random.Random(seed)
+    varied = " ".join(f"é{n}" for n in range(400_000))
+    # Over a vocabulary of two the windows all differ, but most of them have the same minimiser.
+    narrow = " ".join(rng.choices("01", k=3_000_000))
+    passages = frame(spark, DOCUMENTS, [(1, varied), (2, narrow)]).select(
+        "doc_id", "text", F.col("doc_id").alias("text_key"), F.lit(0).alias("start")
+    )
+    turn = substring_dedup._Turn.over(passages, WindowSettings(bucket_bytes=1 << 20), 3, seed)
+    [(parts,)] = rows_of(turn.crowded_buckets(passages), "parts")
+    assert 4 <= parts <= 9
+    assert turn.crowded_buckets(passages.where("doc_id = 1")) is None
+
+
 def test_super_kmers_hold_every_window_once_in_about_three_times_the_words():
     texts = [prose(random.Random(n), 3000) for n in range(5)]
     windows = windows_of(texts, 50)
