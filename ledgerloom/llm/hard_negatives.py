@@ -7,12 +7,13 @@ The vectors are dealt to racks of even size, whatever their labels. Each rack so
 length buckets (see `length_buckets`), and the anchors stream past it twice: for their positives,
 and then for the negatives in the band of scores below each positive. Both searches are exact.
 
-Odd input: a row takes no part if its id, label or vector is null, if a component is null or not
-finite, or if the vector is so long that its scores might not fit in 64 bits. Zero and empty vectors
-score 0. Vectors of different lengths are never compared. Of rows with the same id, that with the
-greatest vector counts. An empty table gives no rows. Other columns are ignored.
+Odd input: a row takes no part if its id, label or vector is null, or if a component or the sum of
+their squares is null or not finite. Two vectors are never paired if their exact score does not fit
+in 64 bits, or if their dimensions differ. Zero and empty vectors score 0. Of rows with the same id,
+that with the greatest vector counts. An empty table gives no rows. Other columns are ignored.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -23,12 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import from_rows, groups_of
-from ledgerloom.llm.length_buckets import LengthBuckets, Vectors
+from ledgerloom.llm.length_buckets import MAX_SCORE, LengthBuckets, Vectors
 from ledgerloom.llm.racks import RackSettings, dealt_to_racks, rack_count, search_racks
 from ledgerloom.session import materialize_as_table
 
-_MAX_SCORE = 1 << 62
-
 _PAIR = ["anchor_id", "positive_id", "positive_score"]
 _POSITIVE = pa.schema(dict.fromkeys(_PAIR, pa.int64()))
 _NEGATIVE = pa.schema(dict.fromkeys([*_PAIR, "negative_id", "negative_score"], pa.int64()))
@@ -105,7 +104,7 @@ def _usable(embeddings: DataFrame, scale: float) -> DataFrame:
         return total + F.pow(F.abs(component.cast("double")) * scale + 1, 2)
 
     # A component that is null or not finite fails this test too.
-    fits = F.aggregate("embedding", F.lit(0.0), add_square) < float(_MAX_SCORE)
+    fits = F.aggregate("embedding", F.lit(0.0), add_square) < math.inf
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", "label").dropna()
     greatest = F.max(F.struct("embedding", "label")).alias("row")
     return rows.where(fits).groupBy("vec_id").agg(greatest).select("vec_id", "row.*")
@@ -127,7 +126,7 @@ class _Rack:
         """Each anchor's best vectors, whatever their scores."""
         found = [_POSITIVE.empty_table()]
         for index, rows in self._visits(block):
-            anchors, highs = self._vectors(rows), np.full((len(rows), 1), _MAX_SCORE)
+            anchors, highs = self._vectors(rows), np.full((len(rows), 1), MAX_SCORE)
             best = index.best(anchors, -highs, highs, self._settings.positives)
             columns = [anchors.ids[best.anchor], best.ids, best.scores]
             found.append(pa.table(columns, schema=_POSITIVE))
@@ -138,9 +137,9 @@ class _Rack:
         found = [_NEGATIVE.empty_table()]
         for index, rows in self._visits(block):
             anchors, ids = self._vectors(rows), from_rows(rows["positive_id"])
-            scores = from_rows(rows["positive_score"], padding=-_MAX_SCORE)
+            scores = from_rows(rows["positive_score"], padding=-MAX_SCORE)
             lows, highs = self._settings.bands(scores)
-            lows[scores < 0] = _MAX_SCORE
+            lows[scores < 0] = MAX_SCORE
             best = index.best(anchors, lows, highs, self._settings.negatives)
             pair = best.anchor, best.band
             columns = [anchors.ids[best.anchor], ids[pair], scores[pair], best.ids, best.scores]

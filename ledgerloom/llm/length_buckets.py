@@ -17,6 +17,9 @@ from ledgerloom.llm.arrays import ranges
 
 FOCUS_COORDINATES = 4
 
+# Two vectors are never paired if their score is further from zero than this.
+MAX_SCORE = np.iinfo(np.int64).max
+
 # A bucket ends where lengths have fallen to this share of its longest. The first ones are small,
 # so that an anchor has a score to beat before it meets a large one.
 _LENGTH_SHARE = 0.9
@@ -25,8 +28,8 @@ _MIN_BUCKET_ROWS, _MAX_BUCKET_ROWS = 32, 2048
 # Bounds are widened by this much, so that rounding never prunes a partner.
 _SLACK = 1e-6
 
-# Below this, sums of products of whole numbers are exact in double precision.
-_EXACT_DOUBLES = 2.0**52
+# Below these, sums of products of whole numbers are exact as doubles and as 64-bit integers.
+_EXACT_DOUBLES, _EXACT_LONGS = 2.0**52, 2.0**62
 
 # Above this share of candidates, a matrix product is cheaper than picking out their rows.
 _DENSE_SHARE = 1 / 32
@@ -101,7 +104,10 @@ class Bucket:
         """The anchor, the vector and the exact score of each pair that reaches what is needed."""
         is_candidate = self.candidates(anchors, needed)
         left, right = anchors.values, self.vectors.values
-        if anchors.lengths.max() * self.longest >= _EXACT_DOUBLES:
+        reach = anchors.lengths.max() * self.longest
+        if reach >= _EXACT_LONGS:
+            return _verify_unbounded(left, right, is_candidate, needed)
+        if reach >= _EXACT_DOUBLES:
             left, right = left.astype(np.int64), right.astype(np.int64)
         if np.count_nonzero(is_candidate) > _DENSE_SHARE * is_candidate.size:
             products = (left @ right.T).astype(np.int64)
@@ -179,6 +185,23 @@ class _Leaders:
         self.floors.flat[slot[last]], self._last_ids.flat[slot[last]] = scores[last], ids[last]
 
 
+def _verify_unbounded(
+    left: np.ndarray, right: np.ndarray, is_candidate: np.ndarray, needed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Verify candidates of any length. Only the pairs that doubles would round use big integers."""
+    whole, found = np.frompyfunc(int, 1, 1), []
+    for anchor, values in enumerate(left):
+        rows = np.flatnonzero(is_candidate[anchor])
+        others = right[rows]
+        scores = whole(others @ values)
+        is_rounded = np.abs(others) @ np.abs(values) >= _EXACT_DOUBLES
+        scores[is_rounded] = whole(others[is_rounded]) @ whole(values)
+        is_kept = (scores >= int(needed[anchor])) & (np.abs(scores) <= MAX_SCORE)
+        kept = rows[is_kept]
+        found.append(np.stack([np.full_like(kept, anchor), kept, scores[is_kept].astype(np.int64)]))
+    return tuple(np.hstack(found))
+
+
 def _polar(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's length and direction. A row of whole numbers is zero or at least 1 long."""
     lengths = np.linalg.norm(values, axis=1)

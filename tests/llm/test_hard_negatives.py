@@ -19,7 +19,7 @@ def plain_triples(rows, anchors):
     for anchor in anchors:
         others = (n for n in whole if n != anchor and len(whole[n]) == len(whole[anchor]))
         score = {n: sum(a * b for a, b in zip(whole[anchor], whole[n])) for n in others}
-        ranking = sorted(score, key=lambda n: (-score[n], n))
+        ranking = sorted((n for n in score if abs(score[n]) < 2**63), key=lambda n: (-score[n], n))
         for positive in [n for n in ranking if labels[n] == labels[anchor]][:5]:
             best = score[positive]
             in_band = (n for n in ranking if 80 * best <= 100 * score[n] <= 100 * best)
@@ -87,6 +87,18 @@ def test_the_triples_are_those_of_scoring_every_row(spark, rows, racking):
     assert max(score for *_, score in expected) > 2**53
 
 
+def test_vectors_of_any_length_are_paired_wherever_their_score_fits(spark):
+    rng = np.random.default_rng(3)
+    lengths = rng.choice([1, 1e4, 6e6, 1e9, 1e14, 1e37], (600, 1))
+    vectors = (rng.standard_normal((600, 4)) * lengths).tolist()
+    # The huge terms of these products cancel, and doubles would lose what is left.
+    vectors += [[1e30, 1.0, 1e30], *([1e30, n / 256, -1e30] for n in range(70, 110))]
+    rows = [(n, vector, n % 3) for n, vector in enumerate(vectors)]
+    found = rows_of(mine_hard_negatives(frame(spark, EMBEDDINGS, rows), F.col("vec_id") % 10 == 0))
+    assert found == plain_triples(rows, range(0, len(rows), 10))
+    assert max(score for *_, score in found) > 2**62 and found[-1][0] == 600
+
+
 def test_odd_rows_and_both_ends_of_the_band(spark):
     def at(*numbers):
         return [number / 256 for number in numbers]
@@ -98,14 +110,20 @@ def test_odd_rows_and_both_ends_of_the_band(spark):
         (20, at(0, 0), 2),
         (21, at(90, 0, 0), 2),
         (22, [], 2),
+        (23, [0.35, 3e38], 2),
     ]
-    broken = [None, [0.35, None], [0.35, float("nan")], [0.35, float("inf")], [0.35, 3e38]]
+    broken = [None, [0.35, None], [0.35, float("nan")], [0.35, float("inf")]]
     others = [(None, at(90, 0), 2), (30, at(90, 0), None), usable[5]]
     rows = [*usable, *others, *((n, vector, 2) for n, vector in enumerate(broken, 40))]
     clashing = {name: F.lit("x") for name in ("rank", "rack", "row", "dimensions", "positive_id")}
     table = frame(spark, EMBEDDINGS, rows).withColumns(clashing)
     found = mine_hard_negatives(table, (F.col("vec_id") == 0) | (F.col("vec_id") > 20))
-    assert rows_of(found) == [(0, 1, 1, 11, 100, 100), (0, 1, 2, 12, 100, 80), (0, 2, 1, 20, 0, 0)]
+    assert rows_of(found) == [
+        (0, 1, 1, 11, 100, 100),
+        (0, 1, 2, 23, 100, 89),
+        (0, 1, 3, 12, 100, 80),
+        (0, 2, 1, 20, 0, 0),
+    ]
     assert mine_hard_negatives(table.limit(0), F.lit(True)).isEmpty()
 
 
