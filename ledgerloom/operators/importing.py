@@ -5,6 +5,8 @@ which a later expense of the feed can take. So the origin is worked out from the
 local postings move to negative ids, where no sync replaces or deletes them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ def import_transactions(dumped: DataFrame, dumped_keys: DataFrame, stored: Books
         {
             "repeat_interval": F.coalesce("repeat_interval", F.lit(ONE_TIME)),
             "origin": origin_of(F.col("subcategory_id")),
+            "dumped_version": F.col("updated_at"),
         }
     )
     in_use = stored.transactions.select(TRANSACTION_KEY).union(stored.items.select(TRANSACTION_KEY))
@@ -56,9 +59,30 @@ def import_transactions(dumped: DataFrame, dumped_keys: DataFrame, stored: Books
 
 def import_items(dumped: DataFrame, transactions: DataFrame) -> DataFrame:
     """The items of imported transactions, under their new ids and numbered from 0 by `item_id`."""
-    in_order = Window.partitionBy(*DUMPED_KEY).orderBy("item_id")
     moved = dumped.join(transactions.select(*DUMPED_KEY, "transaction_id"), DUMPED_KEY)
-    return moved.withColumn("item_seq", F.row_number().over(in_order) - 1)
+    return _numbered(moved, DUMPED_KEY)
+
+
+def late_items(dumped: DataFrame, imported: Books, stored: Books) -> DataFrame:
+    """The dumped items that complete a transaction of an earlier import, with its `transaction_id`.
+
+    `imported` lists what the earlier imports took. A transaction is past completing once a sync has
+    deleted it, or has stored it with another time of edit or another number of items.
+    """
+    versions = stored.transactions.select(*TRANSACTION_KEY, "updated_at")
+    late = dumped.join(imported.transactions, DUMPED_KEY).join(versions, TRANSACTION_KEY)
+    for name, books in {"imported_count": imported, "stored_count": stored}.items():
+        counts = books.items.groupBy(*TRANSACTION_KEY).agg(F.count("*").alias(name))
+        late = late.join(counts, TRANSACTION_KEY, "left")
+    untouched = late.where("updated_at <=> dumped_version AND stored_count <=> imported_count")
+    return untouched.select(*dumped.columns, "transaction_id")
+
+
+def completed_items(late: DataFrame, imported: Books, stored: Books) -> DataFrame:
+    """Some `late_items` among the stored items of their transactions, all numbered by `item_id`."""
+    listed = _numbered(imported.items.join(late, TRANSACTION_KEY, "left_semi"), TRANSACTION_KEY)
+    earlier = listed.join(stored.items, [*TRANSACTION_KEY, "item_seq"]).drop("item_seq")
+    return _numbered(earlier.unionByName(late.select(*earlier.columns)), TRANSACTION_KEY)
 
 
 def import_summary(imported: DataFrame, books: Books) -> DataFrame:
@@ -76,3 +100,8 @@ def import_summary(imported: DataFrame, books: Books) -> DataFrame:
         "first_amount",
         or_zero("base_total").cast(TOTAL).alias("base_total"),
     )
+
+
+def _numbered(items: DataFrame, key: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*key).orderBy("item_id")
+    return items.withColumn("item_seq", F.row_number().over(in_order) - 1)

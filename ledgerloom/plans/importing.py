@@ -1,11 +1,18 @@
 """The import job: bring the books that owners kept on their own into the shared tables."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.books import Books
-from ledgerloom.operators.importing import DUMPED_KEY, import_items, import_transactions
+from ledgerloom.operators.importing import (
+    DUMPED_KEY,
+    completed_items,
+    import_items,
+    import_transactions,
+    late_items,
+)
 from ledgerloom.operators.keyed import without_keys
 from ledgerloom.session import materialize_as_table, run_together
 from ledgerloom.sources.catalog import TABLES
@@ -21,7 +28,8 @@ def run_import(
     What is stored stays as it is: a dumped expense whose id the ledger uses already is only noted
     in `superseded_transactions`. That table, `imported_transactions` and `imported_items` are
     published with the books. So no rerun imports a row twice, or brings back one that a sync has
-    deleted since, and a repaired dump can simply be imported again.
+    deleted since, and a repaired dump can simply be imported again. A repaired item then takes its
+    place among those of its transaction, unless a sync has changed that in the meantime.
 
     Two tables list what the last run left out: `quarantined_dump_rows` that cannot be read, and
     `set_aside_items` that came without a transaction to be imported with.
@@ -56,4 +64,28 @@ def run_import(
         "set_aside_items": without_keys(offered_items, transactions, DUMPED_KEY),
     }
     appends = {name: rows.select(TABLES[name].schema.names) for name, rows in added.items()}
-    return ledger.publish(Changes(append=appends, replace=left_out))
+    changes = Changes(append=appends, replace=left_out)
+    if "imported_transactions" in ledger:
+        changes = _with_late_items(changes, ledger)
+    return ledger.publish(changes)
+
+
+def _with_late_items(changes: Changes, ledger: TableFolder) -> Changes:
+    """Book those of the items to be set aside whose transactions an earlier run has imported."""
+    imported = Books(ledger["imported_transactions"], ledger.or_empty("imported_items"))
+    stored = Books(*map(ledger.or_empty, FACT_TABLES))
+    left_over = changes.replace["set_aside_items"]
+    late = materialize_as_table(late_items(left_over, imported, stored))
+    if late.isEmpty():
+        return changes
+
+    def extended(name: str, rows: DataFrame) -> DataFrame:
+        return changes.append[name].union(rows.select(TABLES[name].schema.names))
+
+    # Stored items may move up to make room, so this time the items cannot just be appended.
+    appends = {name: rows for name, rows in changes.append.items() if name != "ledger_items"}
+    return replace(changes, append=appends) | Changes(
+        append={"imported_items": extended("imported_items", late)},
+        upsert={"ledger_items": extended("ledger_items", completed_items(late, imported, stored))},
+        replace={"set_aside_items": without_keys(left_over, late, TABLES["imported_items"].key)},
+    )

@@ -61,14 +61,16 @@ LEDGER_TABLES = {
         key=("entry_id",),
     ),
     "imported_transactions": Declaration(
-        "ledger_id bigint not null, old_id bigint not null, transaction_id bigint not null",
+        """ledger_id bigint not null, old_id bigint not null, transaction_id bigint not null,
+        dumped_version timestamp""",
         key=("ledger_id", "old_id"),
     ),
     "superseded_transactions": Declaration(
         "ledger_id bigint not null, old_id bigint not null", key=("ledger_id", "old_id")
     ),
     "imported_items": Declaration(
-        "ledger_id bigint not null, item_id bigint not null", key=("ledger_id", "item_id")
+        "ledger_id bigint not null, item_id bigint not null, transaction_id bigint not null",
+        key=("ledger_id", "item_id"),
     ),
     "monthly_totals": Declaration(
         """ledger_id bigint not null, report_month string not null, income decimal(28,2),

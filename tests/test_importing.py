@@ -10,7 +10,7 @@ from ledgerloom.plans.importing import run_import
 from ledgerloom.plans.sync import run_sync
 from ledgerloom.sources.owner_dumps import LAYOUT, read_dump
 from ledgerloom.sources.snapshots import Snapshot
-from ledgerloom.sources.table_folder import TableFolder
+from ledgerloom.sources.table_folder import Changes, TableFolder
 from tests.support import SUBCATEGORIES, booked, expense, landed, rows_of, write_tables
 
 TABLES = ("ledger_transactions", "ledger_items", "ledger_groups", "ledger_users")
@@ -141,6 +141,48 @@ def test_a_sync_keeps_the_postings_and_a_repaired_dump_adds_only_what_was_missin
     ]
 
 
+def test_a_repaired_item_takes_its_place_unless_a_sync_has_changed_its_transaction(spark, tmp_path):
+    def dumped(name, amount):
+        """Five transactions whose first item has that amount. The last is typed income."""
+        edited = "2025-01-05T10:00:00Z"
+        transactions = [f"1,{n},05.01.2025,,11,shared,EUR,never,{edited}" for n in range(1, 5)]
+        tables = {
+            "transactions": [*transactions, "1,5,05.01.2025,,101,typed,EUR,One-time,"],
+            "items": [
+                *(f"1,{10 * n},{n},1,{amount}," for n in range(1, 6)),
+                *(f"1,{10 * n + 1},{n},2,2," for n in range(1, 5)),
+            ],
+        }
+        return write_dumps(tmp_path / name, DUMPS | tables)
+
+    folder = stored_ledger(tmp_path / "ledger")
+    ledger = run_import(spark, dumped("broken", '"1,50"'), folder)
+    # As a sync would: the second expense is deleted, the third edited, the fourth given in full.
+    transactions, items = ledger.books()
+    synced = transactions.where("transaction_id IN (2, 3)").withColumns(
+        {"removed": F.col("transaction_id") == 2, "updated_at": F.timestamp_seconds(F.lit(2e9))}
+    )
+    shares = items.where("transaction_id IN (2, 4)").withColumns(
+        {"removed": F.expr("transaction_id = 2"), "item_seq": F.expr("int(transaction_id = 4)")}
+    )
+    ledger.publish(Changes(upsert={"ledger_transactions": synced, "ledger_items": shares}))
+
+    repaired = dumped("repaired", "1.50")
+    for _ in range(2):
+        ledger = run_import(spark, repaired, folder)
+        assert rows_of(ledger["ledger_items"], "transaction_id", "item_seq", "amount") == [
+            (-4, 0, Decimal("1.5")),
+            (-3, 0, 4),
+            (1, 0, Decimal("1.5")),
+            (1, 1, 2),
+            (3, 0, 2),
+            (4, 0, 2),
+            (4, 1, 2),
+            (20, 0, 9),
+        ]
+        assert rows_of(ledger["set_aside_items"], "old_id") == [(2,), (3,), (4,)]
+
+
 def test_a_stopped_import_shows_nothing_and_no_restart_imports_twice(
     spark, imported, dump_folder, tmp_path, monkeypatch
 ):
