@@ -75,7 +75,7 @@ def test_empty_tables_give_no_rows(rows_from_nothing, query):
 def corpus(tmp_path_factory):
     """A folder with some sample documents and odd ones, and each one's text and source."""
     rows = connect(data_folder("sf0.001")).sql("FROM documents").fetchall()
-    rows += [(900, None), (901, "", None, "é", 0), (902, "é\x0b😀", None, None, 3)]
+    rows += [(900, *[None] * 4), (901, "", None, "é", 0), (902, "é\x0b😀", None, None, 3)]
     folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows)
     return folder, {doc_id: (text or "", source) for doc_id, text, _, source, _ in rows}
 
