@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     # Join without sorting when every partition of one side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM and the Python worker both keep copies of a batch, which by default has 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A full run compiles several hundred stages, and many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
