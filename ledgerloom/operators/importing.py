@@ -58,8 +58,11 @@ def import_transactions(dumped: DataFrame, dumped_keys: DataFrame, stored: Books
 
 
 def import_items(dumped: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The items of imported transactions, under their new ids and numbered from 0 by `item_id`."""
-    moved = dumped.join(transactions.select(*DUMPED_KEY, "transaction_id"), DUMPED_KEY)
+    """Dumped items under the new ids of their transactions, and numbered from 0 by `item_id`.
+
+    An item whose transaction is not among the imported ones has a null `transaction_id`.
+    """
+    moved = dumped.join(transactions.select(*DUMPED_KEY, "transaction_id"), DUMPED_KEY, "left")
     return _numbered(moved, DUMPED_KEY)
 
 

@@ -49,7 +49,9 @@ def run_import(
     transactions = materialize_as_table(
         import_transactions(offered, reduce(DataFrame.union, keys), stored)
     )
-    items = materialize_as_table(import_items(offered_items, transactions))
+    matched = materialize_as_table(import_items(offered_items, transactions))
+    items = matched.where("transaction_id IS NOT NULL")
+    orphans = matched.where("transaction_id IS NULL").drop("transaction_id", "item_seq")
     added = {
         "ledger_transactions": transactions,
         "imported_transactions": transactions,
@@ -61,7 +63,7 @@ def run_import(
     }
     left_out = {
         "quarantined_dump_rows": reduce(DataFrame.union, (d.quarantined for d in dumps.values())),
-        "set_aside_items": without_keys(offered_items, transactions, DUMPED_KEY),
+        "set_aside_items": orphans,
     }
     appends = {name: rows.select(TABLES[name].schema.names) for name, rows in added.items()}
     changes = Changes(append=appends, replace=left_out)

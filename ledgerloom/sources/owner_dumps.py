@@ -2,7 +2,7 @@
 
 A dump folder has the subfolders `transactions`, `items`, `groups` and `users`. Their files have a
 header, and the columns of the single-user layout after a `ledger_id`. An empty field is null, and
-`""` is the empty text. Any file may hold rows of any ledgers.
+`""` is the empty text. Any file may hold rows of any ledgers, and may be compressed.
 """
 
 import uuid
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import typed_date, written_instant
 from ledgerloom.functions.money import parse_money
 from ledgerloom.functions.text import trimmed
-from ledgerloom.session import materialize_as_table
+from ledgerloom.session import materialize_as_table, will_be_broadcast
 
 CSV_OPTIONS = {
     "header": True,
@@ -120,20 +120,39 @@ def read_dump(spark: SparkSession, folder: str, table: str, line_end: str = "\n"
             F.when(reason.isNotNull(), F.to_json(F.struct(*lines.columns))).alias("record"),
         )
     )
-    sound = typed.where(F.col("reason").isNull()).groupBy(*names)
-    versions = materialize_as_table(sound.agg(F.min("file_name").alias("file_name")))
-    disputed = materialize_as_table(versions.groupBy(*names[:2]).count().where("count > 1"))
-    conflicts = versions.join(disputed, names[:2], "left_semi").withColumns(
+    agreed, disputed = _settle_repeats(typed.where(F.col("reason").isNull()), names)
+    conflicts = disputed.withColumns(
         {"reason": F.lit("conflict"), "record": F.to_json(F.struct(*names), {"timeZone": "UTC"})}
     )
     faulty = typed.where(F.col("reason").isNotNull()).unionByName(conflicts)
     return Dump(
-        versions.join(disputed, names[:2], "left_anti").drop("file_name"),
+        agreed,
         faulty.select(F.lit(table).alias("dump_table"), "file_name", "reason", "record"),
         typed.select(*names),
     )
 
 
+def _settle_repeats(sound: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The row of each key that has one version, and the other versions with their `file_name`.
+
+    Repeats are found from the keys alone, so only their rows are shuffled to be compared.
+    """
+    key = names[:2]
+
+    def repeated_keys(rows: DataFrame) -> DataFrame:
+        return materialize_as_table(rows.groupBy(*key).count().where("count > 1").select(key))
+
+    repeated = repeated_keys(sound)
+    copies = sound.join(repeated, key, "left_semi").groupBy(*names)
+    versions = materialize_as_table(copies.agg(F.min("file_name").alias("file_name")))
+    disputed = repeated_keys(versions)
+    single = sound.select(names).join(repeated, key, "left_anti")
+    agreed = single.unionByName(versions.select(names).join(disputed, key, "left_anti"))
+    if not will_be_broadcast(repeated):
+        agreed = materialize_as_table(agreed)
+    return agreed, versions.join(disputed, key, "left_semi")
+
+
 def _fault(field: Field) -> Column:
     text = F.col(field.header)
     is_unreadable = field.read(text).isNull() & (F.lit(field.required) | (text != ""))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.importing import run_import
 from ledgerloom.plans.sync import run_sync
+from ledgerloom.sources import owner_dumps
 from ledgerloom.sources.owner_dumps import LAYOUT, read_dump
 from ledgerloom.sources.snapshots import Snapshot
 from ledgerloom.sources.table_folder import Changes, TableFolder
@@ -199,6 +200,38 @@ def test_a_stopped_import_shows_nothing_and_no_restart_imports_twice(
         assert contents(run_import(spark, dump_folder, folder)) == contents(imported)
 
 
+@pytest.mark.parametrize(("broadcast_limit", "copies"), [("10m", 1), ("-1", 2)])
+def test_only_the_rows_of_repeated_keys_are_compared(
+    spark, tmp_path, monkeypatch, configure, broadcast_limit, copies
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    lines = [*(f"1,{n},Name" for n in range(500)), "1,1,Name", "1,0,Other name"]
+    stored, store = [], owner_dumps.materialize_as_table
+
+    def recording(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(owner_dumps, "materialize_as_table", recording)
+    dump = read_dump(spark, write_dumps(tmp_path, {"users": lines}), "users")
+    assert rows_of(dump.rows) == [(1, n, "Name") for n in range(1, 500)]
+    assert rows_of(dump.quarantined, "file_name", "reason") == [
+        ("0.csv", "conflict"),
+        ("1.csv", "conflict"),
+    ]
+    assert sum(rows.count() for rows in stored) <= copies * len(lines) + 6
+
+
+def test_setting_items_aside_takes_no_second_join(
+    spark, dump_folder, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(TableFolder, "publish", lambda _, changes: changes)
+    set_aside = run_import(spark, dump_folder, str(tmp_path)).replace["set_aside_items"]
+    set_aside.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert rows_of(set_aside) == [(1, 13, 6, 1, 50, 50), (2, -7, 1, 2, 3, 3)]
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "users").mkdir()
     (tmp_path / "users" / "swapped.csv").write_text("userID,ledger_id,name\n2,1,Ann\n")
