@@ -5,6 +5,8 @@ is deleted, but only from ledgers marked `synced`, whose pull is known to be com
 it came from the feed: typed income and adjustments are never the feed's to remove.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,10 +107,17 @@ def replace_items(items: DataFrame, listed: DataFrame, unreplaced: DataFrame) ->
 
 
 def sync_books(
-    books: Books, listed: DataFrame, ledgers: DataFrame, category_tree: DataFrame
+    books: Books,
+    listed: DataFrame,
+    ledgers: DataFrame,
+    category_tree: DataFrame,
+    store: Callable[[DataFrame], DataFrame] = materialize_as_table,
 ) -> Books:
-    """Both fact tables after a sync with the result of `listed_expenses`."""
-    unreplaced = materialize_as_table(unreplaced_transactions(books.transactions, listed, ledgers))
+    """Both fact tables after a sync with the result of `listed_expenses`.
+
+    Both need the unreplaced transactions, which `store` keeps so that they are found only once.
+    """
+    unreplaced = store(unreplaced_transactions(books.transactions, listed, ledgers))
     return Books(
         upsert_transactions(unreplaced, listed, category_tree),
         replace_items(books.items, listed, unreplaced),

@@ -13,6 +13,7 @@ from ledgerloom.operators.keyed import apply_upserts, changed_rows, upserts_betw
 from ledgerloom.operators.rates import base_rates
 from ledgerloom.plans.sync import new_tree_names, sync_expenses
 from ledgerloom.session import materialize, materialize_as_table, run_together
+from ledgerloom.sources.buckets import joining_within_buckets, materialize_bucketed
 from ledgerloom.sources.catalog import TABLES
 from ledgerloom.sources.table_folder import FACT_TABLES, Changes, TableFolder, fact_tables
 
@@ -27,14 +28,20 @@ def run_refresh(
 
     The feed lists every expense and a corrected rate can reach any item, so all are compared. But
     only the rows whose values differ are written, and only their transactions are totalled.
+
+    The books and the feed are shuffled once, into the same buckets by transaction. The sync, the
+    conversion and the comparison all work within those.
     """
     feeds, ledger = TableFolder(spark, feed_folder), TableFolder(spark, ledger_folder)
-    synced, findings = sync_expenses(feeds, ledger)
+    copies = (partial(materialize_bucketed, table) for table in _stored_books(ledger))
+    stored = Books(*run_together(spark, copies))
+    synced, findings = sync_expenses(feeds, ledger, stored)
     rates = base_rates(TableFolder(spark, rate_folder)["rate_docs"])
     fresh = Books(synced.transactions, convert_items(synced, rates))
-    differences = map(upserts_between, _stored_books(ledger), fresh, _FACT_KEYS)
-    upserts = Books(*run_together(spark, (partial(materialize_as_table, d) for d in differences)))
-    changes = booking_changes(ledger, upserts, new_tree_names(feeds, ledger))
+    differences = map(upserts_between, stored, fresh, _FACT_KEYS)
+    with joining_within_buckets(spark):
+        upserts = run_together(spark, (partial(materialize_as_table, d) for d in differences))
+    changes = booking_changes(ledger, Books(*upserts), new_tree_names(feeds, ledger), stored)
     return ledger.publish(changes | Changes(replace=findings))
 
 
@@ -46,18 +53,23 @@ def update_monthly_totals(spark: SparkSession, ledger_folder: str) -> TableFolde
 
 
 def booking_changes(
-    ledger: TableFolder, upserts: Books, new_names: Mapping[str, DataFrame]
+    ledger: TableFolder,
+    upserts: Books,
+    new_names: Mapping[str, DataFrame],
+    bucketed: Books | None = None,
 ) -> Changes:
     """Apply upserts to the books, add the `new_tree_names`, and keep `monthly_totals` in step.
 
     What the touched transactions had added is taken back, and what they add now is put in. Only if
     another job has changed the books since the totals were written are all months totalled afresh.
+    In a `bucketed` copy of the books, any number of transactions is found without shuffling them.
     """
     known = ledger.or_empty("subcategories")
     added = materialize(new_names["subcategories"])
     listed = known.unionByName(added)
     if ledger.is_current("monthly_totals", *FACT_TABLES, "subcategories"):
-        before = ledger.lookup_books(_touched_keys(ledger, upserts, added))
+        touched = _touched_keys(ledger, upserts, added)
+        before = _having(bucketed, touched) if bucketed else ledger.lookup_books(touched)
         gained, lost = _totals(_after(before, upserts), listed), _totals(before, known)
         net = materialize(_add_totals(gained, lost, sign=-1))
         stored = ledger.lookup("monthly_totals", net)
@@ -72,6 +84,10 @@ def _stored_books(ledger: TableFolder) -> Books:
     return Books(*map(ledger.or_empty, FACT_TABLES))
 
 
+def _having(books: Books, keys: DataFrame) -> Books:
+    return Books(*(table.join(keys, TRANSACTION_KEY, "left_semi") for table in books))
+
+
 def _after(books: Books, upserts: Books) -> Books:
     return Books(*map(apply_upserts, books, upserts, _FACT_KEYS))
 

@@ -8,7 +8,8 @@ from ledgerloom.operators import directories, sync
 from ledgerloom.operators.books import Books
 from ledgerloom.operators.feed import undated_expenses
 from ledgerloom.session import materialize_as_table
-from ledgerloom.sources.table_folder import Changes, TableFolder, fact_tables
+from ledgerloom.sources.buckets import materialize_bucketed
+from ledgerloom.sources.table_folder import FACT_TABLES, Changes, TableFolder, fact_tables
 
 
 def run_sync(
@@ -31,16 +32,26 @@ def run_sync(
     return ledger.publish(Changes(replace=fact_tables(books) | findings, append=new_names), marks)
 
 
-def sync_expenses(feeds: TableFolder, ledger: TableFolder) -> tuple[Books, dict[str, DataFrame]]:
-    """The books after mirroring the expense feed, and the tables of what could not be read."""
-    feed = feeds["expense_feed"]
-    listed = materialize_as_table(sync.listed_expenses(feed))
-    stored = Books(ledger.or_empty("ledger_transactions"), ledger.or_empty("ledger_items"))
+def sync_expenses(
+    feeds: TableFolder, ledger: TableFolder, bucketed: Books | None = None
+) -> tuple[Books, dict[str, DataFrame]]:
+    """The books after mirroring the expense feed, and the tables of what could not be read.
+
+    Given the ledger's books from `materialize_bucketed`, the sync keeps to their buckets. Its
+    result can then be converted, and compared with them, without another shuffle.
+    """
+    feed, ledgers = feeds["expense_feed"], ledger.or_empty("ledgers")
+    expenses = sync.listed_expenses(feed)
+    if bucketed:
+        store, listed = materialize_bucketed, materialize_bucketed(expenses, is_grouped=True)
+    else:
+        store, listed = materialize_as_table, materialize_as_table(expenses)
+    stored = bucketed or Books(*map(ledger.or_empty, FACT_TABLES))
     findings = {
         "undated_expenses": undated_expenses(feed),
         "unreadable_shares": sync.unreadable_shares(sync.bookable(listed)),
     }
-    books = sync.sync_books(stored, listed, ledger.or_empty("ledgers"), feeds["category_tree"])
+    books = sync.sync_books(stored, listed, ledgers, feeds["category_tree"], store)
     return books, findings
 
 

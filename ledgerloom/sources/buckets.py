@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.books import TRANSACTION_KEY
+from ledgerloom.session import scratch_folder, shuffle_partitions
+
+_ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def write_bucketed(frame: DataFrame, path: str, buckets: int) -> None:
     """Write one sorted file per bucket."""
-    writer = frame.repartition(buckets, *TRANSACTION_KEY).write
-    with _transient_table(frame.sparkSession) as table:
-        writer.bucketBy(buckets, *TRANSACTION_KEY).sortBy(*TRANSACTION_KEY).saveAsTable(
-            table, "parquet", path=path
-        )
+    _save(frame.repartition(buckets, *TRANSACTION_KEY), path, buckets)
 
 
 def read_bucketed(
@@ -45,6 +44,36 @@ def read_bucketed(
         return spark.table(table)
 
 
+def materialize_bucketed(frame: DataFrame, is_grouped: bool = False) -> DataFrame:
+    """Like `materialize_as_table`, with a bucket for each shuffle partition.
+
+    A frame that `is_grouped` by transaction has each bucket in one task, and is not shuffled again.
+    """
+    spark = frame.sparkSession
+    path, buckets = scratch_folder(spark), shuffle_partitions(spark)
+    dealt = frame if is_grouped else frame.repartition(buckets, *TRANSACTION_KEY)
+    _save(dealt, path, buckets, compression="zstd")
+    # Spark keeps the buckets through a union only if the columns do not carry their table's name.
+    return read_bucketed(spark, [path], frame.schema, buckets).toDF(*frame.columns)
+
+
+@contextmanager
+def joining_within_buckets(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, joins on more than the transaction, such as on the item, use the buckets too."""
+    before = spark.conf.get(_ALL_KEYS_SETTING)
+    spark.conf.set(_ALL_KEYS_SETTING, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ALL_KEYS_SETTING, before)
+
+
+def _save(frame: DataFrame, path: str, buckets: int, **options: str) -> None:
+    writer = frame.write.bucketBy(buckets, *TRANSACTION_KEY).sortBy(*TRANSACTION_KEY)
+    with _transient_table(frame.sparkSession) as table:
+        writer.saveAsTable(table, "parquet", path=path, **options)
+
+
 @contextmanager
 def _transient_table(spark: SparkSession) -> Iterator[str]:
     table = f"ledgerloom_{uuid.uuid4().hex}"

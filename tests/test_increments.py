@@ -11,6 +11,7 @@ from ledgerloom.plans import refresh
 from ledgerloom.plans.income import run_income
 from ledgerloom.queries.defaults import RUN_TIME
 from ledgerloom.queries.income import income_then_report
+from ledgerloom.queries.report import refresh_changed_reports
 from ledgerloom.sources import table_folder
 from ledgerloom.sources.catalog import TABLES
 from ledgerloom.sources.table_folder import Changes, TableFolder
@@ -19,11 +20,14 @@ from ledgerloom.streaming import batches, bookkeeping, monitors
 from tests.support import (
     SUBCATEGORIES,
     arrow_table,
+    assert_same_rows,
     booked,
+    connect,
     expense,
     frame,
     landed,
     rows_of,
+    stated_sql,
     write_tables,
 )
 
@@ -106,6 +110,23 @@ def test_a_refresh_totals_and_writes_only_what_changed(spark, tmp_path, monkeypa
     assert rows_of(ledger["monthly_totals"]) == rows_of(recomputed)
 
 
+def test_a_refresh_compares_the_books_without_shuffling_them_again(
+    spark, odd_folder, monkeypatch, capsys
+):
+    store, setting = refresh.materialize_as_table, "spark.sql.requireAllClusterKeysForCoPartition"
+    monkeypatch.setattr(refresh, "materialize_as_table", lambda rows: rows.explain() or store(rows))
+    refresh_changed_reports(spark, odd_folder)
+    plans = capsys.readouterr().out
+    assert plans.count("FullOuter") == 2 and "Exchange hashpartitioning(ledger_id" not in plans
+    assert spark.conf.get(setting) == "true"
+
+
+def test_a_refresh_of_tables_too_large_to_broadcast_matches_its_sql(spark, odd_folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    changes = refresh_changed_reports(spark, odd_folder)
+    assert assert_same_rows(changes, connect(odd_folder), stated_sql(refresh_changed_reports)) > 0
+
+
 def test_a_landed_foreign_expense_reaches_the_items_and_the_report(spark, tmp_path, monkeypatch):
     stored = booked(expense(1, 1, (8, None), currency="USD", txn_date="2024-01-01"))
     folder = write_tables(tmp_path, category_tree=TREE, rate_docs=[RATE], **stored)
