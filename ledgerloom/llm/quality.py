@@ -53,10 +53,8 @@ def fit_quality(
         .select("doc_id", so_far.alias("so_far"))
         .where(F.col("so_far") <= sample_passages)
     )
-    rows = encoded.join(F.broadcast(fitting), "doc_id").toArrow().sort_by("so_far")
-    features = np.frombuffer(b"".join(rows["features"].to_pylist()), _STORED_TYPE)
-    bags = Bags(rows["passages"].to_numpy(), features.reshape(-1, FEATURE_COUNT))
-    return train_network(bags, rows["label"].to_numpy(), steps, seed)
+    bags, labels = _collect_bags(encoded.join(F.broadcast(fitting), "doc_id"))
+    return train_network(bags, labels, steps, seed)
 
 
 def score_quality(documents: DataFrame, network: Parameters) -> DataFrame:
@@ -74,6 +72,21 @@ def keep_good_documents(documents: DataFrame, network: Parameters, threshold: fl
     return scored.where(F.col("score") >= threshold).select("row.*")
 
 
+def _collect_bags(encoded: DataFrame) -> tuple[Bags, np.ndarray]:
+    """The bags and their labels, in the order of `so_far`: the passages up to each one's end.
+
+    Partitions come one at a time, and each bag goes straight to its place. So the driver holds the
+    features once. Collecting and sorting would make copies, whose memory the process then keeps.
+    """
+    total = encoded.agg(F.max("so_far")).first()[0] or 0
+    features, labels = np.empty((total, FEATURE_COUNT), _STORED_TYPE), {}
+    for row in encoded.toLocalIterator():
+        bag = np.frombuffer(row.features, _STORED_TYPE).reshape(-1, FEATURE_COUNT)
+        features[row.so_far - len(bag) : row.so_far], labels[row.so_far] = bag, row.label
+    ends = sorted(labels)
+    return Bags(np.diff([0, *ends]), features), np.array([labels[end] for end in ends])
+
+
 def _encode_bags(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
         counts, features = passage_features(chunk["text"])

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,23 @@ def network(spark):
     return quality.fit_quality(documents, frame(spark, LABELS, labels), steps=500)
 
 
+def test_the_driver_holds_the_features_of_the_sample_once(spark, monkeypatch):
+    def measure(bags, labels, *_):
+        return bags, labels, tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes()
+
+    words = f"int({PASSAGE_WORDS} * (20 + id % 2))"
+    rows = spark.range(2000).selectExpr("id doc_id", "id % 2 label", f"repeat('a ', {words}) text")
+    monkeypatch.setattr(quality, "train_network", measure)
+    held_before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        bags, labels, held = quality.fit_quality(rows.drop("label"), rows.drop("text"))
+    finally:
+        tracemalloc.stop()
+    assert len(labels) == 2000 and np.array_equal(bags.counts, 20 + labels)
+    assert held - held_before < 2 * bags.features.nbytes
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     bags, labels = Bags(np.array([3, 1, 4]), rng.normal(size=(8, 5))), np.array([1.0, 0.0, 0.5])
