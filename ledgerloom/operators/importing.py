@@ -21,8 +21,8 @@ from ledgerloom.operators.books import (
     Books,
     from_feed,
 )
-from ledgerloom.operators.keyed import without_keys
 from ledgerloom.operators.posting import with_next_ids
+from ledgerloom.session import materialize_as_table
 
 DUMPED_KEY = ["ledger_id", "old_id"]
 
@@ -39,7 +39,7 @@ def origin_of(subcategory_id: Column) -> Column:
 def import_transactions(dumped: DataFrame, dumped_keys: DataFrame, stored: Books) -> DataFrame:
     """Dumped transactions with their `origin` and new `transaction_id`.
 
-    One from the feed keeps its `old_id`, and is left out if the stored books use that id already.
+    One from the feed keeps its `old_id`, or gets null if the stored books use that id already.
     The others count down in the order of their old ids, from below 0, all `dumped_keys` of their
     ledger and all its stored ids. A missing interval means that a transaction does not recur.
     """
@@ -51,19 +51,24 @@ def import_transactions(dumped: DataFrame, dumped_keys: DataFrame, stored: Books
         }
     )
     in_use = stored.transactions.select(TRANSACTION_KEY).union(stored.items.select(TRANSACTION_KEY))
-    mirrored = classified.where(from_feed()).withColumn("transaction_id", F.col("old_id"))
+    marks = in_use.distinct().toDF(*DUMPED_KEY).withColumn("is_in_use", F.lit(True))
+    free_id = F.when(F.col("is_in_use").isNull(), F.col("old_id")).alias("transaction_id")
+    marked = classified.where(from_feed()).join(marks, DUMPED_KEY, "left")
+    mirrored = marked.select(*classified.columns, free_id)
     taken = Books(in_use, dumped_keys.select(DUMPED_KEY).dropna().toDF(*TRANSACTION_KEY))
-    local = with_next_ids(classified.where(~from_feed()), taken, "old_id")
-    return without_keys(mirrored, in_use, TRANSACTION_KEY).unionByName(local)
+    # Numbering reads the postings more than once, so they are picked from the dump beforehand.
+    postings = materialize_as_table(classified.where(~from_feed()))
+    return mirrored.unionByName(with_next_ids(postings, taken, "old_id"))
 
 
 def import_items(dumped: DataFrame, transactions: DataFrame) -> DataFrame:
     """Dumped items under the new ids of their transactions, and numbered from 0 by `item_id`.
 
-    An item whose transaction is not among the imported ones has a null `transaction_id`.
+    An item whose transaction is not among the imported ones has a null `transaction_id`. The sort
+    that numbers the items also puts those together, so a scan for them can skip all the others.
     """
     moved = dumped.join(transactions.select(*DUMPED_KEY, "transaction_id"), DUMPED_KEY, "left")
-    return _numbered(moved, DUMPED_KEY)
+    return _numbered(moved, [F.col("transaction_id").isNull(), *DUMPED_KEY])
 
 
 def late_items(dumped: DataFrame, imported: Books, stored: Books) -> DataFrame:
@@ -105,6 +110,6 @@ def import_summary(imported: DataFrame, books: Books) -> DataFrame:
     )
 
 
-def _numbered(items: DataFrame, key: Sequence[str]) -> DataFrame:
+def _numbered(items: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     in_order = Window.partitionBy(*key).orderBy("item_id")
     return items.withColumn("item_seq", F.row_number().over(in_order) - 1)

@@ -46,16 +46,17 @@ def run_import(
     offered_items = unlisted("items", "imported_items")
     keys = (dumps[table].every_row.select(DUMPED_KEY) for table in ("transactions", "items"))
     stored = Books(*map(ledger.or_empty, FACT_TABLES))
-    transactions = materialize_as_table(
+    placed = materialize_as_table(
         import_transactions(offered, reduce(DataFrame.union, keys), stored)
     )
+    transactions = placed.where("transaction_id IS NOT NULL")
     matched = materialize_as_table(import_items(offered_items, transactions))
     items = matched.where("transaction_id IS NOT NULL")
     orphans = matched.where("transaction_id IS NULL").drop("transaction_id", "item_seq")
     added = {
         "ledger_transactions": transactions,
         "imported_transactions": transactions,
-        "superseded_transactions": without_keys(offered, transactions, DUMPED_KEY),
+        "superseded_transactions": placed.where("transaction_id IS NULL"),
         "ledger_items": items,
         "imported_items": items,
         "ledger_groups": unlisted("groups", "ledger_groups"),

@@ -38,6 +38,11 @@ class Field(NamedTuple):
     read: Callable[[Column], Column] = lambda text: text
     required: bool = False
 
+    @property
+    def value_column(self) -> str:
+        """Holds what was read while the text, which may have the same name, is still beside it."""
+        return f"_read_{self.name}"
+
 
 class Dump(NamedTuple):
     """One dumped table.
@@ -111,11 +116,12 @@ def read_dump(spark: SparkSession, folder: str, table: str, line_end: str = "\n"
         # Without a marker that no text equals, the reader takes the empty text for null as well.
         nullValue=uuid.uuid4().hex,
     )
+    values = (field.read(F.col(field.header)).alias(field.value_column) for field in fields)
     reason = F.coalesce(F.when(lines.unparsed.isNotNull(), "malformed"), *map(_fault, fields))
     typed = materialize_as_table(
-        lines.select(
-            *(field.read(F.col(field.header)).alias(field.name) for field in fields),
-            "_metadata.file_name",
+        lines.select("*", "_metadata.file_name", *values).select(
+            *(F.col(field.value_column).alias(field.name) for field in fields),
+            "file_name",
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.to_json(F.struct(*lines.columns))).alias("record"),
         )
@@ -143,6 +149,8 @@ def _settle_repeats(sound: DataFrame, names: list[str]) -> tuple[DataFrame, Data
         return materialize_as_table(rows.groupBy(*key).count().where("count > 1").select(key))
 
     repeated = repeated_keys(sound)
+    if repeated.isEmpty():
+        return sound.select(names), sound.select(*names, "file_name").limit(0)
     copies = sound.join(repeated, key, "left_semi").groupBy(*names)
     versions = materialize_as_table(copies.agg(F.min("file_name").alias("file_name")))
     disputed = repeated_keys(versions)
@@ -154,6 +162,6 @@ def _settle_repeats(sound: DataFrame, names: list[str]) -> tuple[DataFrame, Data
 
 
 def _fault(field: Field) -> Column:
-    text = F.col(field.header)
-    is_unreadable = field.read(text).isNull() & (F.lit(field.required) | (text != ""))
+    text, value = F.col(field.header), F.col(field.value_column)
+    is_unreadable = value.isNull() & (F.lit(field.required) | (text != ""))
     return F.when(is_unreadable, f"bad_{field.header}")

@@ -122,6 +122,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def leaf_rows_read(result: DataFrame) -> int:
+    """Run a result that needs no shuffle, and count the rows that its scans had to decode."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = (scans.apply(at).metrics().apply("numOutputRows") for at in range(scans.size()))
+    return sum(count.value() for count in counts)
+
+
 def assert_same_rows(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Check that a result has the columns, types and rows of `sql`, and count the rows."""
     actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()

@@ -12,7 +12,15 @@ from ledgerloom.sources import owner_dumps
 from ledgerloom.sources.owner_dumps import LAYOUT, read_dump
 from ledgerloom.sources.snapshots import Snapshot
 from ledgerloom.sources.table_folder import Changes, TableFolder
-from tests.support import SUBCATEGORIES, booked, expense, landed, rows_of, write_tables
+from tests.support import (
+    SUBCATEGORIES,
+    booked,
+    expense,
+    landed,
+    leaf_rows_read,
+    rows_of,
+    write_tables,
+)
 
 TABLES = ("ledger_transactions", "ledger_items", "ledger_groups", "ledger_users")
 
@@ -232,6 +240,58 @@ def test_setting_items_aside_takes_no_second_join(
     assert rows_of(set_aside) == [(1, 13, 6, 1, 50, 50), (2, -7, 1, 2, 3, 3)]
 
 
+def test_what_is_left_out_is_listed_without_reading_the_rest_again(spark, tmp_path, monkeypatch):
+    count = 60_000
+    transactions = [f"1,{n},05.01.2025,,11,,EUR,never," for n in range(count) if n % 5000]
+    items = [f"1,{n},{n},1,1," for n in range(count)]
+    dumps = write_dumps(tmp_path / "dumps", DUMPS | {"transactions": transactions, "items": items})
+    monkeypatch.setattr(TableFolder, "publish", lambda _, changes: changes)
+    changes = run_import(spark, dumps, str(tmp_path / "ledger"))
+    set_aside = changes.replace["set_aside_items"]
+    assert leaf_rows_read(set_aside) < count / 2
+    assert rows_of(set_aside, "old_id") == [(n,) for n in range(0, count, 5000)]
+    assert leaf_rows_read(changes.append["superseded_transactions"]) == 0
+
+
+def test_an_id_is_in_use_through_items_alone_but_not_through_a_null_key(spark, tmp_path):
+    stored = write_tables(
+        tmp_path / "ledger",
+        ledger_transactions=[(None, 1), (1, None), (1, 2), (1, 2)],
+        ledger_items=[(1, 2, 0), (1, 3, 0), (1, 3, 1), (2, 4, 0)],
+    )
+    tables = {
+        "transactions": [f"1,{n},05.01.2025,,11,,EUR,never," for n in range(1, 5)],
+        "items": [f"1,{n},{n},1,1," for n in range(1, 5)],
+        "groups": [],
+        "users": [],
+    }
+    ledger = run_import(spark, write_dumps(tmp_path / "dumps", tables), stored)
+    assert rows_of(ledger["imported_transactions"], "old_id", "transaction_id") == [(1, 1), (4, 4)]
+    assert rows_of(ledger["superseded_transactions"]) == [(1, 2), (1, 3)]
+    assert rows_of(ledger["set_aside_items"], "old_id") == [(2,), (3,)]
+    assert ledger["quarantined_dump_rows"].isEmpty()
+
+
+def test_each_field_is_read_once_and_a_dump_without_repeats_is_not_joined(
+    spark, tmp_path, monkeypatch, capsys
+):
+    store = owner_dumps.materialize_as_table
+
+    def explaining(rows):
+        rows.explain()
+        return store(rows)
+
+    monkeypatch.setattr(owner_dumps, "materialize_as_table", explaining)
+    dump = read_dump(spark, write_dumps(tmp_path, {"users": ["1,2,Ann", "1,x,", "1,3,"]}), "users")
+    dump.rows.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("RLIKE(userID") == 1 and "Join" not in plans
+    assert rows_of(dump.rows) == [(1, 2, "Ann"), (1, 3, None)]
+    assert rows_of(dump.quarantined, "reason", "record") == [
+        ("bad_userID", '{"ledger_id":"1","userID":"x"}')
+    ]
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "users").mkdir()
     (tmp_path / "users" / "swapped.csv").write_text("userID,ledger_id,name\n2,1,Ann\n")
