Shuffle a third less in stream_feed_to_report

Symptom: stream_feed_to_report shuffled 624 MB for 0.09 GB of input.
Evidence: At ten times sf0.1, finding the items to remove compared all old and new item keys twice (200 MB), and pricing joined the landed shares back to the expenses they had just been split from (70 MB).
Fix: Take what an item needs from its own expense row: the number of shares tells once which stored items go, and day and currency travel with the shares. First rate dates are broadcast under the rate calendar's size check, so that a common currency does not gather the shares in one task.
Effect: at 1 GB of input CPU 2130 -> 1290 s, shuffle 7.05 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.64 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7251 -> 5787 s, shuffle 43.47 -> 27.21 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 9.84 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1454 -> 1627 s, shuffle 6.96 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.66 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -23,7 +23,12 @@ from ledgerloom.operators.books import (
     items_with_transactions,
 )
 from ledgerloom.operators.hot_groups import spread_join
-from ledgerloom.operators.rates import historical_rates, is_foreign, with_day_rates
+from ledgerloom.operators.rates import (
+    has_small_calendar,
+    historical_rates,
+    is_foreign,
+    with_day_rates,
+)
 
 # The reasons for an unpriced item that a further rate can end.
 UNKNOWN_CURRENCY, BEFORE_FIRST_RATE = RATE_PROBLEMS = ("unknown_currency", "before_first_rate")
@@ -83,10 +88,17 @@ def missing_rates(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def price_items(books: Books, rates: DataFrame) -> DataFrame:
-    """Every item with its `converted` amount, or else the first `reason` why it has none."""
+def price_items(books: Books, rates: DataFrame, dated_items: DataFrame | None = None) -> DataFrame:
+    """Every item with its `converted` amount, or else the first `reason` why it has none.
+
+    `dated_items` are priced as well. They bring their `txn_date` and `currency` along, and so are
+    not joined to any transaction.
+    """
     transactions = _with_first_rate_date(books.transactions, rates)
     rated = _rated_items(Books(transactions, books.items), rates, "left")
+    if dated_items is not None:
+        also_rated = with_day_rates(_with_first_rate_date(dated_items, rates), rates)
+        rated = rated.unionByName(also_rated, allowMissingColumns=True)
     too_large = F.when(F.col("converted").isNull(), "too_large")
     return rated.withColumn("converted", converted_amount()).withColumn(
         "reason", F.coalesce(_pricing_problem(), too_large)
@@ -138,6 +150,8 @@ def _first_rate_dates(rates: DataFrame) -> DataFrame:
 
 def _with_first_rate_date(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     first_dates = _first_rate_dates(rates)
+    if has_small_calendar(rates):
+        return transactions.join(F.broadcast(first_dates), "currency", "left")
     return spread_join(transactions, first_dates, ["currency"], "left", TRANSACTION_KEY)
 
 

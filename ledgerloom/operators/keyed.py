@@ -43,10 +43,14 @@ def _pick_rows(
     return picked.select(*key, "_row.*")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on `key` with null matching null, keeping the key columns of `left`."""
+def null_safe_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, where: Column | None = None
+) -> DataFrame:
+    """Join on `key` with null matching null, and on `where`, keeping the key columns of `left`."""
     aliases = {name: f"_right_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    if where is not None:
+        matches.append(where)
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
@@ -55,14 +59,19 @@ def without_keys(frame: DataFrame, other: DataFrame, key: Sequence[str]) -> Data
     return frame.join(other.select(*key), list(key), "left_anti")
 
 
-def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def key_filter(
+    keys: DataFrame, by: Sequence[str] | None = None, where: Column | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps those rows of a large table that have one of the `keys`.
 
     The keys are measured first. If they are few enough they are broadcast, so the table is not
     shuffled. The ranges in which their ids cluster go to the scan, which then skips the files
     between them. So one old id among the recent ones adds just the files that may hold it.
+
+    If just the columns `by` are the key, `where` can compare the others with those of the table.
     """
-    ids = [name for name, data_type in keys.dtypes if data_type == "bigint"]
+    by = by or keys.columns
+    ids = [name for name, data_type in keys.dtypes if name in by and data_type == "bigint"]
     spans = (F.max(name).cast("double") - F.min(name) for name in ids)
     key_count, *widths = keys.agg(F.count("*"), *spans).first()
     wanted = F.broadcast(keys) if key_count <= MAX_BROADCAST_ROWS else keys
@@ -70,7 +79,7 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     def matching(table: DataFrame) -> DataFrame:
         narrowed = reduce(lambda rows, condition: rows.where(condition), conditions, table)
-        return null_safe_join(narrowed, wanted, keys.columns, "left_semi")
+        return null_safe_join(narrowed, wanted, by, "left_semi", where)
 
     return matching
 

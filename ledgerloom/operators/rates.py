@@ -185,7 +185,7 @@ def with_day_rates(
     depend on the ledgers. If it is small enough it is broadcast, and the transactions are not
     shuffled. Otherwise only the days in use are priced, and joined back.
     """
-    extent = _KNOWN_EXTENTS.get(rates) or rates.agg(*_extent()).first()
+    extent = _extent_of(rates)
     last_day = extent["last_day"]
     if last_day and extent["calendar_rows"] <= max_calendar_rows:
         calendar = F.broadcast(_rate_calendar(rates, last_day))
@@ -199,6 +199,15 @@ def with_day_rates(
     return transactions.join(priced_days, ["currency", "txn_date"], "left")
 
 
+def has_small_calendar(rates: DataFrame) -> bool:
+    """Whether a row for each currency and day of the rates is few enough to broadcast."""
+    return (_extent_of(rates)["calendar_rows"] or 0) <= MAX_BROADCAST_ROWS
+
+
+def _extent_of(rates: DataFrame) -> dict:
+    return _KNOWN_EXTENTS.get(rates) or rates.agg(*_extent()).first().asDict()
+
+
 def _extent() -> list[Column]:
     """Aggregates: the `last_day` of some rates, and the most `calendar_rows` that they can fill."""
     days = F.datediff(F.max("rate_date"), F.min("rate_date")).cast("long") + 1

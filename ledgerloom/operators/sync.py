@@ -7,7 +7,7 @@ it came from the feed: typed income and adjustments are never the feed's to remo
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY
@@ -62,10 +62,13 @@ def as_transactions(expenses: DataFrame, category_tree: DataFrame) -> DataFrame:
     )
 
 
-def as_items(expenses: DataFrame) -> DataFrame:
-    """The shares of normalized expenses as rows of the item table, awaiting conversion."""
+def as_items(expenses: DataFrame, *carried: Column | str) -> DataFrame:
+    """The shares of normalized expenses as rows of the item table, awaiting conversion.
+
+    Each also gets the `carried` columns of its expense.
+    """
     shares = explode_shares(expenses).withColumn("base_amount", F.lit(None).cast(MONEY))
-    return shares.select(*ITEM_COLUMNS)
+    return shares.select(*ITEM_COLUMNS, *carried)
 
 
 def unreadable_shares(expenses: DataFrame) -> DataFrame:

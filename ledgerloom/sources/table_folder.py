@@ -17,7 +17,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,15 +109,24 @@ class TableFolder:
         """A declared table, taken as empty if it does not exist yet."""
         return self._read_or_empty(name, lambda rows: rows)
 
-    def lookup(self, name: str, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    def lookup(
+        self,
+        name: str,
+        rows: DataFrame,
+        by: Sequence[str] | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The part of a table that matches `rows` on its declared key, or on the key columns `by`.
 
-        `rows` are read more than once, so they should be cheap to read.
+        `rows` are read more than once, so they should be cheap to read. `where` is a further
+        condition for a match, on the table's key columns and the other columns of `rows`.
         """
         stored = self._stored(name)
         if stored is None:
             return self.or_empty(name)
-        return self._read(name, stored, key_filter(rows.select(*(by or TABLES[name].key))))
+        by = by or TABLES[name].key
+        keys = rows.select(*by) if where is None else rows
+        return self._read(name, stored, key_filter(keys, by, where))
 
     def lookup_books(self, keys: DataFrame) -> Books:
         """The transactions and items that match `keys` on all its columns."""

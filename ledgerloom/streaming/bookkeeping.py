@@ -69,27 +69,27 @@ def start_reporting(
         feeds = TableFolder(spark, feed_folder)
         newer = newer_rows(accepted_changes(batch), ledger, "applied_positions")
         revision, rates = current_rates(feeds)
-        pending = live = _live_books(newer, feeds)
+        live, stored = _live_books(newer, feeds), Books(*map(ledger.or_empty, FACT_TABLES))
         if not ledger.is_current("open_items", "ledger_items"):
             once_open = ledger.or_empty("open_items")
-            pending = _with_unvalued(live, Books(*map(ledger.or_empty, FACT_TABLES)), newer)
+            pending = _with_unvalued(stored, newer)
         elif ledger.mark(_RATES_TRIED) != revision:
             rated = _newly_rated(ledger, rates)
             touched = rated.union(newer.select(*TRANSACTION_KEY))
             once_open = ledger.lookup("open_items", touched, TRANSACTION_KEY)
-            pending = _with_unvalued(live, ledger.lookup_books(rated), newer)
+            pending = _with_unvalued(ledger.lookup_books(rated), newer)
         else:
             once_open = ledger.lookup("open_items", newer, TRANSACTION_KEY)
+            pending = Books(*(table.limit(0) for table in stored))
 
         priced = materialize(
-            price_items(pending, rates)
+            price_items(pending, rates, live.items)
             .withColumn("base_amount", F.col("converted"))
             .select(*ITEM_COLUMNS, "reason")
         )
-        old_items = ledger.lookup("ledger_items", newer, TRANSACTION_KEY)
         upserts = Books(
             _transaction_upserts(live.transactions, newer),
-            _replacing_items(old_items, priced.drop("reason")),
+            with_removals(priced.drop("reason"), materialize(_surplus_items(ledger, newer))),
         )
         still_open = priced.dropna(subset="reason").select(*ITEM_KEY, "amount", "reason")
         return (
@@ -162,15 +162,28 @@ def _rate_reader() -> Callable[[TableFolder], tuple[str, DataFrame]]:
 
 
 def _live_books(newer: DataFrame, feeds: TableFolder) -> Books:
+    """What the batch books. Items carry their day and currency, unless they lack an id."""
     live = newer.where(~F.col("is_deleted"))
-    return Books(sync.as_transactions(live, feeds["category_tree"]), sync.as_items(live))
+    has_key = F.col("ledger_id").isNotNull() & F.col("transaction_id").isNotNull()
+    carried = (F.when(has_key, F.col(name)).alias(name) for name in ("txn_date", "currency"))
+    return Books(sync.as_transactions(live, feeds["category_tree"]), sync.as_items(live, *carried))
 
 
-def _with_unvalued(live: Books, stored: Books, newer: DataFrame) -> Books:
-    """Add the stored items without a value that the batch leaves in place, and the transactions."""
-    unvalued = (stored.transactions, stored.items.where(F.col("base_amount").isNull()))
-    left_in_place = (without_keys(rows, newer, TRANSACTION_KEY) for rows in unvalued)
-    return Books(*(new.unionByName(old) for new, old in zip(live, left_in_place)))
+def _with_unvalued(stored: Books, newer: DataFrame) -> Books:
+    """The stored books with just the items that lack a value and that the batch leaves in place."""
+    unvalued = stored.items.where(F.col("base_amount").isNull())
+    return Books(stored.transactions, materialize(without_keys(unvalued, newer, TRANSACTION_KEY)))
+
+
+def _surplus_items(ledger: TableFolder, newer: DataFrame) -> DataFrame:
+    """The keys of the stored items that the batch's expenses no longer have.
+
+    Shares are numbered from 0, so their count tells which stored items they overwrite.
+    """
+    share_count = F.when(~F.col("is_deleted"), F.array_size("users")).alias("share_count")
+    counts = newer.select(*TRANSACTION_KEY, share_count)
+    is_overwritten = F.col("item_seq").between(0, F.col("share_count") - 1).eqNullSafe(True)
+    return ledger.lookup("ledger_items", counts, TRANSACTION_KEY, ~is_overwritten).select(*ITEM_KEY)
 
 
 def _newly_rated(ledger: TableFolder, rates: DataFrame) -> DataFrame:

@@ -171,6 +171,56 @@ def test_a_late_rate_prices_just_the_items_that_waited_for_it(spark, tmp_path, m
     assert (rows_written(folder, "ledger_items", "02"), len(retries)) == (2, 1)
 
 
+def test_landed_shares_are_priced_without_being_shuffled(
+    spark, tmp_path, configure, monkeypatch, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    feed = [landed(n, 1, n, "10", "4", currency_code="USD") for n in range(20)]
+    folder = write_tables(tmp_path, category_tree=TREE, rate_docs=[RATE], expense_feed=feed)
+    price = bookkeeping.price_items
+
+    def explaining(*arguments):
+        priced = price(*arguments)
+        priced.explain()
+        return priced
+
+    monkeypatch.setattr(bookkeeping, "price_items", explaining)
+    bookkeeping.start_reporting(spark, folder, folder).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "posexplode" in plan and "SortMergeJoin" not in plan
+    assert "hashpartitioning(ledger_id" not in plan
+    assert rows_of(TableFolder(spark, folder)["monthly_totals"], "expenses") == [(140,)]
+
+
+def test_reporting_removes_the_items_that_an_expense_no_longer_has(spark, tmp_path):
+    stored = booked(*(expense(1, n, 1, 2) for n in (None, 1, 2, 3, 4)), expense(1, 5, (9, None)))
+    stored["ledger_items"] += [(1, 1, odd_seq, 1, 50, 50) for odd_seq in (None, -1, 7, 7)]
+    folder = write_tables(tmp_path, category_tree=TREE, rate_docs=[RATE], **stored)
+
+    def report(part, *expenses):
+        land(tmp_path, "expense_feed", part, expenses)
+        bookkeeping.start_reporting(spark, folder, folder).awaitTermination()
+        return TableFolder(spark, folder)
+
+    ledger = report(
+        0,
+        *[landed(1, 1, 1, "10")] * 2,
+        landed(2, 1, 2, "10", deleted_at="2025-01-11"),
+        landed(3, 1, 3),
+        landed(4, 1, 4, users=None),
+        landed(5, 1, None, "10"),
+        landed(6, 1, 6, "3", "4"),
+    )
+    items = rows_of(ledger["ledger_items"], "transaction_id", "item_seq", "base_amount")
+    assert items == [(None, 0, None), (1, 0, 10), (5, 0, 9), (6, 0, 3), (6, 1, 4)]
+    assert rows_of(ledger["open_items"], "transaction_id", "reason") == [(None, "no_transaction")]
+    assert rows_of(ledger["monthly_totals"], "expenses") == [(26,)]
+
+    ledger = report(1, landed(7, 1, 6, "5"))
+    assert rows_of(ledger["ledger_items"].where("transaction_id = 6"), "base_amount") == [(5,)]
+    assert rows_of(ledger["monthly_totals"], "expenses") == [(24,)]
+
+
 def test_payments_that_go_on_waiting_are_not_written_again(spark, tmp_path):
     folder = write_tables(tmp_path, subcategories=SUBCATEGORIES)
     orphans = booked(*(expense(1, n, 5) for n in range(100))) | {"ledger_transactions": []}
